@@ -148,7 +148,7 @@ def _price_of(estimate: str) -> str:
 def _scored(predicted: DataFrame) -> DataFrame:
     """Add each price's ``gap`` to its prediction, and its ``anomaly_score``."""
     support = {
-        f"{factor}_peers": F.least(f"{factor}_peers", F.lit(_ENOUGH_PEERS))
+        f"{factor}_peers": F.expr(f"if({factor} IS NULL, 0, least({factor}_peers, {_ENOUGH_PEERS}))")
         for factor in ("dish_id", "menu_id")
     }
     gap = F.coalesce(F.abs(F.col("log_price") - F.col("estimate")), F.lit(math.log(10)))

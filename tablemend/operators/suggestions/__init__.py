@@ -1,8 +1,8 @@
 """Learning from dirty tables which rules they are meant to obey.
 
 ``columns`` describes every column by a few numbers, ``candidates`` proposes the rules that those
-make plausible, and ``trials`` measures each on the whole tables. A rule that most rows obey is
-suggested as a check, and the rows that break it are the dirt.
+make plausible, and ``trials`` measures each on the whole tables. A rule that far more rows obey
+than would by chance is suggested as a check, and the rows that break it are the dirt.
 """
 
 from __future__ import annotations
@@ -19,28 +19,29 @@ from tablemend.operators.suggestions.trials import measure
 from tablemend.session import run_together
 from tablemend.sources.literals import literal_table
 
-_LABEL_SCHEMA = "name string, kind string, table_name string, rule string, check string"
+_LABEL_SCHEMA = "name string, kind string, table_name string, rule string, chance double, check string"
 
 
-def suggest_checks(spark: SparkSession, data: Dataset, min_confidence: float = 0.8) -> DataFrame:
-    """The rules that at least ``min_confidence`` of the rows they apply to obey.
+def suggest_checks(spark: SparkSession, data: Dataset, min_strength: float = 0.6) -> DataFrame:
+    """The rules that the tables, whose keys must be called ``id``, seem to be meant to obey.
 
-    Tables are expected to call their key ``id``. Columns: ``name``, ``kind``, ``table_name``,
-    ``rule`` (for a reader), ``tested_rows``, ``violations``, ``confidence``, and ``check``, the
-    settings from which ``check_settings`` builds a check that finds just those violations.
+    ``confidence`` is the share of the tested rows that obey a rule. ``strength`` tells how far
+    that is on the way from what chance would give, 0, to all rows, 1 (Cohen's kappa). ``check``
+    holds the settings from which ``check_settings`` builds a check for just those violations.
     """
     columns, foreign_keys = run_together(
         spark, [lambda: describe_columns(spark, data), lambda: likely_foreign_keys(data)]
     )
     candidates = propose(columns, foreign_keys)
     labels = [
-        (check.name, kind, check.table, rule, check_to_json(check))
-        for kind, rule, check in candidates
+        (check.name, kind, check.table, rule, chance, check_to_json(check))
+        for kind, rule, check, chance in candidates
     ]
     trials = measure(spark, data, [candidate.check for candidate in candidates])
     return (
         lookup(literal_table(spark, labels, _LABEL_SCHEMA), trials, ["name"])
         .withColumn("confidence", 1 - F.try_divide("violations", "tested_rows"))
-        .where(F.col("confidence") >= min_confidence)
-        .selectExpr("* EXCEPT (check)", "check")
+        .withColumn("strength", F.expr("try_divide(confidence - chance, 1 - chance)"))
+        .where(F.col("strength") >= min_strength)
+        .selectExpr("* EXCEPT (chance, check)", "check")
     )

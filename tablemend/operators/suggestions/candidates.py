@@ -12,28 +12,31 @@ from tablemend.functions.names import quoted
 from tablemend.functions.numbers import INTEGER_TYPES
 from tablemend.operators.checks import Check, Condition, ForeignKey, Parent, Summary, Unique
 from tablemend.operators.inclusion import inclusion_of_ids
+from tablemend.operators.suggestions import distributions
 from tablemend.operators.suggestions.columns import TEXT_SHAPES, ColumnFacts
 
 # A column that is filled, or different, in this share of the rows is probably meant to be in all.
-_NEARLY_ALL = 0.9
+_MIN_FILLED = 0.9
+_MIN_DISTINCT = 0.8
 
 # A foreign key mostly names existing parents, and names a good part of them. Small counts and
 # years are often ids too, by accident, but they cover few.
 _MIN_CONTAINMENT = 0.8
 _MIN_COVERAGE = 0.5
 
-# Tukey's fence for far outliers, in interquartile ranges beyond the quartiles.
-_FENCE = 3
+# The chance that is assumed for a rule where the distributions suggest none.
+_EVEN_CHANCE = 0.5
 
 Columns = Mapping[str, Sequence[ColumnFacts]]
 
 
 class Candidate(NamedTuple):
-    """A rule of some ``kind``, in words and as a check."""
+    """A rule in words and as a check, and the share of rows that would obey it by ``chance``."""
 
     kind: str
     rule: str
     check: Check
+    chance: float = _EVEN_CHANCE
 
 
 def likely_foreign_keys(data: Dataset) -> list[ForeignKey]:
@@ -68,19 +71,17 @@ def propose(columns: Columns, foreign_keys: Sequence[ForeignKey]) -> list[Candid
     return candidates
 
 
-def _condition(
-    kind: str, column: ColumnFacts, label: str, rule: str, test: str, parents: Sequence[Parent] = ()
-) -> Candidate:
-    """A rule on values, which leaves missing ones to the rules about those."""
+def _condition(column: ColumnFacts, label: str, test: str, *parents: Parent) -> Condition:
+    """A check on values, which leaves missing ones to the checks about those."""
     name = f"{column.table}_{column.name}_{label}"
-    return Candidate(kind, rule, Condition(name, column.table, test, parents, unknown_passes=True))
+    return Condition(name, column.table, test, parents, unknown_passes=True)
 
 
 def _filled(facts: Sequence[ColumnFacts]) -> Iterator[Candidate]:
     for column in facts:
-        if column.present >= _NEARLY_ALL * column.rows:
-            test = f"{quoted(column.name)} IS NOT NULL"
-            yield _condition("not_null", column, "filled", f"{column.name} is not null", test)
+        if column.present >= _MIN_FILLED * column.rows:
+            check = _condition(column, "filled", f"{quoted(column.name)} IS NOT NULL")
+            yield Candidate("not_null", f"{column.name} is not null", check)
 
 
 def _unique(facts: Sequence[ColumnFacts], foreign_keys: Sequence[str]) -> Iterator[Candidate]:
@@ -88,7 +89,7 @@ def _unique(facts: Sequence[ColumnFacts], foreign_keys: Sequence[str]) -> Iterat
     singles = [
         (column.name,)
         for column in facts
-        if column.kind in (*INTEGER_TYPES, "string") and column.distinct >= 0.8 * column.rows
+        if column.kind in (*INTEGER_TYPES, "string") and column.distinct >= _MIN_DISTINCT * column.rows
     ]
     for names in [*singles, *combinations(foreign_keys, 2)]:
         check = Unique(f"{table}_{'_'.join(names)}_unique", table, names)
@@ -98,46 +99,41 @@ def _unique(facts: Sequence[ColumnFacts], foreign_keys: Sequence[str]) -> Iterat
 def _within_row(values: Sequence[ColumnFacts]) -> Iterator[Candidate]:
     for column in values:
         if column.kind in TEXT_SHAPES:
-            test = f"{column.has_shape} AND ({column.value} IS NOT NULL OR {quoted(column.name)} IS NULL)"
-            yield _condition("format", column, "format", f"{column.name} is a {column.kind}", test)
-        elif column.percentiles and column.percentile(0.25) < column.percentile(0.75):
-            low, high = _usual_range(column)
-            rule, test = f"{low} <= {column.name} <= {high}", f"{column.value} BETWEEN {low}D AND {high}D"
-            yield _condition("range", column, "range", rule, test)
-    for low, high in _ordered_pairs(values):
-        rule, test = f"{low.name} <= {high.name}", f"{low.value} <= {high.value}"
-        yield _condition("ordering", low, f"not_above_{high.name}", rule, test)
-
-
-def _usual_range(column: ColumnFacts) -> tuple[float, float]:
-    """The extremes of the values within the fences, which are multiplicative for positive data."""
-    lower, upper = column.percentile(0.25), column.percentile(0.75)
-    low, high = lower - _FENCE * (upper - lower), upper + _FENCE * (upper - lower)
-    if lower > 0:
-        low, high = max(low, 0), upper * min(upper / lower, 1000) ** _FENCE
-    inside = [value for value in column.percentiles if low <= value <= high]
-    return inside[0], inside[-1]
-
-
-def _ordered_pairs(values: Sequence[ColumnFacts]) -> Iterator[tuple[ColumnFacts, ColumnFacts]]:
-    """Comparable columns, of which the first does not tend to lie above the second."""
-    for low, high in permutations(values, 2):
-        if low.is_comparable_to(high):
-            shares = (0.25, 0.5, 0.75, 0.9) if low.percentiles and high.percentiles else ()
-            if sum(map(low.percentile, shares)) <= sum(map(high.percentile, shares)):
-                yield low, high
+            is_read = f"isnull({column.value}) = isnull({quoted(column.name)})"
+            check = _condition(column, "format", f"{column.has_shape} AND {is_read}")
+            yield Candidate("format", f"{column.name} is a {column.kind}", check)
+        elif column.percentiles:
+            low, high = distributions.usual_range(column.percentiles)
+            if low < high:
+                check = _condition(column, "range", f"{column.value} BETWEEN {low}D AND {high}D")
+                yield Candidate("range", f"{low} <= {column.name} <= {high}", check)
+    for low, high in _comparable_pairs(values):
+        check = _condition(low, f"not_above_{high.name}", f"{low.value} <= {high.value}")
+        yield Candidate("ordering", f"{low.name} <= {high.name}", check, _chance(low, None, high))
+
+
+def _comparable_pairs(values: Sequence[ColumnFacts]) -> Iterator[tuple[ColumnFacts, ColumnFacts]]:
+    return (pair for pair in permutations(values, 2) if pair[0].is_comparable_to(pair[1]))
+
+
+def _chance(column: ColumnFacts, low: ColumnFacts | None, high: ColumnFacts) -> float:
+    if not column.percentiles:
+        return _EVEN_CHANCE
+    bounds = (low and low.percentiles, high.percentiles)
+    return max(distributions.chance_between(column.percentiles, *bounds), _EVEN_CHANCE)
 
 
 def _bounded_by_parent(key: ForeignKey, values: Columns) -> Iterator[Candidate]:
     own_names = {column.name for column in values[key.table]}
-    for low, high in _ordered_pairs([c for c in values[key.parent] if c.name not in own_names]):
-        parents = [Parent(key.parent, key.column, [low.name, high.name], once=True)]
+    for low, high in _comparable_pairs([c for c in values[key.parent] if c.name not in own_names]):
+        parent = Parent(key.parent, key.column, sorted([low.name, high.name]), once=True)
         for column in values[key.table]:
             if column.is_comparable_to(low) and column.is_comparable_to(high):
                 rule = f"{key.parent}.{low.name} <= {column.name} <= {key.parent}.{high.name}"
                 test = f"{column.value} BETWEEN {low.value} AND {high.value}"
                 label = f"within_{low.name}_{high.name}_of_{key.column}"
-                yield _condition("parent_bounds", column, label, rule, test, parents)
+                check = _condition(column, label, test, parent)
+                yield Candidate("parent_bounds", rule, check, _chance(column, low, high))
 
 
 def _summaries(
@@ -164,11 +160,13 @@ def _summaries(
             label = meaning.replace(" ", "_").replace(".", "_")
             name = f"{key.parent}_{stored.name}_is_{label}_by_{key.column}"
             check = Summary(name, key.parent, stored.name, aggregate, key.table, key.column, path)
-            yield Candidate("summary", f"{stored.name} = {meaning}", check)
+            chance = distributions.chance_of_equality(stored.percentiles)
+            yield Candidate("summary", f"{stored.name} = {meaning}", check, chance)
 
 
 def _looks_like_years(column: ColumnFacts) -> bool:
-    return USABLE_DAYS[0].year <= column.percentile(0.5) <= USABLE_DAYS[1].year
+    lower, upper = distributions.quartiles(column.percentiles)
+    return USABLE_DAYS[0].year <= lower and upper <= USABLE_DAYS[1].year
 
 
 def _reachable_dates(

@@ -14,6 +14,7 @@ from tablemend.functions.missing import without_nan
 from tablemend.functions.names import quoted
 from tablemend.functions.numbers import is_numeric_type
 from tablemend.functions.times import RECORD_TIME_PATTERN
+from tablemend.operators.suggestions.distributions import quartiles, without_placeholder
 from tablemend.session import run_together
 
 _PERCENTILES = [step / 1000 for step in range(1001)]
@@ -53,19 +54,14 @@ class ColumnFacts:
         """SQL that tests whether a date or a time is spelled as most are."""
         return _matches(self.name, self.kind)
 
-    def percentile(self, share: float) -> float:
-        """The value below which about ``share`` of a numeric column's finite values lie."""
-        return self.percentiles[int(share * (len(self.percentiles) - 1))]
-
     def is_comparable_to(self, other: ColumnFacts) -> bool:
         """Whether both hold the same kind of value and overlap, so that an order would be news."""
         if self.kind != other.kind:
             return False
         if not (self.percentiles and other.percentiles):
             return self.kind in (*TEXT_SHAPES, "timestamp", "timestamp_ntz")
-        return all(
-            one.percentile(0.25) <= two.percentile(0.75) for one, two in [(self, other), (other, self)]
-        )
+        lows, highs = zip(quartiles(self.percentiles), quartiles(other.percentiles))
+        return max(lows) <= min(highs)
 
 
 def describe_columns(spark: SparkSession, data: Dataset) -> dict[str, list[ColumnFacts]]:
@@ -85,7 +81,8 @@ def _describe_table(table: str, rows: DataFrame) -> list[ColumnFacts]:
     for (name, kind), facts in zip(rows.dtypes, found):
         shapes = (s for s, n in zip(TEXT_SHAPES, facts.shaped) if n > _SHAPED_SHARE * facts.present)
         sizes = (total, facts.present, facts.distinct)
-        columns.append(ColumnFacts(table, name, next(shapes, kind), *sizes, facts.percentiles or ()))
+        percentiles = without_placeholder(facts.percentiles or ())
+        columns.append(ColumnFacts(table, name, next(shapes, kind), *sizes, percentiles))
     return columns
 
 

@@ -70,14 +70,19 @@ class StoredTable:
         writes = self._live(before)
         if not writes:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        rows = self._load([write for write in writes if write.kind != _UPSERT], only)
+
+        def picked(rows: DataFrame) -> DataFrame:
+            return rows if only is None else matching(rows, only, only.columns)
+
+        rows = picked(self._load([write for write in writes if write.kind != _UPSERT]))
         upserts = [write for write in writes if write.kind == _UPSERT]
         if not upserts:
             return rows
-        changes = self._load(upserts, only)
-        if len(upserts) > 1:
-            changes = keep_highest(changes, self.keys, "_version")
-        return self._apply(rows, changes)
+        # An upsert can move a row out of the picked ones, unless they are picked by key.
+        by_key = only is not None and set(only.columns) <= set(self.keys)
+        changes = picked(self._load(upserts)) if by_key else self._load(upserts)
+        latest = keep_highest(changes, self.keys, "_version") if len(upserts) > 1 else changes
+        return self._apply(rows, changes, latest if by_key else picked(latest))
 
     def replace(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
@@ -111,7 +116,7 @@ class StoredTable:
             changes = union_all([changes, removals])
         changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
         if len(live) > self.max_upserts:
-            self.replace(self._apply(self.read(), changes), version)
+            self.replace(self._apply(self.read(), changes, changes), version)
         else:
             self._write(changes, _UPSERT, version)
 
@@ -121,8 +126,9 @@ class StoredTable:
         folders = files.find(self.spark, files.child(self.path, "*"))
         return [folder for folder in folders if folder not in needed]
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        current = changes.where("NOT _deleted").select(*map(quoted, rows.columns))
+    def _apply(self, rows: DataFrame, changes: DataFrame, latest: DataFrame) -> DataFrame:
+        """``rows`` without the keys of ``changes``, and the live rows of ``latest``."""
+        current = latest.where("NOT _deleted").select(*map(quoted, rows.columns))
         return unmatched(rows, changes, self.keys).unionByName(current)
 
     def _finished(self) -> list[_Write]:
@@ -139,11 +145,10 @@ class StoredTable:
         start = max((place for place, w in enumerate(writes) if w.kind == _FULL), default=0)
         return writes[start:]
 
-    def _load(self, writes: Sequence[_Write], only: DataFrame | None) -> DataFrame:
+    def _load(self, writes: Sequence[_Write]) -> DataFrame:
         marker = files.read_text(self.spark, files.child(writes[-1].folder, _MARKER))
         schema = StructType.fromJson(json.loads(marker))
-        rows = self.spark.read.schema(schema).parquet(*(write.folder for write in writes))
-        return rows if only is None else matching(rows, only, only.columns)
+        return self.spark.read.schema(schema).parquet(*(write.folder for write in writes))
 
     def _write(
         self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()

@@ -8,6 +8,7 @@ import pytest
 from tablemend.session import build_session
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import SCHEMAS, write_tables
+from tests.support.worked_example import worked_example
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +63,15 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, []))
+
+
+@pytest.fixture(scope="session")
+def example_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("example"), worked_example())
+
+
+@pytest.fixture(scope="session")
+def malformed_dir(tmp_path_factory):
+    """A made-up malformed time where it is easiest to miss: in an orphan, after a null."""
+    tables = worked_example((127, None, None, None, None, "junk"))
+    return write_tables(tmp_path_factory.mktemp("malformed"), tables)

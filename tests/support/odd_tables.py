@@ -134,7 +134,7 @@ def odd_tables(seed):
     """Rows for every table, as dicts."""
     maker = _Maker(seed, menus=60, pages=90, items=400, dishes=120)
     tables = {table: maker.table(table) for table in maker.ids}
-    for table, size in {"menu": 25, "menu_item": 200, "dish": 90}.items():
+    for table, size in {"menu": 70, "menu_item": 200, "dish": 90}.items():
         tables[f"{table}_change"] = maker.feed(table, size)
     tables["dish_pair_review"] = [
         dict(pair_id=number, dish_id_a=maker.key("dish") or 0, dish_id_b=maker.key("dish") or 0)
