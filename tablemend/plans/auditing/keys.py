@@ -16,7 +16,7 @@ from tablemend.operators.record_times import parse_times
 from tablemend.operators.repairs import recency
 from tablemend.operators.sequences import Sequences, last_before
 from tablemend.plans.auditing.checks import FOREIGN_KEYS, ITEM_DISH_FK, ITEM_PAGE_FK, PAGE_MENU_FK
-from tablemend.plans.menus import PLACE, distinct_rows
+from tablemend.plans.menus import PLACE, dish_first, distinct_rows
 from tablemend.session import run_together
 from tablemend.sources.folders import open_dataset, write_parquet
 from tablemend.sources.scratch import output_folder
@@ -87,7 +87,7 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept_price": kept_price,
         "loses_price": differs(kept_price, "min_price") | differs(kept_price, "max_price"),
     }
-    return groups.where("items > 1").withColumns(outcome).drop("kept")
+    return dish_first(groups.where("items > 1").withColumns(outcome).drop("kept"))
 
 
 def check_page_numbering(spark: SparkSession, data_dir: str) -> DataFrame:

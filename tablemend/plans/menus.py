@@ -14,8 +14,9 @@ from tablemend.operators.joins import lookup
 # The first and last year in which a menu or a dish can plausibly have appeared.
 PLAUSIBLE_YEARS = (1800, 2024)
 
-# An item's place: a dish should stand on a page only once.
-PLACE = ("dish_id", "menu_page_id")
+# An item's place: a dish should stand on a page only once. The page comes first because it tells
+# more rows apart, which makes sorting by place cheaper.
+PLACE = ("menu_page_id", "dish_id")
 
 # The summaries that a dish stores, and what its items show for them.
 YEARS = Span("first_appeared", "last_appeared")
@@ -24,6 +25,11 @@ MENU_DATES = Span("earliest_date", "latest_date")
 ITEM_PRICES = Span("observed_low", "observed_high")
 
 
+def dish_first(rows: DataFrame) -> DataFrame:
+    """Rows per place, with the columns in the order in which reports show them."""
+    return rows.selectExpr("dish_id", "* EXCEPT (dish_id)")
+
+
 def known_year(date_text: str = "date") -> Column:
     """The year of a usable menu date, if it is plausible."""
     year = F.year(usable_date(date_text))
@@ -43,14 +49,10 @@ def page_dates(data: Dataset) -> DataFrame:
     return merge_spans(lookup(pages, menus, data.link("menu_id")), data.key("id"), MENU_DATES)
 
 
-def item_evidence(data: Dataset, pages: DataFrame | None = None) -> DataFrame:
-    """The ``MENU_DATES`` and ``ITEM_PRICES`` of every item whose page and menu exist.
-
-    ``pages`` may supply a stored result of ``page_dates``.
-    """
-    items = data["menu_item"].select(*data.key(*PLACE, "price"))
-    pages = page_dates(data) if pages is None else pages
-    return lookup(as_span(items, "price", ITEM_PRICES), pages, data.link("menu_page_id"))
+def item_evidence(data: Dataset) -> DataFrame:
+    """The ``MENU_DATES`` and ``ITEM_PRICES`` of every item whose page and menu exist."""
+    items = as_span(data["menu_item"].select(*data.key(*PLACE, "price")), "price", ITEM_PRICES)
+    return lookup(items, page_dates(data), data.link("menu_page_id"))
 
 
 def dishes_with(data: Dataset, *spans: Span) -> DataFrame:

@@ -9,7 +9,7 @@ from tablemend.functions.missing import fails
 from tablemend.functions.times import epoch_seconds
 from tablemend.operators.joins import unmatched
 from tablemend.operators.record_times import parse_times
-from tablemend.plans.menus import PLACE
+from tablemend.plans.menus import PLACE, dish_first
 from tablemend.sources.files import child
 from tablemend.sources.scratch import materialize, output_folder
 from tablemend.sources.stored_table import StoredTable
@@ -51,7 +51,7 @@ class EntryBursts:
 
     def double_entries(self) -> DataFrame:
         """The bursts of two or more items."""
-        return self.bursts.read().where("items > 1")
+        return dish_first(self.bursts.read().where("items > 1"))
 
     def _chained(self, pieces: DataFrame) -> DataFrame:
         """Merge the pieces of a place that overlap or lie within the gap of each other."""

@@ -11,7 +11,7 @@ from tablemend.operators.extents import Span, merge_spans
 from tablemend.operators.record_times import has_malformed_time, parse_times
 from tablemend.operators.repairs import recency
 from tablemend.plans.auditing.item_faults import flag_against_parents
-from tablemend.plans.menus import ITEM_PRICES, MENU_DATES, PLACE, item_evidence
+from tablemend.plans.menus import ITEM_PRICES, MENU_DATES, PLACE, dish_first, item_evidence
 from tablemend.sources.files import child
 from tablemend.sources.folders import open_dataset
 from tablemend.sources.scratch import materialize, output_folder
@@ -129,7 +129,7 @@ def stream_keep_latest(
     latest = LatestItems(spark, folder)
     items = read_stream(spark, data_dir, "menu_item", files_per_batch)
     catch_up(items.select(*latest.COLUMNS), latest.process, folder)
-    return latest.table.read()
+    return dish_first(latest.table.read())
 
 
 def stream_dish_extents(
