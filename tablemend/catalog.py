@@ -20,7 +20,9 @@ def all_jobs() -> dict[str, Job]:
     for package in map(importlib.import_module, JOB_PACKAGES):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-            jobs |= {name: function for name, function in functions if _is_job(function, found.name)}
+            jobs |= {
+                name: function for name, function in functions if _is_job(function, found.name)
+            }
     return jobs
 
 
@@ -28,5 +30,7 @@ def _is_job(function: Callable, module: str) -> bool:
     if function.__module__ != module or function.__name__.startswith("_"):
         return False
     signature = inspect.signature(function)
-    required = [name for name, given in signature.parameters.items() if given.default is given.empty]
+    required = [
+        name for name, given in signature.parameters.items() if given.default is given.empty
+    ]
     return required == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"

@@ -18,7 +18,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
     parser = _parser(jobs)
     options = vars(parser.parse_args(arguments))
-    job, result_dir, shown = jobs[options.pop("job")], options.pop("result_dir"), options.pop("show")
+    job = jobs[options.pop("job")]
+    result_dir, shown = options.pop("result_dir"), options.pop("show")
 
     spark = build_session()
     try:
@@ -54,7 +55,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         kind = (*get_args(hints[name]), hints[name])[0]
         flag = "--" + name.replace("_", "-")
-        if kind is bool:
-            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
-        else:
-            command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+        command.add_argument(
+            flag, default=parameter.default, help="default: %(default)s", **reading
+        )

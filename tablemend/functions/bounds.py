@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablemend.functions.missing import nan_to_null
 from tablemend.functions.names import ColumnLike, column
 
 
@@ -17,7 +18,7 @@ def completed_bounds(value: ColumnLike, low: ColumnLike, high: ColumnLike) -> tu
 def imputed(value: ColumnLike, low: ColumnLike, high: ColumnLike) -> Column:
     """The value; if it is missing, the midpoint of the bounds, or the only bound."""
     low, high = column(low), column(high)
-    return F.coalesce(column(value), (low + high) / 2, low, high)
+    return F.coalesce(column(value), nan_to_null((low + high) / 2), low, high)
 
 
 def crossed_bound(value: ColumnLike, low: ColumnLike, high: ColumnLike) -> Column:

@@ -60,9 +60,12 @@ class AdditiveModel:
             )
             effects = write_parquet(effects, folder, f"stage_{number}")
             rows = lookup(rows, effects, {stage.factor: "level"})
-            rows = rows.withColumn("_residual", F.col("_residual") - _effect()).drop("total", "rows")
+            unexplained = F.col("_residual") - _effect()
+            rows = rows.withColumn("_residual", unexplained).drop("total", "rows")
         settings = [(number, *stage, intercept) for number, stage in enumerate(stages)]
-        write_parquet(literal_table(rows.sparkSession, settings, _SETTINGS_SCHEMA), folder, "stages")
+        write_parquet(
+            literal_table(rows.sparkSession, settings, _SETTINGS_SCHEMA), folder, "stages"
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> AdditiveModel:

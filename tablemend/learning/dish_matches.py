@@ -50,7 +50,7 @@ def learn_dish_matches(
         model = LogisticRegression(regParam=0.003, maxIter=25, tol=1e-4).fit(training)
         model.write().overwrite().save(path)
         pairs = LogisticRegressionModel.load(path).transform(pairs)
-        probability = vector_to_array("probability")[1]
+        probability = F.round(vector_to_array("probability")[1], 6)
     return pairs.select("pair_id", "same_dish", "held_out", probability.alias("match_probability"))
 
 
@@ -78,7 +78,9 @@ def _features(one: Column, other: Column) -> Column:
     only_one = F.array_except(one.words, other.words)
     only_other = F.array_except(other.words, one.words)
     in_order = edits(one.text, other.text)
-    in_any_order = F.least(in_order, edits(F.array_join(only_one, ""), F.array_join(only_other, "")))
+    in_any_order = F.least(
+        in_order, edits(F.array_join(only_one, ""), F.array_join(only_other, ""))
+    )
     all_words = F.size(F.array_union(one.words, other.words))
     features = [
         F.log1p(in_order),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.dataset import Dataset
+from tablemend.functions.bounds import clamped
 from tablemend.functions.missing import or_zero
 from tablemend.functions.sampling import is_sampled
 from tablemend.functions.text import word_set_key
@@ -58,10 +59,11 @@ def learn_menu_years(
         year = F.lit(None).cast("double")
     else:
         path = child(folder, "regression")
-        LinearRegression(solver="normal", regParam=0.01).fit(training).write().overwrite().save(path)
+        regression = LinearRegression(solver="normal", regParam=0.01).fit(training)
+        regression.write().overwrite().save(path)
         described = LinearRegressionModel.load(path).transform(described)
         first, last = (F.lit(float(limit)) for limit in PLAUSIBLE_YEARS)
-        year = F.least(F.greatest(F.col("prediction") + _MIDDLE_YEAR, first), last)
+        year = F.round(clamped(F.col("prediction") + _MIDDLE_YEAR, first, last), 2)
     return described.select("menu_id", "known_year", "held_out", year.alias("predicted_year"))
 
 

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.dataset import Dataset
+from tablemend.functions.bounds import clamped
 from tablemend.functions.missing import holds
 from tablemend.functions.sampling import is_sampled
 from tablemend.learning import HELD_OUT_SHARE
@@ -21,14 +22,16 @@ from tablemend.operators.order_statistics import rank_descending
 from tablemend.plans.auditing.checks import PRICE_BOUNDS
 from tablemend.plans.menus import PLACE, distinct_rows, known_year, with_bounds
 from tablemend.sources.files import child
-from tablemend.sources.folders import open_dataset
+from tablemend.sources.folders import load_dataset, open_dataset
 from tablemend.sources.scratch import materialize, output_folder
 
 PERIOD_YEARS = 5
 
 # Limiting the pull keeps a mistyped price from dragging its menu or dish along. Menus come twice,
 # because a menu's level is clearer once its choice of dishes is accounted for.
-PRICE_STAGES = (Stage("period"), Stage("menu_id", 2.5), Stage("dish_id", 1.25), Stage("menu_id", 1.0))
+PRICE_STAGES = (
+    Stage("period"), Stage("menu_id", 2.5), Stage("dish_id", 1.25), Stage("menu_id", 1.0)
+)
 
 # The logarithm of a prediction is kept within this, so that the price is positive and finite.
 _MAX_LOG_PRICE = 700.0
@@ -69,8 +72,8 @@ def learn_item_prices(
     )
     AdditiveModel.train(items.where("labelled AND NOT held_out"), "log_price", PRICE_STAGES, folder)
     predicted = AdditiveModel.load(spark, folder).predict(items, "estimate")
-    return predicted.selectExpr(
-        "id", "price", "labelled", "held_out", f"{_price_of('estimate')} AS predicted_price"
+    return predicted.select(
+        "id", "price", "labelled", "held_out", _estimated_price().alias("predicted_price")
     ).withColumn("filled_price", F.coalesce("price", "predicted_price"))
 
 
@@ -89,7 +92,7 @@ def learn_price_anomalies(
     positive and finite scores like one that is off by a factor of ten.
     """
     folder = child(output_folder(spark, data_dir, output_dir), "anomaly_model")
-    data = open_dataset(spark, data_dir)
+    data = load_dataset(spark, data_dir)
     items = _described_items(data)
     sound = items.where("log_price IS NOT NULL")
     AdditiveModel.train(sound, "log_price", PRICE_STAGES, folder)
@@ -97,7 +100,10 @@ def learn_price_anomalies(
 
     unsound = items.where("price IS NOT NULL AND log_price IS NULL")
     predicted = union_all(
-        [model.predict_from_others(sound, "log_price", "estimate"), model.predict(unsound, "estimate")]
+        [
+            model.predict_from_others(sound, "log_price", "estimate"),
+            model.predict(unsound, "estimate"),
+        ]
     )
     suspects = _scored(predicted).where(
         (F.col("anomaly_score") >= min_score) & (F.col("gap") >= math.log(min_factor))
@@ -105,7 +111,7 @@ def learn_price_anomalies(
     )
     explained = (
         with_bounds(suspects, data)
-        .withColumn("expected_price", F.expr(_price_of("estimate")))
+        .withColumn("expected_price", _estimated_price())
         .withColumn("shift", F.expr("rint(log10(price / expected_price))"))
         .withColumn("likely_slip", F.expr(_LIKELY_SLIP))
         .select(
@@ -125,7 +131,7 @@ def learn_price_anomalies(
 
 
 def _described_items(data: Dataset) -> DataFrame:
-    """Each distinct item with its factors, and ``log_price`` if its price is positive and finite."""
+    """Each distinct item with its factors, and the ``log_price`` of a positive, finite price."""
     menus = distinct_rows(data, "menu", known_year().alias("menu_year"))
     pages = lookup(distinct_rows(data, "menu_page", "menu_id"), menus, {"menu_id": "id"}, "left")
     items = distinct_rows(data, "menu_item", *PLACE, "price")
@@ -141,14 +147,16 @@ def _described_items(data: Dataset) -> DataFrame:
     return materialize(items, "items")
 
 
-def _price_of(estimate: str) -> str:
-    return f"exp(if(abs({estimate}) > {_MAX_LOG_PRICE}, sign({estimate}) * {_MAX_LOG_PRICE}, {estimate}))"
+def _estimated_price() -> Column:
+    return F.exp(clamped("estimate", F.lit(-_MAX_LOG_PRICE), F.lit(_MAX_LOG_PRICE)))
 
 
 def _scored(predicted: DataFrame) -> DataFrame:
     """Add each price's ``gap`` to its prediction, and its ``anomaly_score``."""
     support = {
-        f"{factor}_peers": F.expr(f"if({factor} IS NULL, 0, least({factor}_peers, {_ENOUGH_PEERS}))")
+        f"{factor}_peers": F.expr(
+            f"if({factor} IS NULL, 0, least({factor}_peers, {_ENOUGH_PEERS}))"
+        )
         for factor in ("dish_id", "menu_id")
     }
     gap = F.coalesce(F.abs(F.col("log_price") - F.col("estimate")), F.lit(math.log(10)))

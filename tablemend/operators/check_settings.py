@@ -29,7 +29,9 @@ def checks_from_json(text: str) -> list[Check]:
 
 def tables_read(checks: list[Check]) -> list[str]:
     """The names of all tables that the checks need."""
-    names = {getattr(check, role, None) for check in checks for role in ("table", "parent", "child")}
+    names = {
+        getattr(check, role, None) for check in checks for role in ("table", "parent", "child")
+    }
     names |= {parent.table for check in checks for parent in getattr(check, "parents", ())}
     return sorted(names - {None})
 

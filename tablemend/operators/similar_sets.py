@@ -24,7 +24,7 @@ _DIGEST = ["size", "digest_a", "digest_b"]
 def similar_sets(
     members: DataFrame, set_id: str, element: str, threshold: float, min_size: int = 1
 ) -> DataFrame:
-    """All pairs of sets of ``min_size`` or more elements with a similarity of ``threshold`` or more.
+    """All pairs of sets of at least ``min_size`` elements whose similarity reaches ``threshold``.
 
     ``members`` must be distinct and free of nulls. Columns: ``set_a``, which is below ``set_b``,
     the number of ``shared`` elements, and ``similarity``.

@@ -19,7 +19,9 @@ from tablemend.operators.suggestions.trials import measure
 from tablemend.session import run_together
 from tablemend.sources.literals import literal_table
 
-_LABEL_SCHEMA = "name string, kind string, table_name string, rule string, chance double, check string"
+_LABEL_SCHEMA = (
+    "name string, kind string, table_name string, rule string, chance double, check string"
+)
 
 
 def suggest_checks(spark: SparkSession, data: Dataset, min_strength: float = 0.6) -> DataFrame:

@@ -89,7 +89,8 @@ def _unique(facts: Sequence[ColumnFacts], foreign_keys: Sequence[str]) -> Iterat
     singles = [
         (column.name,)
         for column in facts
-        if column.kind in (*INTEGER_TYPES, "string") and column.distinct >= _MIN_DISTINCT * column.rows
+        if column.kind in (*INTEGER_TYPES, "string")
+        and column.distinct >= _MIN_DISTINCT * column.rows
     ]
     for names in [*singles, *combinations(foreign_keys, 2)]:
         check = Unique(f"{table}_{'_'.join(names)}_unique", table, names)
@@ -106,7 +107,8 @@ def _within_row(values: Sequence[ColumnFacts]) -> Iterator[Candidate]:
             low, high = distributions.usual_range(column.percentiles)
             if low < high:
                 check = _condition(column, "range", f"{column.value} BETWEEN {low}D AND {high}D")
-                yield Candidate("range", f"{low} <= {column.name} <= {high}", check)
+                aside = "" if column.placeholder is None else f", or {column.placeholder} for none"
+                yield Candidate("range", f"{low} <= {column.name} <= {high}{aside}", check)
     for low, high in _comparable_pairs(values):
         check = _condition(low, f"not_above_{high.name}", f"{low.value} <= {high.value}")
         yield Candidate("ordering", f"{low.name} <= {high.name}", check, _chance(low, None, high))

@@ -14,7 +14,7 @@ from tablemend.functions.missing import without_nan
 from tablemend.functions.names import quoted
 from tablemend.functions.numbers import is_numeric_type
 from tablemend.functions.times import RECORD_TIME_PATTERN
-from tablemend.operators.suggestions.distributions import quartiles, without_placeholder
+from tablemend.operators.suggestions.distributions import find_placeholder, quartiles
 from tablemend.session import run_together
 
 _PERCENTILES = [step / 1000 for step in range(1001)]
@@ -36,10 +36,11 @@ class ColumnFacts:
     present: int
     distinct: int
     percentiles: Sequence[float]
+    placeholder: float | None
 
     @property
     def value(self) -> str:
-        """SQL for the column's value, parsed if it is a date or a time."""
+        """SQL for the column's value, parsed if it is a date or a time, null if a placeholder."""
         name = quoted(self.name)
         if self.kind == "time":
             return f"try_cast({name} AS TIMESTAMP_NTZ)"
@@ -47,7 +48,7 @@ class ColumnFacts:
             first, last = USABLE_DAYS
             usable = f"{self.has_shape} AND {name} BETWEEN '{first}' AND '{last}'"
             return f"if({usable}, try_cast({name} AS DATE), NULL)"
-        return name
+        return name if self.placeholder is None else f"nullif({name}, {self.placeholder}D)"
 
     @property
     def has_shape(self) -> str:
@@ -81,8 +82,9 @@ def _describe_table(table: str, rows: DataFrame) -> list[ColumnFacts]:
     for (name, kind), facts in zip(rows.dtypes, found):
         shapes = (s for s, n in zip(TEXT_SHAPES, facts.shaped) if n > _SHAPED_SHARE * facts.present)
         sizes = (total, facts.present, facts.distinct)
-        percentiles = without_placeholder(facts.percentiles or ())
-        columns.append(ColumnFacts(table, name, next(shapes, kind), *sizes, percentiles))
+        placeholder = find_placeholder(facts.percentiles or ())
+        values = [value for value in facts.percentiles or () if value != placeholder]
+        columns.append(ColumnFacts(table, name, next(shapes, kind), *sizes, values, placeholder))
     return columns
 
 

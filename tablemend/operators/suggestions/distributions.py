@@ -25,14 +25,13 @@ def usual_range(values: Percentiles) -> tuple[float, float]:
     return inside[0], inside[-1]
 
 
-def without_placeholder(values: Percentiles) -> Percentiles:
-    """The values without the commonest one, if that is far from the rest, like a year 0."""
-    commonest = Counter(values).most_common(1)
-    rest = [value for value in values if value != commonest[0][0]]
-    if 2 * len(rest) <= len(values):
-        return values
-    low, high = _fences(rest)
-    return values if low <= commonest[0][0] <= high else rest
+def find_placeholder(values: Percentiles) -> float | None:
+    """The commonest value, if it is so far from the rest that it must mean "missing"."""
+    for commonest, count in Counter(values).most_common(1):
+        if len(values) / 100 < count < len(values) / 2:
+            low, high = _fences([value for value in values if value != commonest])
+            return None if low <= commonest <= high else commonest
+    return None
 
 
 def chance_between(

@@ -62,7 +62,9 @@ def _try_summaries(data: Dataset, checks: Sequence[Summary]) -> DataFrame:
         *(F.expr(aggregate).alias(name) for aggregate, name in aggregates.items())
     )
     rows = lookup(without_nan(data[shape.table]), actual, {shape.key: shape.via})
-    tests = {check.name: f"{quoted(check.column)} = {aggregates[check.aggregate]}" for check in checks}
+    tests = {
+        check.name: f"{quoted(check.column)} = {aggregates[check.aggregate]}" for check in checks
+    }
     return _count_outcomes(rows, tests)
 
 

@@ -16,14 +16,19 @@ from tablemend.sources.stored_table import StoredTable
 def row_differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose rows differ, with the ``action`` and the whole ``old`` and ``new`` rows.
 
-    Keys must be unique and not null in both tables, so none can be hot.
+    Keys must be unique in both tables, so none can be hot.
     """
     row = F.struct(*map(quoted, old.columns))
-    pairs = old.select(*keys, row.alias("old")).join(
-        new.select(*keys, row.alias("new")), list(keys), "full"
+    same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in map(quoted, keys))
+    pairs = old.select(row.alias("old")).join(
+        new.select(row.alias("new")), F.expr(same_key), "full"
+    )
+    return pairs.where(differs("old", "new")).selectExpr(
+        *(f"coalesce(new, old).{key} AS {key}" for key in map(quoted, keys)),
+        "if(old IS NULL, 'insert', if(new IS NULL, 'delete', 'update')) AS action",
+        "old",
+        "new",
     )
-    action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    return pairs.where(differs("old", "new")).withColumn("action", action)
 
 
 def synchronize(table: StoredTable, rows: DataFrame, within: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tablemend.dataset import Dataset
 from tablemend.operators.checks import Check, Condition, ForeignKey, Parent, Unique
 from tablemend.operators.record_times import parse_times
 from tablemend.plans.menus import BOUNDS, MENU_DATES, PLACE, PLAUSIBLE_YEARS, dishes_with
-from tablemend.sources.folders import open_dataset
+from tablemend.sources.folders import load_dataset, open_dataset
 from tablemend.sources.schemas import RECORD_TIMES
 
 _YEARS_MATCH_MENUS = "first_appeared = year(earliest_date) AND last_appeared = year(latest_date)"
@@ -108,7 +108,7 @@ def check_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dish_date_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to every dish row the dates of the earliest and the latest menu that it is on."""
-    return _dated_dishes(open_dataset(spark, data_dir))
+    return _dated_dishes(load_dataset(spark, data_dir))
 
 
 def _offending_ids(spark: SparkSession, data_dir: str, check: Check) -> DataFrame:

@@ -14,7 +14,7 @@ from tablemend.operators.order_statistics import rank_descending
 from tablemend.operators.record_times import parse_times
 from tablemend.plans.auditing.checks import DUPLICATE_KEYS, PRICE_BOUNDS, TIME_ORDER
 from tablemend.plans.menus import BOUNDS, PLACE, distinct_rows
-from tablemend.sources.folders import open_dataset
+from tablemend.sources.folders import load_dataset, open_dataset
 from tablemend.sources.schemas import RECORD_TIMES
 from tablemend.sources.scratch import materialize
 
@@ -71,7 +71,7 @@ def violation_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def menu_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every menu by its faulty items, and rank the menus for transcribing again."""
-    data = open_dataset(spark, data_dir)
+    data = load_dataset(spark, data_dir)
     faults = [fault for fault in FAULTS if fault != "item_page_fk"]
     per_page = flag_items(data).groupBy("menu_page_id").agg(*_fault_counts(faults))
     counts = per_page.columns[1:]

@@ -18,13 +18,14 @@ from tablemend.operators.sequences import Sequences, last_before
 from tablemend.plans.auditing.checks import FOREIGN_KEYS, ITEM_DISH_FK, ITEM_PAGE_FK, PAGE_MENU_FK
 from tablemend.plans.menus import PLACE, dish_first, distinct_rows
 from tablemend.session import run_together
-from tablemend.sources.folders import open_dataset, write_parquet
+from tablemend.sources.folders import load_dataset, open_dataset, read_table, write_parquet
+from tablemend.sources.schemas import pick
 from tablemend.sources.scratch import output_folder
 
 
 def missing_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing parents that orphans point to, with the items that deleting would cost."""
-    data = open_dataset(spark, data_dir)
+    data = load_dataset(spark, data_dir)
     orphan_pages = PAGE_MENU_FK.offenders(data).selectExpr("id", "menu_id AS missing_key")
     items = data["menu_item"].select("id", "menu_page_id")
     lost = (
@@ -41,7 +42,7 @@ def missing_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def childless_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the menus, pages and dishes that no item belongs to."""
-    data = open_dataset(spark, data_dir)
+    data = load_dataset(spark, data_dir)
     items = data["menu_item"]
     pages = distinct_rows(data, "menu_page", "menu_id")
     pages = mark_matching(pages, items, {"id": "menu_page_id"}, "used")
@@ -58,7 +59,7 @@ def childless_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that stand more than once in their table, which no other check tests."""
-    data = open_dataset(spark, data_dir)
+    data = load_dataset(spark, data_dir)
     return union_all(
         Unique("repeated_ids", table, ["id"])
         .repeated_keys(data)
@@ -92,10 +93,11 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_page_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the gaps, repeats and blanks in each menu's page numbers."""
-    data = open_dataset(spark, data_dir)
-    number = F.expr("greatest(coalesce(try_cast(page_number AS INT), 0), 0) AS number")
-    pages = distinct_rows(data, "menu_page", "menu_id", number).where("menu_id IS NOT NULL")
-    used = pages.groupBy("menu_id", "number").agg(F.count("*").alias("pages"))
+    pages = pick(read_table(spark, data_dir, "menu_page"), "id", "menu_id", "page_number")
+    # Number 0 stands for all the ways of having none.
+    number = F.expr("greatest(page_number, 0) AS number")
+    used = pages.where("menu_id IS NOT NULL").groupBy("menu_id", number)
+    used = used.agg(F.count_distinct("id").alias("pages"))
     used = Sequences.of(used, ["menu_id"], ["number"]).scan(previous=last_before("number")).rows
     findings = """
         stack(
@@ -115,7 +117,7 @@ def orphan_prescreen(
 
     A reported row is always an orphan. About one missing key in 700 goes unnoticed.
     """
-    data = open_dataset(spark, data_dir)
+    data = load_dataset(spark, data_dir)
     folder = output_folder(spark, data_dir, output_dir)
     screens = [partial(_prescreen, data, check, folder) for check in FOREIGN_KEYS]
     return union_all(run_together(spark, screens)).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablemend.operators.audit import audit
 from tablemend.operators.checks import Condition, ForeignKey, Parent, Unique
 from tablemend.plans.auditing.reports import in_check_order
-from tablemend.sources.folders import open_dataset
+from tablemend.sources.folders import load_dataset
 
 ORDER_TABLES = ("customer", "orders", "lineitem", "part")
 
@@ -37,4 +37,4 @@ ORDER_CHECKS = (
 
 def audit_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of seven checks on customers, orders, order lines and parts."""
-    return in_check_order(audit(open_dataset(spark, data_dir, ORDER_TABLES), ORDER_CHECKS))
+    return in_check_order(audit(load_dataset(spark, data_dir, ORDER_TABLES), ORDER_CHECKS))

@@ -211,3 +211,21 @@ FROM lineitem JOIN orders ON o_orderkey = l_orderkey JOIN part ON p_partkey = l_
 WHERE (
     l_extendedprice BETWEEN p_retailprice AND o_totalprice AND NOT isnan(o_totalprice)
 ) IS NOT TRUE"""
+
+AUDIT_DECLARED_CHECKS_SQL = f"""WITH {GIVEN}
+SELECT 1 AS check_no, 'item_id_once' AS check_name, 'menu_item' AS table_name,
+    count(*) AS violations
+FROM (FROM menu_item QUALIFY count(*) OVER (PARTITION BY id) > 1)
+UNION ALL SELECT 2, 'page_number_once', 'menu_page', count(*)
+FROM (FROM menu_page QUALIFY count(*) OVER (PARTITION BY menu_id, page_number) > 1)
+UNION ALL SELECT 3, 'price_not_negative', 'menu_item', count(*) FROM given_item WHERE price < 0
+UNION ALL SELECT 4, 'larger_portion_costs_more', 'menu_item', count(*)
+FROM given_item WHERE price > high_price
+UNION ALL SELECT 5, 'bounds_in_order', 'dish', count(*)
+FROM given_dish WHERE lowest_price > highest_price
+UNION ALL SELECT 6, 'page_within_count', 'menu_page', count(*)
+FROM menu_page p JOIN each_menu m ON m.id = p.menu_id WHERE page_number > page_count
+UNION ALL SELECT 7, 'lowest_price_is_observed', 'dish', count(*)
+FROM given_dish d WHERE lowest_price != (SELECT min(price) FROM given_item WHERE dish_id = d.id)
+UNION ALL SELECT 8, 'highest_price_is_observed', 'dish', count(*)
+FROM given_dish d WHERE highest_price != (SELECT max(price) FROM given_item WHERE dish_id = d.id)"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from tablemend.dataset import Dataset
 from tablemend.functions.bounds import clamped, crossed_bound
 from tablemend.functions.dates import decade_of
 from tablemend.functions.missing import differs, or_zero
-from tablemend.operators.joins import lookup
+from tablemend.operators.joins import lookup, union_all
 from tablemend.plans.menus import (
     BOUNDS,
     ITEM_PRICES,
@@ -21,9 +19,11 @@ from tablemend.plans.menus import (
     with_bounds,
     with_menu,
 )
-from tablemend.sources.folders import open_dataset
+from tablemend.sources.folders import load_dataset, open_dataset
 from tablemend.sources.schemas import pick
 
+STORED_COUNTS = {"menu": ("page_count", "item_count"), "dish": ("times_appeared", "menus_appeared")}
+
 _BOUNDS_VERDICT = """
     CASE
         WHEN lowest_price IS NULL AND highest_price IS NULL THEN 'no_bounds'
@@ -57,7 +57,7 @@ def check_dish_price_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_dishes_per_decade(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """List, per menu decade, the dishes whose stored bounds would overwrite the most prices."""
-    data = open_dataset(spark, data_dir)
+    data = load_dataset(spark, data_dir)
     items = distinct_rows(data, "menu_item", *PLACE, "price").where("price IS NOT NULL")
     items = with_bounds(with_menu(items, data).where("menu_date IS NOT NULL"), data, "inner")
     outside = crossed_bound("price", *BOUNDS).isNotNull()
@@ -80,33 +80,37 @@ def worst_dishes_per_decade(spark: SparkSession, data_dir: str, places: int = 10
     )
 
 
+def actual_counts(data: Dataset) -> dict[str, DataFrame]:
+    """For ``menu`` and ``dish``, each id that has children, with a struct of its ``actual`` counts.
+
+    The struct's fields are named like the columns in ``STORED_COUNTS``.
+    """
+    items = with_menu(distinct_rows(data, "menu_item", *PLACE), data, "left")
+    appearances = "struct(count(*) AS times_appeared, count(DISTINCT menu_id) AS menus_appeared)"
+    sizes = "struct(pages AS page_count, items AS item_count)"
+    return {
+        "menu": menu_sizes(data).selectExpr("menu_id AS id", f"{sizes} AS actual"),
+        "dish": items.groupBy(F.col("dish_id").alias("id")).agg(F.expr(f"{appearances} AS actual")),
+    }
+
+
 def check_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the menus and dishes whose stored counts of pages, items or menus have gone stale."""
-    data = open_dataset(spark, data_dir)
-    items = with_menu(distinct_rows(data, "menu_item", *PLACE), data, "left")
-    appearances = items.groupBy(F.col("dish_id").alias("id")).agg(
-        F.count("*").alias("items"), F.count_distinct("menu_id").alias("menus")
-    )
-    sizes = menu_sizes(data).withColumnRenamed("menu_id", "id")
-    menus = _stale_counts(data, "menu", sizes, {"page_count": "pages", "item_count": "items"})
-    dishes = _stale_counts(
-        data, "dish", appearances, {"times_appeared": "items", "menus_appeared": "menus"}
+    data = load_dataset(spark, data_dir)
+    return union_all(
+        _stale_counts(data[table], actual, table) for table, actual in actual_counts(data).items()
     )
-    return menus.unionByName(dishes)
 
 
-def _stale_counts(
-    data: Dataset, table: str, actual: DataFrame, counts: Mapping[str, str]
-) -> DataFrame:
-    """Compare the stored columns in the keys of ``counts`` with those of ``actual`` they map to."""
-    rows = lookup(pick(data[table], "id", *counts).distinct(), actual, ["id"], "left")
+def _stale_counts(rows: DataFrame, actual: DataFrame, table: str) -> DataFrame:
+    rows = lookup(pick(rows, "id", *STORED_COUNTS[table]).distinct(), actual, ["id"], "left")
     comparisons = [
         F.struct(
-            F.lit(stored).alias("column_name"),
-            F.col(stored).cast("bigint").alias("stored_count"),
-            or_zero(found).alias("actual_count"),
+            F.lit(name).alias("column_name"),
+            F.col(name).cast("bigint").alias("stored_count"),
+            or_zero(F.col("actual")[name]).alias("actual_count"),
         )
-        for stored, found in counts.items()
+        for name in STORED_COUNTS[table]
     ]
     compared = rows.select(F.lit(table).alias("table_name"), "id", F.inline(F.array(*comparisons)))
     return compared.where(differs("stored_count", "actual_count"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.dataset import Dataset
 from tablemend.operators.as_of import as_of_join
 from tablemend.operators.audit import compare_offenders
 from tablemend.operators.change_feeds import SETS_ROW, misfit_changes
@@ -15,7 +14,7 @@ from tablemend.plans.auditing.checks import PRICE_BOUNDS, menu_checks
 from tablemend.plans.auditing.reports import in_check_order
 from tablemend.plans.changes.feeds import apply_feeds, read_feed, read_feeds, set_aside_malformed
 from tablemend.plans.menus import BOUNDS, PLACE, distinct_rows
-from tablemend.sources.folders import open_dataset
+from tablemend.sources.folders import load_dataset, open_dataset
 from tablemend.sources.schemas import RECORD_TIMES
 from tablemend.sources.scratch import materialize
 
@@ -61,7 +60,7 @@ def check_price_bounds_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations that the feeds resolved, introduced and left standing, per check."""
-    data = open_dataset(spark, data_dir)
+    data = load_dataset(spark, data_dir)
     feeds, _ = set_aside_malformed(read_feeds(spark, data_dir))
     feeds = {**feeds, "menu_item": parse_times(feeds["menu_item"], RECORD_TIMES, strict=False)}
 

@@ -27,9 +27,9 @@ from tablemend.plans.cleaning.full_run import clean
 from tablemend.plans.menus import MENU_DATES, YEARS, item_evidence
 from tablemend.session import run_together
 from tablemend.sources.files import child
-from tablemend.sources.folders import open_dataset, write_parquet
+from tablemend.sources.folders import load_dataset, open_dataset, write_parquet
 from tablemend.sources.schemas import RECORD_TIMES, TABLES
-from tablemend.sources.scratch import materialize, output_folder
+from tablemend.sources.scratch import materialize, materialize_all, output_folder
 from tablemend.sources.stored_table import StoredTable
 
 _REPORTED_ITEM_COLUMNS = ("menu_page_id", "dish_id", "price", *RECORD_TIMES)
@@ -74,7 +74,7 @@ def clean_incrementally(
     Returns the inserts, updates and deletes of cleaned items.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    data = open_dataset(spark, data_dir)
+    data = load_dataset(spark, data_dir)
     feeds, malformed = set_aside_malformed(read_feeds(spark, data_dir))
     stored = {table: StoredTable(spark, child(folder, table), keys=["id"]) for table in TABLES}
     touched, _, _ = run_together(
@@ -93,8 +93,10 @@ def clean_incrementally(
         "menu_item": touched,
         "dish": touched.selectExpr("dish_id AS id"),
     }
-    changed = apply_feeds(data, feeds)
-    cleaned = clean(_restricted(changed, parts, ["menu_item", "dish"]))
+    # The untouched dishes have no items here, so the cleaning leaves them out.
+    changed = _restricted(apply_feeds(data, feeds), parts, ["menu_item"])
+    computed = dict(zip(feeds, materialize_all(*(changed[table] for table in feeds))))
+    cleaned = clean(changed.replace(**computed))
     cleaned = _without_copies(_restricted(cleaned, parts, ["menu", "menu_page"]))
     updates = [partial(synchronize, stored[name], cleaned[name], parts[name]) for name in TABLES]
     items = dict(zip(TABLES, run_together(spark, updates)))["menu_item"]

@@ -10,7 +10,7 @@ from tablemend.operators.change_feeds import SETS_ROW, latest_changes
 from tablemend.operators.joins import lookup, matching, union_all, unmatched
 from tablemend.plans.changes.feeds import read_feed
 from tablemend.plans.menus import PLACE
-from tablemend.sources.folders import open_dataset, write_parquet_dataset
+from tablemend.sources.folders import load_dataset, write_parquet_dataset
 from tablemend.sources.scratch import materialize, output_folder
 
 
@@ -47,7 +47,7 @@ def cascade_menu_withdrawals(
     as Parquet. Returns what was deleted.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    data = open_dataset(spark, data_dir)
+    data = load_dataset(spark, data_dir)
     changes = read_feed(spark, data_dir, "menu").select("id", "change_id", "op")
     withdrawn = latest_changes(changes).where(~F.expr(SETS_ROW))
     deleted = materialize(cascading_deletes(data, withdrawn), "deleted")

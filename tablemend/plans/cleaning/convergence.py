@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.dataset import Dataset
-from tablemend.operators.joins import union_all
+from tablemend.operators.joins import lookup, union_all
 from tablemend.plans.cleaning import steps
 from tablemend.plans.cleaning.full_run import clean
 from tablemend.plans.menus import BOUNDS, YEARS, with_bounds
-from tablemend.sources.folders import open_dataset, write_csv_dataset
+from tablemend.sources.folders import load_dataset, write_csv_dataset
 from tablemend.sources.literals import literal_table
 from tablemend.sources.scratch import materialize, output_folder
 
@@ -26,10 +26,13 @@ _REPORT_SCHEMA = (
 )
 
 
-class _Movement(NamedTuple):
-    rows: int
-    since_one_ago: int
-    since_two_ago: int
+class _Pass(NamedTuple):
+    number: int
+    state: str
+    items: int
+    dishes: int
+    prices_changed: int
+    dishes_changed: int
 
 
 def clean_until_stable(
@@ -41,24 +44,21 @@ def clean_until_stable(
     pass, so a dataset that has any ends as ``cycling`` instead of ``stable``.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    data = open_dataset(spark, data_dir)
-    report = []
-    for number in range(1, max_passes + 1):
-        data = (clean if number == 1 else _clean_again)(_remember(data))
-        data = data.replace(menu_item=materialize(data["menu_item"], "items"))
-        items, dishes = _movements(data)
-        if number >= 2 and items.since_one_ago == dishes.since_one_ago == 0:
-            state = "stable"
-        elif number >= 3 and items.since_two_ago == dishes.since_two_ago == 0:
-            state = "cycling"
-        else:
-            state = "changing"
-        report.append(
-            (number, state, items.rows, dishes.rows, items.since_one_ago, dishes.since_one_ago)
-        )
-        if state != "changing":
-            break
-    write_csv_dataset(spark, data.transform(lambda rows: rows.drop(*_HISTORY)), folder)
+    first = clean(_remember(load_dataset(spark, data_dir)))
+    items = materialize(first["menu_item"], "items")
+    # From here on items of the same dish and price share their fate, and are followed as one.
+    prices = items.groupBy("dish_id", "price").agg(F.count("*").alias("rows"))
+    data = first.replace(menu_item=prices.withColumn("_first_price", F.col("price")))
+
+    report = [_assess(1, first.replace(menu_item=items))]
+    while report[-1].state == "changing" and len(report) < max_passes:
+        data = _clean_again(_remember(data))
+        report.append(_assess(len(report) + 1, data, weight="rows"))
+
+    last_prices = data["menu_item"].selectExpr("dish_id", "_first_price", "price AS _last_price")
+    items = lookup(items, last_prices, {"dish_id": "dish_id", "price": "_first_price"})
+    data = data.replace(menu_item=items.withColumn("price", F.col("_last_price")))
+    write_csv_dataset(spark, data.transform(lambda t: t.drop("_last_price", *_HISTORY)), folder)
     return literal_table(spark, report, _REPORT_SCHEMA)
 
 
@@ -70,7 +70,7 @@ def _clean_again(cleaned: Dataset) -> Dataset:
     """
     cleaned = cleaned.replace(dish=materialize(steps.fill_dish_price_bounds(cleaned), "dishes"))
     items = steps.prices_from_bounds(with_bounds(cleaned["menu_item"], cleaned))
-    return cleaned.replace(menu_item=items)
+    return cleaned.replace(menu_item=materialize(items, "prices"))
 
 
 def _remember(data: Dataset) -> Dataset:
@@ -82,13 +82,23 @@ def _remember(data: Dataset) -> Dataset:
     return data.replace(**tables)
 
 
-def _movements(data: Dataset) -> list[_Movement]:
-    counts = union_all(
-        data[table].select(
-            F.lit(place).alias("place"),
-            F.count("*").alias("rows"),
-            *(F.count_if(~F.struct(*names).eqNullSafe(F.col(ago))).alias(ago) for ago in _HISTORY),
-        )
-        for place, (table, names) in enumerate(_COMPARED.items())
+def _assess(number: int, data: Dataset, weight: str = "1") -> _Pass:
+    """Compare a pass with the two before it. An item row stands for ``weight`` items."""
+    counts = union_all([_movement(data, "menu_item", weight), _movement(data, "dish", "1")])
+    dishes, items = sorted(counts.fillna(0).collect())
+    if number >= 2 and items.since_one_ago == dishes.since_one_ago == 0:
+        state = "stable"
+    elif number >= 3 and items.since_two_ago == dishes.since_two_ago == 0:
+        state = "cycling"
+    else:
+        state = "changing"
+    return _Pass(number, state, items.rows, dishes.rows, items.since_one_ago, dishes.since_one_ago)
+
+
+def _movement(data: Dataset, table: str, weight: str) -> DataFrame:
+    now = f"struct({', '.join(_COMPARED[table])})"
+    return data[table].selectExpr(
+        f"'{table}' AS table_name",
+        f"sum({weight}) AS rows",
+        *(f"sum(if({now} <=> {ago}, 0, {weight})) AS since{ago}" for ago in _HISTORY),
     )
-    return [_Movement(*row[1:]) for row in sorted(counts.collect())]

@@ -16,13 +16,14 @@ from tablemend.plans.menus import (
     BOUNDS,
     ITEM_PRICES,
     MENU_DATES,
+    PLACE,
     YEARS,
     dishes_with,
     distinct_rows,
     with_bounds,
 )
 from tablemend.session import run_together
-from tablemend.sources.folders import open_dataset, write_csv_dataset
+from tablemend.sources.folders import load_dataset, write_csv_dataset
 from tablemend.sources.schemas import RECORD_TIMES, pick
 from tablemend.sources.scratch import materialize, output_folder
 
@@ -67,7 +68,7 @@ def clean_dataset(
     """
     folder = output_folder(spark, data_dir, output_dir)
     order_by = {"menu_item": ["id"]} if sort_items else None
-    written = write_csv_dataset(spark, clean(open_dataset(spark, data_dir)), folder, order_by)
+    written = write_csv_dataset(spark, clean(load_dataset(spark, data_dir)), folder, order_by)
     pages = distinct_rows(written, "menu_page", "menu_id")
     items = lookup(written["menu_item"], pages, {"menu_page_id": "id"})
     items = lookup(items, distinct_rows(written, "dish", *YEARS, *BOUNDS), {"dish_id": "id"})
@@ -80,9 +81,16 @@ def audit_before_after(
 ) -> DataFrame:
     """Clean a dataset into CSV files, and audit the given tables and the files side by side."""
     folder = output_folder(spark, data_dir, output_dir)
-    data = open_dataset(spark, data_dir)
-    written = write_csv_dataset(spark, clean(data), folder)
-    # Six checks read the items, and CSV would be parsed again for each.
-    written = written.replace(menu_item=materialize(written["menu_item"], "items"))
+    data = load_dataset(spark, data_dir)
     checks = menu_checks()
-    return in_check_order(compare_audits(audit(data, checks), audit(written, checks)))
+
+    def audit_given() -> DataFrame:
+        return materialize(audit(data, checks), "audit")
+
+    def audit_written() -> DataFrame:
+        written = write_csv_dataset(spark, clean(data), folder)
+        # Six checks read the items, and CSV would be parsed again for each.
+        items = written["menu_item"].select(*PLACE, "price", *RECORD_TIMES)
+        return audit(written.replace(menu_item=materialize(items, "items")), checks)
+
+    return in_check_order(compare_audits(*run_together(spark, [audit_given, audit_written])))

@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.dataset import Dataset
-from tablemend.functions.bounds import clamped, crossed_bound
+from tablemend.functions.bounds import clamped, crossed_bound, imputed
 from tablemend.functions.dates import decade_of, usable_date
 from tablemend.functions.missing import fails
-from tablemend.operators.edits import changed_cells, forget_given, remember_given
-from tablemend.operators.joins import lookup, mark_matching, union_all, unmatched
+from tablemend.functions.names import quoted
+from tablemend.operators.edits import changed_cells, remember_given
+from tablemend.operators.joins import lookup, mark_matching, matching, union_all, unmatched
 from tablemend.operators.record_times import instant
-from tablemend.operators.repairs import recency
+from tablemend.operators.repairs import keep_highest, recency
 from tablemend.plans.curation.menu_dates import recovered_date
 from tablemend.plans.menus import (
     BOUNDS,
@@ -38,9 +39,9 @@ from tablemend.plans.menus import (
     known_year,
     with_bounds,
 )
-from tablemend.sources.folders import open_dataset, write_parquet_dataset
+from tablemend.sources.folders import load_dataset, write_parquet_dataset
 from tablemend.sources.schemas import RECORD_TIMES
-from tablemend.sources.scratch import materialize, output_folder
+from tablemend.sources.scratch import materialize, materialize_all, output_folder
 
 _LOG_COLUMNS = ("table_name", "id", "action", "column_name", "old_value", "new_value", "reason")
 
@@ -57,23 +58,22 @@ _UPDATE_REASONS = {
 
 def repair_with_least_change(data: Dataset) -> tuple[Dataset, DataFrame]:
     """The repaired tables, each row once, and the log of edits that lead to them."""
-    items = materialize(_chosen_items(data), "items")
-    menus = materialize(_redated_menus(data, items.where("lost_to IS NULL")), "menus")
-    dishes = materialize(_refitted_dishes(data, menus, items.where("lost_to IS NULL")), "dishes")
-
-    verdicts = dishes.selectExpr("id", "lost_to AS dish_lost_to", "usual_price")
-    items = lookup(items, verdicts, {"dish_id": "id"}, "left").withColumns(
-        {"lost_to": F.coalesce("lost_to", "dish_lost_to"), "price": F.coalesce("price", "usual_price")}
-    )
-    pages = remember_given(data["menu_page"].distinct(), ["menu_id"])
-    pages = _with_restored(pages, items.where("lost_to IS NULL"), "menu_page_id")
-    pages = pages.withColumn("menu_id", F.coalesce("menu_id", F.lit(_unused_menu_id(data))))
-    pages = materialize(pages, "pages")
-    menus = _with_restored(menus, pages, "menu_id")
-
-    marked = {"menu": menus, "menu_page": pages, "menu_item": items, "dish": dishes}
+    items = materialize(_mended_items(data), "items")
+    beaten = materialize(_beaten_duplicates(items), "beaten")
+    kept = unmatched(_kept(items), beaten, ["id"]).select(*PLACE, "price")
+    kept = lookup(kept, distinct_rows(data, "menu_page", "menu_id"), {"menu_page_id": "id"}, "left")
+    kept = materialize(kept, "kept")
+    menus = materialize(_redated_menus(data, kept), "menus")
+    dishes, pages = materialize_all(_refitted_dishes(data, menus, kept), _housed_pages(data, kept))
+
+    marked = {
+        "menu": _with_restored(menus, pages, "menu_id"),
+        "menu_page": pages,
+        "menu_item": _settled_items(items, beaten, dishes),
+        "dish": dishes,
+    }
     repaired = {
-        table: forget_given(_kept(rows)).select(*data[table].columns)
+        table: _kept(rows).select(*map(quoted, data[table].columns))
         for table, rows in marked.items()
     }
     log = union_all(_edits(rows, table) for table, rows in marked.items())
@@ -89,14 +89,17 @@ def least_change_repair(
     ``edits``: one row per inserted row, deleted row or updated cell, with the reason.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    repaired, log = repair_with_least_change(open_dataset(spark, data_dir))
+    repaired, log = repair_with_least_change(load_dataset(spark, data_dir))
     return write_parquet_dataset(spark, repaired.replace(edits=log), folder)["edits"]
 
 
-def _chosen_items(data: Dataset) -> DataFrame:
-    """The distinct items with their times in order, and ``lost_to``: why one has to go."""
+def _mended_items(data: Dataset) -> DataFrame:
+    """The distinct items with their times in order and the number of ``edits`` that each needs.
+
+    ``lost_to`` names the check that an item cannot be made to pass, if there is one.
+    """
     given = data["menu_item"]
-    items = given.groupBy(*given.columns).agg(F.count("*").alias("copies"))
+    items = given.groupBy(*map(quoted, given.columns)).agg(F.count("*").alias("copies"))
     items = with_bounds(remember_given(items, ["price", *RECORD_TIMES]), data).withColumns(
         {"created": instant(given, "created_at"), "updated": instant(given, "updated_at")}
     )
@@ -110,58 +113,71 @@ def _chosen_items(data: Dataset) -> DataFrame:
         .when(F.isnull("dish_id"), "item_dish_fk")
         .when(F.coalesce("created", "updated").isNull(), "time_order")
     )
-    items = items.withColumns(
-        {
-            "edits": sum(need.cast("int") for need in needs),
-            "lost_to": hopeless,
-            "created_at": F.expr("if(created IS NULL, updated_at, created_at)"),
-            "updated_at": F.expr("if(created IS NULL OR created <= updated, updated_at, created_at)"),
-        }
-    )
-    items = materialize(items.drop("created", *BOUNDS), "items")
+    mended = {
+        "edits": sum(need.cast("int") for need in needs),
+        "lost_to": hopeless,
+        "created_at": F.expr("if(created IS NULL, updated_at, created_at)"),
+        "updated_at": F.expr("if(created IS NULL OR created <= updated, updated_at, created_at)"),
+    }
+    return items.withColumns(mended).drop("created", *BOUNDS)
+
 
-    preference = F.struct(-F.col("edits"), recency("updated", "id"))
-    places = items.where("lost_to IS NULL").groupBy(*PLACE)
-    winners = places.agg(F.count("*").alias("rivals"), F.max_by("id", preference).alias("winner"))
-    beaten = F.when(F.col("id") != F.col("winner"), "duplicate_keys")
-    items = lookup(items, winners.where("rivals > 1").drop("rivals"), PLACE, "left")
-    return items.withColumn("lost_to", F.coalesce("lost_to", beaten)).drop("updated", "winner")
+def _beaten_duplicates(items: DataFrame) -> DataFrame:
+    """The ids of the items whose place goes to one that needs fewer edits, or is more recent."""
+    shared_places = _kept(items).groupBy(*PLACE).count().where("count > 1")
+    rivals = matching(_kept(items), shared_places, PLACE).select("id", *PLACE, "edits", "updated")
+    winners = keep_highest(rivals, PLACE, F.struct(-F.col("edits"), recency("updated", "id")))
+    return unmatched(rivals, winners, ["id"]).select("id")
 
 
-def _on_menus(data: Dataset, items: DataFrame, menus: DataFrame) -> DataFrame:
-    """``items`` with their ``menu_id`` and the other columns of ``menus``, null without a menu."""
-    pages = lookup(distinct_rows(data, "menu_page", "menu_id"), menus, {"menu_id": "id"})
-    return lookup(items.select(*PLACE, "price"), pages, {"menu_page_id": "id"}, "left")
+def _settled_items(items: DataFrame, beaten: DataFrame, dishes: DataFrame) -> DataFrame:
+    """The items with their final prices and their final ``lost_to``."""
+    verdicts = dishes.selectExpr("id", "lost_to AS dish_lost_to", "usual_price")
+    items = mark_matching(items, beaten, ["id"], "beaten")
+    settled = {
+        "lost_to": F.expr("coalesce(lost_to, if(beaten, 'duplicate_keys', dish_lost_to))"),
+        "price": F.coalesce("price", "usual_price"),
+    }
+    return lookup(items, verdicts, {"dish_id": "id"}, "left").withColumns(settled)
+
+
+def _housed_pages(data: Dataset, items: DataFrame) -> DataFrame:
+    """The given pages and those that ``items`` need, each of them naming a menu."""
+    pages = remember_given(data["menu_page"].distinct(), ["menu_id"])
+    pages = _with_restored(pages, items, "menu_page_id")
+    return pages.withColumn("menu_id", F.coalesce("menu_id", F.lit(_unused_menu_id(data))))
 
 
 def _redated_menus(data: Dataset, items: DataFrame) -> DataFrame:
     """The menus, with no implausible date under an item, and with the dates that dishes need."""
-    menus = remember_given(data["menu"].distinct(), ["date"])
-    readable = F.year(recovered_date()).between(*PLAUSIBLE_YEARS)
-    states = menus.select("id", known_year().isNotNull().alias("dated"), readable.alias("readable"))
-    links = _on_menus(data, items, states).select("dish_id", "menu_id", "dated", "readable")
+    readings = {"dated": known_year().isNotNull(), "recovered": recovered_date()}
+    menus = remember_given(data["menu"].distinct(), ["date"]).withColumns(readings)
+    menus = materialize(menus, "menus")
+    links = lookup(items, menus.select("id", *readings), {"menu_id": "id"})
 
     # Each dish without a dated menu picks the readable date that would save the most dishes.
-    offers = unmatched(links.where("readable AND NOT dated"), links.where("dated"), ["dish_id"])
-    offers = materialize(offers.distinct(), "offers")
-    picks = (
-        lookup(offers, offers.groupBy("menu_id").count(), ["menu_id"])
-        .groupBy("dish_id")
-        .agg(F.max(F.struct("count", "menu_id")).menu_id.alias("menu_id"))
-    )
-    menus = mark_matching(menus, picks, {"id": "menu_id"}, "needed")
-    menus = mark_matching(menus, links.where("NOT dated"), {"id": "menu_id"}, "in_the_way")
+    readable = links.where(~F.col("dated") & F.year("recovered").between(*PLAUSIBLE_YEARS))
+    offers = unmatched(readable, links.where("dated"), ["dish_id"])
+    offers = materialize(offers.select("dish_id", "menu_id").distinct(), "offers")
+    offers = lookup(offers, offers.groupBy("menu_id").count(), ["menu_id"])
+    picks = keep_highest(offers, ["dish_id"], F.struct("count", "menu_id"))
+
+    uses = union_all([items, picks.withColumn("needed", F.lit(True))]).groupBy("menu_id")
+    uses = uses.agg(F.expr("count(needed) > 0 AS needed"))
+    # A menu without items is not among the uses, and so keeps its date.
+    menus = lookup(menus, uses, {"id": "menu_id"}, "left")
     date = (
-        F.when(F.col("needed"), recovered_date().cast("string"))
-        .when(F.col("in_the_way") & usable_date("date").isNotNull(), F.lit(None))
+        F.when(F.col("needed"), F.col("recovered").cast("string"))
+        .when(F.expr("NOT needed AND NOT dated") & usable_date("date").isNotNull(), F.lit(None))
         .otherwise(F.col("date"))
     )
-    return menus.withColumn("date", date).drop("needed", "in_the_way")
+    return menus.withColumn("date", date)
 
 
 def _refitted_dishes(data: Dataset, menus: DataFrame, items: DataFrame) -> DataFrame:
     """The dishes with summaries that fit their items, and a ``usual_price`` for unpriced items."""
-    placed = _on_menus(data, items, menus.select("id", known_year().alias("year")))
+    years = menus.select("id", known_year().alias("year"))
+    placed = lookup(items, years, {"menu_id": "id"}, "left")
     seen = placed.groupBy("dish_id").agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
@@ -173,11 +189,12 @@ def _refitted_dishes(data: Dataset, menus: DataFrame, items: DataFrame) -> DataF
 
     dishes = remember_given(data["dish"].distinct(), [*YEARS, *BOUNDS])
     dishes = lookup(_with_restored(dishes, items, "dish_id"), seen, {"id": "dish_id"}, "left")
-    dishes = lookup(dishes.withColumn("decade", decade_of("first_year")), levels, ["decade"], "left")
+    dishes = dishes.withColumn("decade", decade_of("first_year"))
+    dishes = lookup(dishes, levels, ["decade"], "left")
     usual_price = F.coalesce(
         clamped("own_price", *ITEM_PRICES),
         F.col(ITEM_PRICES.high),
-        F.expr("if(lowest_price <= highest_price, nanvl(lowest_price / 2 + highest_price / 2, 0), NULL)"),
+        F.when(F.expr("lowest_price <= highest_price"), imputed(F.lit(None), *BOUNDS)),
         *BOUNDS,
         F.col("level"),
     )
@@ -197,13 +214,14 @@ def _refitted_dishes(data: Dataset, menus: DataFrame, items: DataFrame) -> DataF
 
 def _typical_price() -> Column:
     """The geometric mean of the positive prices, in cents, which a slip of 100 barely moves."""
-    return F.nanvl(F.round(F.exp(F.avg(F.log("price"))), 2), F.lit(None))
+    return F.round(F.exp(F.avg(F.log("price"))), 2)
 
 
 def _with_restored(parents: DataFrame, children: DataFrame, foreign_key: str) -> DataFrame:
     """``parents`` and a blank row, marked as ``restored``, for each other id that a child names."""
     named = children.select(F.col(foreign_key).alias("id")).distinct()
-    return union_all([parents, unmatched(named, parents, ["id"]).withColumn("restored", F.lit(True))])
+    blanks = unmatched(named, parents, ["id"]).withColumn("restored", F.lit(True))
+    return union_all([parents, blanks])
 
 
 def _unused_menu_id(data: Dataset) -> int:
@@ -222,8 +240,8 @@ def _edits(rows: DataFrame, table: str) -> DataFrame:
         return chosen.withColumns(labels).select("id", *labels)
 
     reasons = F.create_map(*(F.lit(part) for entry in _UPDATE_REASONS.items() for part in entry))
-    updates = changed_cells(_kept(rows), table)
-    edits = [updates.withColumns({"action": F.lit("update"), "reason": reasons[F.col("column_name")]})]
+    update = {"action": F.lit("update"), "reason": reasons[F.col("column_name")]}
+    edits = [changed_cells(_kept(rows), table).withColumns(update)]
     if "restored" in rows.columns:
         edits.append(whole_rows(_kept(rows).where("restored"), "insert", F.lit("missing_parent")))
         rows = rows.where("restored IS NULL")

@@ -23,7 +23,7 @@ from tablemend.plans.menus import (
     dishes_with,
     with_bounds,
 )
-from tablemend.sources.folders import open_dataset, write_parquet_dataset
+from tablemend.sources.folders import load_dataset, write_parquet_dataset
 from tablemend.sources.literals import literal_table
 from tablemend.sources.schemas import RECORD_TIMES
 from tablemend.sources.scratch import materialize, output_folder
@@ -51,8 +51,8 @@ def row_fates(data: Dataset) -> DataFrame:
 
 
 def step_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for a cleaning: what each step builds on, and the rows it reads, drops and changes."""
-    fates = row_fates(open_dataset(spark, data_dir))
+    """Tell what each step of a cleaning builds on, and the rows it reads, drops and changes."""
+    fates = row_fates(load_dataset(spark, data_dir))
     outcomes = fates.groupBy("table_name", "dropped_in", "changed_in").agg(
         F.count("*").alias("ids"), F.sum("copies").alias("copies")
     )
@@ -77,8 +77,8 @@ def step_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell, for every row that the cleaning touches, which steps changed it and which dropped it."""
-    fates = row_fates(open_dataset(spark, data_dir))
+    """Tell, for every row that the cleaning touches, which steps changed or dropped it."""
+    fates = row_fates(load_dataset(spark, data_dir))
     touched = fates.selectExpr("*", "explode(array_append(changed_in, dropped_in)) AS step_no")
     return touched.where("step_no IS NOT NULL").select(
         "step_no",
@@ -95,7 +95,7 @@ def cell_change_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     Together they let a run be inspected or undone. Returns the log of values.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    data = open_dataset(spark, data_dir)
+    data = load_dataset(spark, data_dir)
     # The given values pass through the cleaning beside the repaired ones, which saves a join.
     remembering = {
         table: data[table].withColumns({_given(name): F.col(name) for name in names})
@@ -169,7 +169,9 @@ def _item_fates(data: Dataset, kept_dishes: DataFrame) -> DataFrame:
         "new_time": differs("updated_at", _given("updated_at")),
         "new_price": differs("price", _given("price")),
     }
-    items = items.withColumns(marks).select("id", "copies", *PLACE, "updated_at", "has_page", *marks)
+    items = items.withColumns(marks).select(
+        "id", "copies", *PLACE, "updated_at", "has_page", *marks
+    )
     items = materialize(items, "item_marks")
 
     places = items.where("has_page AND has_price").groupBy(*PLACE)

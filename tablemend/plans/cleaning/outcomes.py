@@ -12,7 +12,7 @@ from tablemend.operators.order_statistics import exact_median
 from tablemend.plans.auditing.checks import year_range
 from tablemend.plans.cleaning.full_run import clean
 from tablemend.plans.menus import PLACE, PLAUSIBLE_YEARS, distinct_rows, with_menu
-from tablemend.sources.folders import open_dataset
+from tablemend.sources.folders import load_dataset
 from tablemend.sources.scratch import materialize
 
 # Why no price can satisfy a cleaned dish's bounds; null for sound bounds.
@@ -28,7 +28,7 @@ _PRICE_CAUSE = """
 
 def residual_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain every violation that is left after cleaning, so that it can be fixed by hand."""
-    data = open_dataset(spark, data_dir)
+    data = load_dataset(spark, data_dir)
     both_given = F.expr("lowest_price IS NOT NULL AND highest_price IS NOT NULL")
     cleaned = clean(data.replace(dish=data["dish"].withColumn("both_given", both_given)))
 
@@ -55,7 +55,7 @@ def residual_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per menu decade, how much the cleaning thins out the items and shifts prices."""
-    data = open_dataset(spark, data_dir)
+    data = load_dataset(spark, data_dir)
     remembering = data["menu_item"].withColumn("given_price", F.col("price"))
     survivors = clean(data.replace(menu_item=remembering))["menu_item"]
     stages = {
@@ -96,7 +96,7 @@ def price_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dish_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, from the cleaned items, each dish's spread and price year by year."""
-    data = open_dataset(spark, data_dir)
+    data = load_dataset(spark, data_dir)
     items = with_menu(clean(data)["menu_item"].select(*PLACE, "price"), data)
     items = items.where("menu_date IS NOT NULL").select(
         "dish_id", F.year("menu_date").alias("menu_year"), "menu_id", "price"

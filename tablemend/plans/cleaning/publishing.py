@@ -13,7 +13,7 @@ from tablemend.plans.auditing.checks import PRICE_BOUNDS, TIME_ORDER
 from tablemend.plans.cleaning.full_run import clean
 from tablemend.plans.menus import BOUNDS, PLACE, distinct_rows
 from tablemend.sources.files import child
-from tablemend.sources.folders import open_dataset
+from tablemend.sources.folders import load_dataset
 from tablemend.sources.schemas import RECORD_TIMES, pick
 from tablemend.sources.scratch import materialize, output_folder
 from tablemend.sources.stored_table import StoredTable
@@ -27,7 +27,7 @@ def gated_publish(spark: SparkSession, data_dir: str, output_dir: str | None = N
     a run that fails leaves the earlier one in place. Returns the verdict on each menu.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    items = materialize(_flat_items(clean(open_dataset(spark, data_dir))), "flat_items")
+    items = materialize(_flat_items(clean(load_dataset(spark, data_dir))), "flat_items")
     verdicts = items.groupBy("menu_id", "decade").agg(
         F.count("*").alias("items"), F.count_if("blocking").alias("blocking_items")
     )

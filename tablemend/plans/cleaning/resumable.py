@@ -12,7 +12,7 @@ from tablemend.functions.names import quoted
 from tablemend.operators.joins import union_all
 from tablemend.plans.cleaning.steps import STEPS, Step
 from tablemend.sources.files import child
-from tablemend.sources.folders import open_dataset, write_csv_dataset
+from tablemend.sources.folders import load_dataset, write_csv_dataset
 from tablemend.sources.scratch import output_folder
 from tablemend.sources.stored_table import StoredTable
 
@@ -45,7 +45,7 @@ class ResumableCleaning:
         }
 
     def run(self, last_step: int = len(STEPS)) -> Dataset:
-        """Compute the steps up to ``last_step`` that have no saved result, and return the tables."""
+        """Compute the steps up to ``last_step`` that are not saved yet, and return the tables."""
         run_no = max(0, *(saved.version for saved in self.results.values())) + 1
         data = self.data
         for step in STEPS[:last_step]:
@@ -80,7 +80,7 @@ def resume_cleaning(
     that an earlier call has saved in ``output_dir`` for the same input are not computed again.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    cleaning = ResumableCleaning(spark, open_dataset(spark, data_dir), child(folder, "steps"))
+    cleaning = ResumableCleaning(spark, load_dataset(spark, data_dir), child(folder, "steps"))
     cleaning.run(last_step=stop_after)
     write_csv_dataset(spark, cleaning.run(), folder)
     return cleaning.progress()

@@ -10,7 +10,7 @@ from tablemend.operators.record_times import parse_times
 from tablemend.operators.repairs import keep_latest
 from tablemend.plans.cleaning import steps
 from tablemend.plans.menus import BOUNDS, distinct_rows, with_bounds
-from tablemend.sources.folders import open_dataset, read_parquet
+from tablemend.sources.folders import load_dataset, open_dataset, read_parquet
 
 
 def repair_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def drop_items_without_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recompute_dish_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite each dish's years from its menus, and drop the dishes on no dated menu."""
-    return steps.recompute_dish_years(open_dataset(spark, data_dir))
+    return steps.recompute_dish_years(load_dataset(spark, data_dir))
 
 
 def fill_dish_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ FILL_DISH_PRICE_BOUNDS_SQL = f"WITH {GIVEN} {bounds_filled('given_item', 'given_
 REPAIR_ITEM_PRICES_SQL = f"WITH {GIVEN} {prices_repaired('given_item', 'given_dish')}"
 
 IMPUTE_ITEM_PRICES_SQL = f"""WITH {GIVEN}
-SELECT id, dish_id, low AS low_bound, high AS high_bound, filled AS price, i.price IS NULL AS imputed
+SELECT
+    id, dish_id, low AS low_bound, high AS high_bound, filled AS price, i.price IS NULL AS imputed
 FROM ({prices_imputed("given_item", "given_dish")}) i"""
 
 CLAMP_ITEM_PRICES_SQL = f"""WITH {GIVEN}
@@ -197,3 +198,18 @@ SELECT
     lag(menu_year) OVER in_time AS previous_year,
     median_price / nullif(lag(median_price) OVER in_time, 0) AS price_ratio
 FROM yearly WINDOW in_time AS (PARTITION BY dish_id ORDER BY menu_year)"""
+
+CLEAN_AND_RECOUNT_SQL = f"""{_CLEANED},
+placed AS (FROM clean_item JOIN page_menu USING (menu_page_id)),
+counts(table_name, id, column_name, old_value, new_value) AS (
+    SELECT 'menu', id, 'page_count', page_count,
+        (SELECT count(DISTINCT id) FROM clean_page WHERE menu_id = m.id) FROM each_menu m
+    UNION ALL SELECT 'menu', id, 'item_count', item_count,
+        (SELECT count(*) FROM placed WHERE menu_id = m.id) FROM each_menu m
+    UNION ALL SELECT 'dish', id, 'times_appeared', times_appeared,
+        (SELECT count(*) FROM placed WHERE dish_id = d.id) FROM clean_dish d
+    UNION ALL SELECT 'dish', id, 'menus_appeared', menus_appeared,
+        (SELECT count(DISTINCT menu_id) FROM placed WHERE dish_id = d.id) FROM clean_dish d
+)
+SELECT * REPLACE (old_value::TEXT AS old_value, new_value::TEXT AS new_value)
+FROM counts c WHERE c.old_value IS DISTINCT FROM c.new_value"""

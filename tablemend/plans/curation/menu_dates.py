@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.functions.dates import date_form, date_in_any_form, is_usable_day
+from tablemend.dataset import Dataset
+from tablemend.functions.dates import DATE_FORMS, date_form, date_in_any_form, is_usable_day
 from tablemend.functions.missing import or_zero
-from tablemend.operators.joins import lookup
+from tablemend.operators.joins import lookup, matching
 from tablemend.plans.menus import (
     PLAUSIBLE_YEARS,
     distinct_rows,
@@ -21,6 +22,20 @@ from tablemend.sources.scratch import materialize
 # Planning slows down as passes pile up, so their lineage is cut this often.
 _PASSES_PER_PLAN = 2
 
+# The variance, in years squared, of the year that a dish seen on a single menu points to.
+_FASHION_VARIANCE = 400
+
+_NEAREST_CORRECTION = f"""
+    array_min(transform(
+        filter(
+            sequence({PLAUSIBLE_YEARS[0]}, {PLAUSIBLE_YEARS[1]}),
+            meant -> meant % 100 = typed_year % 100
+                OR levenshtein(string(meant), string(typed_year)) = 1
+        ),
+        meant -> struct(abs(meant - dishes_year) AS distance, meant AS year)
+    )).year
+"""
+
 
 def recovered_date(text: str = "date") -> Column:
     """The usable day that a menu's date names in any known form, padding aside."""
@@ -59,10 +74,7 @@ def propagate_menu_years(spark: SparkSession, data_dir: str, passes: int = 10) -
     dishes. Dated menus never change, so they are summed up once and only the others are iterated.
     """
     data = open_dataset(spark, data_dir)
-    year = F.year("menu_date")
-    links = menu_dishes(data).select(
-        "menu_id", "dish_id", F.when(year.between(*PLAUSIBLE_YEARS), year).alias("known_year")
-    )
+    links = _linked_years(data)
     anchors = links.groupBy("dish_id").agg(
         or_zero(F.sum("known_year")).alias("known_sum"), F.count("known_year").alias("known_count")
     )
@@ -81,6 +93,45 @@ def propagate_menu_years(spark: SparkSession, data_dir: str, passes: int = 10) -
     return lookup(menus, estimates, ["menu_id"], "left").withColumn("dishes", or_zero("dishes"))
 
 
+def correct_mistyped_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a year for each menu whose date is well formed but implausible, such as 2928-03-26.
+
+    The candidates are the plausible years that one slip, or a wrong century, would turn into the
+    typed one. The nearest to ``dishes_year`` is proposed: the mean year in which the menu's dishes
+    stood on other menus, where a dish weighs the more, the shorter its fashion was.
+    """
+    data = open_dataset(spark, data_dir)
+    typed_year = F.when(F.col("date").rlike(DATE_FORMS["iso"]), F.expr("int(left(date, 4))"))
+    suspects = distinct_rows(data, "menu", "date", typed_year.alias("typed_year"))
+    suspects = suspects.where(~F.col("typed_year").between(*PLAUSIBLE_YEARS))
+
+    links = _linked_years(data)
+    fashions = links.dropna().groupBy("dish_id")
+    fashions = fashions.agg(
+        F.avg("known_year").alias("year"),
+        (1 / (F.var_pop("known_year") + _FASHION_VARIANCE / F.count("*"))).alias("weight"),
+    )
+    evidence = (
+        lookup(matching(links, suspects, {"menu_id": "id"}), fashions, ["dish_id"])
+        .groupBy("menu_id")
+        .agg(F.expr("round(sum(weight * year) / sum(weight), 3) AS dishes_year"))
+    )
+    return lookup(suspects, evidence, {"id": "menu_id"}, "left").selectExpr(
+        "id AS menu_id",
+        "date",
+        "typed_year",
+        "dishes_year",
+        f"if(dishes_year IS NULL, NULL, {_NEAREST_CORRECTION}) AS suggested_year",
+    )
+
+
+def _linked_years(data: Dataset) -> DataFrame:
+    """Each pair of a menu and a dish on it, with the menu's ``known_year`` if it has one."""
+    year = F.year("menu_date")
+    plausible = F.when(year.between(*PLAUSIBLE_YEARS), year).alias("known_year")
+    return menu_dishes(data).select("menu_id", "dish_id", plausible)
+
+
 def _next_estimates(links: DataFrame, estimates: DataFrame) -> DataFrame:
     dishes = (
         lookup(links, estimates, ["menu_id"], "left")

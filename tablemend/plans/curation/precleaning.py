@@ -24,7 +24,7 @@ from tablemend.operators.repairs import keep_highest
 from tablemend.plans.curation.menu_dates import recovered_date
 from tablemend.session import run_together
 from tablemend.sources.csv_text import missing_to_null
-from tablemend.sources.folders import open_dataset, write_parquet_dataset
+from tablemend.sources.folders import load_dataset, write_parquet_dataset
 from tablemend.sources.schemas import RECORD_TIMES
 from tablemend.sources.scratch import materialize, output_folder
 
@@ -46,24 +46,27 @@ def preclean_raw_tables(
     left for the audit to find.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    data = open_dataset(spark, data_dir)
+    data = load_dataset(spark, data_dir)
     tidied = run_together(spark, [partial(_tidy_table, rows) for rows in data.values()])
-    tables = {table: forget_given(rows) for table, rows in zip(data, tidied)}
-    tables["tidied_cells"] = union_all(changed_cells(rows, table) for table, rows in zip(data, tidied))
+    tables = {table: forget_given(rows).distinct() for table, rows in zip(data, tidied)}
+    tables["tidied_cells"] = union_all(map(changed_cells, tidied, data)).distinct()
     return write_parquet_dataset(spark, Dataset(tables), folder)["tidied_cells"]
 
 
 def _tidy_table(rows: DataFrame) -> DataFrame:
     names = [name for name, kind in rows.dtypes if name in _TIDIED_COLUMNS and kind == "string"]
-    rows = remember_given(rows.distinct(), names)
-    rows = materialize(rows.withColumns({name: _tidy_value(name) for name in names}), "tidied")
+    rows = remember_given(rows, names).withColumns({name: _tidy_value(name) for name in names})
     spelled = [name for name in names if name in NAME_COLUMNS]
+    return _unify_spellings(materialize(rows.distinct(), "tidied"), spelled) if spelled else rows
+
+
+def _unify_spellings(rows: DataFrame, names: list[str]) -> DataFrame:
     unified = rows
-    for name in spelled:
+    for name in names:
         usual = _usual_spellings(rows, name, NAME_COLUMNS[name])
         unified = lookup(unified.withColumn("_key", word_set_key(name)), usual, ["_key"], "left")
         unified = unified.withColumn(name, F.coalesce("_usual", name)).drop("_key", "_usual")
-    return materialize(unified, "unified") if spelled else rows
+    return materialize(unified, "unified")
 
 
 def _tidy_value(name: str) -> Column:

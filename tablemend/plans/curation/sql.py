@@ -94,3 +94,27 @@ SELECT
     menu_id, year AS estimated_year, CASE {_FIRST_PASS} END AS first_round,
     (SELECT count(*) FROM links WHERE menu_id = u.menu_id) AS dishes
 FROM undated u LEFT JOIN estimate_10 USING (menu_id)"""
+
+CORRECT_MISTYPED_YEARS_SQL = rf"""{_LINKED},
+fashions AS (
+    SELECT
+        dish_id, avg(year(menu_date)) AS year,
+        1 / (var_pop(year(menu_date)) + 400 / count(*)) AS weight
+    FROM links JOIN each_menu ON id = menu_id WHERE year(menu_date) BETWEEN 1800 AND 2024
+    GROUP BY dish_id
+),
+suspects AS (
+    SELECT id AS menu_id, date, try_cast(date[:4] AS INT) AS typed_year, (
+        SELECT round(sum(weight * year) / sum(weight), 3)
+        FROM links l JOIN fashions USING (dish_id) WHERE l.menu_id = m.id
+    ) AS dishes_year
+    FROM each_menu m
+    WHERE regexp_full_match(date, '\d{{4}}-\d\d-\d\d') AND typed_year NOT BETWEEN 1800 AND 2024
+)
+SELECT *, (
+    SELECT meant::INT FROM range(1800, 2025) years(meant)
+    WHERE dishes_year IS NOT NULL
+        AND (meant % 100 = typed_year % 100 OR levenshtein(meant::TEXT, typed_year::TEXT) = 1)
+    ORDER BY abs(meant - dishes_year), meant LIMIT 1
+) AS suggested_year
+FROM suspects"""

@@ -48,7 +48,9 @@ def merge_dish_name_variants(
     items = lookup(data["menu_item"], merged, {"dish_id": "id"}, "left")
     tables = {
         "dish": unmatched(data["dish"], merged, ["id"]).distinct(),
-        "menu_item": items.withColumn("dish_id", F.coalesce("_kept_id", "dish_id")).drop("_kept_id"),
+        "menu_item": items.withColumn(
+            "dish_id", F.coalesce("_kept_id", "dish_id")
+        ).drop("_kept_id"),
     }
     write_parquet_dataset(spark, Dataset(tables), folder)
     return fates

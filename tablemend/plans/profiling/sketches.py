@@ -67,7 +67,9 @@ def approx_dish_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
         .groupBy("dish_id")
         .agg(
             F.count("*").alias("priced_items"),
-            F.percentile_approx("price", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("found"),
+            F.percentile_approx(
+                "price", list(QUANTILES.values()), QUANTILE_ACCURACY
+            ).alias("found"),
         )
     )
     quantiles = (F.col("found")[place].alias(name) for place, name in enumerate(QUANTILES))

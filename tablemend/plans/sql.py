@@ -74,7 +74,7 @@ def dish_dates(menu: str, page: str, item: str) -> str:
 
 
 def violations(state: str) -> str:
-    """``<state>_violation``: a ``check_no`` and ``id`` per violation in the tables ``<state>_*``."""
+    """``<state>_violation``: a ``check_no`` and ``id`` per violation in ``<state>_*``."""
     menu, page, item, dish = (f"{state}_{table}" for table in ("menu", "page", "item", "dish"))
     return f"""
 {state}_violation AS (

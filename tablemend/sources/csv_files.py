@@ -105,12 +105,16 @@ def _records_of_large_pieces(spark: SparkSession, path: str, size_limit: int) ->
     if not lines.where("odd = 1").isEmpty():
         lines = _join_continued_lines(lines)
     records = lines.withColumn("text", F.regexp_replace("text", r"\r\z", "")).where("text != ''")
+    # Line numbers depend on how a scan is split, so both uses must see the same scan.
+    records = materialize(records, "lines")
 
     firsts = keep_highest(records, ["piece"], F.struct(-F.col("block"), -F.col("line")))
     headers = firsts.select(
-        "piece", F.struct("block", "line").alias("top"), csv_text.header_names("text").alias("header")
+        "piece",
+        F.struct("block", "line").alias("top"),
+        csv_text.header_names("text").alias("header"),
     )
-    return lookup(records, materialize(headers, "headers"), ["piece"]).select(
+    return lookup(records, headers, ["piece"]).select(
         "header",
         (F.struct("block", "line") != F.col("top")).cast("bigint").alias("record_no"),
         F.col("text").alias("record_text"),
@@ -118,7 +122,10 @@ def _records_of_large_pieces(spark: SparkSession, path: str, size_limit: int) ->
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Join each line that follows an odd number of quotes in its piece to the line before it."""
+    """Join each line that follows an odd number of quotes in its piece to the line before it.
+
+    This relies on quotes coming in pairs, as they do in any file that a CSV writer produced.
+    """
     starts = F.expr("1 - quotes_before % 2")
     numbered = (
         Sequences.of(lines, ["piece"], ["block", "line"])

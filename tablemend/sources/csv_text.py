@@ -9,7 +9,7 @@ and doubled quotes; no escape character. A byte-order mark and empty lines are i
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ MAX_COLUMNS = 4096
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
 
 def missing_to_null(text: ColumnLike) -> Column:
@@ -85,28 +85,34 @@ def bind_fields(
     ``declared``, which defaults to the names of ``columns``.
     """
 
-    def field(name: Column | str) -> Column:
-        return F.get("_values", (F.array_position("header", name) - 1).cast("int"))
+    def fields(names: Column) -> Column:
+        places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+        return F.transform(places, lambda place: F.get("_values", place))
+
+    # Converting all fields of a type as one array keeps the generated code small enough for the
+    # JVM to compile, however many columns there are.
+    by_type = {kind: [n for n in columns if columns[n] == kind] for kind in columns.values()}
+    texts, typed, bound, unreadable = {}, {}, {}, []
+    for number, (kind, names) in enumerate(by_type.items()):
+        text, value = f"_texts_{number}", f"_typed_{number}"
+        texts[text] = fields(F.lit(names))
+        typed[value] = F.transform(text, _parser(kind))
+        bound |= {name: F.get(value, place) for place, name in enumerate(names)}
+        unreadable.append(F.expr(f"size(array_compact({value})) < size(array_compact({text}))"))
 
-    texts = {name: f"_text_{place}" for place, name in enumerate(columns)}
     declared = F.lit(list(columns)) if declared is None else declared
     others = F.array_except("header", F.array_append(declared.cast("array<string>"), ""))
-    unreadable = (
-        F.expr(f"{texts[name]} IS NOT NULL AND {quoted(name)} IS NULL")
-        for name, kind in columns.items()
-        if kind != "string"
-    )
     findings = {
         "field_count": F.array_size("_values"),
         "bad_value": any_of(unreadable),
-        "other_columns": F.map_from_arrays(others, F.transform(others, field)),
+        "other_columns": F.map_from_arrays(others, fields(others)),
     }
     return (
         records.withColumn("_values", field_values("record_text"))
-        .withColumns({text: field(name) for name, text in texts.items()})
-        .withColumns({name: parsed_as(texts[name], kind) for name, kind in columns.items()})
-        .withColumns(findings)
-        .drop("_values", *texts.values())
+        .withColumns(texts)
+        .withColumns(typed)
+        .withColumns(bound | findings)
+        .drop("_values", *texts, *typed)
     )
 
 
@@ -115,7 +121,9 @@ def header_once() -> Column:
     return F.expr("if(record_no = 0, header, NULL) AS header")
 
 
-def as_table(records: DataFrame, declared: Mapping[str, str], kept: Sequence[str] = ()) -> DataFrame:
+def as_table(
+    records: DataFrame, declared: Mapping[str, str], kept: Sequence[str] = ()
+) -> DataFrame:
     """Bound records as a table: the ``kept`` columns, those of the headers, and the declared.
 
     Unnamed columns, such as a row index, are left out. A name that Spark could not tell from
@@ -144,6 +152,10 @@ def _header_columns(records: DataFrame) -> list[str]:
     return found
 
 
+def _parser(kind: str) -> Callable[[Column], Column]:
+    return lambda text: parsed_as(text, kind)
+
+
 def _split_fields(record: ColumnLike) -> Column:
     record = column(record)
     delimited = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)

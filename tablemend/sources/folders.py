@@ -39,6 +39,11 @@ def open_dataset(spark: SparkSession, folder: str, tables: Sequence[str] = TABLE
     return Dataset({table: partial(read_table, spark, folder, table) for table in tables})
 
 
+def load_dataset(spark: SparkSession, folder: str, tables: Sequence[str] = TABLES) -> Dataset:
+    """Like ``open_dataset``, for a job that reads every table: all are opened now, side by side."""
+    return _opened(spark, open_dataset(spark, folder, tables))
+
+
 def load_csv_folder(spark: SparkSession, folder: str) -> tuple[Dataset, dict[str, str]]:
     """The four menu tables of a CSV folder, and the reason for each file that is refused.
 
@@ -85,10 +90,15 @@ def write_csv_dataset(
     return _write_all(spark, data, write)
 
 
+def _opened(spark: SparkSession, data: Dataset) -> Dataset:
+    tables = run_together(spark, [partial(data.__getitem__, table) for table in data])
+    return Dataset(dict(zip(data, tables)), data.scope)
+
+
 def _write_all(
     spark: SparkSession, data: Dataset, write: Callable[[str, DataFrame], DataFrame]
 ) -> Dataset:
     # All tables are opened first, so that one that cannot be read stops every write.
-    tables = run_together(spark, [partial(data.get, table) for table in data])
-    written = run_together(spark, [partial(write, *entry) for entry in zip(data, tables)])
+    tables = _opened(spark, data)
+    written = run_together(spark, [partial(write, *entry) for entry in tables.items()])
     return Dataset(dict(zip(data, written)), data.scope)

@@ -7,10 +7,11 @@ They outlive any executor. Each application works in a new folder of its own bel
 from __future__ import annotations
 
 import tempfile
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablemend.session import run_together
 from tablemend.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -41,6 +42,11 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables side by side."""
+    return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

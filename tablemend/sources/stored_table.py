@@ -78,11 +78,13 @@ class StoredTable:
         upserts = [write for write in writes if write.kind == _UPSERT]
         if not upserts:
             return rows
-        # An upsert can move a row out of the picked ones, unless they are picked by key.
-        by_key = only is not None and set(only.columns) <= set(self.keys)
-        changes = picked(self._load(upserts)) if by_key else self._load(upserts)
+        changes = self._load(upserts)
+        if only is not None and set(only.columns) <= set(self.keys):
+            states = union_all([rows, picked(changes)])
+            return _live_rows(keep_highest(states, self.keys, F.struct("_version")), like=rows)
+        # An upsert may have moved its row into or out of the picked ones.
         latest = keep_highest(changes, self.keys, "_version") if len(upserts) > 1 else changes
-        return self._apply(rows, changes, latest if by_key else picked(latest))
+        return unmatched(rows, changes, self.keys).union(_live_rows(picked(latest), like=rows))
 
     def replace(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
@@ -116,7 +118,8 @@ class StoredTable:
             changes = union_all([changes, removals])
         changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
         if len(live) > self.max_upserts:
-            self.replace(self._apply(self.read(), changes, changes), version)
+            untouched = unmatched(self.read(), changes, self.keys)
+            self.replace(untouched.unionByName(rows), version)
         else:
             self._write(changes, _UPSERT, version)
 
@@ -126,11 +129,6 @@ class StoredTable:
         folders = files.find(self.spark, files.child(self.path, "*"))
         return [folder for folder in folders if folder not in needed]
 
-    def _apply(self, rows: DataFrame, changes: DataFrame, latest: DataFrame) -> DataFrame:
-        """``rows`` without the keys of ``changes``, and the live rows of ``latest``."""
-        current = latest.where("NOT _deleted").select(*map(quoted, rows.columns))
-        return unmatched(rows, changes, self.keys).unionByName(current)
-
     def _finished(self) -> list[_Write]:
         writes = []
         for marker in files.find(self.spark, files.child(self.path, f"*/{_MARKER}")):
@@ -160,3 +158,7 @@ class StoredTable:
         folder = files.child(self.path, files.unique_name(f"{version:012d}-{kind}"))
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         files.publish_text(self.spark, files.child(folder, _MARKER), rows.schema.json())
+
+
+def _live_rows(states: DataFrame, like: DataFrame) -> DataFrame:
+    return states.where("_deleted IS NOT TRUE").select(*map(quoted, like.columns))

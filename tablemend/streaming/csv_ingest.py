@@ -36,7 +36,9 @@ class CsvIngest:
         delivery = Delivery(files)
         refused = lookup(files, delivery.refused_files(), ["folder", "file_name"])
         parts = delivery.fixed_tables().replace(quarantine=refused)
-        appends = [partial(table.append, parts[name], version) for name, table in self.tables.items()]
+        appends = [
+            partial(table.append, parts[name], version) for name, table in self.tables.items()
+        ]
         run_together(files.sparkSession, appends)
         self.file_log.append(delivery.file_outcomes(), version)
 

@@ -32,9 +32,13 @@ class EntryBursts:
     def process(self, items: DataFrame, version: int) -> None:
         """Merge one batch of items into the stored bursts of their places."""
         items = parse_times(items.select(*self.COLUMNS), ["created_at"], strict=False)
-        items = materialize(first_deliveries(items, "id", [self.counted], version), "batch").dropna()
-        singles = items.selectExpr(
-            *PLACE, "created_at AS started_at", "created_at AS ended_at", "1 AS items", "id AS first_id"
+        items = materialize(first_deliveries(items, "id", [self.counted], version), "batch")
+        singles = items.dropna().selectExpr(
+            *PLACE,
+            "created_at AS started_at",
+            "created_at AS ended_at",
+            "1 AS items",
+            "id AS first_id",
         )
         # Items within one gap-long slot always share a burst. Merging them first leaves a place
         # at most one row per slot, however many items it has.

@@ -42,7 +42,9 @@ class LateParents:
     of its dish arrives, however late that is delivered.
     """
 
-    def __init__(self, spark: SparkSession, dishes: DataFrame, folder: str, grace_minutes: int = 60):
+    def __init__(
+        self, spark: SparkSession, dishes: DataFrame, folder: str, grace_minutes: int = 60
+    ):
         self.dishes = dishes
         self.grace_minutes = grace_minutes
         self.first_inserts = StoredTable(spark, child(folder, "dish_inserts"), keys=["dish_id"])

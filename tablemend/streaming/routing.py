@@ -81,8 +81,12 @@ class ItemRepairer:
             .when(F.isnull("has_dish"), "item_dish_fk")
             .when(F.coalesce("price", *BOUNDS).isNull(), "no_price")
         )
-        judged = materialize(joined.select(*items.columns, *BOUNDS, reason.alias("reason")), "batch")
-        good = parse_times(judged.where("reason IS NULL").drop("reason"), RECORD_TIMES, strict=False)
+        judged = materialize(
+            joined.select(*items.columns, *BOUNDS, reason.alias("reason")), "batch"
+        )
+        good = parse_times(
+            judged.where("reason IS NULL").drop("reason"), RECORD_TIMES, strict=False
+        )
         routes = (
             prices_from_bounds(enforce_order(good, *RECORD_TIMES)),
             judged.where("reason IS NOT NULL").drop(*BOUNDS),
@@ -117,6 +121,8 @@ def stream_repair_items(
     return repairer.repaired.read()
 
 
-def _append_each(tables: tuple[StoredTable, ...], rows: tuple[DataFrame, ...], version: int) -> None:
+def _append_each(
+    tables: tuple[StoredTable, ...], rows: tuple[DataFrame, ...], version: int
+) -> None:
     appends = [partial(table.append, part, version) for table, part in zip(tables, rows)]
     run_together(rows[0].sparkSession, appends)

@@ -101,7 +101,9 @@ class OrphanRates:
             .groupBy(F.window("changed_at", "1 hour").start.alias("hour"))
             .agg(*(F.count_if(F.expr(test)).alias(name) for name, test in self.COUNTS.items()))
         )
-        sliding = hours.select(F.window("hour", f"{self.window_hours} hours", "1 hour"), *self.COUNTS)
+        sliding = hours.select(
+            F.window("hour", f"{self.window_hours} hours", "1 hour"), *self.COUNTS
+        )
         counts = sliding.selectExpr(
             "window.start AS window_start", "window.end AS window_end", *self.COUNTS
         )

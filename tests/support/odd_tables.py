@@ -33,9 +33,9 @@ TEXTS = [
     *("two\nlines", "two\r\nlines", "end\r", "\n", " padded ", "\ttab", "щи 寿司 🍣", "x" * 5000),
 ]
 NAMES = [
-    *(None, "", " ", "?!", "Roast beef", "ROAST  BEEF.", "beef, roast", " roast\tbeef", "Roast bee"),
-    *("Roast beet", "Toast beet", "Roast\xa0beef", "Café", "Cafe\u0301", "cafe", "a", "b", "ab"),
-    *("寿司 🍣", "寿司 🍤", "Tea for 2", "Tea for 3", "tea tea for 2"),
+    *(None, "", " ", "?!", "Roast beef", "ROAST  BEEF.", "beef, roast", " roast\tbeef"),
+    *("Roast bee", "Roast beet", "Toast beet", "Roast\xa0beef", "Café", "Cafe\u0301", "cafe"),
+    *("a", "b", "ab", "寿司 🍣", "寿司 🍤", "Tea for 2", "Tea for 3", "tea tea for 2"),
 ]
 OPS = ["insert", "insert", "update", "update", "update", "delete", "delete", "upsert", "DELETE"]
 
@@ -115,7 +115,9 @@ class _Maker:
         text = io.StringIO()
         quoting = self.pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         for record in [names, [], *records][: self.pick([0, 1] + [None] * 40)]:
-            csv.writer(text, quoting=quoting, lineterminator=self.pick(["\n", "\r\n"])).writerow(record)
+            csv.writer(
+                text, quoting=quoting, lineterminator=self.pick(["\n", "\r\n"])
+            ).writerow(record)
         content = text.getvalue() if chance() < 0.7 else text.getvalue().rstrip("\r\n")
         return "\ufeff" * (chance() < 0.3) + content
 

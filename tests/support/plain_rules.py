@@ -16,7 +16,7 @@ TIMES = ["created_at", "updated_at"]
 
 def split_csv(content):
     """The header, None for an empty file, and the records."""
-    lines = csv.reader(io.StringIO(content.removeprefix("﻿"), newline=""))
+    lines = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
     records = [record for record in lines if record]
     return (records[0] if records else None), records[1:]
 
@@ -87,7 +87,9 @@ def menu_years(dish_id, menu, page, item):
     menus = {row["menu_id"] for row in page if row["id"] in pages}
     years = []
     for text in (row["date"] or "" for row in menu if row["id"] in menus):
-        if re.fullmatch(r"\d{4}-\d\d-\d\d", text, re.ASCII) and "1677-09-22" <= text <= "2262-04-11":
+        if re.fullmatch(
+            r"\d{4}-\d\d-\d\d", text, re.ASCII
+        ) and "1677-09-22" <= text <= "2262-04-11":
             try:
                 years.append(date.fromisoformat(text).year)
             except ValueError:
@@ -150,7 +152,9 @@ def clean(menu, page, item, dish):
 
 def _with_ordered_times(row):
     created, updated = (instant(row[name]) for name in TIMES)
-    return row | dict(created_at=created, updated_at=updated if ascending(created, updated) else created)
+    return row | dict(
+        created_at=created, updated_at=updated if ascending(created, updated) else created
+    )
 
 
 def _repaired_price(price, low, high):

@@ -68,7 +68,9 @@ def write_tables(folder, tables):
 def read_rows(folder, table):
     """The rows of a Parquet table as dicts, with NaN as None."""
     rows = pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
-    return [{name: None if value != value else value for name, value in row.items()} for row in rows]
+    return [
+        {name: None if value != value else value for name, value in row.items()} for row in rows
+    ]
 
 
 def run_sql(folder, sql):
@@ -106,7 +108,11 @@ def assert_same_rows(found, expected):
 
 def assert_matches_sql(frame, folder, sql):
     """Assert that a DataFrame has the columns, types and rows that the SQL gives."""
-    found, expected = frame.toArrow(), run_sql(folder, sql)
+    assert_same_table(frame.toArrow(), run_sql(folder, sql))
+
+
+def assert_same_table(found, expected):
+    """Assert that two Arrow tables have the same columns, types and rows."""
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert_same_rows(*([tuple(row.values()) for row in t.to_pylist()] for t in (found, expected)))

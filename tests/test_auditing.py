@@ -93,7 +93,9 @@ def test_prescreen_accuses_only_orphans_and_misses_few(spark, request, source, t
     assert len(set(reported)) == len(reported)
     for check, (child, key, parent) in FOREIGN_KEYS.items():
         known = {row["id"] for row in read_rows(data_dir, parent)}
-        orphans = {(row["id"], row[key]) for row in read_rows(data_dir, child) if row[key] not in known}
+        orphans = {
+            (row["id"], row[key]) for row in read_rows(data_dir, child) if row[key] not in known
+        }
         found = {row[1:] for row in reported if row[0] == check}
         missed_keys = {key for _, key in orphans - found}
         assert found <= orphans

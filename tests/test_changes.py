@@ -39,7 +39,9 @@ def test_withdrawals_create_no_orphan_and_apply_only_once(spark, odd_dir, tmp_pa
     assert {table for table, _ in deleted} == set(TABLES)
     before, after = open_dataset(spark, odd_dir), open_dataset(spark, tmp_path)
     for table in TABLES:
-        assert ids(after[table]) == [key for key in ids(before[table]) if (table, key) not in deleted]
+        assert ids(after[table]) == [
+            key for key in ids(before[table]) if (table, key) not in deleted
+        ]
     for check in FOREIGN_KEYS:
         assert set(ids(check.offenders(after))) <= set(ids(check.offenders(before)))
 

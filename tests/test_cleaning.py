@@ -125,10 +125,14 @@ def test_fingerprint_follows_the_rows_and_not_their_order(spark, example_dir):
 
 def test_change_log_keeps_the_dropped_rows_as_given(spark, example_dir, tmp_path):
     cell_change_log(spark, example_dir, tmp_path)
-    dropped = tuples(row_provenance(spark, example_dir).where("action = 'dropped'"), "table_name", "id")
+    dropped = tuples(
+        row_provenance(spark, example_dir).where("action = 'dropped'"), "table_name", "id"
+    )
     for table in TABLES[1:]:
         expected = [row for row in read_rows(example_dir, table) if (table, row["id"]) in dropped]
-        assert sorted(read_rows(tmp_path, f"dropped_{table}"), key=lambda row: row["id"]) == expected
+        assert sorted(
+            read_rows(tmp_path, f"dropped_{table}"), key=lambda row: row["id"]
+        ) == expected
 
 
 def test_items_are_published_or_held_and_a_failed_run_changes_nothing(
@@ -138,7 +142,9 @@ def test_items_are_published_or_held_and_a_failed_run_changes_nothing(
     gated_publish(spark, example_dir, tmp_path)
     with pytest.raises(MalformedTimeError):
         gated_publish(spark, malformed_dir, tmp_path)
-    listing, held = (StoredTable(spark, str(tmp_path / n)).read() for n in ("listing", "held_items"))
+    listing, held = (
+        StoredTable(spark, str(tmp_path / n)).read() for n in ("listing", "held_items")
+    )
     assert tuples(listing, "id", "decade") == [(115, 1750), (123, 1800), (125, 2020)]
     assert {"menu_date", "page_number", "dish_name"} <= set(listing.columns)
     assert ids(held) == [102, 103, 104, 106, 107, 108, 109, 110, 116, 117]
@@ -199,7 +205,9 @@ def test_least_change_widens_a_bound_and_recovers_a_needed_date(spark, tmp_path)
     tables = worked_example()
     tables["menu"][3]["date"] = "7 March 1911"
     edits = least_change_repair(spark, write_tables(tmp_path, tables))
-    updates = tuples(edits.where("action = 'update'"), "table_name", "id", "column_name", "new_value")
+    updates = tuples(
+        edits.where("action = 'update'"), "table_name", "id", "column_name", "new_value"
+    )
     assert ("dish", 1, "highest_price", "4.0") in updates
     assert [row for row in updates if row[0] == "menu"] == [
         ("menu", 4, "date", "1911-03-07"),

@@ -29,15 +29,22 @@ def write_file(path, text):
 
 @either_reader
 def test_columns_are_bound_by_name_and_text_is_kept(spark, tmp_path, limit):
-    text = '﻿,my.note,id\r\n0," a ""b"",\r\nc\\",12.0\r\n\r\n1,N/A, 9007199254740993 \n2,x'
+    text = '\ufeff,my.note,id\r\n0," a ""b"",\r\nc\\",12.0\r\n\r\n1,N/A, 9007199254740993 \n2,x'
     rows = read_csv(spark, write_file(tmp_path / "t.csv", text), DECLARED, limit)
     assert rows.dtypes == [("my.note", "string"), ("id", "bigint"), ("price", "double")]
-    assert tuples(rows) == [(None, 2**53 + 1, None), (' a "b",\r\nc\\', 12, None), ("x", None, None)]
+    assert tuples(rows) == [
+        (None, 2**53 + 1, None), (' a "b",\r\nc\\', 12, None), ("x", None, None)
+    ]
 
 
 @either_reader
 def test_each_piece_has_its_own_header(spark, tmp_path, limit):
-    pieces = {"a.csv": "id,price\n1,2.5\n", "b.csv": "price,ID,id\n3.5,x,2\n", "c.csv": "", "_SUCCESS": "x"}
+    pieces = {
+        "a.csv": "id,price\n1,2.5\n",
+        "b.csv": "price,ID,id\n3.5,x,2\n",
+        "c.csv": "",
+        "_SUCCESS": "x",
+    }
     for name, text in pieces.items():
         write_file(tmp_path / "t.csv" / name, text)
     rows = read_csv(spark, str(tmp_path / "t.csv"), DECLARED, limit)
@@ -47,7 +54,7 @@ def test_each_piece_has_its_own_header(spark, tmp_path, limit):
 @either_reader
 @pytest.mark.parametrize(
     ("text", "reason"),
-    [("", "empty_file"), ("﻿\r\n\n", "empty_file"), ("id,price\n1,2\n1,2,\n", "too_many_fields")],
+    [("", "empty_file"), ("\ufeff\r\n\n", "empty_file"), ("id,price\n1,2\n1,2,\n", "too_many_fields")],
 )
 def test_unfit_files_are_refused(spark, tmp_path, limit, text, reason):
     with pytest.raises(RefusedFileError, match=reason):
@@ -83,7 +90,9 @@ def test_extreme_values_come_back_as_written(spark, tmp_path):
         (None, None, None),
     ]
     path = str(tmp_path / "t.csv")
-    written = write_csv(literal_table(spark, rows, "id bigint, price double, at timestamp_ntz"), path)
+    written = write_csv(
+        literal_table(spark, rows, "id bigint, price double, at timestamp_ntz"), path
+    )
     assert tuples(written) == in_order(rows)
     assert tuples(read_csv(spark, path, DECLARED), "id", "price") == in_order(r[:2] for r in rows)
 
@@ -100,4 +109,6 @@ def test_loading_a_folder_reports_its_refused_file(spark, tmp_path):
         write_file(tmp_path / "in" / name, "id\n1,2\n" if name == "Dish.csv" else "id\n1\n")
     assert csv_load(spark, tmp_path / "in", tmp_path / "out").count() == 3
     refused = read_rows(tmp_path / "out", "refused_files")
-    assert [(row["file_name"], row["reason"]) for row in refused] == [("Dish.csv", "too_many_fields")]
+    assert [
+        (row["file_name"], row["reason"]) for row in refused
+    ] == [("Dish.csv", "too_many_fields")]

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from tablemend.plans.cleaning.full_run import clean_dataset
-from tablemend.plans.curation.menu_dates import propagate_menu_years
+from tablemend.plans.curation.menu_dates import correct_mistyped_years, propagate_menu_years
 from tablemend.plans.curation.precleaning import preclean_raw_tables
 from tablemend.plans.curation.sql import PROPAGATE_MENU_YEARS_SQL
 from tablemend.plans.curation.variants import dish_spelling_groups, merge_dish_name_variants
@@ -55,7 +55,9 @@ def test_a_year_travels_one_menu_per_pass(spark, tmp_path):
         "dish": [],
     }
     result = propagate_menu_years(spark, write_tables(tmp_path, tables))
-    assert [row[1] for row in tuples(result, "menu_id", "first_round")] == [*range(1, 11), None, None]
+    assert [
+        row[1] for row in tuples(result, "menu_id", "first_round")
+    ] == [*range(1, 11), None, None]
     assert_matches_sql(result, tmp_path, PROPAGATE_MENU_YEARS_SQL)
 
 
@@ -63,7 +65,7 @@ def test_precleaning_makes_text_dates_and_times_uniform(spark, tmp_path):
     menus = [
         (1, " 1900-04-15 ", "Blue Café", "[club?]", " two\r\nlines "),
         (2, "7 MARCH 1911", "BLUE  CAFÉ", "CLUB", "N/A"),
-        (3, "04/15/1900", "[Blue Café?]", "club ", None),
+        (3, "04/15/1900", "[Blue Cafe\u0301?]", "club ", None),
         (4, "about 1900", "OLD\xa0INN", "", "fine"),
     ]
     columns = ("id", "date", "sponsor", "venue", "notes")
@@ -71,7 +73,9 @@ def test_precleaning_makes_text_dates_and_times_uniform(spark, tmp_path):
         "menu": [dict(zip(columns, menu)) for menu in menus * 2],
         "menu_page": [],
         "menu_item": [dict(id=1, created_at="2012-01-01T10:00:00Z", updated_at="soon")],
-        "dish": [dict(id=n, name=name) for n, name in enumerate(["Roast beef", "beef, roast", "TEA"])],
+        "dish": [
+            dict(id=n, name=name) for n, name in enumerate(["Roast beef", "beef, roast", "TEA"])
+        ],
     }
     preclean_raw_tables(spark, write_tables(tmp_path / "raw", tables), tmp_path)
 
@@ -97,3 +101,15 @@ def test_precleaning_loses_no_row_settles_at_once_and_saves_items(spark, request
         assert sorted(row["id"] for row in read_rows(tmp_path, table)) == sorted(given)
     assert tuples(preclean_raw_tables(spark, tmp_path)) == []
     assert clean_dataset(spark, tmp_path).count() > clean_dataset(spark, data_dir).count()
+
+
+def test_planted_slips_in_years_are_corrected(spark, medium_dir, tmp_path):
+    tables = {table: read_rows(medium_dir, table) for table in TABLES}
+    meant = {}
+    for menu in tables["menu"]:
+        if menu["id"] % 9 == 0 and re.fullmatch(r"1[89]\d\d-\d\d-\d\d", menu["date"] or ""):
+            meant[menu["id"]] = int(menu["date"][:4])
+            menu["date"] = "27" + menu["date"][2:]
+    found = correct_mistyped_years(spark, write_tables(tmp_path, tables))
+    suggested = dict(tuples(found, "menu_id", "suggested_year"))
+    assert sum(suggested[menu] == year for menu, year in meant.items()) > 0.9 * len(meant)

@@ -18,7 +18,9 @@ def data_dir(request):
 
 
 def menu_files(folder):
-    return [file for file in read_rows(folder, "csv_file") if file["file_name"] in plain_rules.FILES]
+    return [
+        file for file in read_rows(folder, "csv_file") if file["file_name"] in plain_rules.FILES
+    ]
 
 
 def fault_of(header, record):
@@ -61,11 +63,11 @@ def test_every_record_is_loaded_or_quarantined(spark, data_dir, tmp_path):
 
 
 def test_each_folder_is_audited_by_itself(spark, data_dir):
-    expected = [
-        (folder, number, status, count)
-        for folder, (status, tables) in plain_rules.load_folders(read_rows(data_dir, "csv_file")).items()
-        for number, count in enumerate(plain_rules.audit(**tables) if status == "ok" else [None] * 7, 1)
-    ]
+    expected = []
+    folders = plain_rules.load_folders(read_rows(data_dir, "csv_file"))
+    for folder, (status, tables) in folders.items():
+        counts = plain_rules.audit(**tables) if status == "ok" else [None] * 7
+        expected += [(folder, number, status, count) for number, count in enumerate(counts, 1)]
     assert_same_rows(tuples(audit_csv_folders(spark, data_dir).drop("check_name")), expected)
 
 
@@ -103,7 +105,9 @@ def test_ingest_loads_each_file_once_across_restarts(spark, data_dir, tmp_path):
     expected = []
     for folder, (_, tables) in plain_rules.load_folders(menu_files(data_dir)).items():
         loaded = sum(rows is not None for rows in tables.values())
-        arrivals = [file["received_at"] for file in menu_files(data_dir) if file["folder"] == folder]
+        arrivals = [
+            file["received_at"] for file in menu_files(data_dir) if file["folder"] == folder
+        ]
         sizes = [len(tables.get(table) or []) for table in plain_rules.FILES.values()]
         completed_at = max(arrivals) if loaded == 4 else None
         expected.append((folder, loaded, len(tables) - loaded, *sizes, completed_at))

@@ -2,21 +2,36 @@
 
 import pytest
 
+from tests.support.background import run_selected
 from tests.support.statements import JOBS, STATED_JOBS, sql_of
-from tests.support.tables import assert_matches_sql
+from tests.support.tables import assert_same_table, run_sql
 
+# The odd rows also meet an odd session, and joins and shuffles as they are on large tables.
+SETTINGS = {
+    "small_dir": {},
+    "empty_dir": {},
+    "odd_dir": {
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    },
+}
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), small_dir, sql_of(JOBS[name]))
 
+@pytest.fixture(scope="module", params=list(SETTINGS))
+def results(request, spark):
+    data_dir = request.getfixturevalue(request.param)
+    session = spark.newSession()
+    for setting in SETTINGS[request.param].items():
+        session.conf.set(*setting)
 
-@pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, sql_of(JOBS[name]))
+    def both(name):
+        return JOBS[name](session, data_dir).toArrow(), run_sql(data_dir, sql_of(JOBS[name]))
+
+    return run_selected(request, test_job_matches_its_sql, both)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, sql_of(JOBS[name]))
+def test_job_matches_its_sql(results, name):
+    assert_same_table(*results[name].result())

@@ -39,7 +39,9 @@ def test_prices_are_learned_without_the_held_out_ones(spark, medium_dir, tmp_pat
 
 def test_every_odd_item_gets_a_price(spark, odd_dir):
     rows = learn_item_prices(spark, odd_dir).collect()
-    assert by_key(rows, "price") == {row["id"]: row["price"] for row in read_rows(odd_dir, "menu_item")}
+    assert by_key(rows, "price") == {
+        row["id"]: row["price"] for row in read_rows(odd_dir, "menu_item")
+    }
     assert len(rows) == len(by_key(rows, "price"))
     for row in rows:
         assert 0 < row.predicted_price < math.inf
@@ -48,13 +50,17 @@ def test_every_odd_item_gets_a_price(spark, odd_dir):
 
 
 def test_planted_slips_rank_as_anomalies(spark, medium_dir, tmp_path):
-    priced = sorted({row["id"] for row in read_rows(medium_dir, "menu_item") if (row["price"] or 0) > 0})
+    priced = sorted(
+        {row["id"] for row in read_rows(medium_dir, "menu_item") if (row["price"] or 0) > 0}
+    )
     slips = dict(zip(random.Random(3).sample(priced, 200), [10, 100, 0.1, 0.01] * 50))
 
     def mistype(row):
         return {"price": row["price"] * slips[row["id"]]} if row["id"] in slips else {}
 
-    found = learn_price_anomalies(spark, altered(medium_dir, tmp_path, "menu_item", mistype)).collect()
+    found = learn_price_anomalies(
+        spark, altered(medium_dir, tmp_path, "menu_item", mistype)
+    ).collect()
     caught = [row for row in found if row.id in slips]
     assert len(caught) > 0.85 * len(slips)
     assert len(found) < 0.03 * len(priced)
@@ -73,12 +79,16 @@ def test_years_are_learned_without_the_held_out_ones(spark, medium_dir, tmp_path
     changes = {row.menu_id: {"date": "2020-01-01"} for row in held}
     other_dir = altered(medium_dir, tmp_path, "menu", lambda row: changes.get(row["id"], {}))
     again = learn_menu_years(spark, other_dir).collect()
-    assert by_key(again, "predicted_year") == pytest.approx(by_key(rows, "predicted_year"), abs=1e-7)
+    assert by_key(again, "predicted_year") == pytest.approx(
+        by_key(rows, "predicted_year"), abs=1e-7
+    )
 
 
 def test_every_odd_menu_gets_a_plausible_year(spark, odd_dir):
     rows = learn_menu_years(spark, odd_dir).collect()
-    assert sorted(row.menu_id for row in rows) == sorted({row["id"] for row in read_rows(odd_dir, "menu")})
+    assert sorted(row.menu_id for row in rows) == sorted(
+        {row["id"] for row in read_rows(odd_dir, "menu")}
+    )
     assert all(1800 <= row.predicted_year <= 2024 for row in rows)
 
 
@@ -95,14 +105,20 @@ def test_matches_are_learned_symmetrically_without_the_held_out_ones(spark, medi
         label = not row["same_dish"] if row["pair_id"] in held else row["same_dish"]
         return dict(dish_id_a=row["dish_id_b"], dish_id_b=row["dish_id_a"], same_dish=label)
 
-    again = learn_dish_matches(spark, altered(medium_dir, tmp_path, "dish_pair_review", swap_and_flip))
+    again = learn_dish_matches(
+        spark, altered(medium_dir, tmp_path, "dish_pair_review", swap_and_flip)
+    )
     expected = pytest.approx(by_key(rows, "match_probability"), abs=1e-9)
     assert by_key(again.collect(), "match_probability") == expected
 
 
 def test_every_odd_pair_and_price_gets_a_score(spark, odd_dir):
-    assert all(0 <= row.match_probability <= 1 for row in learn_dish_matches(spark, odd_dir).collect())
-    assert all(0 < row.anomaly_score < math.inf for row in learn_price_anomalies(spark, odd_dir).collect())
+    assert all(
+        0 <= row.match_probability <= 1 for row in learn_dish_matches(spark, odd_dir).collect()
+    )
+    assert all(
+        0 < row.anomaly_score < math.inf for row in learn_price_anomalies(spark, odd_dir).collect()
+    )
 
 
 @pytest.mark.parametrize(
@@ -123,4 +139,6 @@ def test_nothing_to_learn_from_gives_no_predictions(
 
 def test_a_single_known_year_is_predicted_for_all(spark, odd_dir, tmp_path):
     one_year = altered(odd_dir, tmp_path, "menu", lambda row: {"date": "1950-01-01"})
-    assert {round(row.predicted_year) for row in learn_menu_years(spark, one_year).collect()} == {1950}
+    assert {
+        round(row.predicted_year) for row in learn_menu_years(spark, one_year).collect()
+    } == {1950}

@@ -47,15 +47,23 @@ def evaluate(spark, schema, rows, expression):
 def test_values_are_imputed_then_moved_once(spark):
     rows = [(2, 5, 3), (4, 5, 3), (6, 5, 3), (None, 5, 3), (None, None, 4), (7, None, None)]
     fitted = clamped(imputed("value", "low", "high"), "low", "high")
-    assert evaluate(spark, "value double, low double, high double", rows, fitted) == [5, 3, 3, 3, 4, 7]
+    assert evaluate(
+        spark, "value double, low double, high double", rows, fitted
+    ) == [5, 3, 3, 3, 4, 7]
 
 
 def test_numbers_are_read_exactly_or_not_at_all(spark):
     wholes = {" 12.0\t": 12, "+7": 7, "1.2e1": 12, "-9223372036854775808": -(2**63), "12.5": None}
     wholes |= dict.fromkeys(["9223372036854775808", "1e999", "1L", "١٢", "1 2", ""])
-    assert evaluate(spark, "text string", zip(wholes), whole_number("text")) == list(wholes.values())
-    reals = {" .5 ": 0.5, "1.0E-5": 1e-5, "-inf": float("-inf"), "2f": None, "NAN": None, "0x1p3": None}
-    assert evaluate(spark, "text string", zip(reals), floating_number("text")) == list(reals.values())
+    assert evaluate(
+        spark, "text string", zip(wholes), whole_number("text")
+    ) == list(wholes.values())
+    reals = {
+        " .5 ": 0.5, "1.0E-5": 1e-5, "-inf": float("-inf"), "2f": None, "NAN": None, "0x1p3": None
+    }
+    assert evaluate(
+        spark, "text string", zip(reals), floating_number("text")
+    ) == list(reals.values())
 
 
 def test_typed_times_are_read_as_utc(spark):
@@ -87,7 +95,10 @@ def test_sliced_scans_equal_plain_windows(spark, dice):
     assert sequences.sliced.where("key = 1").select("_slice").distinct().count() > 3
 
     found = sequences.scan(
-        a=sum_before("value"), b=sum_of_group("value"), c=last_before("value"), d=first_after("value")
+        a=sum_before("value"),
+        b=sum_of_group("value"),
+        c=last_before("value"),
+        d=first_after("value"),
     )
     group = Window.partitionBy("key")
     before = group.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
@@ -103,7 +114,9 @@ def test_sliced_scans_equal_plain_windows(spark, dice):
 
 
 def test_medians_and_ranks_are_exact(spark, dice):
-    rows = [(dice.choice([None, 1, dice.randrange(40)]), dice.randrange(60) / 4) for _ in range(500)]
+    rows = [
+        (dice.choice([None, 1, dice.randrange(40)]), dice.randrange(60) / 4) for _ in range(500)
+    ]
     table = literal_table(spark, rows, "key int, value double")
     groups = {key: [value for other, value in rows if other == key] for key, _ in rows}
     medians = [(key, statistics.median(values)) for key, values in groups.items()]
@@ -117,7 +130,9 @@ def test_components_follow_long_chains_and_hubs(spark, dice):
     links = [*itertools.pairwise(chain), *((2000, leaf) for leaf in range(1900, 2100)), (-5, -5)]
     links += [(dice.randrange(400, 700), dice.randrange(400, 700)) for _ in range(200)]
     found = connected_components(literal_table(spark, links, "a bigint, b bigint"), "a", "b")
-    assert tuples(found) == sorted(pair for pair in lowest_connected(links).items() if pair[0] != pair[1])
+    assert tuples(found) == sorted(
+        pair for pair in lowest_connected(links).items() if pair[0] != pair[1]
+    )
 
 
 def test_one_edit_links_connect_just_what_all_pairs_would(spark, dice):
@@ -128,7 +143,9 @@ def test_one_edit_links_connect_just_what_all_pairs_would(spark, dice):
             head, tail = text[:place], text[place + 1 :]
             texts |= {text, head + tail, f"{head}x{tail}", f"{head}yy{tail}", f"{tail}{head}z"}
     texts = sorted(texts)
-    links = tuples(one_edit_links(literal_table(spark, enumerate(texts), "n int, t string"), "n", "t"))
+    links = tuples(
+        one_edit_links(literal_table(spark, enumerate(texts), "n int, t string"), "n", "t")
+    )
     assert all(is_one_edit(texts[one], texts[other]) for one, other in links)
     pairs = itertools.combinations(range(len(texts)), 2)
     expected = [(one, other) for one, other in pairs if is_one_edit(texts[one], texts[other])]
@@ -140,7 +157,9 @@ def test_similar_sets_finds_exactly_the_similar_pairs(spark, dice, threshold):
     sets = [set(dice.sample(range(14), dice.randrange(1, 12))) for _ in range(150)]
     for size in (20, 45, 600):
         base = set(dice.sample(range(1000), size))
-        sets += [base, base, *(base ^ set(dice.sample(range(1000), size // n)) for n in (3, 4, 5, 9))]
+        sets += [
+            base, base, *(base ^ set(dice.sample(range(1000), size // n)) for n in (3, 4, 5, 9))
+        ]
     members = [(number, element) for number, elements in enumerate(sets) for element in elements]
     found = similar_sets(literal_table(spark, members, "s int, e int"), "s", "e", threshold, 3)
     expected = [
@@ -162,12 +181,16 @@ def test_frequent_values_are_found_among_many_rare_ones(spark, dice):
     values = [*range(100, 5000), *[7] * 60, *[None] * 70, *[8] * 40]
     dice.shuffle(values)
     found = frequent_values(literal_table(spark, zip(values), "key int"), ["key"], 0.01)
-    expected = [("key", v, n, len(values)) for v, n in Counter(values).items() if n >= len(values) / 100]
+    expected = [
+        ("key", v, n, len(values)) for v, n in Counter(values).items() if n >= len(values) / 100
+    ]
     assert_same_rows(tuples(found), expected)
 
 
 def test_inclusion_handles_more_columns_than_a_word_has_bits(spark):
-    wide = spark.range(100).selectExpr("id", *(f"id + {shift} AS plus_{shift}" for shift in range(70)))
+    wide = spark.range(100).selectExpr(
+        "id", *(f"id + {shift} AS plus_{shift}" for shift in range(70))
+    )
     inclusion = inclusion_of_ids(Dataset({"wide": wide}))
     found = dict(tuples(inclusion, "child_column", "contained_values"))
     assert found == {f"plus_{shift}": 100 - shift for shift in range(70)}

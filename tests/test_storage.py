@@ -49,7 +49,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, rows, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(rows((1, "a")))
-    failing = spark.range(9).select("id", F.when(F.col("id") > 7, F.raise_error("lost")).otherwise(""))
+    failing = spark.range(9).select(
+        "id", F.when(F.col("id") > 7, F.raise_error("lost")).otherwise("")
+    )
     with pytest.raises(Exception, match="lost"):
         table.replace(failing.toDF("key", "value"))
     assert (table.version, tuples(table.read())) == (0, [(1, "a")])

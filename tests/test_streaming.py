@@ -40,12 +40,16 @@ def fail_commit(monkeypatch, number):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_result_survives_batches_and_a_stop_in_the_middle_of_one(spark, tmp_path, monkeypatch, name):
+def test_result_survives_batches_and_a_stop_in_the_middle_of_one(
+    spark, tmp_path, monkeypatch, name
+):
     job, (streamed, commits_per_batch) = JOBS[name], STREAMS[name]
     tables = odd_tables(seed=2)
     for number, text in enumerate(MALFORMED_TIMES):
         column = ("created_at", "updated_at")[number % 2]
-        tables["menu_item"] += [tables["menu_item"][number] | {"id": 7000 + number, column: text}] * 2
+        tables["menu_item"] += [
+            tables["menu_item"][number] | {"id": 7000 + number, column: text}
+        ] * 2
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     write_tables(inbox, {table: rows for table, rows in tables.items() if table not in streamed})
     for table in streamed:
