@@ -21,7 +21,9 @@ def exact_median(
     """
     counted = _value_counts(rows.where(F.col(value).isNotNull()), keys, value, weight)
     middles = counted.where("2 * _below <= _total AND _total <= 2 * (_below + _count)")
-    return middles.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias(name))
+    lower, upper = F.min(value), F.max(value)
+    median = F.when(lower == upper, lower).otherwise((lower + upper) / 2)
+    return middles.groupBy(*keys).agg(median.alias(name))
 
 
 def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:

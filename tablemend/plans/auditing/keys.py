@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.dataset import Dataset
@@ -26,17 +26,23 @@ from tablemend.sources.scratch import output_folder
 def missing_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing parents that orphans point to, with the items that deleting would cost."""
     data = load_dataset(spark, data_dir)
-    orphan_pages = PAGE_MENU_FK.offenders(data).selectExpr("id", "menu_id AS missing_key")
-    items = data["menu_item"].select("id", "menu_page_id")
-    lost = (
-        lookup(items, orphan_pages.distinct(), {"menu_page_id": "id"})
-        .groupBy("missing_key")
-        .agg(F.count_distinct("id").alias("items_lost"))
+    on_page, of_dish = (
+        _children(distinct_rows(data, "menu_item", key), key, items=F.lit(1)) for key in PLACE
     )
-    menus = lookup(_missing_keys(data, PAGE_MENU_FK), lost, ["missing_key"], "left")
-    others = union_all(_missing_keys(data, check) for check in (ITEM_PAGE_FK, ITEM_DISH_FK))
-    return menus.withColumn("items_lost", or_zero("items_lost")).unionByName(
-        others.withColumn("items_lost", F.col("children"))
+    sizes = on_page.select("missing_key", "items_lost")
+    pages = lookup(
+        distinct_rows(data, "menu_page", "menu_id"), sizes, {"id": "missing_key"}, "left"
+    )
+    named = {
+        PAGE_MENU_FK: _children(pages, "menu_id", items=or_zero("items_lost")),
+        ITEM_PAGE_FK: on_page,
+        ITEM_DISH_FK: of_dish,
+    }
+    return union_all(
+        unmatched(keys, data[check.parent], {"missing_key": "id"}).select(
+            F.lit(check.name).alias("check_name"), "*"
+        )
+        for check, keys in named.items()
     )
 
 
@@ -132,9 +138,10 @@ def _prescreen(data: Dataset, check: ForeignKey, folder: str) -> DataFrame:
     return certainly_absent(children, "missing_key", summary)
 
 
-def _missing_keys(data: Dataset, check: ForeignKey) -> DataFrame:
-    orphans = check.offenders(data).groupBy(F.col(check.column).alias("missing_key"))
-    counted = orphans.agg(
-        F.count_distinct("id").alias("children"), F.min("id").alias("first_child_id")
+def _children(rows: DataFrame, key: str, items: Column) -> DataFrame:
+    """Per value of a foreign key, the rows that hold it and the ``items`` that they stand for."""
+    return rows.groupBy(F.col(key).alias("missing_key")).agg(
+        F.count("*").alias("children"),
+        F.min("id").alias("first_child_id"),
+        F.sum(items).alias("items_lost"),
     )
-    return counted.select(F.lit(check.name).alias("check_name"), "*")

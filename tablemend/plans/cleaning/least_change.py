@@ -40,6 +40,7 @@ from tablemend.plans.menus import (
     with_bounds,
 )
 from tablemend.sources.folders import load_dataset, write_parquet_dataset
+from tablemend.sources.literals import literal_table
 from tablemend.sources.schemas import RECORD_TIMES
 from tablemend.sources.scratch import materialize, materialize_all, output_folder
 
@@ -225,9 +226,11 @@ def _with_restored(parents: DataFrame, children: DataFrame, foreign_key: str) ->
 
 
 def _unused_menu_id(data: Dataset) -> int:
-    """An id for the blank menu that takes in the pages that name none."""
-    ids = data["menu"].select("id").union(data["menu_page"].select("menu_id"))
-    return min(ids.agg(F.min("id")).first()[0] or 0, 0) - 1
+    """The highest free negative id, for the blank menu that takes in pages that name none."""
+    used = data["menu"].select("id").union(data["menu_page"].select("menu_id")).where("id < 0")
+    below_used = used.union(literal_table(used.sparkSession, [(0,)], "id bigint"))
+    free = unmatched(below_used.selectExpr("try_subtract(id, 1) AS id"), used, ["id"])
+    return free.agg(F.max("id")).first()[0]
 
 
 def _kept(rows: DataFrame) -> DataFrame:

@@ -54,7 +54,11 @@ def test_each_piece_has_its_own_header(spark, tmp_path, limit):
 @either_reader
 @pytest.mark.parametrize(
     ("text", "reason"),
-    [("", "empty_file"), ("\ufeff\r\n\n", "empty_file"), ("id,price\n1,2\n1,2,\n", "too_many_fields")],
+    [
+        ("", "empty_file"),
+        ("\ufeff\r\n\n", "empty_file"),
+        ("id,price\n1,2\n1,2,\n", "too_many_fields"),
+    ],
 )
 def test_unfit_files_are_refused(spark, tmp_path, limit, text, reason):
     with pytest.raises(RefusedFileError, match=reason):

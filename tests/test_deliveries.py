@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from tablemend.plans.deliveries.delivery import Delivery
 from tablemend.plans.deliveries.loading import LISTED_COLUMNS, csv_load, quarantine_csv_records
 from tablemend.plans.deliveries.per_folder import audit_csv_folders, clean_csv_folders
+from tablemend.sources.folders import read_parquet
 from tablemend.sources.schemas import TABLES
 from tablemend.streaming.csv_ingest import CsvIngest, stream_csv_ingest
 from tests.support import plain_rules
@@ -49,6 +51,12 @@ def test_load_types_records_and_reports_refused_files(spark, data_dir, tmp_path)
     assert refused == {file for file, rows in loaded.items() if rows is None}
 
 
+def test_spreading_the_records_of_large_files_changes_nothing(spark, odd_dir):
+    files = read_parquet(spark, odd_dir, "csv_file")
+    usual, spread = (Delivery(files, limit).records.toJSON().collect() for limit in (10**9, 500))
+    assert sorted(spread) == sorted(usual)
+
+
 def test_every_record_is_loaded_or_quarantined(spark, data_dir, tmp_path):
     judged = []
     for file in menu_files(data_dir):
