@@ -57,7 +57,7 @@ def _tidy_table(rows: DataFrame) -> DataFrame:
     names = [name for name, kind in rows.dtypes if name in _TIDIED_COLUMNS and kind == "string"]
     rows = remember_given(rows, names).withColumns({name: _tidy_value(name) for name in names})
     spelled = [name for name in names if name in NAME_COLUMNS]
-    return _unify_spellings(materialize(rows.distinct(), "tidied"), spelled) if spelled else rows
+    return _unify_spellings(materialize(rows, "tidied"), spelled) if spelled else rows
 
 
 def _unify_spellings(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -83,7 +83,8 @@ def _tidy_value(name: str) -> Column:
 
 def _usual_spellings(rows: DataFrame, name: str, recase: Callable[[Column], Column]) -> DataFrame:
     """For each set of words, its commonest spelling; the plainest one if several are as common."""
-    spellings = rows.groupBy(name).count().withColumn("_key", word_set_key(name)).dropna()
+    spellings = rows.groupBy(name).agg(F.count_distinct("id").alias("count"))
+    spellings = spellings.withColumn("_key", word_set_key(name)).dropna()
     text = F.col(name)
     well_cased = is_mixed_case(text) | (text == recase(text))
     usual = keep_highest(spellings, ["_key"], F.struct(well_cased, "count", -F.length(text), text))

@@ -40,12 +40,12 @@ def read_csv(
     """
     pieces = spark.read.format("binaryFile").load(path)
     largest = pieces.agg(F.max("length")).first()[0] or 0
-    parts = [_records_of_small_pieces(spark, path, whole_piece_bytes)]
+    binding = csv_text.Binding(declared)
+    is_small = F.col("_metadata.file_size") <= whole_piece_bytes
+    parts = [binding.file_records(spark.read.text(path, wholetext=True).where(is_small), "value")]
     if largest > whole_piece_bytes:
-        parts.append(_records_of_large_pieces(spark, path, whole_piece_bytes))
-    records = csv_text.bind_fields(
-        union_all(part.select("header", "record_no", "record_text") for part in parts), declared
-    )
+        parts.append(_line_records(spark.read.text(path, lineSep="\n").where(~is_small), binding))
+    records = binding.bind(union_all(parts))
     is_too_wide = F.expr("field_count > array_size(header) AS too_wide")
     stored = [csv_text.header_once(), "record_no", is_too_wide, "other_columns"]
     records = materialize(records.select(*stored, *map(column, declared)), "records")
@@ -84,41 +84,30 @@ def write_csv(
     )
 
 
-def _records_of_small_pieces(spark: SparkSession, path: str, size_limit: int) -> DataFrame:
-    pieces = spark.read.text(path, wholetext=True).where(F.col("_metadata.file_size") <= size_limit)
-    return csv_text.file_records(pieces, "value")
-
+def _line_records(lines: DataFrame, binding: csv_text.Binding) -> DataFrame:
+    """The records of pieces that are read block by block, each with its piece's header.
 
-def _records_of_large_pieces(spark: SparkSession, path: str, size_limit: int) -> DataFrame:
-    """Read pieces block by block, which Spark's reader cannot do if records may span lines."""
-    lines = (
-        spark.read.text(path, lineSep="\n")
-        .where(F.col("_metadata.file_size") > size_limit)
-        .select(
-            F.col("_metadata.file_path").alias("piece"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-            F.col("value").alias("text"),
-            F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd"""),
-        )
+    Spark's own reader cannot split a file whose records may span lines. ``record_no`` is 0 for
+    a header and 1 for every other record.
+    """
+    lines = lines.select(
+        F.xxhash64("_metadata.file_path").alias("piece"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+        F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd"""),
     )
     if not lines.where("odd = 1").isEmpty():
         lines = _join_continued_lines(lines)
-    records = lines.withColumn("text", F.regexp_replace("text", r"\r\z", "")).where("text != ''")
+    unended = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
+    records = lines.select("piece", "block", "line", unended.alias("record_text"))
     # Line numbers depend on how a scan is split, so both uses must see the same scan.
-    records = materialize(records, "lines")
+    records = materialize(records.where("record_text != ''"), "lines")
 
-    firsts = keep_highest(records, ["piece"], F.struct(-F.col("block"), -F.col("line")))
-    headers = firsts.select(
-        "piece",
-        F.struct("block", "line").alias("top"),
-        csv_text.header_names("text").alias("header"),
-    )
-    return lookup(records, headers, ["piece"]).select(
-        "header",
-        (F.struct("block", "line") != F.col("top")).cast("bigint").alias("record_no"),
-        F.col("text").alias("record_text"),
-    )
+    firsts = keep_highest(records.where("block = 0"), ["piece"], -F.col("line"))
+    headers = binding.read_headers(firsts, F.col("record_text"))
+    headers = materialize(headers.selectExpr("piece", "line AS top", "header", "layout"), "headers")
+    return lookup(records, headers, ["piece"]).withColumn("record_no", F.expr("int(line != top)"))
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ and doubled quotes; no escape character. A byte-order mark and empty lines are i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ MAX_COLUMNS = 4096
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_PLAIN_LINE = r'[^"\r\n]++(?=\r?\n)'
+_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_PLAIN_LINE}|{_FIELD}(?:,{_FIELD})*+)"
 
 
 def missing_to_null(text: ColumnLike) -> Column:
@@ -39,81 +41,80 @@ def missing_to_null(text: ColumnLike) -> Column:
     return F.when(~text.isin(*MISSING_WORDS), text)
 
 
-def header_names(record: ColumnLike) -> Column:
-    """The column names in a header record."""
-    return F.transform(_split_fields(record), _unquoted)
+@dataclass(frozen=True)
+class Binding:
+    """Which fields become ``columns``, by name and type. All others are kept as text in a map.
 
-
-def field_values(record: ColumnLike) -> Column:
-    """The texts in a record, null where they are missing."""
-    return F.transform(header_names(record), missing_to_null)
-
-
-def file_records(files: DataFrame, content: str = "content") -> DataFrame:
-    """One row per record of every file, with the files' other columns, and without a shuffle.
-
-    Adds ``header`` (the file's column names), ``refusal`` (why the file is unfit as a whole, or
-    null), ``record_no`` and ``record_text``. Every file also has a row with ``record_no`` 0, for
-    its header, so that files without records stay visible.
-    """
-    passed = [quoted(name) for name in files.columns if name != content]
-    split = files.select(
-        *passed, F.regexp_extract_all(column(content), F.lit(_RECORD), 1).alias("_records")
-    )
-    widths = F.transform("_records", lambda record: F.size(_split_fields(record)))
-    described = split.select(
-        "*",
-        header_names(F.get("_records", 0)).alias("header"),
-        F.array_max(widths).alias("_widest"),
-    )
-    refusal = F.when(F.col("header").isNull(), EMPTY_FILE).when(
-        F.col("_widest") > F.size("header"), TOO_MANY_FIELDS
-    )
-    records = described.withColumn("refusal", refusal).select(
-        *passed, "header", "refusal", F.posexplode_outer("_records").alias("_place", "record_text")
-    )
-    return records.withColumn("record_no", F.expr("coalesce(_place, 0L)")).drop("_place")
-
-
-def bind_fields(
-    records: DataFrame, columns: Mapping[str, str], declared: Column | None = None
-) -> DataFrame:
-    """Add to records the fields named in ``columns``, in the types given there.
-
-    Also adds ``field_count``, ``bad_value`` (some field is present but is not of its type) and
-    ``other_columns``, a map of the texts of all named fields that are not in the array
-    ``declared``, which defaults to the names of ``columns``.
+    ``omitted``, an array of names, can keep other fields out of that map than those of ``columns``.
     """
 
-    def fields(names: Column) -> Column:
-        places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-        return F.transform(places, lambda place: F.get("_values", place))
-
-    # Converting all fields of a type as one array keeps the generated code small enough for the
-    # JVM to compile, however many columns there are.
-    by_type = {kind: [n for n in columns if columns[n] == kind] for kind in columns.values()}
-    texts, typed, bound, unreadable = {}, {}, {}, []
-    for number, (kind, names) in enumerate(by_type.items()):
-        text, value = f"_texts_{number}", f"_typed_{number}"
-        texts[text] = fields(F.lit(names))
-        typed[value] = F.transform(text, _parser(kind))
-        bound |= {name: F.get(value, place) for place, name in enumerate(names)}
-        unreadable.append(F.expr(f"size(array_compact({value})) < size(array_compact({text}))"))
-
-    declared = F.lit(list(columns)) if declared is None else declared
-    others = F.array_except("header", F.array_append(declared.cast("array<string>"), ""))
-    findings = {
-        "field_count": F.array_size("_values"),
-        "bad_value": any_of(unreadable),
-        "other_columns": F.map_from_arrays(others, fields(others)),
-    }
-    return (
-        records.withColumn("_values", field_values("record_text"))
-        .withColumns(texts)
-        .withColumns(typed)
-        .withColumns(bound | findings)
-        .drop("_values", *texts, *typed)
-    )
+    columns: Mapping[str, str]
+    omitted: Column | None = None
+
+    def read_headers(self, files: DataFrame, header_record: Column) -> DataFrame:
+        """Add each file's ``header``, an array of names, and the ``layout`` that ``bind`` needs."""
+
+        def places(names: Column) -> Column:
+            return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+
+        names = F.lit(list(self.columns)).cast("array<string>")
+        omitted = names if self.omitted is None else self.omitted
+        others = F.array_except("header", F.array_append(omitted, ""))
+        layout = F.struct(
+            places(names).alias("places"),
+            others.alias("other_names"),
+            places(others).alias("other_places"),
+        )
+        return files.withColumn("header", _fields(header_record)).withColumn("layout", layout)
+
+    def file_records(self, files: DataFrame, content: str = "content") -> DataFrame:
+        """One row per record of every file, with the files' other columns, without a shuffle.
+
+        Adds the columns of ``read_headers``, ``refusal`` (why the file is unfit as a whole, or
+        null), ``record_no`` and ``record_text``. Every file also has a row with ``record_no`` 0,
+        for its header, so that files without records stay visible.
+        """
+        records = F.regexp_extract_all(column(content), F.lit(_RECORD), 1)
+        files = files.withColumn("_records", records).drop(content)
+        widest = F.array_max(F.transform("_records", lambda record: F.size(_fields(record))))
+        refusal = F.when(F.isnull("header"), EMPTY_FILE).when(
+            widest > F.size("header"), TOO_MANY_FIELDS
+        )
+        return (
+            self.read_headers(files, F.get("_records", 0))
+            .withColumn("refusal", refusal)
+            .selectExpr("*", "posexplode_outer(_records) AS (_place, record_text)")
+            .withColumn("record_no", F.expr("coalesce(_place, 0L)"))
+            .drop("_records", "_place")
+        )
+
+    def bind(self, records: DataFrame) -> DataFrame:
+        """Add the typed ``columns`` to rows that have a ``record_text`` and a ``layout``.
+
+        Also adds the map ``other_columns``, ``field_count``, and ``bad_value``, which tells that
+        some field is present but is not of its type.
+        """
+        texts = {name: f"_text_{number}" for number, name in enumerate(self.columns)}
+        fields = {
+            text: F.expr(f"get(_fields, layout.places[{number}])")
+            for number, text in enumerate(texts.values())
+        }
+        values = {name: _value(texts[name], kind) for name, kind in self.columns.items()}
+        others = F.transform(
+            "layout.other_places", lambda at: missing_to_null(F.get("_fields", at))
+        )
+        values["other_columns"] = F.map_from_arrays("layout.other_names", others)
+        unreadable = any_of(
+            F.expr(f"{quoted(name)} IS NULL AND coalesce({text}, '') NOT IN {MISSING_WORDS}")
+            for name, text in texts.items()
+        )
+        return (
+            records.withColumn("_fields", _fields(F.col("record_text")))
+            .withColumns(fields)
+            .withColumns(values)
+            .withColumns({"field_count": F.array_size("_fields"), "bad_value": unreadable})
+            .drop("layout", "_fields", *fields)
+        )
 
 
 def header_once() -> Column:
@@ -152,14 +153,14 @@ def _header_columns(records: DataFrame) -> list[str]:
     return found
 
 
-def _parser(kind: str) -> Callable[[Column], Column]:
-    return lambda text: parsed_as(text, kind)
+def _value(text: str, kind: str) -> Column:
+    return missing_to_null(text) if kind == "string" else parsed_as(text, kind)
 
 
-def _split_fields(record: ColumnLike) -> Column:
-    record = column(record)
+def _fields(record: Column) -> Column:
     delimited = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), delimited).otherwise(F.split(record, ","))
+    unquoted = F.transform(delimited, _unquoted)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def _unquoted(field: Column) -> Column:
