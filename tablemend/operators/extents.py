@@ -27,7 +27,7 @@ def as_span(rows: DataFrame, value: str, span: Span) -> DataFrame:
 def merge_spans(rows: DataFrame, keys: Sequence[str], *spans: Span) -> DataFrame:
     """One row per key, with each span widened to cover all the key's rows. Nulls are skipped.
 
-    Merging is associative, so an extent can be carried along a chain of references one table at
+    Merging is associative, so an extent can be carried along a chain of foreign keys one table at
     a time, and repeated keys on the way never multiply rows.
     """
     ends = [(F.min(low).alias(low), F.max(high).alias(high)) for low, high in spans]

@@ -6,7 +6,6 @@ The feeds may have grown since an earlier run, but the given tables must be the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +23,7 @@ from tablemend.plans.changes.feeds import (
     set_aside_malformed,
 )
 from tablemend.plans.cleaning.full_run import clean
+from tablemend.plans.cleaning.steps import drop_pages_without_menu
 from tablemend.plans.menus import MENU_DATES, YEARS, item_evidence
 from tablemend.session import run_together
 from tablemend.sources.files import child
@@ -93,11 +93,7 @@ def clean_incrementally(
         "menu_item": touched,
         "dish": touched.selectExpr("dish_id AS id"),
     }
-    # The untouched dishes have no items here, so the cleaning leaves them out.
-    changed = _restricted(apply_feeds(data, feeds), parts, ["menu_item"])
-    computed = dict(zip(feeds, materialize_all(*(changed[table] for table in feeds))))
-    cleaned = clean(changed.replace(**computed))
-    cleaned = _without_copies(_restricted(cleaned, parts, ["menu", "menu_page"]))
+    cleaned = _clean_parts(apply_feeds(data, feeds), parts)
     updates = [partial(synchronize, stored[name], cleaned[name], parts[name]) for name in TABLES]
     items = dict(zip(TABLES, run_together(spark, updates)))["menu_item"]
 
@@ -124,10 +120,15 @@ def _store_first_cleaning(
         run_together(spark, writes)
 
 
-def _restricted(data: Dataset, parts: dict[str, DataFrame], tables: Sequence[str]) -> Dataset:
-    return data.replace(
-        **{name: matching(data[name], parts[name], parts[name].columns) for name in tables}
-    )
+def _clean_parts(changed: Dataset, parts: dict[str, DataFrame]) -> Dataset:
+    """The rows of the cleaned ``changed`` tables that match ``parts``."""
+    # The untouched dishes have no items here, so the cleaning leaves them out.
+    items = matching(changed["menu_item"], parts["menu_item"], ["dish_id"])
+    menus, items, dishes = materialize_all(changed["menu"], items, changed["dish"])
+    cleaned = clean(changed.replace(menu=menus, menu_item=items, dish=dishes))
+    menus = matching(menus, parts["menu"], ["id"])
+    pages = drop_pages_without_menu(changed.replace(menu=menus))
+    return _without_copies(cleaned.replace(menu=menus, menu_page=pages))
 
 
 def _without_copies(cleaned: Dataset) -> Dataset:

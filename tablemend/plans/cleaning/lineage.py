@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tablemend.dataset import Dataset
 from tablemend.functions.missing import any_of, differs, or_zero, without_nan
+from tablemend.operators.edits import given, is_changed, remember_given
 from tablemend.operators.joins import lookup, mark_matching, union_all, unmatched
-from tablemend.operators.record_times import parse_times
+from tablemend.operators.record_times import parse_times, require_wellformed_times
 from tablemend.operators.repairs import enforce_order, fit_to_bounds, recency
 from tablemend.plans.cleaning.full_run import clean
 from tablemend.plans.cleaning.steps import STEPS, drop_pages_without_menu
@@ -96,16 +97,14 @@ def cell_change_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = output_folder(spark, data_dir, output_dir)
     data = load_dataset(spark, data_dir)
-    # The given values pass through the cleaning beside the repaired ones, which saves a join.
+    require_wellformed_times(data["menu_item"], RECORD_TIMES)
+    items = data["menu_item"].select("id", *PLACE, "price", *RECORD_TIMES)
+    timed = data.replace(menu_item=parse_times(items, RECORD_TIMES))
     remembering = {
-        table: data[table].withColumns({_given(name): F.col(name) for name in names})
-        for table, names in REPAIRED_COLUMNS.items()
+        name: remember_given(timed[name], REPAIRED_COLUMNS[name]) for name in REPAIRED_COLUMNS
     }
     cleaned = clean(data.replace(**remembering))
-    item_columns = REPAIRED_COLUMNS["menu_item"]
-    items = cleaned["menu_item"].select("id", *item_columns, *map(_given, item_columns))
-    items = materialize(parse_times(items, [_given("updated_at")]), "items")
-    cleaned = cleaned.replace(menu_item=items)
+    cleaned = cleaned.replace(menu_item=materialize(cleaned["menu_item"], "items"))
 
     tables = {
         f"dropped_{table}": unmatched(data[table], cleaned[table], ["id"]).distinct()
@@ -115,10 +114,6 @@ def cell_change_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_parquet_dataset(spark, Dataset(tables), folder)["cell_changes"]
 
 
-def _given(name: str) -> str:
-    return f"given_{name}"
-
-
 def _with_copies(rows: DataFrame, *columns: str) -> DataFrame:
     return without_nan(rows).groupBy("id", *columns).agg(F.count("*").alias("copies"))
 
@@ -159,15 +154,14 @@ def _dish_fates(data: Dataset) -> DataFrame:
 def _item_fates(data: Dataset, kept_dishes: DataFrame) -> DataFrame:
     items = parse_times(data["menu_item"], RECORD_TIMES)
     items = _with_copies(items, *PLACE, "price", *RECORD_TIMES)
-    items = items.withColumns({_given(name): F.col(name) for name in REPAIRED_COLUMNS["menu_item"]})
-    items = enforce_order(items, *RECORD_TIMES)
+    items = enforce_order(remember_given(items, REPAIRED_COLUMNS["menu_item"]), *RECORD_TIMES)
     items = mark_matching(items, drop_pages_without_menu(data), {"menu_page_id": "id"}, "has_page")
     items = fit_to_bounds(with_bounds(items, data.replace(dish=kept_dishes)), "price", BOUNDS)
     marks = {
         "has_price": F.isnotnull("price"),
         "has_dish": F.coalesce(*BOUNDS).isNotNull(),
-        "new_time": differs("updated_at", _given("updated_at")),
-        "new_price": differs("price", _given("price")),
+        "new_time": is_changed("updated_at"),
+        "new_price": is_changed("price"),
     }
     items = items.withColumns(marks).select(
         "id", "copies", *PLACE, "updated_at", "has_page", *marks
@@ -208,7 +202,7 @@ def _step_table(spark: SparkSession) -> DataFrame:
 
 def _changed_cells(cleaned: Dataset, table: str) -> DataFrame:
     def cell(name: str) -> Column:
-        values = (F.col(_given(name)), F.col(name))
+        values = (given(name), F.col(name))
         nothing = (F.lit(None), F.lit(None))
         numbers, times = (nothing, values) if name in RECORD_TIMES else (values, nothing)
         entry = F.struct(
@@ -218,7 +212,7 @@ def _changed_cells(cleaned: Dataset, table: str) -> DataFrame:
             times[0].cast("timestamp_ntz").alias("old_time"),
             times[1].cast("timestamp_ntz").alias("new_time"),
         )
-        return F.when(differs(*values), entry)
+        return F.when(is_changed(name), entry)
 
     cells = F.inline(F.array(*map(cell, REPAIRED_COLUMNS[table])))
     logged = cleaned[table].select(F.lit(table).alias("table_name"), "id", cells)

@@ -78,10 +78,10 @@ def menu_dishes(data: Dataset) -> DataFrame:
     return with_menu(items, data).select("menu_id", "menu_date", "dish_id").distinct()
 
 
-def items_per(data: Dataset, reference: str, name: str = "items") -> DataFrame:
-    """The number of distinct items for each value of ``menu_page_id`` or ``dish_id``."""
-    items = distinct_rows(data, "menu_item", reference)
-    return items.groupBy(*data.key(reference)).agg(F.count("*").alias(name))
+def items_per(data: Dataset, foreign_key: str) -> DataFrame:
+    """The number of distinct ``items`` for each value of ``menu_page_id`` or ``dish_id``."""
+    items = distinct_rows(data, "menu_item", foreign_key)
+    return items.groupBy(*data.key(foreign_key)).agg(F.count("*").alias("items"))
 
 
 def menu_sizes(data: Dataset) -> DataFrame:

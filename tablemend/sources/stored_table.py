@@ -38,6 +38,7 @@ class StoredTable:
     """A table at ``path`` that is replaced, appended to or, if it has ``keys``, upserted into.
 
     Writes take the next version unless they are given one, such as a stream's batch number.
+    A reader need not know the keys.
     """
 
     def __init__(
@@ -78,13 +79,13 @@ class StoredTable:
         upserts = [write for write in writes if write.kind == _UPSERT]
         if not upserts:
             return rows
-        changes = self._load(upserts)
-        if only is not None and set(only.columns) <= set(self.keys):
+        changes, keys = self._load(upserts), self._description(upserts[-1])["keys"]
+        if only is not None and set(only.columns) <= set(keys):
             states = union_all([rows, picked(changes)])
-            return _live_rows(keep_highest(states, self.keys, F.struct("_version")), like=rows)
+            return _live_rows(keep_highest(states, keys, F.struct("_version")), like=rows)
         # An upsert may have moved its row into or out of the picked ones.
-        latest = keep_highest(changes, self.keys, "_version") if len(upserts) > 1 else changes
-        return unmatched(rows, changes, self.keys).union(_live_rows(picked(latest), like=rows))
+        latest = keep_highest(changes, keys, "_version") if len(upserts) > 1 else changes
+        return unmatched(rows, changes, keys).union(_live_rows(picked(latest), like=rows))
 
     def replace(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
@@ -143,9 +144,11 @@ class StoredTable:
         start = max((place for place, w in enumerate(writes) if w.kind == _FULL), default=0)
         return writes[start:]
 
+    def _description(self, write: _Write) -> dict:
+        return json.loads(files.read_text(self.spark, files.child(write.folder, _MARKER)))
+
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
-        marker = files.read_text(self.spark, files.child(writes[-1].folder, _MARKER))
-        schema = StructType.fromJson(json.loads(marker))
+        schema = StructType.fromJson(self._description(writes[-1])["schema"])
         return self.spark.read.schema(schema).parquet(*(write.folder for write in writes))
 
     def _write(
@@ -157,7 +160,8 @@ class StoredTable:
         version = latest + 1 if version is None else version
         folder = files.child(self.path, files.unique_name(f"{version:012d}-{kind}"))
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        files.publish_text(self.spark, files.child(folder, _MARKER), rows.schema.json())
+        description = {"keys": self.keys, "schema": rows.schema.jsonValue()}
+        files.publish_text(self.spark, files.child(folder, _MARKER), json.dumps(description))
 
 
 def _live_rows(states: DataFrame, like: DataFrame) -> DataFrame:

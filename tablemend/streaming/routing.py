@@ -22,7 +22,7 @@ from tablemend.sources.folders import open_dataset
 from tablemend.sources.schemas import RECORD_TIMES
 from tablemend.sources.scratch import materialize, output_folder
 from tablemend.sources.stored_table import StoredTable
-from tablemend.streaming.runner import catch_up, first_deliveries, read_stream
+from tablemend.streaming.runner import catch_up, first_deliveries, read_stream, with_parents_of
 
 
 class ItemValidator:
@@ -46,7 +46,7 @@ class ItemValidator:
             .when(F.col("price_bounds"), "price_bounds")
             .otherwise("ok")
         )
-        judged = flag_against_parents(edits, self.data)
+        judged = flag_against_parents(edits, with_parents_of(changes, self.data))
         judged = materialize(judged.select(*edits.columns, verdict.alias("verdict")), "batch")
         routes = (judged.where("verdict = 'ok'").drop("verdict"), judged.where("verdict != 'ok'"))
         _append_each(tables, routes, version)
@@ -61,19 +61,20 @@ class ItemRepairer:
     """Applies to items the repairs that need only the row itself and the parents in ``data``."""
 
     def __init__(self, spark: SparkSession, data: Dataset, folder: str):
-        pages = distinct_rows(data, "menu_page", "menu_id")
-        pages = mark_matching(pages, data["menu"], {"menu_id": "id"}, "has_menu")
-        self.pages = pages.drop("menu_id")
-        self.dishes = distinct_rows(data, "dish", *BOUNDS).withColumn("has_dish", F.lit(True))
+        self.data = data
         self.repaired = StoredTable(spark, child(folder, "repaired_items"))
         self.quarantine = StoredTable(spark, child(folder, "quarantine"))
 
     def process(self, items: DataFrame, version: int) -> None:
         """Repair one batch of items, and set aside those that cannot be repaired."""
         tables = (self.repaired, self.quarantine)
+        data = with_parents_of(items, self.data)
+        pages = distinct_rows(data, "menu_page", "menu_id")
+        pages = mark_matching(pages, data["menu"], {"menu_id": "id"}, "has_menu")
+        dishes = distinct_rows(data, "dish", *BOUNDS).withColumn("has_dish", F.lit(True))
         joined = first_deliveries(items, "id", tables, version)
-        joined = lookup(joined, self.pages, {"menu_page_id": "id"}, "left")
-        joined = lookup(joined, self.dishes, {"dish_id": "id"}, "left")
+        joined = lookup(joined, pages.drop("menu_id"), {"menu_page_id": "id"}, "left")
+        joined = lookup(joined, dishes, {"dish_id": "id"}, "left")
         reason = (
             F.when(has_malformed_time(items, RECORD_TIMES), "bad_time")
             .when(F.isnull("has_menu"), "item_page_fk")

@@ -16,7 +16,13 @@ from tablemend.sources.files import child
 from tablemend.sources.folders import open_dataset
 from tablemend.sources.scratch import materialize, output_folder
 from tablemend.sources.stored_table import StoredTable
-from tablemend.streaming.runner import catch_up, first_deliveries, fold_into, read_stream
+from tablemend.streaming.runner import (
+    catch_up,
+    first_deliveries,
+    fold_into,
+    read_stream,
+    with_parents_of,
+)
 
 
 class LatestItems:
@@ -59,7 +65,7 @@ class DishExtents:
 
     def process(self, items: DataFrame, version: int) -> None:
         """Widen the stored spans by one batch of items."""
-        evidence = item_evidence(self.data.replace(menu_item=items.where("dish_id IS NOT NULL")))
+        evidence = item_evidence(with_parents_of(items.where("dish_id IS NOT NULL"), self.data))
         spans = evidence.select(
             "dish_id",
             *(F.year(day).alias(end) for end, day in zip(self.YEARS, MENU_DATES)),
@@ -97,7 +103,7 @@ class OrphanRates:
         edits = materialize(first_deliveries(edits, "change_id", [self.counted], version), "batch")
         # Counting by the hour first keeps each edit from being repeated for all its windows.
         hours = (
-            flag_against_parents(edits, self.data)
+            flag_against_parents(edits, with_parents_of(edits, self.data))
             .groupBy(F.window("changed_at", "1 hour").start.alias("hour"))
             .agg(*(F.count_if(F.expr(test)).alias(name) for name, test in self.COUNTS.items()))
         )

@@ -13,7 +13,11 @@ from tests.support.worked_example import worked_example
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Xms4g -XX:+AlwaysPreTouch",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     # A zone with daylight saving shows up any result that depends on the session's zone.

@@ -23,6 +23,7 @@ def test_upserts_set_and_remove_keys_across_compaction(spark, rows, tmp_path, ma
     table.upsert(rows((2, "d"), (3, "e")), deleted=rows((1, None), (9, None)))
     table.upsert(rows((None, "f")), deleted=rows((3, None)))
     table.upsert(rows((1, None)))
+    assert tuples(StoredTable(spark, str(tmp_path)).read()) == tuples(table.read())
     assert tuples(table.read()) == [(None, "f"), (1, None), (2, "d")]
     assert tuples(table.read(before=2)) == [(None, "c"), (2, "d"), (3, "e")]
     assert tuples(table.read(only=rows((2, ""), (3, "")).select("key"))) == [(2, "d")]
