@@ -25,12 +25,16 @@ _PASSES_PER_PLAN = 2
 # The variance, in years squared, of the year that a dish seen on a single menu points to.
 _FASHION_VARIANCE = 400
 
+# A correction further than this from what the dishes point to is no better than none.
+_MAX_YEARS_FROM_DISHES = 25
+
 _NEAREST_CORRECTION = f"""
     array_min(transform(
         filter(
             sequence({PLAUSIBLE_YEARS[0]}, {PLAUSIBLE_YEARS[1]}),
-            meant -> meant % 100 = typed_year % 100
-                OR levenshtein(string(meant), string(typed_year)) = 1
+            meant -> abs(meant - dishes_year) <= {_MAX_YEARS_FROM_DISHES} AND (
+                meant % 100 = typed_year % 100 OR levenshtein(string(meant), string(typed_year)) = 1
+            )
         ),
         meant -> struct(abs(meant - dishes_year) AS distance, meant AS year)
     )).year
@@ -97,8 +101,8 @@ def correct_mistyped_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a year for each menu whose date is well formed but implausible, such as 2928-03-26.
 
     The candidates are the plausible years that one slip, or a wrong century, would turn into the
-    typed one. The nearest to ``dishes_year`` is proposed: the mean year in which the menu's dishes
-    stood on other menus, where a dish weighs the more, the shorter its fashion was.
+    typed one. The nearest to ``dishes_year`` is proposed, if one is near. That is the mean year
+    in which the menu's dishes stood on other menus, with most weight on the short-lived dishes.
     """
     data = open_dataset(spark, data_dir)
     typed_year = F.when(F.col("date").rlike(DATE_FORMS["iso"]), F.expr("int(left(date, 4))"))
@@ -121,7 +125,7 @@ def correct_mistyped_years(spark: SparkSession, data_dir: str) -> DataFrame:
         "date",
         "typed_year",
         "dishes_year",
-        f"if(dishes_year IS NULL, NULL, {_NEAREST_CORRECTION}) AS suggested_year",
+        f"{_NEAREST_CORRECTION} AS suggested_year",
     )
 
 

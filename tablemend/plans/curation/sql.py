@@ -113,7 +113,7 @@ suspects AS (
 )
 SELECT *, (
     SELECT meant::INT FROM range(1800, 2025) years(meant)
-    WHERE dishes_year IS NOT NULL
+    WHERE abs(meant - dishes_year) <= 25
         AND (meant % 100 = typed_year % 100 OR levenshtein(meant::TEXT, typed_year::TEXT) = 1)
     ORDER BY abs(meant - dishes_year), meant LIMIT 1
 ) AS suggested_year

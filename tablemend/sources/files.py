@@ -52,12 +52,20 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet and is removed when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.mkdirs(location):
-        raise OSError(f"could not create {path}")
-    system.deleteOnExit(location)
+class TransientFolder:
+    """A new, uniquely named folder in ``parent`` that is gone when the application has ended."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = child(parent, unique_name(label))
+        self._system, self._location = _locate(spark, self.path)
+        if self._system.exists(self._location) or not self._system.mkdirs(self._location):
+            raise OSError(f"could not create {self.path}")
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def require_separate(spark: SparkSession, input_dir: str, output_dir: str) -> None:

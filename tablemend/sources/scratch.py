@@ -7,6 +7,9 @@ They outlive any executor. Each application works in a new folder of its own bel
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +19,30 @@ from tablemend.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived_home: ContextVar[str | None] = ContextVar("short_lived_home", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet and that lasts as long as the application."""
-    home = _application_folder(spark.sparkContext.applicationId, _shared_root(spark))
+    """An unused path that lasts as long as the application, or the ``short_lived_scratch``."""
+    home = _short_lived_home.get() or _application_folder(
+        spark.sparkContext.applicationId, _shared_root(spark)
+    )
     return files.child(home, files.unique_name(label))
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materializes within the block at its end, as after a micro-batch."""
+    home = _application_folder(spark.sparkContext.applicationId, _shared_root(spark))
+    folder = files.TransientFolder(spark, home, "short-lived")
+    token = _short_lived_home.set(folder.path)
+    try:
+        yield
+    finally:
+        _short_lived_home.reset(token)
+        folder.remove()
+
+
 def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     """Where a job writes: in ``output_dir`` or, for a trial run without one, in scratch space."""
     if output_dir is None:
@@ -60,6 +80,4 @@ def _shared_root(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(application_id: str, root: str) -> str:
-    folder = files.child(root, files.unique_name(f"tablemend-{application_id}"))
-    files.make_transient_folder(SparkSession.active(), folder)
-    return folder
+    return files.TransientFolder(SparkSession.active(), root, f"tablemend-{application_id}").path

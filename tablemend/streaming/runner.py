@@ -14,7 +14,7 @@ from tablemend.operators.joins import matching, union_all, unmatched
 from tablemend.sources import files
 from tablemend.sources.literals import literal_table
 from tablemend.sources.schemas import CHANGE_COLUMNS, DECLARED_COLUMNS, as_ddl
-from tablemend.sources.scratch import materialize
+from tablemend.sources.scratch import materialize, short_lived_scratch
 from tablemend.sources.stored_table import StoredTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -51,8 +51,14 @@ def start(stream: DataFrame, process: BatchHandler, folder: str, **trigger) -> S
     Progress is kept in ``folder``, beside the job's tables. After a stop, Spark repeats the last
     batch with the same rows and version, and the tables skip the writes that they already have.
     """
-    writer = stream.writeStream.option("checkpointLocation", _checkpoint(folder))
-    writer = writer.foreachBatch(lambda batch, batch_id: process(batch, batch_id + 1))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            process(batch, batch_id + 1)
+
+    writer = stream.writeStream.foreachBatch(handle).option(
+        "checkpointLocation", _checkpoint(folder)
+    )
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tablemend.sources import files
 from tablemend.sources.literals import literal_table
-from tablemend.sources.scratch import materialize, scratch_folder
+from tablemend.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from tablemend.sources.stored_table import StoredTable
 from tests.support.tables import tuples
 
@@ -64,6 +65,15 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark, rows):
     assert root.removeprefix("file:") in path
 
 
+def test_short_lived_tables_go_and_others_stay(spark, rows):
+    earlier = materialize(rows((1, "a")))
+    with short_lived_scratch(spark):
+        (inner, *_) = materialize(earlier).inputFiles()
+        assert files.exists(spark, inner)
+    assert not files.exists(spark, inner)
+    assert tuples(materialize(earlier)) == [(1, "a")]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
