@@ -29,12 +29,11 @@ def exact_median(
 def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add the rank ``name``: 1 plus the number of rows with a greater value. Ties share a rank.
 
-    ``rows`` is read twice, so it should be cheap to compute or materialized.
+    A row without a value gets no rank. ``rows`` is read twice, so it should be materialized.
     """
-    ranks = _value_counts(rows, [], value).select(
-        value, F.expr("_total - _below - _count + 1").alias(name)
-    )
-    return lookup(rows, ranks, [value])
+    counts = _value_counts(rows.withColumn("_known", F.isnotnull(value)), ["_known"], value)
+    ranks = counts.where("_known").select(value, F.expr("_total - _below - _count + 1").alias(name))
+    return lookup(rows, ranks, [value], "left")
 
 
 def _value_counts(

@@ -98,6 +98,10 @@ class Sequences:
         """The same sequences with only the rows that meet ``condition``."""
         return replace(self, sliced=self.sliced.where(condition))
 
+    def materialized(self) -> Sequences:
+        """The same sequences, computed now. A scan reads its input twice, which adds up."""
+        return replace(self, sliced=materialize(self.sliced, "slices"))
+
     def scan(self, **scans: Scan) -> Sequences:
         """Add one column for each scan."""
         piece = [*self.keys, _SLICE]

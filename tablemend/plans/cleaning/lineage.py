@@ -136,7 +136,7 @@ def _fate(table: str, drops: Mapping[int, Column], changes: Mapping[int, Column]
 
 def _dish_fates(data: Dataset) -> DataFrame:
     """The dishes' fates and their filled bounds."""
-    given = data.replace(dish=_with_copies(data["dish"], *YEARS, *BOUNDS))
+    counted = data.replace(dish=_with_copies(data["dish"], *YEARS, *BOUNDS))
     years = {stored: F.year(date) for stored, date in zip(YEARS, MENU_DATES)}
     bounds = {stored: F.coalesce(stored, seen) for stored, seen in zip(BOUNDS, ITEM_PRICES)}
     fate = _fate(
@@ -147,7 +147,7 @@ def _dish_fates(data: Dataset) -> DataFrame:
             5: any_of(differs(stored, value) for stored, value in bounds.items()),
         },
     )
-    dishes = dishes_with(given, MENU_DATES, ITEM_PRICES)
+    dishes = dishes_with(counted, MENU_DATES, ITEM_PRICES)
     return dishes.select(*fate, *(value.alias(stored) for stored, value in bounds.items()))
 
 

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.errors import RefusedFileError
-from tablemend.functions.missing import without_nan
+from tablemend.functions.missing import or_zero, without_nan
 from tablemend.functions.names import column
 from tablemend.operators.joins import lookup, union_all
 from tablemend.operators.repairs import keep_highest
-from tablemend.operators.sequences import Sequences, sum_before
+from tablemend.operators.sequences import Sequences, last_before, sum_before
 from tablemend.sources import csv_text
 from tablemend.sources.scratch import materialize
 
 # Pieces up to this size are read whole by one task. Larger ones are shared among tasks.
 WHOLE_PIECE_BYTES = 32 * 1024 * 1024
 
+_BYTES_WORTH_A_TASK = 1024 * 1024
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -38,14 +40,8 @@ def read_csv(
 
     Raises ``RefusedFileError`` if there is no header, or a record is wider than its header.
     """
-    pieces = spark.read.format("binaryFile").load(path)
-    largest = pieces.agg(F.max("length")).first()[0] or 0
     binding = csv_text.Binding(declared)
-    is_small = F.col("_metadata.file_size") <= whole_piece_bytes
-    parts = [binding.file_records(spark.read.text(path, wholetext=True).where(is_small), "value")]
-    if largest > whole_piece_bytes:
-        parts.append(_line_records(spark.read.text(path, lineSep="\n").where(~is_small), binding))
-    records = binding.bind(union_all(parts))
+    records = binding.bind(_records(spark, path, binding, whole_piece_bytes))
     is_too_wide = F.expr("field_count > array_size(header) AS too_wide")
     stored = [csv_text.header_once(), "record_no", is_too_wide, "other_columns"]
     records = materialize(records.select(*stored, *map(column, declared)), "records")
@@ -84,6 +80,21 @@ def write_csv(
     )
 
 
+def _records(
+    spark: SparkSession, path: str, binding: csv_text.Binding, whole_piece_bytes: int
+) -> DataFrame:
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    pieces, largest = sizes.agg(F.count("*"), or_zero(F.max("length"))).first()
+    is_small = F.col("_metadata.file_size") <= whole_piece_bytes
+    records = binding.file_records(spark.read.text(path, wholetext=True).where(is_small), "value")
+    if largest > whole_piece_bytes:
+        lines = spark.read.text(path, lineSep="\n").where(~is_small)
+        return union_all([records, _line_records(lines, binding)])
+    # Reading the fields is most of the work, and a few pieces would leave most cores idle.
+    tasks = min(spark.sparkContext.defaultParallelism, largest // _BYTES_WORTH_A_TASK)
+    return records.repartition(tasks) if tasks > 2 * pieces else records
+
+
 def _line_records(lines: DataFrame, binding: csv_text.Binding) -> DataFrame:
     """The records of pieces that are read block by block, each with its piece's header.
 
@@ -95,9 +106,8 @@ def _line_records(lines: DataFrame, binding: csv_text.Binding) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
-        F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd"""),
     )
-    if not lines.where("odd = 1").isEmpty():
+    if not lines.where(csv_text.ends_within_quotes(F.col("text"), starts_within=False)).isEmpty():
         lines = _join_continued_lines(lines)
     unended = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
     records = lines.select("piece", "block", "line", unended.alias("record_text"))
@@ -111,16 +121,23 @@ def _line_records(lines: DataFrame, binding: csv_text.Binding) -> DataFrame:
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Join each line that follows an odd number of quotes in its piece to the line before it.
+    """Join each line that starts within a quoted field to the line before it.
 
-    This relies on quotes coming in pairs, as they do in any file that a CSV writer produced.
+    Whether a line ends within quotes either follows from how it starts, is the opposite of that
+    (a flip), or is settled by the line alone. So a line starts as the last settled line ended,
+    flipped once for every flip in between.
     """
-    starts = F.expr("1 - quotes_before % 2")
+    opens, stays = (csv_text.ends_within_quotes(F.col("text"), start) for start in (False, True))
+    lines = lines.withColumns({"opens": opens, "stays": stays})
+    settled = F.expr("if(opens = stays, int(opens) - flips_before, NULL)")
+    starts_record = F.expr("1 - (coalesce(settled, 0) + flips_before) % 2")
     numbered = (
         Sequences.of(lines, ["piece"], ["block", "line"])
-        .scan(quotes_before=sum_before("odd"))
-        .scan(starts_before=sum_before(starts))
-        .rows.withColumn("record", F.col("starts_before") + starts)
+        .scan(flips_before=sum_before(F.expr("int(opens AND NOT stays)")))
+        .scan(settled=last_before(settled))
+        .materialized()
+        .scan(records_before=sum_before(starts_record))
+        .rows.withColumn("record", F.col("records_before") + starts_record)
     )
     records = numbered.groupBy("piece", "record").agg(
         F.sort_array(F.collect_list(F.struct("block", "line", "text"))).alias("lines")

@@ -33,6 +33,13 @@ MAX_COLUMNS = 4096
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _PLAIN_LINE = r'[^"\r\n]++(?=\r?\n)'
 _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_PLAIN_LINE}|{_FIELD}(?:,{_FIELD})*+)"
+_OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
+
+def ends_within_quotes(line: Column, starts_within: bool) -> Column:
+    """Whether a quoted field is still open at the end of a line."""
+    text = F.concat(F.lit('"'), line) if starts_within else line
+    return F.when(line.contains('"'), text.rlike(_OPEN_QUOTE)).otherwise(starts_within)
 
 
 def missing_to_null(text: ColumnLike) -> Column:

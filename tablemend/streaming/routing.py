@@ -82,14 +82,11 @@ class ItemRepairer:
             .when(F.isnull("has_dish"), "item_dish_fk")
             .when(F.coalesce("price", *BOUNDS).isNull(), "no_price")
         )
-        judged = materialize(
-            joined.select(*items.columns, *BOUNDS, reason.alias("reason")), "batch"
-        )
-        good = parse_times(
-            judged.where("reason IS NULL").drop("reason"), RECORD_TIMES, strict=False
-        )
+        judged = joined.select(*items.columns, *BOUNDS, reason.alias("reason"))
+        judged = materialize(judged, "batch")
+        good = parse_times(judged.where("reason IS NULL"), RECORD_TIMES, strict=False)
         routes = (
-            prices_from_bounds(enforce_order(good, *RECORD_TIMES)),
+            prices_from_bounds(enforce_order(good, *RECORD_TIMES)).drop("reason"),
             judged.where("reason IS NOT NULL").drop(*BOUNDS),
         )
         _append_each(tables, routes, version)

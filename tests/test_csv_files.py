@@ -2,6 +2,8 @@
 
 import csv
 import io
+import itertools
+import random
 from datetime import datetime
 
 import pytest
@@ -81,9 +83,21 @@ def test_records_that_span_lines_survive_being_read_in_blocks(spark, configure,
     assert tuples(rows, "id", "notes") == expected
 
 
-def test_a_field_of_a_million_characters_is_read_whole(spark, tmp_path):
-    path = write_file(tmp_path / "t.csv", 'id,notes\n1,"' + 'a,""\n' * 250_000 + '"\n')
-    assert read_csv(spark, path, DECLARED).first().notes == 'a,"\n' * 250_000
+@pytest.mark.usefixtures("many_partitions")
+@either_reader
+def test_a_quote_within_an_unquoted_field_is_ordinary(spark, configure, tmp_path, limit):
+    fields = ['9" pie', 'a""', "plain", '"one\n"', '"\n,""\n"', '",\nb,"', '""', '"""\n"""']
+    pairs = random.Random(4).choices(list(itertools.product(fields, fields)), k=300)
+    text = "id,notes,name\n" + "".join(f"{n},{a},{b}\n" for n, (a, b) in enumerate(pairs))
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    rows = read_csv(spark, write_file(tmp_path / "t.csv", text), DECLARED, limit)
+    expected = [(row["id"], row["notes"], row["name"]) for row in plain_rules.load(text)]
+    assert tuples(rows, "id", "notes", "name") == expected
+
+
+def test_a_field_of_millions_of_characters_is_read_whole(spark, tmp_path):
+    path = write_file(tmp_path / "t.csv", 'id,notes\n1,"' + 'a,""\n' * 1_000_000 + '"\n')
+    assert read_csv(spark, path, DECLARED).first().notes == 'a,"\n' * 1_000_000
 
 
 def test_extreme_values_come_back_as_written(spark, tmp_path):
