@@ -84,7 +84,7 @@ def _split_menus(data: Dataset, seed: int) -> DataFrame:
 
 def _clues(data: Dataset, menus: DataFrame) -> DataFrame:
     """One row for each dish, sponsor and venue of a menu; a dish with its logarithmic price."""
-    items = data["menu_item"].select(*PLACE, "price")
+    items = data["menu_item"].select(*PLACE, "price").distinct()
     pages = distinct_rows(data, "menu_page", "menu_id")
     pages = lookup(pages, menus.select("menu_id", "label"), ["menu_id"])
     dishes = (

@@ -109,7 +109,8 @@ class Condition(Check):
     """The SQL predicate ``holds`` is true of every row.
 
     The predicate may use the columns of ``parents``. It is then tested on every combination of
-    a row and its parents' rows, and not at all on a row that lacks one of them.
+    a row and its parents' rows, and not at all on a row that lacks one of them. Naming the row's
+    own ``columns`` that it uses lets a count combine equal rows before it joins.
 
     ``rows`` derives the rows to test where they need more than the table holds, such as parsed
     times. With ``once_per``, rows that agree in those columns offend only once. With
@@ -121,6 +122,7 @@ class Condition(Check):
     rows: Callable[[Dataset], DataFrame] | None = None
     once_per: Sequence[str] = ()
     unknown_passes: bool = False
+    columns: Sequence[str] = ()
 
     def is_violated(self) -> Column:
         """Whether a row, with its parents' columns, offends. Never null."""
@@ -135,8 +137,12 @@ class Condition(Check):
     def tally(self, data: Dataset, by: Sequence[str] = ()) -> DataFrame:
         if self.once_per:
             return super().tally(data, by)
-        # Copies of a parent become a weight, so that their pairs with children are never formed.
+        # Equal rows become a weight on both sides, so that their pairs are never formed.
         rows = self._own_rows(data).withColumn("violations", F.expr("1L"))
+        if self.parents and self.columns:
+            read = data.key(*by, *self.columns, *(parent.via for parent in self.parents))
+            own = [name for name in rows.columns if name in read]
+            rows = rows.groupBy(*own).agg(F.count("*").alias("violations"))
         for parent in self.parents:
             versions = parent.rows(data)
             copies = versions.groupBy(*versions.columns).agg(F.count("*").alias("_copies"))

@@ -5,6 +5,9 @@ shuffle. A plain join to a side that was just aggregated on the join key reuses
 partitioning and silently loses that protection. Null-safe keys are hashed differently from
 grouping keys, so these joins always get the shuffles that can be split. Spark still broadcasts
 a side that it measures as small; nothing here forces it to.
+
+Partitions are judged by their compressed size, and copies of one row compress to almost nothing.
+Callers therefore reduce copies before a join wherever the result does not need them all.
 """
 
 from __future__ import annotations

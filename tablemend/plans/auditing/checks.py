@@ -48,6 +48,7 @@ PRICE_BOUNDS = Condition(
     "menu_item",
     "price BETWEEN lowest_price AND highest_price",
     parents=(Parent("dish", via="dish_id", columns=BOUNDS),),
+    columns=("price",),
 )
 
 FOREIGN_KEYS = (PAGE_MENU_FK, ITEM_PAGE_FK, ITEM_DISH_FK)

@@ -9,7 +9,7 @@ from tablemend.dataset import Dataset
 from tablemend.operators.change_feeds import SETS_ROW, latest_changes
 from tablemend.operators.joins import lookup, matching, union_all, unmatched
 from tablemend.plans.changes.feeds import read_feed
-from tablemend.plans.menus import PLACE
+from tablemend.plans.menus import PLACE, distinct_rows
 from tablemend.sources.folders import load_dataset, write_parquet_dataset
 from tablemend.sources.scratch import materialize, output_folder
 
@@ -22,14 +22,14 @@ def cascading_deletes(data: Dataset, withdrawn: DataFrame) -> DataFrame:
     menus = matching(data["menu"], withdrawn, ["id"]).selectExpr("id", "id AS menu_id").distinct()
     pages = matching(data["menu_page"], withdrawn, {"menu_id": "id"})
     pages = pages.select("id", "menu_id").distinct()
-    items = lookup(data["menu_item"].select("id", *PLACE), pages, {"menu_page_id": "id"}, "left")
+    items = lookup(distinct_rows(data, "menu_item", *PLACE), pages, {"menu_page_id": "id"}, "left")
     dishes = items.groupBy(F.col("dish_id").alias("id")).agg(
         F.min("menu_id").alias("menu_id"), F.bool_and(F.isnotnull("menu_id")).alias("emptied")
     )
     deleted = {
         "menu": menus,
         "menu_page": pages,
-        "menu_item": items.where("menu_id IS NOT NULL").select("id", "menu_id").distinct(),
+        "menu_item": items.where("menu_id IS NOT NULL"),
         "dish": matching(dishes.where("emptied"), data["dish"], ["id"]),
     }
     return union_all(

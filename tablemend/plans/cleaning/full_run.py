@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablemend.dataset import Dataset
 from tablemend.operators.audit import audit, compare_audits
+from tablemend.operators.extents import merge_spans
 from tablemend.operators.joins import lookup
 from tablemend.operators.record_times import require_wellformed_times
 from tablemend.operators.repairs import fill_span
@@ -28,12 +29,13 @@ from tablemend.sources.schemas import RECORD_TIMES, pick
 from tablemend.sources.scratch import materialize, output_folder
 
 
-def clean(data: Dataset) -> Dataset:
+def clean(data: Dataset, ambiguous_ids: bool = False) -> Dataset:
     """The dataset after all of ``steps.STEPS``, computed with fewer passes over the items.
 
-    Both repairs of a dish share one aggregate of its items. One join to the repaired dishes then
-    gives an item its bounds and drops it if it has no dish, and keeping the latest item of each
-    place also removes repeated rows.
+    Both repairs of a dish share one aggregate of its items, and one join to the repaired dishes
+    gives an item its bounds or drops it. The latest item of each place is chosen before the
+    joins, so that no copies reach them. That gives the same result if an id names one row; with
+    ``ambiguous_ids`` the choice comes last, where repaired prices can break ties.
 
     The dishes are computed now; the other tables stay lazy. Raises ``MalformedTimeError`` if any
     item has a malformed time, even one that the repairs would drop.
@@ -48,14 +50,12 @@ def clean(data: Dataset) -> Dataset:
             lambda: materialize(dishes, "dishes"),
         ],
     )
-    data = data.replace(
-        menu_item=steps.repair_time_order(data),
-        menu_page=steps.drop_pages_without_menu(data),
-        dish=repaired_dishes,
-    )
-    items = with_bounds(steps.drop_items_without_page(data), data, "inner")
-    data = data.replace(menu_item=steps.prices_from_bounds(items))
-    return data.replace(menu_item=steps.dedup_keep_latest(data))
+    data = data.replace(menu_item=steps.repair_time_order(data), dish=repaired_dishes)
+    if ambiguous_ids:
+        items = steps.dedup_keep_latest(data.replace(menu_item=_priced_items(data)))
+    else:
+        items = _priced_items(_one_row_per_place_and_dish(data))
+    return data.replace(menu_page=steps.drop_pages_without_menu(data), menu_item=items)
 
 
 def clean_dataset(
@@ -94,3 +94,17 @@ def audit_before_after(
         return audit(written.replace(menu_item=materialize(items, "items")), checks)
 
     return in_check_order(compare_audits(*run_together(spark, [audit_given, audit_written])))
+
+
+def _one_row_per_place_and_dish(data: Dataset) -> Dataset:
+    """Should rows of one dish disagree after all, their widest bounds keep its items single."""
+    items = steps.dedup_keep_latest(data.replace(menu_item=data["menu_item"].drop("high_price")))
+    return data.replace(menu_item=items, dish=merge_spans(data["dish"], data.key("id"), BOUNDS))
+
+
+def _priced_items(data: Dataset) -> DataFrame:
+    """The items that have a page and a dish, with their repaired prices."""
+    data = data.replace(menu_page=distinct_rows(data, "menu_page", "menu_id"))
+    data = data.replace(menu_page=steps.drop_pages_without_menu(data))
+    items = steps.drop_items_without_page(data)
+    return steps.prices_from_bounds(with_bounds(items, data, "inner"))

@@ -41,7 +41,9 @@ def residual_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         f"if(first_appeared < {first_year}, 'before_{first_year}', 'after_{last_year}') AS cause",
     )
     unsound = cleaned["dish"].selectExpr("id", f"{_PRICE_CAUSE} AS price_cause").dropna()
-    of_items = lookup(cleaned["menu_item"], unsound, {"dish_id": "id"}, "left").selectExpr(
+    # The cleaning ends in a join by dish, and a second one on top of it could not be split.
+    items = materialize(cleaned["menu_item"].select("id", "dish_id", "created_at"), "items")
+    of_items = lookup(items, unsound, {"dish_id": "id"}, "left").selectExpr(
         "id",
         "dish_id",
         """stack(

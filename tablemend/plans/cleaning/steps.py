@@ -60,8 +60,8 @@ def fill_dish_price_bounds(data: Dataset) -> DataFrame:
 
 def repair_item_prices(data: Dataset) -> DataFrame:
     """Fit each price to its dish's bounds, and drop the items that are left without a price."""
-    items = prices_from_bounds(with_bounds(data["menu_item"], data))
-    return items.where("price IS NOT NULL").distinct()
+    items = data["menu_item"].drop("high_price").distinct()
+    return prices_from_bounds(with_bounds(items, data)).where("price IS NOT NULL")
 
 
 def dedup_keep_latest(data: Dataset) -> DataFrame:

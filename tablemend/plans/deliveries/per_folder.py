@@ -45,7 +45,8 @@ def clean_csv_folders(
     delivery = open_delivery(spark, data_dir)
     broken = write_parquet(delivery.folder_status().where("status != 'ok'"), folder, "set_aside")
     sound = delivery.tables().transform(lambda rows: unmatched(rows, broken, SCOPE))
-    written = write_csv_dataset(spark, clean(_with_lenient_times(sound)), folder)
+    cleaned = clean(_with_lenient_times(sound), ambiguous_ids=True)
+    written = write_csv_dataset(spark, cleaned, folder)
     columns = (*SCOPE, "menu_page_id", "dish_id", "id", "price", *RECORD_TIMES)
     return written["menu_item"].select(*columns)
 

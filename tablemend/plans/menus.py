@@ -42,17 +42,17 @@ def distinct_rows(data: Dataset, table: str, *columns: str | Column) -> DataFram
 
 
 def page_dates(data: Dataset) -> DataFrame:
-    """One row per id of a page whose menu exists, with the ``MENU_DATES`` that it reaches."""
+    """The distinct pages whose menu exists, with the ``MENU_DATES`` of the rows of that menu."""
     menus = data["menu"].select(*data.key("id"), usable_date("date").alias("day"))
     menus = merge_spans(as_span(menus, "day", MENU_DATES), data.key("id"), MENU_DATES)
-    pages = data["menu_page"].select(*data.key("id", "menu_id"))
-    return merge_spans(lookup(pages, menus, data.link("menu_id")), data.key("id"), MENU_DATES)
+    return lookup(distinct_rows(data, "menu_page", "menu_id"), menus, data.link("menu_id"))
 
 
 def item_evidence(data: Dataset) -> DataFrame:
-    """The ``MENU_DATES`` and ``ITEM_PRICES`` of every item whose page and menu exist."""
-    items = as_span(data["menu_item"].select(*data.key(*PLACE, "price")), "price", ITEM_PRICES)
-    return lookup(items, page_dates(data), data.link("menu_page_id"))
+    """The ``MENU_DATES`` and ``ITEM_PRICES`` of every place whose page and menu exist."""
+    prices = as_span(data["menu_item"], "price", ITEM_PRICES)
+    places = merge_spans(prices, data.key(*PLACE), ITEM_PRICES)
+    return lookup(places, page_dates(data), data.link("menu_page_id"))
 
 
 def dishes_with(data: Dataset, *spans: Span) -> DataFrame:
@@ -74,7 +74,7 @@ def with_menu(items: DataFrame, data: Dataset, how: str = "inner") -> DataFrame:
 
 def menu_dishes(data: Dataset) -> DataFrame:
     """Each pair of an existing menu and a ``dish_id`` on its pages, once, with the menu's date."""
-    items = data["menu_item"].select(*PLACE).where("dish_id IS NOT NULL")
+    items = data["menu_item"].select(*PLACE).where("dish_id IS NOT NULL").distinct()
     return with_menu(items, data).select("menu_id", "menu_date", "dish_id").distinct()
 
 

@@ -66,9 +66,11 @@ def test_cleaning_leaves_some_violations(spark, example_dir):
     assert [row.violations_after for row in report] == [0, 1, 0, 0, 0, 1, 6]
 
 
-def test_one_go_equals_the_steps_in_order(spark, odd_dir):
+@pytest.mark.parametrize("ambiguous_ids", [False, True])
+def test_one_go_equals_the_steps_in_order(spark, odd_dir, ambiguous_ids):
     data = open_dataset(spark, odd_dir)
-    assert_same_tables(clean(data), reduce(lambda state, step: step.apply(state), STEPS, data))
+    stepwise = reduce(lambda state, step: step.apply(state), STEPS, data)
+    assert_same_tables(clean(data, ambiguous_ids), stepwise)
 
 
 def test_other_columns_pass_through_whatever_their_names(spark, example_dir):
