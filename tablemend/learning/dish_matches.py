@@ -13,7 +13,7 @@ from tablemend.functions.text import word_set, words
 from tablemend.learning import HELD_OUT_SHARE
 from tablemend.operators.joins import lookup
 from tablemend.plans.menus import BOUNDS, PLAUSIBLE_YEARS, YEARS
-from tablemend.sources.files import child
+from tablemend.sources.files import child, replacing
 from tablemend.sources.folders import read_table
 from tablemend.sources.schemas import pick
 from tablemend.sources.scratch import materialize, output_folder
@@ -48,7 +48,8 @@ def learn_dish_matches(
         probability = F.lit(None).cast("double")
     else:
         model = LogisticRegression(regParam=0.003, maxIter=25, tol=1e-4).fit(training)
-        model.write().overwrite().save(path)
+        with replacing(spark, path) as target:
+            model.save(target)
         pairs = LogisticRegressionModel.load(path).transform(pairs)
         probability = F.round(vector_to_array("probability")[1], 6)
     return pairs.select("pair_id", "same_dish", "held_out", probability.alias("match_probability"))

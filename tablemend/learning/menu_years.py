@@ -20,7 +20,7 @@ from tablemend.functions.text import word_set_key
 from tablemend.learning import HELD_OUT_SHARE
 from tablemend.operators.joins import lookup
 from tablemend.plans.menus import PLACE, PLAUSIBLE_YEARS, distinct_rows, known_year
-from tablemend.sources.files import child
+from tablemend.sources.files import child, replacing
 from tablemend.sources.folders import open_dataset, write_parquet
 from tablemend.sources.schemas import pick
 from tablemend.sources.scratch import materialize, output_folder
@@ -60,7 +60,8 @@ def learn_menu_years(
     else:
         path = child(folder, "regression")
         regression = LinearRegression(solver="normal", regParam=0.01).fit(training)
-        regression.write().overwrite().save(path)
+        with replacing(spark, path) as target:
+            regression.save(target)
         described = LinearRegressionModel.load(path).transform(described)
         first, last = (F.lit(float(limit)) for limit in PLAUSIBLE_YEARS)
         year = F.round(clamped(F.col("prediction") + _MIDDLE_YEAR, first, last), 2)

@@ -13,7 +13,7 @@ from tablemend.functions.names import column
 from tablemend.operators.joins import lookup, union_all
 from tablemend.operators.repairs import keep_highest
 from tablemend.operators.sequences import Sequences, last_before, sum_before
-from tablemend.sources import csv_text
+from tablemend.sources import csv_text, files
 from tablemend.sources.scratch import materialize
 
 # Pieces up to this size are read whole by one task. Larger ones are shared among tasks.
@@ -69,7 +69,8 @@ def write_csv(
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     printable = rows.withColumns({name: column(name).cast("string") for name in times})
     ordered = printable.orderBy(*order_by) if order_by else printable
-    ordered.write.options(**_DIALECT).csv(path, mode="overwrite")
+    with files.replacing(rows.sparkSession, path) as target:
+        ordered.write.options(**_DIALECT).csv(target)
 
     # The layout of these files is known, so Spark's positional reader is exact for them.
     reader = rows.sparkSession.read.options(multiLine=True, **_DIALECT).schema(printable.schema)

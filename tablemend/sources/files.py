@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# The sub-folder of an output folder that keeps what reruns have replaced.
+REPLACED_FOLDER = "_replaced"
+
 
 def child(folder: str, name: str) -> str:
     """The path of ``name`` within ``folder``."""
@@ -48,8 +54,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    _move(system, draft, location)
 
 
 class TransientFolder:
@@ -68,6 +73,29 @@ class TransientFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused path to write to, whose content is at ``path`` once the block has ended.
+
+    What is at ``path`` already stays there until the new content is complete, so a failed write
+    leaves it readable. It is then kept in ``REPLACED_FOLDER`` beside it, and never deleted.
+    """
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        yield str(path)
+        return
+    folder, name = location.getParent().toString(), location.getName()
+    drafts = TransientFolder(spark, folder, "_draft")
+    try:
+        yield child(drafts.path, name)
+        shelf = child(folder, REPLACED_FOLDER)
+        shelf = child(shelf, unique_name(f"{datetime.now(UTC):%Y%m%dT%H%M%S}"))
+        _move(system, location, _path(spark, child(shelf, name)))
+        _move(system, _path(spark, child(drafts.path, name)), location)
+    finally:
+        drafts.remove()
+
+
 def require_separate(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Refuse to write into the folder that is being read, which would replace the input."""
     system, source = _locate(spark, input_dir)
@@ -76,6 +104,15 @@ def require_separate(spark: SparkSession, input_dir: str, output_dir: str) -> No
         raise ValueError(f"the output folder must differ from the input folder: {output_dir}")
 
 
+def _move(system, source, target) -> None:
+    if not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _path(spark: SparkSession, path: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(str(path))
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -64,8 +64,8 @@ def write_parquet(
 ) -> DataFrame:
     """Write a Parquet table, replacing all of an earlier one, and return the written table."""
     path = parquet_path(folder, table)
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    with files.replacing(rows.sparkSession, path) as target:
+        rows.write.parquet(target, partitionBy=list(partition_by) or None)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition_by else written
 

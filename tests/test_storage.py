@@ -1,4 +1,4 @@
-"""Stored tables and scratch space."""
+"""Stored tables, replaced outputs and scratch space."""
 
 from types import SimpleNamespace
 
@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablemend.sources import files
+from tablemend.sources.csv_files import write_csv
+from tablemend.sources.folders import read_parquet, write_parquet
 from tablemend.sources.literals import literal_table
 from tablemend.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from tablemend.sources.stored_table import StoredTable
@@ -59,6 +61,24 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, rows, tmp_path):
     assert (table.version, tuples(table.read())) == (0, [(1, "a")])
 
 
+def test_a_rerun_replaces_an_output_only_when_complete(spark, rows, tmp_path):
+    write_parquet(rows((1, "a")), tmp_path, "table")
+    with pytest.raises(Exception, match="lost"):
+        write_parquet(spark.range(9).where("isnull(raise_error('lost' || id))"), tmp_path, "table")
+    assert tuples(read_parquet(spark, tmp_path, "table")) == [(1, "a")]
+    assert tuples(write_parquet(rows((2, "b")), tmp_path, "table")) == [(2, "b")]
+    (shelf,) = (tmp_path / files.REPLACED_FOLDER).iterdir()
+    assert tuples(read_parquet(spark, shelf, "table")) == [(1, "a")]
+
+
+def test_a_file_that_is_in_the_way_of_an_output_is_kept(rows, tmp_path):
+    (tmp_path / "Menu.csv").write_text("the only copy")
+    assert tuples(write_csv(rows((1, "a")), str(tmp_path / "Menu.csv"))) == [(1, "a")]
+    (kept,) = tmp_path.glob(f"{files.REPLACED_FOLDER}/*/Menu.csv")
+    assert kept.read_text() == "the only copy"
+    assert {path.name for path in tmp_path.iterdir()} == {"Menu.csv", files.REPLACED_FOLDER}
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark, rows):
     (path, *_) = materialize(rows((1, "a"))).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
