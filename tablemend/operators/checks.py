@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablemend.dataset import Dataset
 from tablemend.functions.missing import fails, without_nan
 from tablemend.functions.names import column
+from tablemend.operators.copies import count_copies, restore_copies
 from tablemend.operators.joins import lookup, unmatched
 
 
@@ -130,25 +131,31 @@ class Condition(Check):
         return test.eqNullSafe(False) if self.unknown_passes else fails(test)
 
     def offenders(self, data: Dataset) -> DataFrame:
-        rows = with_parents(self._own_rows(data), data, self.parents)
-        rows = rows.where(self.is_violated())
-        return rows.select(*data.key(*self.once_per)).distinct() if self.once_per else rows
+        rows = self._weighed_offenders(data, self._own_rows(data).selectExpr("*", "1L AS _weight"))
+        if self.once_per:
+            return rows.select(*data.key(*self.once_per)).distinct()
+        return restore_copies(rows, "_weight") if self.parents else rows.drop("_weight")
 
     def tally(self, data: Dataset, by: Sequence[str] = ()) -> DataFrame:
         if self.once_per:
             return super().tally(data, by)
-        # Equal rows become a weight on both sides, so that their pairs are never formed.
-        rows = self._own_rows(data).withColumn("violations", F.expr("1L"))
+        rows = self._own_rows(data)
         if self.parents and self.columns:
             read = data.key(*by, *self.columns, *(parent.via for parent in self.parents))
-            own = [name for name in rows.columns if name in read]
-            rows = rows.groupBy(*own).agg(F.count("*").alias("violations"))
+            own = [column(name) for name in rows.columns if name in read]
+            rows = count_copies(rows.select(*own), "_weight")
+        else:
+            rows = rows.selectExpr("*", "1L AS _weight")
+        offenders = self._weighed_offenders(data, rows)
+        return offenders.select(*data.key(*by), F.col("_weight").alias("violations"))
+
+    def _weighed_offenders(self, data: Dataset, rows: DataFrame) -> DataFrame:
+        """The offending ``rows``. Copies of a parent multiply ``_weight`` and form no pairs."""
         for parent in self.parents:
-            versions = parent.rows(data)
-            copies = versions.groupBy(*versions.columns).agg(F.count("*").alias("_copies"))
-            rows = lookup(rows, copies, data.link(parent.via, parent.key))
-            rows = rows.withColumn("violations", F.expr("violations * _copies")).drop("_copies")
-        return rows.where(self.is_violated()).select(*data.key(*by), "violations")
+            versions = count_copies(parent.rows(data), "_copies")
+            rows = lookup(rows, versions, data.link(parent.via, parent.key))
+            rows = rows.withColumn("_weight", F.expr("_weight * _copies")).drop("_copies")
+        return rows.where(self.is_violated())
 
     def _own_rows(self, data: Dataset) -> DataFrame:
         return without_nan(self.rows(data) if self.rows else data[self.table])

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tablemend import Dataset
 from tablemend.functions.bounds import clamped, imputed
 from tablemend.functions.numbers import floating_number, whole_number
+from tablemend.operators.checks import Condition, Parent
 from tablemend.operators.components import connected_components
+from tablemend.operators.copies import count_copies, restore_copies
 from tablemend.operators.frequent_values import frequent_values
 from tablemend.operators.inclusion import inclusion_of_ids
 from tablemend.operators.joins import matching, tiled_join, unmatched
@@ -194,3 +196,20 @@ def test_inclusion_handles_more_columns_than_a_word_has_bits(spark):
     inclusion = inclusion_of_ids(Dataset({"wide": wide}))
     found = dict(tuples(inclusion, "child_column", "contained_values"))
     assert found == {f"plus_{shift}": 100 - shift for shift in range(70)}
+
+
+@pytest.mark.parametrize("block_rows", [1, 3, 100])
+def test_counted_copies_are_restored_across_blocks(spark, block_rows):
+    given = [(key,) for key, copies in {None: 2, 1: 1, 2: 3, 3: 7}.items() for _ in range(copies)]
+    counted = count_copies(literal_table(spark, given, "`a.b` int"), "copies")
+    assert counted.count() == 4
+    assert tuples(restore_copies(counted, "copies", block_rows)) == given
+
+
+def test_rows_that_pass_are_never_paired_with_the_copies_of_their_parent(spark):
+    copies = 250_000
+    sales = spark.range(2_000_000).selectExpr("id", "1L AS shop_id", "if(id < 2, 9, 1) AS amount")
+    shops = spark.range(copies).selectExpr("1L AS id", "5 AS most")
+    check = Condition("within", "sale", "amount <= most", [Parent("shop", "shop_id", ["most"])])
+    offenders = check.offenders(Dataset({"sale": sales, "shop": shops}))
+    assert tuples(offenders.groupBy("id").count()) == [(0, copies), (1, copies)]
