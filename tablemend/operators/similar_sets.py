@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablemend.operators.components import connected_components
 from tablemend.operators.joins import lookup, tiled_join
 from tablemend.operators.sequences import Sequences, sum_before
 from tablemend.sources.scratch import materialize
@@ -29,6 +30,37 @@ def similar_sets(
     ``members`` must be distinct and free of nulls. Columns: ``set_a``, which is below ``set_b``,
     the number of ``shared`` elements, and ``similarity``.
     """
+    sets, similar = _similar_originals(members, set_id, element, threshold, min_size)
+    equal = sets.where("set = original AND copies > 1").selectExpr(
+        "set AS original_a", "set AS original_b", "2 * size AS sizes", "size AS shared"
+    )
+    return _with_copies(similar.unionByName(equal), sets).selectExpr(
+        "least(one, other) AS set_a",
+        "greatest(one, other) AS set_b",
+        "shared",
+        "shared / (sizes - shared) AS similarity",
+    )
+
+
+def similar_set_groups(
+    members: DataFrame, set_id: str, element: str, threshold: float, min_size: int = 1
+) -> DataFrame:
+    """The groups that chains of ``similar_sets`` form, without ever pairing equal sets.
+
+    One row per ``set`` of at least ``min_size`` elements, with its ``size``, the lowest set equal
+    to it as ``original``, and the lowest set of its group as ``group``.
+    """
+    sets, similar = _similar_originals(members, set_id, element, threshold, min_size)
+    components = connected_components(similar, "original_a", "original_b")
+    return lookup(sets, components, {"original": "node"}, "left").select(
+        "set", "size", "original", F.coalesce("component", "original").alias("group")
+    )
+
+
+def _similar_originals(
+    members: DataFrame, set_id: str, element: str, threshold: float, min_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The described sets, and the similar pairs among the lowest of each group of equal ones."""
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     # Comparing whole numbers keeps pairs that lie exactly on the threshold.
@@ -36,25 +68,12 @@ def similar_sets(
     members = members.select(F.col(set_id).alias("set"), F.col(element).alias("element"))
     members = materialize(members, "members")
     sets = materialize(_describe_sets(members, min_size), "sets")
-    originals = sets.where("set = original")
 
-    candidates = _candidates(_prefixes(members, originals, least), least)
+    candidates = _candidates(_prefixes(members, sets.where("set = original"), least), least)
     overlaps = lookup(candidates, members, {"original_a": "set"})
     overlaps = lookup(overlaps, members, {"original_b": "set", "element": "element"}, "left_semi")
-    similar = (
-        overlaps.groupBy("original_a", "original_b", "sizes")
-        .agg(F.count("*").alias("shared"))
-        .where(_is_enough("shared", "sizes", least))
-    )
-    equal = originals.where("copies > 1").selectExpr(
-        "set AS original_a", "set AS original_b", "2 * size AS sizes", "size AS shared"
-    )
-    return _with_copies(similar.unionByName(equal), sets).selectExpr(
-        "least(one, other) AS set_a",
-        "greatest(one, other) AS set_b",
-        "shared",
-        "shared / (sizes - shared) AS similarity",
-    )
+    pairs = overlaps.groupBy("original_a", "original_b", "sizes").agg(F.count("*").alias("shared"))
+    return sets, pairs.where(_is_enough("shared", "sizes", least))
 
 
 def _is_enough(shared: str, sizes: str, least: Fraction) -> str:

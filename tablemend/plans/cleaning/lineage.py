@@ -1,4 +1,4 @@
-"""What the cleaning does to each row and each cell, and in which step."""
+"""What the cleaning does to each row, and in which step."""
 
 from __future__ import annotations
 
@@ -9,28 +9,18 @@ from pyspark.sql import functions as F
 
 from tablemend.dataset import Dataset
 from tablemend.functions.missing import any_of, differs, or_zero, without_nan
-from tablemend.operators.edits import given, is_changed, remember_given
-from tablemend.operators.joins import lookup, mark_matching, union_all, unmatched
-from tablemend.operators.record_times import parse_times, require_wellformed_times
+from tablemend.operators.copies import count_copies
+from tablemend.operators.edits import is_changed, remember_given
+from tablemend.operators.extents import as_span, attach_extent
+from tablemend.operators.joins import lookup, mark_matching, union_all
+from tablemend.operators.record_times import parse_times
 from tablemend.operators.repairs import enforce_order, fit_to_bounds, recency
-from tablemend.plans.cleaning.full_run import clean
 from tablemend.plans.cleaning.steps import STEPS, drop_pages_without_menu
-from tablemend.plans.menus import (
-    BOUNDS,
-    ITEM_PRICES,
-    MENU_DATES,
-    PLACE,
-    YEARS,
-    dishes_with,
-    with_bounds,
-)
-from tablemend.sources.folders import load_dataset, write_parquet_dataset
+from tablemend.plans.menus import BOUNDS, ITEM_PRICES, MENU_DATES, PLACE, YEARS, page_dates
+from tablemend.sources.folders import load_dataset
 from tablemend.sources.literals import literal_table
 from tablemend.sources.schemas import RECORD_TIMES
-from tablemend.sources.scratch import materialize, output_folder
-
-# The columns that the cleaning may overwrite.
-REPAIRED_COLUMNS = {"menu_item": ("price", "updated_at"), "dish": (*YEARS, *BOUNDS)}
+from tablemend.sources.scratch import materialize
 
 # The step that reduces a table's repeated rows to one. Repeated pages stay.
 _COPIES_REMOVED_IN = {"dish": 4, "menu_item": 6, "menu_page": len(STEPS) + 1}
@@ -46,8 +36,9 @@ def row_fates(data: Dataset) -> DataFrame:
     pages = _with_copies(data["menu_page"], "menu_id")
     pages = mark_matching(pages, data["menu"], {"menu_id": "id"}, "has_menu")
     page_fates = pages.select(*_fate("menu_page", drops={2: ~F.col("has_menu")}, changes={}))
-    dish_fates = materialize(_dish_fates(data), "dish_fates")
-    item_fates = _item_fates(data, kept_dishes=dish_fates.where("dropped_in IS NULL"))
+    items = materialize(_placed_items(data), "placed_items")
+    dish_fates = materialize(_dish_fates(data["dish"], items), "dish_fates")
+    item_fates = _item_fates(items, kept_dishes=dish_fates.where("dropped_in IS NULL"))
     return union_all([page_fates, dish_fates.drop(*BOUNDS), item_fates])
 
 
@@ -90,32 +81,8 @@ def row_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cell_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the old and new value of all that the cleaning overwrites, and the rows it drops.
-
-    Together they let a run be inspected or undone. Returns the log of values.
-    """
-    folder = output_folder(spark, data_dir, output_dir)
-    data = load_dataset(spark, data_dir)
-    require_wellformed_times(data["menu_item"], RECORD_TIMES)
-    items = data["menu_item"].select("id", *PLACE, "price", *RECORD_TIMES)
-    timed = data.replace(menu_item=parse_times(items, RECORD_TIMES))
-    remembering = {
-        name: remember_given(timed[name], REPAIRED_COLUMNS[name]) for name in REPAIRED_COLUMNS
-    }
-    cleaned = clean(data.replace(**remembering))
-    cleaned = cleaned.replace(menu_item=materialize(cleaned["menu_item"], "items"))
-
-    tables = {
-        f"dropped_{table}": unmatched(data[table], cleaned[table], ["id"]).distinct()
-        for table in ("menu_page", "menu_item", "dish")
-    }
-    tables["cell_changes"] = union_all(_changed_cells(cleaned, table) for table in REPAIRED_COLUMNS)
-    return write_parquet_dataset(spark, Dataset(tables), folder)["cell_changes"]
-
-
 def _with_copies(rows: DataFrame, *columns: str) -> DataFrame:
-    return without_nan(rows).groupBy("id", *columns).agg(F.count("*").alias("copies"))
+    return count_copies(without_nan(rows.select("id", *columns)), "copies")
 
 
 def _fate(table: str, drops: Mapping[int, Column], changes: Mapping[int, Column]) -> list[Column]:
@@ -134,9 +101,20 @@ def _fate(table: str, drops: Mapping[int, Column], changes: Mapping[int, Column]
     ]
 
 
-def _dish_fates(data: Dataset) -> DataFrame:
+def _placed_items(data: Dataset) -> DataFrame:
+    """The distinct items as the first three steps see them, with the dates of their menus."""
+    items = remember_given(parse_times(data["menu_item"], RECORD_TIMES), ["updated_at"])
+    items = enforce_order(items, *RECORD_TIMES).withColumn("new_time", is_changed("updated_at"))
+    items = _with_copies(items, *PLACE, "price", "updated_at", "new_time")
+    pages = page_dates(data).select("id", *MENU_DATES, F.lit(True).alias("has_page"))
+    return lookup(items, pages, {"menu_page_id": "id"}, "left").fillna({"has_page": False})
+
+
+def _dish_fates(dishes: DataFrame, items: DataFrame) -> DataFrame:
     """The dishes' fates and their filled bounds."""
-    counted = data.replace(dish=_with_copies(data["dish"], *YEARS, *BOUNDS))
+    evidence = as_span(items.where("has_page"), "price", ITEM_PRICES)
+    dishes = _with_copies(dishes, *YEARS, *BOUNDS)
+    dishes = attach_extent(dishes, evidence, {"id": "dish_id"}, MENU_DATES, ITEM_PRICES)
     years = {stored: F.year(date) for stored, date in zip(YEARS, MENU_DATES)}
     bounds = {stored: F.coalesce(stored, seen) for stored, seen in zip(BOUNDS, ITEM_PRICES)}
     fate = _fate(
@@ -147,42 +125,34 @@ def _dish_fates(data: Dataset) -> DataFrame:
             5: any_of(differs(stored, value) for stored, value in bounds.items()),
         },
     )
-    dishes = dishes_with(counted, MENU_DATES, ITEM_PRICES)
     return dishes.select(*fate, *(value.alias(stored) for stored, value in bounds.items()))
 
 
-def _item_fates(data: Dataset, kept_dishes: DataFrame) -> DataFrame:
-    items = parse_times(data["menu_item"], RECORD_TIMES)
-    items = _with_copies(items, *PLACE, "price", *RECORD_TIMES)
-    items = enforce_order(remember_given(items, REPAIRED_COLUMNS["menu_item"]), *RECORD_TIMES)
-    items = mark_matching(items, drop_pages_without_menu(data), {"menu_page_id": "id"}, "has_page")
-    items = fit_to_bounds(with_bounds(items, data.replace(dish=kept_dishes)), "price", BOUNDS)
-    marks = {
-        "has_price": F.isnotnull("price"),
-        "has_dish": F.coalesce(*BOUNDS).isNotNull(),
-        "new_time": is_changed("updated_at"),
-        "new_price": is_changed("price"),
-    }
-    items = items.withColumns(marks).select(
-        "id", "copies", *PLACE, "updated_at", "has_page", *marks
-    )
-    items = materialize(items, "item_marks")
-
-    places = items.where("has_page AND has_price").groupBy(*PLACE)
+def _item_fates(items: DataFrame, kept_dishes: DataFrame) -> DataFrame:
+    # A place has one dish, which gives a price either to all its unpriced items or to none.
+    # Finding the winner for both cases spares this aggregate the join to the dishes.
+    order = recency("updated_at", "id")
+    places = items.where("has_page").groupBy(*PLACE)
     winners = places.agg(
-        F.count("*").alias("rivals"), F.max_by("id", recency("updated_at", "id")).alias("winner")
+        F.count("*").alias("rivals"),
+        F.max_by("id", order).alias("latest"),
+        F.max_by("id", F.when(F.isnotnull("price"), order)).alias("latest_priced"),
     )
+    items = lookup(items, winners.where("rivals > 1"), PLACE, "left")
+    items = lookup(items, kept_dishes.select("id", *BOUNDS), {"dish_id": "id"}, "left")
+    items = fit_to_bounds(remember_given(items, ["price"]), "price", BOUNDS)
+    has_dish = F.coalesce(*BOUNDS).isNotNull()
     fate = _fate(
         "menu_item",
         drops={
             3: ~F.col("has_page"),
-            6: ~F.col("has_price"),
-            7: F.col("id") != F.col("winner"),
-            8: ~F.col("has_dish"),
+            6: F.isnull("price"),
+            7: F.col("id") != F.when(has_dish, F.col("latest")).otherwise(F.col("latest_priced")),
+            8: ~has_dish,
         },
-        changes={1: F.col("new_time"), 6: F.col("new_price")},
+        changes={1: F.col("new_time"), 6: is_changed("price")},
     )
-    return lookup(items, winners.where("rivals > 1"), PLACE, "left").select(*fate)
+    return items.select(*fate)
 
 
 def _step_table(spark: SparkSession) -> DataFrame:
@@ -198,22 +168,3 @@ def _step_table(spark: SparkSession) -> DataFrame:
     ]
     labels = "step_no int, step_name string, table_name string, depends_on string"
     return literal_table(spark, rows, f"{labels}, copies_removed_in int")
-
-
-def _changed_cells(cleaned: Dataset, table: str) -> DataFrame:
-    def cell(name: str) -> Column:
-        values = (given(name), F.col(name))
-        nothing = (F.lit(None), F.lit(None))
-        numbers, times = (nothing, values) if name in RECORD_TIMES else (values, nothing)
-        entry = F.struct(
-            F.lit(name).alias("column_name"),
-            numbers[0].cast("double").alias("old_number"),
-            numbers[1].cast("double").alias("new_number"),
-            times[0].cast("timestamp_ntz").alias("old_time"),
-            times[1].cast("timestamp_ntz").alias("new_time"),
-        )
-        return F.when(is_changed(name), entry)
-
-    cells = F.inline(F.array(*map(cell, REPAIRED_COLUMNS[table])))
-    logged = cleaned[table].select(F.lit(table).alias("table_name"), "id", cells)
-    return logged.where("column_name IS NOT NULL")

@@ -11,7 +11,7 @@ from tablemend.functions.text import spelling_key, word_set_key
 from tablemend.operators.components import connected_components
 from tablemend.operators.joins import lookup, unmatched
 from tablemend.operators.one_edit import one_edit_links
-from tablemend.operators.similar_sets import similar_sets
+from tablemend.operators.similar_sets import similar_set_groups, similar_sets
 from tablemend.plans.menus import items_per, menu_dishes
 from tablemend.sources.folders import open_dataset, write_parquet_dataset
 from tablemend.sources.schemas import pick
@@ -83,5 +83,21 @@ def similar_menus(
     return pairs.toDF("menu_id_a", "menu_id_b", "shared_dishes", "similarity")
 
 
+def similar_menu_groups(
+    spark: SparkSession, data_dir: str, threshold: float = 0.8, min_dishes: int = 5
+) -> DataFrame:
+    """Group the menus that chains of nearly equal dish lists link, as candidates for one menu.
+
+    One row per menu that has such a twin, so the result stays small where ``similar_menus``
+    would list every pair of a menu's many copies. ``group_id`` is the lowest menu of the group,
+    and ``same_dishes_as`` the lowest with exactly the same dishes.
+    """
+    links = menu_dishes(open_dataset(spark, data_dir))
+    menus = similar_set_groups(links, "menu_id", "dish_id", threshold, min_dishes)
+    menus = menus.toDF("menu_id", "dishes", "same_dishes_as", "group_id")
+    sizes = menus.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return lookup(menus, sizes.where("group_size > 1"), ["group_id"])
+
+
 def _keyed_dishes(data: Dataset, key: Column) -> DataFrame:
     return pick(data["dish"], "id", "name").select("id", key.alias("key")).distinct()

@@ -92,6 +92,12 @@ def optional_column(rows: DataFrame, name: str) -> Column:
     return (F.col(name) if given else F.lit(None)).try_cast(wanted).alias(name)
 
 
+def with_known_types(rows: DataFrame) -> DataFrame:
+    """``rows`` with those of the ``OPTIONAL_COLUMNS`` that it has in their known types."""
+    present = [name for name in rows.columns if name in OPTIONAL_COLUMNS]
+    return rows.withColumns({name: optional_column(rows, name) for name in present})
+
+
 def pick(rows: DataFrame, *names: str) -> DataFrame:
     """Select columns by name, reading those in ``OPTIONAL_COLUMNS`` by ``optional_column``."""
     return rows.select(

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from tablemend.plans.cleaning.change_log import cell_change_log
+from tablemend.plans.cleaning.full_run import clean_dataset
 from tablemend.session import build_session
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import SCHEMAS, write_tables
@@ -64,6 +66,15 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def cleaned_dir(spark, odd_dir, tmp_path_factory):
+    """The odd tables after a cleaning, beside its change log."""
+    folder = str(tmp_path_factory.mktemp("cleaned"))
+    clean_dataset(spark, odd_dir, folder)
+    cell_change_log(spark, odd_dir, folder)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, []))

@@ -8,15 +8,17 @@ import pytest
 
 from tablemend.errors import MalformedTimeError
 from tablemend.plans.auditing.reports import audit_report
+from tablemend.plans.cleaning.change_log import cell_change_log, undo_cleaning
 from tablemend.plans.cleaning.convergence import clean_until_stable
 from tablemend.plans.cleaning.full_run import audit_before_after, clean, clean_dataset
 from tablemend.plans.cleaning.least_change import least_change_repair
-from tablemend.plans.cleaning.lineage import cell_change_log, row_provenance
+from tablemend.plans.cleaning.lineage import row_provenance
 from tablemend.plans.cleaning.publishing import gated_publish
 from tablemend.plans.cleaning.resumable import ResumableCleaning, fingerprint
 from tablemend.plans.cleaning.steps import STEPS
+from tablemend.sources.csv_text import MISSING_WORDS
 from tablemend.sources.folders import open_dataset
-from tablemend.sources.schemas import CSV_NAMES, TABLES
+from tablemend.sources.schemas import CSV_NAMES, RECORD_TIMES, TABLES
 from tablemend.sources.stored_table import StoredTable
 from tests.support import plain_rules
 from tests.support.tables import assert_same_rows, ids, read_rows, tuples, write_tables
@@ -137,6 +139,22 @@ def test_change_log_keeps_the_dropped_rows_as_given(spark, example_dir, tmp_path
         ) == expected
 
 
+def test_undoing_a_cleaning_gives_the_given_rows_back(spark, odd_dir, cleaned_dir, tmp_path):
+    def comparable(name, value):
+        if value in MISSING_WORDS:
+            return None
+        return datetime.fromisoformat(value[:19]) if value and name in RECORD_TIMES else value
+
+    def rows(folder, table):
+        return [tuple(map(comparable, row, row.values())) for row in read_rows(folder, table)]
+
+    undo_cleaning(spark, cleaned_dir, tmp_path)
+    given, restored = open_dataset(spark, odd_dir), open_dataset(spark, tmp_path)
+    for table in TABLES:
+        assert restored[table].dtypes == given[table].dtypes
+        assert_same_rows(rows(tmp_path, table), set(rows(odd_dir, table)))
+
+
 def test_items_are_published_or_held_and_a_failed_run_changes_nothing(
     spark, odd_dir, example_dir, malformed_dir, tmp_path
 ):

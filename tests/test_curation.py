@@ -9,11 +9,15 @@ import pytest
 from tablemend.plans.cleaning.full_run import clean_dataset
 from tablemend.plans.curation.menu_dates import correct_mistyped_years, propagate_menu_years
 from tablemend.plans.curation.precleaning import preclean_raw_tables
-from tablemend.plans.curation.sql import PROPAGATE_MENU_YEARS_SQL
-from tablemend.plans.curation.variants import dish_spelling_groups, merge_dish_name_variants
+from tablemend.plans.curation.sql import PROPAGATE_MENU_YEARS_SQL, SIMILAR_MENUS_SQL
+from tablemend.plans.curation.variants import (
+    dish_spelling_groups,
+    merge_dish_name_variants,
+    similar_menu_groups,
+)
 from tablemend.sources.schemas import TABLES
 from tests.support.graphs import is_one_edit, lowest_connected
-from tests.support.tables import assert_matches_sql, read_rows, tuples, write_tables
+from tests.support.tables import assert_matches_sql, read_rows, run_sql, tuples, write_tables
 
 
 @pytest.mark.parametrize("source", ["small_dir", "odd_dir", "empty_dir"])
@@ -34,6 +38,39 @@ def test_spelling_groups_equal_those_of_all_pairs(spark, request, source):
     assert tuples(dish_spelling_groups(spark, data_dir)) == expected
 
 
+def write_menus(folder, dishes_per_menu):
+    """A dataset in which each menu lists its dishes on one page."""
+    places = [(menu, dish) for menu, dishes in dishes_per_menu.items() for dish in dishes]
+    tables = {
+        "menu": [dict(id=menu) for menu in dishes_per_menu],
+        "menu_page": [dict(id=menu, menu_id=menu) for menu in dishes_per_menu],
+        "menu_item": [
+            dict(id=number, menu_page_id=menu, dish_id=dish)
+            for number, (menu, dish) in enumerate(places)
+        ],
+        "dish": [],
+    }
+    return write_tables(folder, tables)
+
+
+@pytest.mark.parametrize("source", ["medium_dir", "odd_dir", "empty_dir"])
+def test_menu_groups_are_the_components_of_all_similar_pairs(spark, request, source):
+    data_dir = request.getfixturevalue(source)
+    pairs = run_sql(data_dir, SIMILAR_MENUS_SQL).to_pylist()
+    groups = lowest_connected((pair["menu_id_a"], pair["menu_id_b"]) for pair in pairs)
+    sizes = Counter(groups.values())
+    found = tuples(similar_menu_groups(spark, data_dir), "menu_id", "group_id", "group_size")
+    assert found == sorted((menu, group, sizes[group]) for menu, group in groups.items())
+
+
+def test_menu_groups_follow_chains_and_list_many_copies_once_each(spark, tmp_path):
+    chain = {menu: [None, *range(menu, menu + 10)] for menu in range(4)}
+    copies = dict.fromkeys(range(10, 20_010), chain[3])
+    loners = {4: range(50, 60), 5: range(4), 6: range(4)}
+    found = similar_menu_groups(spark, write_menus(tmp_path, chain | copies | loners))
+    assert tuples(found) == [(menu, 10, min(menu, 3), 0, 20_004) for menu in chain | copies]
+
+
 def test_merged_tables_point_at_the_kept_dishes(spark, odd_dir, tmp_path):
     kept = dict(tuples(merge_dish_name_variants(spark, odd_dir, tmp_path), "id", "kept_id"))
     assert sorted(row["id"] for row in read_rows(tmp_path, "dish")) == sorted(set(kept.values()))
@@ -43,21 +80,11 @@ def test_merged_tables_point_at_the_kept_dishes(spark, odd_dir, tmp_path):
 
 
 def test_a_year_travels_one_menu_per_pass(spark, tmp_path):
-    chain = range(13)
-    tables = {
-        "menu": [dict(id=menu, date="1900-01-01" if menu == 0 else None) for menu in chain],
-        "menu_page": [dict(id=menu, menu_id=menu) for menu in chain],
-        "menu_item": [
-            dict(id=2 * menu + side, menu_page_id=menu, dish_id=menu + side)
-            for menu in chain
-            for side in (0, 1)
-        ],
-        "dish": [],
-    }
-    result = propagate_menu_years(spark, write_tables(tmp_path, tables))
-    assert [
-        row[1] for row in tuples(result, "menu_id", "first_round")
-    ] == [*range(1, 11), None, None]
+    write_menus(tmp_path, {menu: (menu, menu + 1) for menu in range(13)})
+    menus = [dict(id=menu, date="1900-01-01" if menu == 0 else None) for menu in range(13)]
+    result = propagate_menu_years(spark, write_tables(tmp_path, {"menu": menus}))
+    reached_in = [number for _, number in tuples(result, "menu_id", "first_round")]
+    assert reached_in == [*range(1, 11), None, None]
     assert_matches_sql(result, tmp_path, PROPAGATE_MENU_YEARS_SQL)
 
 

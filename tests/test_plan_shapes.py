@@ -12,7 +12,8 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module")
-def plans(request, spark, odd_dir):
+def plans(request, spark, odd_dir, cleaned_dir):
+    inputs = {"undo_cleaning": cleaned_dir}
     with recorded_frames() as frames:
 
         def plans_of_job(name):
@@ -20,7 +21,7 @@ def plans(request, spark, odd_dir):
             for setting in (NO_BROADCASTS | {"test.job": name}).items():
                 session.conf.set(*setting)
             start = len(frames)
-            frames.append(JOBS[name](session, odd_dir))
+            frames.append(JOBS[name](session, inputs.get(name, odd_dir)))
             own = (f for f in frames[start:] if f.sparkSession.conf.get("test.job", "") == name)
             return [plan_of(frame) for frame in own]
 
