@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablemend.dataset import Dataset
 from tablemend.functions.missing import fails, without_nan
 from tablemend.functions.names import column
+from tablemend.operators import salted
 from tablemend.operators.copies import count_copies, restore_copies
 from tablemend.operators.joins import lookup, unmatched
 
@@ -49,7 +50,7 @@ class Unique(Check):
 
     def offenders(self, data: Dataset) -> DataFrame:
         keys = data.key(*self.columns)
-        return lookup(data[self.table], self.repeated_keys(data), keys, "left_semi")
+        return salted.lookup(data[self.table], self.repeated_keys(data), keys, "left_semi")
 
     def tally(self, data: Dataset, by: Sequence[str] = ()) -> DataFrame:
         if by:
@@ -66,17 +67,18 @@ class ForeignKey(Check):
     parent_key: str = "id"
 
     def offenders(self, data: Dataset) -> DataFrame:
-        return self._orphans(data, data[self.table])
+        return salted.unmatched(data[self.table], data[self.parent], self._link(data))
 
     def tally(self, data: Dataset, by: Sequence[str] = ()) -> DataFrame:
         if by:
             return super().tally(data, by)
         groups = data[self.table].groupBy(*data.key(self.column))
         counts = groups.agg(F.count("*").alias("violations"))
-        return self._orphans(data, counts).select(*data.scope, "violations")
+        orphans = unmatched(counts, data[self.parent], self._link(data))
+        return orphans.select(*data.scope, "violations")
 
-    def _orphans(self, data: Dataset, rows: DataFrame) -> DataFrame:
-        return unmatched(rows, data[self.parent], data.link(self.column, self.parent_key))
+    def _link(self, data: Dataset) -> dict[str, str]:
+        return data.link(self.column, self.parent_key)
 
 
 @dataclass(frozen=True)
@@ -99,10 +101,30 @@ class Parent:
 
 
 def with_parents(rows: DataFrame, data: Dataset, parents: Sequence[Parent]) -> DataFrame:
-    """Every combination of one of ``rows`` and a row of each of its ``parents``."""
+    """Every combination of one of the stored ``rows`` and a row of each of its ``parents``."""
+    if not parents:
+        return rows
+    return restore_copies(_with_weighed_parents(rows, data, parents), "_weight")
+
+
+def _with_weighed_parents(
+    rows: DataFrame, data: Dataset, parents: Sequence[Parent], combine_equal: bool = False
+) -> DataFrame:
+    """Like ``with_parents``, but a parent's copies form no pairs and multiply a ``_weight``.
+
+    With ``combine_equal``, equal ``rows`` become one as well, and then need no salt.
+    """
+    joined = count_copies(rows, "_weight") if combine_equal else rows.selectExpr("*", "1L _weight")
     for parent in parents:
-        rows = lookup(rows, parent.rows(data), data.link(parent.via, parent.key))
-    return rows
+        versions = count_copies(parent.rows(data), "_copies")
+        link = data.link(parent.via, parent.key)
+        if combine_equal:
+            joined = lookup(joined, versions, link)
+        else:
+            stored = rows if parent.via in rows.columns else joined
+            joined = salted.lookup(joined, versions, link, stored=stored)
+        joined = joined.withColumn("_weight", F.expr("_weight * _copies")).drop("_copies")
+    return joined
 
 
 @dataclass(frozen=True)
@@ -131,7 +153,8 @@ class Condition(Check):
         return test.eqNullSafe(False) if self.unknown_passes else fails(test)
 
     def offenders(self, data: Dataset) -> DataFrame:
-        rows = self._weighed_offenders(data, self._own_rows(data).selectExpr("*", "1L AS _weight"))
+        rows = _with_weighed_parents(self._own_rows(data), data, self.parents)
+        rows = rows.where(self.is_violated())
         if self.once_per:
             return rows.select(*data.key(*self.once_per)).distinct()
         return restore_copies(rows, "_weight") if self.parents else rows.drop("_weight")
@@ -140,22 +163,13 @@ class Condition(Check):
         if self.once_per:
             return super().tally(data, by)
         rows = self._own_rows(data)
-        if self.parents and self.columns:
+        combine_equal = bool(self.parents and self.columns)
+        if combine_equal:
             read = data.key(*by, *self.columns, *(parent.via for parent in self.parents))
-            own = [column(name) for name in rows.columns if name in read]
-            rows = count_copies(rows.select(*own), "_weight")
-        else:
-            rows = rows.selectExpr("*", "1L AS _weight")
-        offenders = self._weighed_offenders(data, rows)
-        return offenders.select(*data.key(*by), F.col("_weight").alias("violations"))
-
-    def _weighed_offenders(self, data: Dataset, rows: DataFrame) -> DataFrame:
-        """The offending ``rows``. Copies of a parent multiply ``_weight`` and form no pairs."""
-        for parent in self.parents:
-            versions = count_copies(parent.rows(data), "_copies")
-            rows = lookup(rows, versions, data.link(parent.via, parent.key))
-            rows = rows.withColumn("_weight", F.expr("_weight * _copies")).drop("_copies")
-        return rows.where(self.is_violated())
+            rows = rows.select(*(column(name) for name in rows.columns if name in read))
+        rows = _with_weighed_parents(rows, data, self.parents, combine_equal)
+        violations = F.col("_weight").alias("violations")
+        return rows.where(self.is_violated()).select(*data.key(*by), violations)
 
     def _own_rows(self, data: Dataset) -> DataFrame:
         return without_nan(self.rows(data) if self.rows else data[self.table])
@@ -179,5 +193,5 @@ class Summary(Check):
     def offenders(self, data: Dataset) -> DataFrame:
         children = with_parents(without_nan(data[self.child]), data, self.parents)
         actual = children.groupBy(*data.key(self.via)).agg(F.expr(self.aggregate).alias("actual"))
-        rows = lookup(without_nan(data[self.table]), actual, data.link(self.key, self.via))
+        rows = salted.lookup(without_nan(data[self.table]), actual, data.link(self.key, self.via))
         return rows.where(column(self.column) != F.col("actual"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.functions.missing import without_nan
-from tablemend.operators.joins import JoinKeys, key_pairs, lookup
+from tablemend.operators import salted
+from tablemend.operators.joins import JoinKeys, key_pairs
 
 
 class Span(NamedTuple):
@@ -43,4 +44,4 @@ def attach_extent(
     """
     child_keys = list(key_pairs(keys).values())
     extents = merge_spans(children.dropna(subset=child_keys), child_keys, *spans)
-    return lookup(parents, extents, keys, "left")
+    return salted.lookup(parents, extents, keys, "left")

@@ -7,7 +7,8 @@ grouping keys, so these joins always get the shuffles that can be split. Spark s
 a side that it measures as small; nothing here forces it to.
 
 Partitions are judged by their compressed size, and copies of one row compress to almost nothing.
-Callers therefore reduce copies before a join wherever the result does not need them all.
+Callers therefore reduce copies before a join wherever the result does not need them all, and use
+the joins of ``salted`` where it does.
 """
 
 from __future__ import annotations
@@ -44,17 +45,17 @@ def lookup(rows: DataFrame, other: DataFrame, keys: JoinKeys, how: str = "inner"
 
 def matching(rows: DataFrame, other: DataFrame, keys: JoinKeys) -> DataFrame:
     """The rows whose key occurs in ``other``."""
-    return lookup(rows, _distinct_keys(other, keys), keys, "left_semi")
+    return lookup(rows, distinct_keys(other, keys), keys, "left_semi")
 
 
 def unmatched(rows: DataFrame, other: DataFrame, keys: JoinKeys) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
-    return lookup(rows, _distinct_keys(other, keys), keys, "left_anti")
+    return lookup(rows, distinct_keys(other, keys), keys, "left_anti")
 
 
 def mark_matching(rows: DataFrame, other: DataFrame, keys: JoinKeys, flag: str) -> DataFrame:
     """All rows, with a boolean column ``flag`` that tells whether their key occurs in ``other``."""
-    present = _distinct_keys(other, keys).withColumn(flag, F.lit(True))
+    present = distinct_keys(other, keys).withColumn(flag, F.lit(True))
     return lookup(rows, present, keys, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
@@ -77,5 +78,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def _distinct_keys(other: DataFrame, keys: JoinKeys) -> DataFrame:
+def distinct_keys(other: DataFrame, keys: JoinKeys) -> DataFrame:
+    """The right-hand key columns of ``other``, each combination once."""
     return other.select(*map(quoted, key_pairs(keys).values())).distinct()

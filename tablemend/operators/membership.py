@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablemend.functions.missing import fails, or_zero
 from tablemend.functions.names import quoted
-from tablemend.operators.joins import lookup
+from tablemend.operators import salted
 
 # Three keys per word cost 2.7 bytes each, and let about 0.15% of absent keys pass as present.
 KEYS_PER_WORD = 3
@@ -49,7 +49,8 @@ def certainly_absent(rows: DataFrame, key: str, summary: DataFrame) -> DataFrame
     if layout is None:
         return rows
     address = _address(key, layout.shards)
-    probed = lookup(rows.withColumns(address), summary.drop("shards"), {"_shard": "shard"}, "left")
+    addressed = rows.withColumns(address)
+    probed = salted.lookup(addressed, summary.drop("shards"), {"_shard": "shard"}, "left")
     present = F.col(key).isNotNull() & F.expr("(words[_word] & _bits) = _bits")
     return probed.where(fails(present)).drop("words", *address)
 

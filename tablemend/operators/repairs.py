@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tablemend.functions.bounds import clamped, imputed
 from tablemend.functions.missing import without_nan
 from tablemend.functions.names import ColumnLike, column, quoted
+from tablemend.operators import salted
 from tablemend.operators.extents import Span
-from tablemend.operators.joins import JoinKeys, matching
+from tablemend.operators.joins import JoinKeys
 
 
 def enforce_order(rows: DataFrame, earlier: str, later: str) -> DataFrame:
@@ -25,7 +26,7 @@ def enforce_order(rows: DataFrame, earlier: str, later: str) -> DataFrame:
 
 def drop_orphans(children: DataFrame, parents: DataFrame, keys: JoinKeys) -> DataFrame:
     """Keep the children whose parent exists. Repeated parents don't multiply them."""
-    return matching(children, parents, keys)
+    return salted.matching(children, parents, keys)
 
 
 def overwrite_span(rows: DataFrame, stored: Span, observed: Span) -> DataFrame:

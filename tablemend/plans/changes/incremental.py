@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablemend.dataset import Dataset
 from tablemend.functions.missing import any_of, differs
+from tablemend.operators import salted
 from tablemend.operators.extents import merge_spans
 from tablemend.operators.joins import matching
 from tablemend.operators.synchronize import synchronize
@@ -24,7 +25,7 @@ from tablemend.plans.changes.feeds import (
 )
 from tablemend.plans.cleaning.full_run import clean
 from tablemend.plans.cleaning.steps import drop_pages_without_menu
-from tablemend.plans.menus import MENU_DATES, YEARS, item_evidence
+from tablemend.plans.menus import MENU_DATES, PLACE, YEARS, item_evidence
 from tablemend.session import run_together
 from tablemend.sources.files import child
 from tablemend.sources.folders import load_dataset, open_dataset, write_parquet
@@ -54,7 +55,9 @@ def refresh_dish_years(
         ],
     )
     changed = apply_feeds(data, feeds)
-    changed = changed.replace(menu_item=matching(changed["menu_item"], touched, ["dish_id"]))
+    items = changed["menu_item"].select(*PLACE, "price")
+    items = salted.lookup(items, touched, ["dish_id"], "left_semi", stored=data["menu_item"])
+    changed = changed.replace(menu_item=items)
     return synchronize(stored, _dish_years(changed), within=touched).selectExpr(
         "dish_id",
         "old.first_appeared AS old_first",
@@ -93,7 +96,7 @@ def clean_incrementally(
         "menu_item": touched,
         "dish": touched.selectExpr("dish_id AS id"),
     }
-    cleaned = _clean_parts(apply_feeds(data, feeds), parts)
+    cleaned = _clean_parts(data, apply_feeds(data, feeds), parts)
     updates = [partial(synchronize, stored[name], cleaned[name], parts[name]) for name in TABLES]
     items = dict(zip(TABLES, run_together(spark, updates)))["menu_item"]
 
@@ -120,10 +123,11 @@ def _store_first_cleaning(
         run_together(spark, writes)
 
 
-def _clean_parts(changed: Dataset, parts: dict[str, DataFrame]) -> Dataset:
+def _clean_parts(given: Dataset, changed: Dataset, parts: dict[str, DataFrame]) -> Dataset:
     """The rows of the cleaned ``changed`` tables that match ``parts``."""
     # The untouched dishes have no items here, so the cleaning leaves them out.
-    items = matching(changed["menu_item"], parts["menu_item"], ["dish_id"])
+    items, touched = changed["menu_item"], parts["menu_item"]
+    items = salted.lookup(items, touched, ["dish_id"], "left_semi", stored=given["menu_item"])
     menus, items, dishes = materialize_all(changed["menu"], items, changed["dish"])
     cleaned = clean(changed.replace(menu=menus, menu_item=items, dish=dishes))
     menus = matching(menus, parts["menu"], ["id"])

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.dataset import Dataset
+from tablemend.operators import salted
 from tablemend.operators.change_feeds import SETS_ROW, latest_changes
-from tablemend.operators.joins import lookup, matching, union_all, unmatched
+from tablemend.operators.joins import lookup, matching, union_all
 from tablemend.plans.changes.feeds import read_feed
 from tablemend.plans.menus import PLACE, distinct_rows
 from tablemend.sources.folders import load_dataset, write_parquet_dataset
@@ -19,15 +20,14 @@ def cascading_deletes(data: Dataset, withdrawn: DataFrame) -> DataFrame:
 
     ``menu_id`` is the withdrawn menu that causes it; for a dish, the lowest such menu.
     """
-    menus = matching(data["menu"], withdrawn, ["id"]).selectExpr("id", "id AS menu_id").distinct()
-    pages = matching(data["menu_page"], withdrawn, {"menu_id": "id"})
-    pages = pages.select("id", "menu_id").distinct()
+    menus = matching(distinct_rows(data, "menu"), withdrawn, ["id"])
+    pages = matching(distinct_rows(data, "menu_page", "menu_id"), withdrawn, {"menu_id": "id"})
     items = lookup(distinct_rows(data, "menu_item", *PLACE), pages, {"menu_page_id": "id"}, "left")
     dishes = items.groupBy(F.col("dish_id").alias("id")).agg(
         F.min("menu_id").alias("menu_id"), F.bool_and(F.isnotnull("menu_id")).alias("emptied")
     )
     deleted = {
-        "menu": menus,
+        "menu": menus.selectExpr("id", "id AS menu_id"),
         "menu_page": pages,
         "menu_item": items.where("menu_id IS NOT NULL"),
         "dish": matching(dishes.where("emptied"), data["dish"], ["id"]),
@@ -52,7 +52,7 @@ def cascade_menu_withdrawals(
     withdrawn = latest_changes(changes).where(~F.expr(SETS_ROW))
     deleted = materialize(cascading_deletes(data, withdrawn), "deleted")
     remaining = {
-        table: unmatched(rows, deleted.where(F.col("table_name") == table), ["id"])
+        table: salted.unmatched(rows, deleted.where(F.col("table_name") == table), ["id"])
         for table, rows in data.items()
     }
     write_parquet_dataset(spark, Dataset(remaining), folder)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemend.dataset import Dataset
 from tablemend.operators.audit import audit, compare_audits
 from tablemend.operators.extents import merge_spans
-from tablemend.operators.joins import lookup
+from tablemend.operators.joins import lookup, matching
 from tablemend.operators.record_times import require_wellformed_times
 from tablemend.operators.repairs import fill_span
 from tablemend.plans.auditing.checks import menu_checks
@@ -52,10 +54,11 @@ def clean(data: Dataset, ambiguous_ids: bool = False) -> Dataset:
     )
     data = data.replace(menu_item=steps.repair_time_order(data), dish=repaired_dishes)
     if ambiguous_ids:
-        items = steps.dedup_keep_latest(data.replace(menu_item=_priced_items(data)))
+        items = _priced_items(data.replace(menu_item=data["menu_item"].distinct()))
+        items = steps.dedup_keep_latest(data.replace(menu_item=items))
     else:
         items = _priced_items(_one_row_per_place_and_dish(data))
-    return data.replace(menu_page=steps.drop_pages_without_menu(data), menu_item=items)
+    return data.replace(menu_page=partial(steps.drop_pages_without_menu, data), menu_item=items)
 
 
 def clean_dataset(
@@ -103,8 +106,8 @@ def _one_row_per_place_and_dish(data: Dataset) -> Dataset:
 
 
 def _priced_items(data: Dataset) -> DataFrame:
-    """The items that have a page and a dish, with their repaired prices."""
-    data = data.replace(menu_page=distinct_rows(data, "menu_page", "menu_id"))
-    data = data.replace(menu_page=steps.drop_pages_without_menu(data))
-    items = steps.drop_items_without_page(data)
+    """Of items without copies, those that have a page and a dish, with their repaired prices."""
+    pages = distinct_rows(data, "menu_page", "menu_id")
+    pages = matching(pages, data["menu"], data.link("menu_id"))
+    items = matching(data["menu_item"], pages, data.link("menu_page_id"))
     return steps.prices_from_bounds(with_bounds(items, data, "inner"))

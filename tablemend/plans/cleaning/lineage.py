@@ -11,11 +11,11 @@ from tablemend.dataset import Dataset
 from tablemend.functions.missing import any_of, differs, or_zero, without_nan
 from tablemend.operators.copies import count_copies
 from tablemend.operators.edits import is_changed, remember_given
-from tablemend.operators.extents import as_span, attach_extent
+from tablemend.operators.extents import as_span, merge_spans
 from tablemend.operators.joins import lookup, mark_matching, union_all
 from tablemend.operators.record_times import parse_times
 from tablemend.operators.repairs import enforce_order, fit_to_bounds, recency
-from tablemend.plans.cleaning.steps import STEPS, drop_pages_without_menu
+from tablemend.plans.cleaning.steps import STEPS
 from tablemend.plans.menus import BOUNDS, ITEM_PRICES, MENU_DATES, PLACE, YEARS, page_dates
 from tablemend.sources.folders import load_dataset
 from tablemend.sources.literals import literal_table
@@ -112,9 +112,9 @@ def _placed_items(data: Dataset) -> DataFrame:
 
 def _dish_fates(dishes: DataFrame, items: DataFrame) -> DataFrame:
     """The dishes' fates and their filled bounds."""
-    evidence = as_span(items.where("has_page"), "price", ITEM_PRICES)
-    dishes = _with_copies(dishes, *YEARS, *BOUNDS)
-    dishes = attach_extent(dishes, evidence, {"id": "dish_id"}, MENU_DATES, ITEM_PRICES)
+    evidence = as_span(items.where("has_page AND dish_id IS NOT NULL"), "price", ITEM_PRICES)
+    extents = merge_spans(evidence, ["dish_id"], MENU_DATES, ITEM_PRICES)
+    dishes = lookup(_with_copies(dishes, *YEARS, *BOUNDS), extents, {"id": "dish_id"}, "left")
     years = {stored: F.year(date) for stored, date in zip(YEARS, MENU_DATES)}
     bounds = {stored: F.coalesce(stored, seen) for stored, seen in zip(BOUNDS, ITEM_PRICES)}
     fate = _fate(

@@ -18,8 +18,9 @@ from tablemend.functions.text import (
     word_set_key,
 )
 from tablemend.functions.times import record_time
+from tablemend.operators import salted
 from tablemend.operators.edits import changed_cells, forget_given, remember_given
-from tablemend.operators.joins import lookup, union_all
+from tablemend.operators.joins import union_all
 from tablemend.operators.repairs import keep_highest
 from tablemend.plans.curation.menu_dates import recovered_date
 from tablemend.session import run_together
@@ -64,7 +65,8 @@ def _unify_spellings(rows: DataFrame, names: list[str]) -> DataFrame:
     unified = rows
     for name in names:
         usual = _usual_spellings(rows, name, NAME_COLUMNS[name])
-        unified = lookup(unified.withColumn("_key", word_set_key(name)), usual, ["_key"], "left")
+        unified, stored = (part.withColumn("_key", word_set_key(name)) for part in (unified, rows))
+        unified = salted.lookup(unified, usual, ["_key"], "left", stored)
         unified = unified.withColumn(name, F.coalesce("_usual", name)).drop("_key", "_usual")
     return materialize(unified, "unified")
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tablemend.dataset import Dataset
 from tablemend.functions.missing import or_zero
 from tablemend.functions.text import spelling_key, word_set_key
+from tablemend.operators import salted
 from tablemend.operators.components import connected_components
-from tablemend.operators.joins import lookup, unmatched
+from tablemend.operators.joins import lookup
 from tablemend.operators.one_edit import one_edit_links
 from tablemend.operators.similar_sets import similar_set_groups, similar_sets
 from tablemend.plans.menus import items_per, menu_dishes
@@ -45,12 +46,11 @@ def merge_dish_name_variants(
     fates = materialize(fates, "fates")
 
     merged = fates.where("id != kept_id").selectExpr("id", "kept_id AS _kept_id")
-    items = lookup(data["menu_item"], merged, {"dish_id": "id"}, "left")
+    items = salted.lookup(data["menu_item"], merged, {"dish_id": "id"}, "left")
+    items = items.withColumn("dish_id", F.coalesce("_kept_id", "dish_id"))
     tables = {
-        "dish": unmatched(data["dish"], merged, ["id"]).distinct(),
-        "menu_item": items.withColumn(
-            "dish_id", F.coalesce("_kept_id", "dish_id")
-        ).drop("_kept_id"),
+        "dish": salted.unmatched(data["dish"], merged, ["id"]).distinct(),
+        "menu_item": items.drop("_kept_id"),
     }
     write_parquet_dataset(spark, Dataset(tables), folder)
     return fates

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemend.dataset import Dataset
+from tablemend.operators import salted
 from tablemend.operators.audit import audit
-from tablemend.operators.joins import lookup, unmatched
+from tablemend.operators.joins import lookup
 from tablemend.operators.record_times import parse_times
 from tablemend.plans.auditing.checks import menu_checks
 from tablemend.plans.cleaning.full_run import clean
@@ -44,7 +45,7 @@ def clean_csv_folders(
     folder = output_folder(spark, data_dir, output_dir)
     delivery = open_delivery(spark, data_dir)
     broken = write_parquet(delivery.folder_status().where("status != 'ok'"), folder, "set_aside")
-    sound = delivery.tables().transform(lambda rows: unmatched(rows, broken, SCOPE))
+    sound = delivery.tables().transform(lambda rows: salted.unmatched(rows, broken, SCOPE))
     cleaned = clean(_with_lenient_times(sound), ambiguous_ids=True)
     written = write_csv_dataset(spark, cleaned, folder)
     columns = (*SCOPE, "menu_page_id", "dish_id", "id", "price", *RECORD_TIMES)

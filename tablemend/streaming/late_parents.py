@@ -55,7 +55,7 @@ class LateParents:
         new_dishes = inserts.where("is_dish").selectExpr("dish_id", "changed_at AS inserted_at")
         fold_into(self.first_inserts, new_dishes, self._earliest, version)
 
-        items = unmatched(inserts.where("NOT is_dish"), self.dishes, {"dish_id": "id"})
+        items = unmatched(inserts.where("NOT is_dish").distinct(), self.dishes, {"dish_id": "id"})
         if self.verdicts.exists(before=version):
             reopened = self.verdicts.read(before=version, only=new_dishes.select("dish_id"))
             items = union_all([items, reopened])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablemend.dataset import Dataset
 from tablemend.functions.missing import without_nan
-from tablemend.operators.joins import matching, union_all, unmatched
+from tablemend.operators import salted
+from tablemend.operators.joins import union_all, unmatched
 from tablemend.sources import files
 from tablemend.sources.literals import literal_table
 from tablemend.sources.schemas import CHANGE_COLUMNS, DECLARED_COLUMNS, as_ddl
@@ -94,14 +96,15 @@ def with_parents_of(items: DataFrame, data: Dataset) -> Dataset:
     A small batch's keys are broadcast, so the fixed tables are scanned but not shuffled for it.
     """
 
+    @cache
     def pages() -> DataFrame:
-        return matching(data["menu_page"], items, {"id": "menu_page_id"})
+        return salted.matching(data["menu_page"], items, {"id": "menu_page_id"})
 
     return data.replace(
         menu_item=items,
         menu_page=pages,
-        menu=lambda: matching(data["menu"], pages(), {"id": "menu_id"}),
-        dish=lambda: matching(data["dish"], items, {"id": "dish_id"}),
+        menu=lambda: salted.matching(data["menu"], pages(), {"id": "menu_id"}),
+        dish=lambda: salted.matching(data["dish"], items, {"id": "dish_id"}),
     )
 
 
