@@ -12,6 +12,9 @@ from tablemend.errors import DataError
 from tablemend.session import build_session
 from tablemend.sources.scratch import materialize
 
+# The exit status of a job that ran to its end, but whose result meets the --fail-if condition.
+CONDITION_MET = 3
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the start of its result."""
@@ -19,7 +22,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser(jobs)
     options = vars(parser.parse_args(arguments))
     job = jobs[options.pop("job")]
-    result_dir, shown = options.pop("result_dir"), options.pop("show")
+    result_dir, shown, fail_if = map(options.pop, ("result_dir", "show", "fail_if"))
 
     spark = build_session()
     try:
@@ -34,6 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = materialize(result, "result")
     result.show(shown, truncate=60)
     print(f"{result.count()} rows")
+    if fail_if and not result.where(fail_if).isEmpty():
+        parser.exit(CONDITION_MET, f"{parser.prog}: the result has rows where {fail_if}\n")
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -46,6 +51,11 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         _add_job_options(command, job)
         command.add_argument("--result-dir", help="a new folder to save the result in, as Parquet")
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
+        command.add_argument(
+            "--fail-if",
+            metavar="SQL",
+            help=f"exit with status {CONDITION_MET} if this condition is true of any result row",
+        )
     return parser
 
 

@@ -40,3 +40,10 @@ def test_unfit_data_ends_with_a_message(malformed_dir, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["clean_dataset", malformed_dir])
     assert "malformed record time in 1 rows, such as 'junk'" in capsys.readouterr().err
+
+
+def test_a_condition_on_the_result_sets_the_exit_status(spark, example_dir):
+    main(["check_year_range", example_dir, "--fail-if", "id > 7"])
+    with pytest.raises(SystemExit) as stop:
+        main(["check_year_range", example_dir, "--show", "1", "--fail-if", "id = 7"])
+    assert stop.value.code == 3
