@@ -102,9 +102,14 @@ class Parent:
 
 def with_parents(rows: DataFrame, data: Dataset, parents: Sequence[Parent]) -> DataFrame:
     """Every combination of one of the stored ``rows`` and a row of each of its ``parents``."""
-    if not parents:
-        return rows
-    return restore_copies(_with_weighed_parents(rows, data, parents), "_weight")
+    return _unweighed(_with_weighed_parents(rows, data, parents), parents)
+
+
+def _unweighed(rows: DataFrame, parents: Sequence[Parent]) -> DataFrame:
+    """Each row once for every combination of its parents' copies."""
+    if all(parent.once for parent in parents):
+        return rows.drop("_weight")
+    return restore_copies(rows, "_weight")
 
 
 def _with_weighed_parents(
@@ -157,7 +162,7 @@ class Condition(Check):
         rows = rows.where(self.is_violated())
         if self.once_per:
             return rows.select(*data.key(*self.once_per)).distinct()
-        return restore_copies(rows, "_weight") if self.parents else rows.drop("_weight")
+        return _unweighed(rows, self.parents)
 
     def tally(self, data: Dataset, by: Sequence[str] = ()) -> DataFrame:
         if self.once_per:

@@ -7,6 +7,7 @@ from tablemend import Dataset
 from tablemend.operators import joins, salted
 from tablemend.plans.auditing import checks
 from tablemend.plans.cleaning import steps
+from tests.support.losses import lose_shuffle_outputs
 from tests.support.plans import plan_of
 from tests.support.tables import tuples
 
@@ -64,6 +65,16 @@ def test_a_third_of_the_items_as_copies_do_not_meet_in_one_task(spark, job):
     assert fullest_task(job(data)) < ROWS / 6
 
 
+@pytest.mark.usefixtures("large_run")
+def test_lost_tasks_send_their_rows_to_the_same_places_again(spark):
+    rows = spark.range(0, 8000, 1, 7).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = salted.matching(rows.repartition(5, "id"), spark.range(8000), {"key": "id"})
+    placed = joined.withColumn("task", F.spark_partition_id())
+    before = tuples(placed)
+    assert lose_shuffle_outputs(spark) > 0
+    assert tuples(placed) == before
+
+
 def test_small_tables_are_not_scanned_for_hot_keys(spark):
     unreadable = spark.range(9).where("isnull(raise_error('read' || id))")
     assert salted.matching(unreadable, spark.range(3), ["id"]).columns == ["id"]
