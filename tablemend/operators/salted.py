@@ -86,5 +86,6 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 def _is_small(rows: DataFrame) -> bool:
     """Whether the planner's estimate of the size is within the session's broadcast limit."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()

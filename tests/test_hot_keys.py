@@ -7,6 +7,7 @@ from tablemend import Dataset
 from tablemend.operators import joins, salted
 from tablemend.plans.auditing import checks
 from tablemend.plans.cleaning import steps
+from tablemend.session import run_together
 from tests.support.losses import lose_shuffle_outputs
 from tests.support.plans import plan_of
 from tests.support.tables import tuples
@@ -75,6 +76,13 @@ def test_lost_tasks_send_their_rows_to_the_same_places_again(spark):
     assert tuples(placed) == before
 
 
+@pytest.mark.usefixtures("large_run")
+def test_the_broadcast_limit_is_that_of_the_session_in_every_thread(spark):
+    rows = spark.range(8000).selectExpr("0L AS id")
+    (joined,) = run_together(spark, [lambda: salted.matching(rows, spark.range(9), ["id"])])
+    assert any("_salt" in operator for _, operator in plan_of(joined))
+
+
 def test_small_tables_are_not_scanned_for_hot_keys(spark):
     unreadable = spark.range(9).where("isnull(raise_error('read' || id))")
     assert salted.matching(unreadable, spark.range(3), ["id"]).columns == ["id"]
