@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,11 @@ def quoted(name: str) -> str:
 def column(value: ColumnLike) -> Column:
     """A column given as itself or by its literal name."""
     return F.col(quoted(value)) if isinstance(value, str) else value
+
+
+def unused_name(taken: Iterable[str], wanted: str) -> str:
+    """``wanted``, with underscores appended until it differs from all ``taken``, in any case."""
+    lowered = {name.lower() for name in taken}
+    while wanted.lower() in lowered:
+        wanted += "_"
+    return wanted

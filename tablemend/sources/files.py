@@ -47,11 +47,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears with its whole content or not at all."""
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears with its whole content or not at all."""
     system, location = _locate(spark, path)
     draft = location.suffix(".draft")
     stream = system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     _move(system, draft, location)

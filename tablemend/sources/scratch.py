@@ -22,19 +22,21 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _short_lived_home: ContextVar[str | None] = ContextVar("short_lived_home", default=None)
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The folder that this application has to itself."""
+    return _application_folder(spark.sparkContext.applicationId, _shared_root(spark))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path that lasts as long as the application, or the ``short_lived_scratch``."""
-    home = _short_lived_home.get() or _application_folder(
-        spark.sparkContext.applicationId, _shared_root(spark)
-    )
+    home = _short_lived_home.get() or application_folder(spark)
     return files.child(home, files.unique_name(label))
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove what this thread materializes within the block at its end, as after a micro-batch."""
-    home = _application_folder(spark.sparkContext.applicationId, _shared_root(spark))
-    folder = files.TransientFolder(spark, home, "short-lived")
+    folder = files.TransientFolder(spark, application_folder(spark), "short-lived")
     token = _short_lived_home.set(folder.path)
     try:
         yield
