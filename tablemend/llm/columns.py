@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,11 @@ def text_or_empty(text: ColumnLike) -> Column:
     return F.make_valid_utf8(F.coalesce(column(text).cast("string"), F.lit("")))
 
 
+def constant(value: object, data_type: str) -> Column:
+    """Nested lists and dicts as one literal of the given type."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def matches(text: Column, pattern: str | Column) -> Column:
     """All leftmost matches of a pattern that do not overlap."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)
