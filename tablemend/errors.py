@@ -10,7 +10,7 @@ class MalformedTimeError(DataError):
 
 
 class RefusedFileError(DataError):
-    """A CSV file is empty, or has a record with more fields than its header."""
+    """A CSV file is empty, has a record wider than its header, or has a broken quote."""
 
     def __init__(self, path: str, reason: str):
         super().__init__(f"refused {path}: {reason}")

@@ -1,4 +1,8 @@
-"""CSV tables on disk, each a single file or a folder of pieces, in the dialect of ``csv_text``."""
+"""CSV tables on disk, each a single file or a folder of pieces, in the dialect of ``csv_text``.
+
+Spark's own reader and writer do the parsing and printing. Since a record may span lines, each
+piece is read by one task, so a large table should be delivered in many pieces.
+"""
 
 from __future__ import annotations
 
@@ -8,50 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.errors import RefusedFileError
-from tablemend.functions.missing import or_zero, without_nan
+from tablemend.functions.missing import without_nan
 from tablemend.functions.names import column
-from tablemend.operators.joins import lookup, union_all
-from tablemend.operators.repairs import keep_highest
-from tablemend.operators.sequences import Sequences, last_before, sum_before
+from tablemend.operators import salted
+from tablemend.operators.joins import lookup
 from tablemend.sources import csv_text, files
 from tablemend.sources.scratch import materialize
 
-# Pieces up to this size are read whole by one task. Larger ones are shared among tasks.
-WHOLE_PIECE_BYTES = 32 * 1024 * 1024
-
-_BYTES_WORTH_A_TASK = 1024 * 1024
-
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "lineSep": "\n",
+    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    declared: Mapping[str, str],
-    whole_piece_bytes: int = WHOLE_PIECE_BYTES,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, declared: Mapping[str, str]) -> DataFrame:
     """Load a delivered table: ``declared`` columns in their types, the others as text.
 
-    Raises ``RefusedFileError`` if there is no header, or a record is wider than its header.
+    Each piece is bound by its own header. Raises ``RefusedFileError`` if there is no header, if a
+    record is wider than its header, or if a broken quote has run records together.
     """
+    records, tops = _checked_records(spark, path)
     binding = csv_text.Binding(declared)
-    records = binding.bind(_records(spark, path, binding, whole_piece_bytes))
-    is_too_wide = F.expr("field_count > array_size(header) AS too_wide")
-    stored = [csv_text.header_once(), "record_no", is_too_wide, "other_columns"]
-    records = materialize(records.select(*stored, *map(column, declared)), "records")
-
-    headers, too_wide = records.agg(F.count("header"), F.count_if("too_wide")).first()
-    if not headers:
-        raise RefusedFileError(path, csv_text.EMPTY_FILE)
-    if too_wide:
-        raise RefusedFileError(path, csv_text.TOO_MANY_FIELDS)
-    return csv_text.as_table(records, declared)
+    names = F.transform("fields", lambda name: F.coalesce(name, F.lit("")))
+    headers = binding.read_headers(lookup(records, tops, ["piece", "line"]), names)
+    headers = materialize(headers.selectExpr("piece", "line AS top", "header", "layout"), "headers")
+    bound = binding.bind(salted.lookup(records, headers, ["piece"]).where("line != top"))
+    rows = materialize(bound.select(*declared, "other_columns"), "records")
+    return csv_text.as_table(rows, csv_text.header_names(headers))
 
 
 def write_csv(
@@ -70,10 +60,10 @@ def write_csv(
     printable = rows.withColumns({name: column(name).cast("string") for name in times})
     ordered = printable.orderBy(*order_by) if order_by else printable
     with files.replacing(rows.sparkSession, path) as target:
-        ordered.write.options(**_DIALECT).csv(target)
+        ordered.write.options(header=True, **_DIALECT).csv(target)
 
     # The layout of these files is known, so Spark's positional reader is exact for them.
-    reader = rows.sparkSession.read.options(multiLine=True, **_DIALECT).schema(printable.schema)
+    reader = rows.sparkSession.read.options(header=True, **_DIALECT).schema(printable.schema)
     return reader.csv(path).withColumns(
         {name: column(name).cast("timestamp_ntz") for name in times}
         | {name: csv_text.missing_to_null(name) for name in texts}
@@ -81,71 +71,54 @@ def write_csv(
     )
 
 
-def _records(
-    spark: SparkSession, path: str, binding: csv_text.Binding, whole_piece_bytes: int
-) -> DataFrame:
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    pieces, largest = sizes.agg(F.count("*"), or_zero(F.max("length"))).first()
-    is_small = F.col("_metadata.file_size") <= whole_piece_bytes
-    records = binding.file_records(spark.read.text(path, wholetext=True).where(is_small), "value")
-    if largest > whole_piece_bytes:
-        lines = spark.read.text(path, lineSep="\n").where(~is_small)
-        return union_all([records, _line_records(lines, binding)])
-    # Reading the fields is most of the work, and a few pieces would leave most cores idle.
-    tasks = min(spark.sparkContext.defaultParallelism, largest // _BYTES_WORTH_A_TASK)
-    return records.repartition(tasks) if tasks > 2 * pieces else records
-
-
-def _line_records(lines: DataFrame, binding: csv_text.Binding) -> DataFrame:
-    """The records of pieces that are read block by block, each with its piece's header.
-
-    Spark's own reader cannot split a file whose records may span lines. ``record_no`` is 0 for
-    a header and 1 for every other record.
+def _checked_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """All records of a table that is not refused, and the ``line`` of each piece's header."""
+    # Spark looks at one record for this. Only if another piece is wider is the table read again.
+    width = len(spark.read.options(**_DIALECT).csv(path).columns)
+    while True:
+        records = materialize(_records(spark, path, width), "fields")
+        pieces = records.groupBy("piece").agg(
+            F.min("line").alias("line"),
+            F.expr("min_by(field_count, line) AS width"),
+            F.expr("max(field_count) AS widest"),
+            F.expr("bool_or(run_together) AS run_together"),
+        )
+        totals = F.max("width"), F.expr("bool_or(widest > width)"), F.bool_or("run_together")
+        widest_header, too_wide, run_together = pieces.agg(*totals).first()
+        if widest_header is None:
+            raise RefusedFileError(path, csv_text.EMPTY_FILE)
+        if run_together:
+            raise RefusedFileError(path, csv_text.BROKEN_QUOTE)
+        if too_wide:
+            raise RefusedFileError(path, csv_text.TOO_MANY_FIELDS)
+        if widest_header <= width:
+            return records, pieces.select("piece", "line")
+        width = widest_header
+
+
+def _records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Each record's ``fields``, which are complete if there are at most ``width``.
+
+    The reader tells neither an empty field from an absent one, nor that a quote was never closed.
+    It is therefore asked for one field too many, which makes it give the records' text as well.
     """
-    lines = lines.select(
+    names = [f"field_{place}" for place in range(width + 1)]
+    reader = spark.read.options(columnNameOfCorruptRecord="source", **_DIALECT)
+    rows = reader.schema(", ".join(f"{name} string" for name in [*names, "source"])).csv(path)
+    rows = rows.select(
         F.xxhash64("_metadata.file_path").alias("piece"),
-        F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
+        F.array(*names).alias("fields"),
+        F.regexp_replace("source", r"\A\x{FEFF}?\n*+", "").alias("text"),
     )
-    if not lines.where(csv_text.ends_within_quotes(F.col("text"), starts_within=False)).isEmpty():
-        lines = _join_continued_lines(lines)
-    unended = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
-    records = lines.select("piece", "block", "line", unended.alias("record_text"))
-    # Line numbers depend on how a scan is split, so both uses must see the same scan.
-    records = materialize(records.where("record_text != ''"), "lines")
-
-    firsts = keep_highest(records.where("block = 0"), ["piece"], -F.col("line"))
-    headers = binding.read_headers(firsts, F.col("record_text"))
-    headers = materialize(headers.selectExpr("piece", "line AS top", "header", "layout"), "headers")
-    return lookup(records, headers, ["piece"]).withColumn("record_no", F.expr("int(line != top)"))
-
-
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Join each line that starts within a quoted field to the line before it.
+    rows = rows.where("text IS DISTINCT FROM ''").withColumn("raw", csv_text.raw_fields(F.col("text")))
 
-    Whether a line ends within quotes either follows from how it starts, is the opposite of that
-    (a flip), or is settled by the line alone. So a line starts as the last settled line ended,
-    flipped once for every flip in between.
-    """
-    opens, stays = (csv_text.ends_within_quotes(F.col("text"), start) for start in (False, True))
-    lines = lines.withColumns({"opens": opens, "stays": stays})
-    settled = F.expr("if(opens = stays, int(opens) - flips_before, NULL)")
-    starts_record = F.expr("1 - (coalesce(settled, 0) + flips_before) % 2")
-    numbered = (
-        Sequences.of(lines, ["piece"], ["block", "line"])
-        .scan(flips_before=sum_before(F.expr("int(opens AND NOT stays)")))
-        .scan(settled=last_before(settled))
-        .materialized()
-        .scan(records_before=sum_before(starts_record))
-        .rows.withColumn("record", F.col("records_before") + starts_record)
-    )
-    records = numbered.groupBy("piece", "record").agg(
-        F.sort_array(F.collect_list(F.struct("block", "line", "text"))).alias("lines")
-    )
-    return records.selectExpr(
+    # Lines are cut at LF alone, which keeps a quoted CRLF but leaves a CR on an unquoted last field.
+    is_last_unquoted = "at = size(raw) - 1 AND NOT startswith(raw[at], '\"')"
+    return rows.select(
         "piece",
-        "lines[0].block AS block",
-        "lines[0].line AS line",
-        r"array_join(lines.text, '\n') AS text",
+        "line",
+        F.coalesce(F.array_size("raw"), F.lit(len(names))).alias("field_count"),
+        F.expr(f"transform(fields, (field, at) -> if({is_last_unquoted}, raw[at], field)) AS fields"),
+        csv_text.has_run_together(F.col("text")).alias("run_together"),
     )

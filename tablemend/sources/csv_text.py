@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.errors import DataError
 from tablemend.functions.missing import any_of
 from tablemend.functions.names import ColumnLike, column, quoted
 from tablemend.functions.numbers import parsed_as
+from tablemend.sources.schemas import COLUMN_TYPES
 
 # The texts that stand for a missing value, quoted or not.
 MISSING_WORDS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
@@ -26,20 +26,24 @@ MISSING_WORDS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 # The reasons for which a file is refused.
 EMPTY_FILE = "empty_file"
 TOO_MANY_FIELDS = "too_many_fields"
-
-MAX_COLUMNS = 4096
+BROKEN_QUOTE = "broken_quote"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _PLAIN_LINE = r'[^"\r\n]++(?=\r?\n)'
 _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_PLAIN_LINE}|{_FIELD}(?:,{_FIELD})*+)"
-_OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+_SOUND_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\n]*+)'
+
 
+def raw_fields(record: Column) -> Column:
+    """The fields of a record, with their quotes."""
+    delimited = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record.contains('"'), delimited).otherwise(F.split(record, ","))
 
-def ends_within_quotes(line: Column, starts_within: bool) -> Column:
-    """Whether a quoted field is still open at the end of a line."""
-    text = F.concat(F.lit('"'), line) if starts_within else line
-    return F.when(line.contains('"'), text.rlike(_OPEN_QUOTE)).otherwise(starts_within)
+
+def has_run_together(record: Column) -> Column:
+    """Whether text that was taken for one record spans lines outside of well-formed quotes."""
+    return record.contains("\n") & ~record.rlike(rf"^{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
 
 
 def missing_to_null(text: ColumnLike) -> Column:
@@ -58,7 +62,7 @@ class Binding:
     columns: Mapping[str, str]
     omitted: Column | None = None
 
-    def read_headers(self, files: DataFrame, header_record: Column) -> DataFrame:
+    def read_headers(self, files: DataFrame, header: Column) -> DataFrame:
         """Add each file's ``header``, an array of names, and the ``layout`` that ``bind`` needs."""
 
         def places(names: Column) -> Column:
@@ -72,92 +76,85 @@ class Binding:
             others.alias("other_names"),
             places(others).alias("other_places"),
         )
-        return files.withColumn("header", _fields(header_record)).withColumn("layout", layout)
+        return files.withColumn("header", header).withColumn("layout", layout)
 
     def file_records(self, files: DataFrame, content: str = "content") -> DataFrame:
         """One row per record of every file, with the files' other columns, without a shuffle.
 
         Adds the columns of ``read_headers``, ``refusal`` (why the file is unfit as a whole, or
-        null), ``record_no`` and ``record_text``. Every file also has a row with ``record_no`` 0,
-        for its header, so that files without records stay visible.
+        null), ``record_no``, ``record_text`` and ``fields``. Every file also has a row with
+        ``record_no`` 0, for its header, so that files without records stay visible.
         """
         records = F.regexp_extract_all(column(content), F.lit(_RECORD), 1)
         files = files.withColumn("_records", records).drop(content)
-        widest = F.array_max(F.transform("_records", lambda record: F.size(_fields(record))))
+        files = files.withColumn("_fields", F.transform("_records", _fields))
+        widest = F.array_max(F.transform("_fields", F.size))
         refusal = F.when(F.isnull("header"), EMPTY_FILE).when(
             widest > F.size("header"), TOO_MANY_FIELDS
         )
         return (
-            self.read_headers(files, F.get("_records", 0))
+            self.read_headers(files, F.get("_fields", 0))
             .withColumn("refusal", refusal)
-            .selectExpr("*", "posexplode_outer(_records) AS (_place, record_text)")
-            .withColumn("record_no", F.expr("coalesce(_place, 0L)"))
-            .drop("_records", "_place")
+            .selectExpr("*", "posexplode_outer(arrays_zip(_records, _fields)) AS (_place, _record)")
+            .selectExpr(
+                "* EXCEPT (_records, _fields, _place, _record)",
+                "coalesce(_place, 0L) AS record_no",
+                "_record._records AS record_text",
+                "_record._fields AS fields",
+            )
         )
 
     def bind(self, records: DataFrame) -> DataFrame:
-        """Add the typed ``columns`` to rows that have a ``record_text`` and a ``layout``.
+        """Add the typed ``columns`` to rows that have ``fields`` and a ``layout``.
 
         Also adds the map ``other_columns``, ``field_count``, and ``bad_value``, which tells that
         some field is present but is not of its type.
         """
         texts = {name: f"_text_{number}" for number, name in enumerate(self.columns)}
         fields = {
-            text: F.expr(f"get(_fields, layout.places[{number}])")
+            text: F.expr(f"get(fields, layout.places[{number}])")
             for number, text in enumerate(texts.values())
         }
         values = {name: _value(texts[name], kind) for name, kind in self.columns.items()}
-        others = F.transform(
-            "layout.other_places", lambda at: missing_to_null(F.get("_fields", at))
-        )
+        others = F.transform("layout.other_places", lambda at: missing_to_null(F.get("fields", at)))
         values["other_columns"] = F.map_from_arrays("layout.other_names", others)
         unreadable = any_of(
             F.expr(f"{quoted(name)} IS NULL AND coalesce({text}, '') NOT IN {MISSING_WORDS}")
             for name, text in texts.items()
         )
         return (
-            records.withColumn("_fields", _fields(F.col("record_text")))
-            .withColumns(fields)
+            records.withColumns(fields)
             .withColumns(values)
-            .withColumns({"field_count": F.array_size("_fields"), "bad_value": unreadable})
-            .drop("layout", "_fields", *fields)
+            .withColumns({"field_count": F.array_size("fields"), "bad_value": unreadable})
+            .drop("layout", "fields", *fields)
         )
 
 
-def header_once() -> Column:
-    """``header`` in a file's own row only, which is all that ``as_table`` needs stored."""
-    return F.expr("if(record_no = 0, header, NULL) AS header")
+def header_names(files: DataFrame) -> list[str]:
+    """The names in any ``header`` of the files, in their usual order. Empty ones are left out."""
+    names = files.select(F.posexplode("header").alias("place", "name"))
+    places = names.where("name != ''").groupBy("name").agg(F.avg("place").alias("place"))
+    return [name for _, name in sorted(places.select("place", "name").collect())]
 
 
-def as_table(
-    records: DataFrame, declared: Mapping[str, str], kept: Sequence[str] = ()
-) -> DataFrame:
-    """Bound records as a table: the ``kept`` columns, those of the headers, and the declared.
+def as_table(rows: DataFrame, header: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+    """Bound rows with a column for each name of the ``header``, in place of ``other_columns``.
 
-    Unnamed columns, such as a row index, are left out. A name that Spark could not tell from
-    another, because it differs at most in case, gets an underscore appended.
+    The ``kept`` columns come first. A name that Spark could not tell from another, because it
+    differs at most in case, gets an underscore appended. That never happens to a known name.
     """
-    taken = {name.lower() for name in [*kept, *declared]}
+    typed = [name for name in rows.columns if name not in (*kept, "other_columns")]
+    known = {*typed, *(name for name in header if name in COLUMN_TYPES)}
+    taken = {name.lower() for name in [*kept, *known]}
     selected = [column(name) for name in kept]
-    for name in dict.fromkeys([*_header_columns(records), *declared]):
-        if name in declared:
-            selected.append(column(name))
-            continue
+    for name in dict.fromkeys([*header, *typed]):
         free_name = name
-        while free_name.lower() in taken:
+        while name not in known and free_name.lower() in taken:
             free_name += "_"
         taken.add(free_name.lower())
-        selected.append(F.try_element_at("other_columns", F.lit(name)).alias(free_name))
-    return records.where("record_no > 0").select(*selected)
-
-
-def _header_columns(records: DataFrame) -> list[str]:
-    names = records.where("record_no = 0").select(F.posexplode("header").alias("place", "name"))
-    places = names.where("name != ''").groupBy("name").agg(F.avg("place").alias("place"))
-    found = [row.name for row in places.orderBy("place", "name").take(MAX_COLUMNS + 1)]
-    if len(found) > MAX_COLUMNS:
-        raise DataError(f"the headers name more than {MAX_COLUMNS} different columns")
-    return found
+        value = column(name) if name in typed else F.try_element_at("other_columns", F.lit(name))
+        selected.append(value.alias(free_name))
+    return rows.select(*selected)
 
 
 def _value(text: str, kind: str) -> Column:
@@ -165,8 +162,7 @@ def _value(text: str, kind: str) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    delimited = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    unquoted = F.transform(delimited, _unquoted)
+    unquoted = F.transform(raw_fields(record), _unquoted)
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 

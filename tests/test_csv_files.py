@@ -12,7 +12,7 @@ from tablemend.errors import RefusedFileError
 from tablemend.plans.auditing.reports import audit_report
 from tablemend.plans.cleaning.full_run import clean_dataset
 from tablemend.plans.deliveries.loading import csv_load, csv_write
-from tablemend.sources.csv_files import WHOLE_PIECE_BYTES, read_csv, write_csv
+from tablemend.sources.csv_files import read_csv, write_csv
 from tablemend.sources.literals import literal_table
 from tests.support import plain_rules
 from tests.support.odd_tables import TEXTS
@@ -20,8 +20,6 @@ from tests.support.tables import assert_same_rows, in_order, read_rows, tuples
 
 DECLARED = {"id": "bigint", "price": "double"}
 
-either_reader = pytest.mark.parametrize("limit", [WHOLE_PIECE_BYTES, 0], ids=["whole", "blocks"])
-
 
 def write_file(path, text):
     path.parent.mkdir(exist_ok=True)
@@ -29,18 +27,16 @@ def write_file(path, text):
     return str(path)
 
 
-@either_reader
-def test_columns_are_bound_by_name_and_text_is_kept(spark, tmp_path, limit):
+def test_columns_are_bound_by_name_and_text_is_kept(spark, tmp_path):
     text = '\ufeff,my.note,id\r\n0," a ""b"",\r\nc\\",12.0\r\n\r\n1,N/A, 9007199254740993 \n2,x'
-    rows = read_csv(spark, write_file(tmp_path / "t.csv", text), DECLARED, limit)
+    rows = read_csv(spark, write_file(tmp_path / "t.csv", text), DECLARED)
     assert rows.dtypes == [("my.note", "string"), ("id", "bigint"), ("price", "double")]
     assert tuples(rows) == [
         (None, 2**53 + 1, None), (' a "b",\r\nc\\', 12, None), ("x", None, None)
     ]
 
 
-@either_reader
-def test_each_piece_has_its_own_header(spark, tmp_path, limit):
+def test_each_piece_has_its_own_header(spark, tmp_path):
     pieces = {
         "a.csv": "id,price\n1,2.5\n",
         "b.csv": "price,ID,id\n3.5,x,2\n",
@@ -49,11 +45,10 @@ def test_each_piece_has_its_own_header(spark, tmp_path, limit):
     }
     for name, text in pieces.items():
         write_file(tmp_path / "t.csv" / name, text)
-    rows = read_csv(spark, str(tmp_path / "t.csv"), DECLARED, limit)
+    rows = read_csv(spark, str(tmp_path / "t.csv"), DECLARED)
     assert tuples(rows, "id", "price", "ID_") == [(1, 2.5, None), (2, 3.5, "x")]
 
 
-@either_reader
 @pytest.mark.parametrize(
     ("text", "reason"),
     [
@@ -62,39 +57,58 @@ def test_each_piece_has_its_own_header(spark, tmp_path, limit):
         ("id,price\n1,2\n1,2,\n", "too_many_fields"),
     ],
 )
-def test_unfit_files_are_refused(spark, tmp_path, limit, text, reason):
+def test_unfit_files_are_refused(spark, tmp_path, text, reason):
     with pytest.raises(RefusedFileError, match=reason):
-        read_csv(spark, write_file(tmp_path / "t.csv", text), DECLARED, limit)
+        read_csv(spark, write_file(tmp_path / "t.csv", text), DECLARED)
 
 
-@either_reader
-def test_a_header_alone_is_an_empty_table(spark, tmp_path, limit):
-    assert read_csv(spark, write_file(tmp_path / "t.csv", "id,price\n"), DECLARED, limit).isEmpty()
+def test_a_header_alone_is_an_empty_table(spark, tmp_path):
+    assert read_csv(spark, write_file(tmp_path / "t.csv", "id,price\n"), DECLARED).isEmpty()
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_records_that_span_lines_survive_being_read_in_blocks(spark, configure, tmp_path):
+def test_records_that_span_lines_are_whole_in_a_file_larger_than_a_partition(spark, configure, tmp_path):
     notes = [*TEXTS, "line\n\n" * 400, 'a\n"b"\n""\nc'] * 8
     text = io.StringIO()
     csv.writer(text).writerows([("id", "notes"), *enumerate(notes)])
     configure({"spark.sql.files.maxPartitionBytes": "1500"})
-    rows = read_csv(spark, write_file(tmp_path / "t.csv", text.getvalue()), DECLARED, 0)
+    rows = read_csv(spark, write_file(tmp_path / "t.csv", text.getvalue()), DECLARED)
     expected = [(row["id"], row["notes"]) for row in plain_rules.load(text.getvalue())]
     assert tuples(rows, "id", "notes") == expected
 
 
 @pytest.mark.usefixtures("many_partitions")
-@either_reader
-def test_a_quote_within_an_unquoted_field_is_ordinary(spark, configure, tmp_path, limit):
+def test_a_quote_within_an_unquoted_field_is_ordinary(spark, configure, tmp_path):
     fields = ['9" pie', 'a""', "plain", '"one\n"', '"\n,""\n"', '",\nb,"', '""', '"""\n"""']
     pairs = random.Random(4).choices(list(itertools.product(fields, fields)), k=300)
     text = "id,notes,name\n" + "".join(f"{n},{a},{b}\n" for n, (a, b) in enumerate(pairs))
     configure({"spark.sql.files.maxPartitionBytes": "700"})
-    rows = read_csv(spark, write_file(tmp_path / "t.csv", text), DECLARED, limit)
+    rows = read_csv(spark, write_file(tmp_path / "t.csv", text), DECLARED)
     expected = [(row["id"], row["notes"], row["name"]) for row in plain_rules.load(text)]
     assert tuples(rows, "id", "notes", "name") == expected
 
 
+@pytest.mark.parametrize("records", [30, 36_000])
+@pytest.mark.parametrize("broken", ['2,"oops', '"2,oops'])
+def test_an_unclosed_quote_is_refused_whatever_the_files_size(spark, tmp_path, broken, records):
+    text = f"id,notes\n1,fine\n{broken}\n" + f"3,{'x' * 1000}\n" * records
+    with pytest.raises(RefusedFileError, match="broken_quote"):
+        read_csv(spark, write_file(tmp_path / "t.csv", text), DECLARED)
+
+
+def test_any_text_is_read_back_exactly_under_mixed_line_ends(spark, tmp_path):
+    chance, text = random.Random(0), io.StringIO()
+    text.write("id,notes,name\n")
+    for number in range(60_000):
+        fields = ("".join(chance.choices('a ,"\r\n\\#\té', k=chance.randrange(30))) for _ in "ab")
+        line = io.StringIO()
+        csv.writer(line).writerow([number, *fields])
+        text.write(line.getvalue()[:-2] + chance.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"]))
+    rows = read_csv(spark, write_file(tmp_path / "t.csv", text.getvalue()), DECLARED)
+    expected = {(row["id"], row["notes"], row["name"]) for row in plain_rules.load(text.getvalue())}
+    assert in_order(set(tuples(rows, "id", "notes", "name")) ^ expected)[:6] == []
+
+
 def test_a_field_of_millions_of_characters_is_read_whole(spark, tmp_path):
     path = write_file(tmp_path / "t.csv", 'id,notes\n1,"' + 'a,""\n' * 1_000_000 + '"\n')
     assert read_csv(spark, path, DECLARED).first().notes == 'a,"\n' * 1_000_000
