@@ -18,9 +18,6 @@ from tablemend.sources.folders import read_table
 from tablemend.sources.schemas import pick
 from tablemend.sources.scratch import materialize, output_folder
 
-# Names further apart than this are simply far apart, which makes comparing long ones cheap.
-_FAR_APART_EDITS = 16
-
 
 def learn_dish_matches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
@@ -38,7 +35,7 @@ def learn_dish_matches(
         "pair_id",
         "same_dish",
         (F.isnotnull("same_dish") & chosen).alias("held_out"),
-        _features(F.col("a"), F.col("b")).alias("features"),
+        pair_features(F.col("a"), F.col("b")).alias("features"),
     )
     pairs = materialize(pairs, "pairs").withColumn("features", array_to_vector("features"))
 
@@ -69,18 +66,13 @@ def _described_dishes(dishes: DataFrame) -> DataFrame:
     return materialize(described.select("id", description.alias("dish")), "dishes")
 
 
-def _features(one: Column, other: Column) -> Column:
+def pair_features(one: Column, other: Column) -> Column:
     """How two dishes differ. No feature changes when they are swapped."""
-
-    def edits(left: Column, right: Column) -> Column:
-        # The distance is -1 beyond the limit, which wraps around to one more than the limit.
-        return F.pmod(F.levenshtein(left, right, _FAR_APART_EDITS), F.lit(_FAR_APART_EDITS + 2))
-
     only_one = F.array_except(one.words, other.words)
     only_other = F.array_except(other.words, one.words)
-    in_order = edits(one.text, other.text)
+    in_order = F.levenshtein(one.text, other.text)
     in_any_order = F.least(
-        in_order, edits(F.array_join(only_one, ""), F.array_join(only_other, ""))
+        in_order, F.levenshtein(F.array_join(only_one, ""), F.array_join(only_other, ""))
     )
     all_words = F.size(F.array_union(one.words, other.words))
     features = [

@@ -5,8 +5,9 @@ import random
 from statistics import mean, median
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablemend.learning.dish_matches import learn_dish_matches
+from tablemend.learning.dish_matches import learn_dish_matches, pair_features
 from tablemend.learning.menu_years import learn_menu_years
 from tablemend.learning.prices import learn_item_prices, learn_price_anomalies
 from tablemend.sources.schemas import TABLES
@@ -142,3 +143,12 @@ def test_a_single_known_year_is_predicted_for_all(spark, odd_dir, tmp_path):
     assert {
         round(row.predicted_year) for row in learn_menu_years(spark, one_year).collect()
     } == {1950}
+
+
+def test_long_names_are_compared_whole(spark):
+    def dish(name):
+        return F.expr(f"struct('{name}' text, array('{name}') words, array() numbers, 1 year, 1 log_price)")
+
+    for edits in (17, 1000):
+        features = pair_features(dish("a" * 1000), dish("b" * edits + "a" * (1000 - edits)))
+        assert spark.range(1).select(features[3]).first()[0] == edits / 1000
