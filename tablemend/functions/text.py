@@ -23,6 +23,12 @@ def word_set_key(text: ColumnLike) -> Column:
     return F.nullif(F.array_join(word_set(text), " "), F.lit(""))
 
 
+def wording_key(text: ColumnLike) -> Column:
+    """A key that ignores case, punctuation and spacing, but not word order or combining marks."""
+    in_order = F.regexp_extract_all(F.lower(column(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.nullif(F.array_join(in_order, " "), F.lit(""))
+
+
 def spelling_key(text: ColumnLike) -> Column:
     """Lower-cased text with single spaces for blanks and line breaks; null if nothing is left."""
     single_spaced = F.regexp_replace(F.lower(column(text)), r"[ \t\r\n]+", " ")

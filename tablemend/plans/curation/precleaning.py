@@ -15,7 +15,7 @@ from tablemend.functions.text import (
     sentence_case,
     tidy_name,
     tidy_prose,
-    word_set_key,
+    wording_key,
 )
 from tablemend.functions.times import record_time
 from tablemend.operators import salted
@@ -42,9 +42,9 @@ def preclean_raw_tables(
     """Tidy the raw tables into a folder that the cleaning can read, and list every changed cell.
 
     Repeated rows are reduced to one, and no other row is dropped. Text loses its padding, and
-    words for "missing" become null. Names with the same words take their commonest spelling.
-    Dates become ``YYYY-MM-DD`` and times ``YYYY-MM-DD HH:MM:SS UTC``; text that is neither is
-    left for the audit to find.
+    words for "missing" become null. Names that differ only in case, spacing or punctuation take
+    their commonest spelling. Dates become ``YYYY-MM-DD`` and times ``YYYY-MM-DD HH:MM:SS UTC``;
+    text that is neither is left for the audit to find.
     """
     folder = output_folder(spark, data_dir, output_dir)
     data = load_dataset(spark, data_dir)
@@ -65,7 +65,7 @@ def _unify_spellings(rows: DataFrame, names: list[str]) -> DataFrame:
     unified = rows
     for name in names:
         usual = _usual_spellings(rows, name, NAME_COLUMNS[name])
-        unified, stored = (part.withColumn("_key", word_set_key(name)) for part in (unified, rows))
+        unified, stored = (part.withColumn("_key", wording_key(name)) for part in (unified, rows))
         unified = salted.lookup(unified, usual, ["_key"], "left", stored)
         unified = unified.withColumn(name, F.coalesce("_usual", name)).drop("_key", "_usual")
     return materialize(unified, "unified")
@@ -84,9 +84,9 @@ def _tidy_value(name: str) -> Column:
 
 
 def _usual_spellings(rows: DataFrame, name: str, recase: Callable[[Column], Column]) -> DataFrame:
-    """For each set of words, its commonest spelling; the plainest one if several are as common."""
+    """For each wording, its commonest spelling; the plainest one if several are as common."""
     spellings = rows.groupBy(name).agg(F.count_distinct("id").alias("count"))
-    spellings = spellings.withColumn("_key", word_set_key(name)).dropna()
+    spellings = spellings.withColumn("_key", wording_key(name)).dropna()
     text = F.col(name)
     well_cased = is_mixed_case(text) | (text == recase(text))
     usual = keep_highest(spellings, ["_key"], F.struct(well_cased, "count", -F.length(text), text))

@@ -101,7 +101,7 @@ def test_precleaning_makes_text_dates_and_times_uniform(spark, tmp_path):
         "menu_page": [],
         "menu_item": [dict(id=1, created_at="2012-01-01T10:00:00Z", updated_at="soon")],
         "dish": [
-            dict(id=n, name=name) for n, name in enumerate(["Roast beef", "beef, roast", "TEA"])
+            dict(id=n, name=name) for n, name in enumerate(["Roast beef", "roast, beef", "TEA"])
         ],
     }
     preclean_raw_tables(spark, write_tables(tmp_path / "raw", tables), tmp_path)
@@ -119,6 +119,13 @@ def test_precleaning_makes_text_dates_and_times_uniform(spark, tmp_path):
     assert tidied("dish", "id", "name") == [(0, "Roast beef"), (1, "Roast beef"), (2, "Tea")]
 
 
+def test_precleaning_keeps_names_apart_that_differ_in_word_order_or_marks(spark, tmp_path):
+    names = ["Chocolate milk", "Milk chocolate", "दाल", "दिल", "ปี", "ปู"]
+    dishes = [dict(id=number, name=name) for number, name in enumerate(names)]
+    raw = write_tables(tmp_path, dict.fromkeys(TABLES, []) | {"dish": dishes})
+    assert tuples(preclean_raw_tables(spark, raw)) == []
+
+
 @pytest.mark.parametrize("source", ["small_dir", "odd_dir"])
 def test_precleaning_loses_no_row_settles_at_once_and_saves_items(spark, request, source, tmp_path):
     data_dir = request.getfixturevalue(source)
