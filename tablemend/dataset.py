@@ -7,6 +7,8 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
+from tablemend.operators.joins import FilledKeys
+
 TableSource = DataFrame | Callable[[], DataFrame]
 
 
@@ -19,14 +21,19 @@ class Dataset(Mapping[str, DataFrame]):
     ``scope`` names columns, present in every table, that divide the tables into independent
     datasets, such as one per delivered folder. Checks and repairs add them to every key, which
     lets one Spark job process any number of datasets without any of them seeing another.
+
+    ``filled_ids`` promises that no ``id`` is null, which lets joins drop null references early.
     """
 
-    def __init__(self, tables: Mapping[str, TableSource], scope: Sequence[str] = ()):
+    def __init__(
+        self, tables: Mapping[str, TableSource], scope: Sequence[str] = (), filled_ids: bool = False
+    ):
         self._tables = {
             name: source if isinstance(source, DataFrame) else cache(source)
             for name, source in tables.items()
         }
         self.scope = tuple(scope)
+        self.filled_ids = filled_ids
 
     def __getitem__(self, name: str) -> DataFrame:
         source = self._tables[name]
@@ -43,7 +50,7 @@ class Dataset(Mapping[str, DataFrame]):
 
     def replace(self, **tables: TableSource) -> Dataset:
         """The same dataset with some tables added or exchanged."""
-        return Dataset({**self._tables, **tables}, self.scope)
+        return Dataset({**self._tables, **tables}, self.scope, self.filled_ids)
 
     def transform(self, function: Callable[[DataFrame], DataFrame]) -> Dataset:
         """The dataset with ``function`` applied to every table."""
@@ -51,7 +58,7 @@ class Dataset(Mapping[str, DataFrame]):
         def transformed(name: str) -> DataFrame:
             return function(self[name])
 
-        return Dataset({name: partial(transformed, name) for name in self}, self.scope)
+        return self.replace(**{name: partial(transformed, name) for name in self})
 
     def key(self, *columns: str) -> list[str]:
         """Grouping columns that stay within the scope."""
@@ -59,4 +66,5 @@ class Dataset(Mapping[str, DataFrame]):
 
     def link(self, column: str, other_column: str = "id") -> dict[str, str]:
         """Join keys, left column to right column, that stay within the scope."""
-        return {**{name: name for name in self.scope}, column: other_column}
+        keys = {**{name: name for name in self.scope}, column: other_column}
+        return FilledKeys(keys) if self.filled_ids and list(keys.values()) == ["id"] else keys

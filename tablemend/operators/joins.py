@@ -24,6 +24,10 @@ from tablemend.functions.names import quoted
 JoinKeys = Mapping[str, str] | Sequence[str]
 
 
+class FilledKeys(dict[str, str]):
+    """Join keys whose right-hand columns are never null, so that a null key matches nothing."""
+
+
 def key_pairs(keys: JoinKeys) -> dict[str, str]:
     """Join keys as a mapping from left to right column; a list means the same names on both."""
     return dict(keys) if isinstance(keys, Mapping) else {name: name for name in keys}
@@ -38,9 +42,15 @@ def lookup(rows: DataFrame, other: DataFrame, keys: JoinKeys, how: str = "inner"
     pairs = key_pairs(keys)
     hidden = {right: f"_join_key_{number}" for number, right in enumerate(pairs.values())}
     condition = " AND ".join(f"{quoted(left)} <=> {hidden[right]}" for left, right in pairs.items())
-    return rows.join(other.withColumnsRenamed(hidden), F.expr(condition), how).drop(
-        *hidden.values()
-    )
+    joined = matchable(rows, keys, how).join(other.withColumnsRenamed(hidden), F.expr(condition), how)
+    return joined.drop(*hidden.values())
+
+
+def matchable(rows: DataFrame, keys: JoinKeys, how: str) -> DataFrame:
+    """``rows`` without the null keys that a join would shuffle to one task only to drop them."""
+    if isinstance(keys, FilledKeys) and how in ("inner", "left_semi"):
+        return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in keys))
+    return rows
 
 
 def matching(rows: DataFrame, other: DataFrame, keys: JoinKeys) -> DataFrame:

@@ -12,12 +12,12 @@ skipped for a stream, and if either side is within Spark's broadcast limit.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.functions.names import quoted
+from tablemend.functions.names import column, quoted
 from tablemend.operators import joins
 from tablemend.operators.joins import JoinKeys, distinct_keys, key_pairs
 
@@ -39,20 +39,19 @@ def lookup(
 
     If ``rows`` is costly to compute, hot keys are sought in the ``stored`` table it comes from.
     """
-    pairs = key_pairs(keys)
+    pairs, rows = key_pairs(keys), joins.matchable(rows, keys, how)
     stored = rows if stored is None else stored
     unsalted = rows.isStreaming or _is_small(stored) or _is_small(other)
     hot = None if unsalted else _hot_keys(stored, list(pairs))
     if hot is None:
         return joins.lookup(rows, other, pairs, how)
 
-    def with_salt(side: DataFrame, names: Sequence[str], salt: str) -> DataFrame:
-        marked = joins.lookup(side, F.broadcast(hot), dict(zip(names, pairs)), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
+    def with_salts(side: DataFrame, names: Iterable[str]) -> DataFrame:
+        return joins.lookup(side, F.broadcast(hot), dict(zip(names, pairs)), "left")
 
-    # Unlike a random number, a row's partition is the same when a lost task is run again.
-    rows = with_salt(rows, list(pairs), "spark_partition_id() % coalesce(_salts, 1)")
-    other = with_salt(other, list(pairs.values()), "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    other = with_salts(other, pairs.values()).withColumn("_salt", every_salt).drop("_salts")
+    rows = _dealt_in_turn(with_salts(rows, pairs))
     return joins.lookup(rows, other, {**pairs, "_salt": "_salt"}, how).drop("_salt")
 
 
@@ -66,6 +65,20 @@ def unmatched(rows: DataFrame, other: DataFrame, keys: JoinKeys) -> DataFrame:
     return lookup(rows, distinct_keys(other, keys), keys, "left_anti")
 
 
+def _dealt_in_turn(rows: DataFrame) -> DataFrame:
+    """Give the hot rows of each partition one ``_salt`` after another, copies included.
+
+    They are sorted by their content first, so a task that is run again deals the same rows to the
+    same salts, even if they reach it in another order.
+    """
+    content = F.xxhash64(
+        *(F.to_json(F.struct(column(n))) if "map<" in kind else column(n) for n, kind in rows.dtypes)
+    )
+    turn = F.expr("(monotonically_increasing_id() + spark_partition_id()) % coalesce(_salts, 1)")
+    ordered = rows.withColumn("_salt", F.when(F.isnotnull("_salts"), content))
+    return ordered.sortWithinPartitions("_salt").withColumn("_salt", turn).drop("_salts")
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with more than an average task's rows, and their numbers of ``_salts``; or None.
 

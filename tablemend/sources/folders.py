@@ -29,14 +29,19 @@ def read_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table from Parquet or, failing that, from CSV, with NaN as null."""
-    if table in CSV_NAMES and not files.exists(spark, parquet_path(folder, table)):
+    if _is_csv(spark, folder, table):
         return read_csv(spark, files.child(folder, CSV_NAMES[table]), DECLARED_COLUMNS[table])
     return without_nan(read_parquet(spark, folder, table))
 
 
 def open_dataset(spark: SparkSession, folder: str, tables: Sequence[str] = TABLES) -> Dataset:
-    """The named tables of a folder, by default the four menu tables, each opened on first use."""
-    return Dataset({table: partial(read_table, spark, folder, table) for table in tables})
+    """The named tables of a folder, by default the four menu tables, each opened on first use.
+
+    In Parquet menu tables ``id`` is a primary key and never null. In CSV files it may be missing.
+    """
+    filled_ids = all(table in CSV_NAMES and not _is_csv(spark, folder, table) for table in tables)
+    sources = {table: partial(read_table, spark, folder, table) for table in tables}
+    return Dataset(sources, filled_ids=filled_ids)
 
 
 def load_dataset(spark: SparkSession, folder: str, tables: Sequence[str] = TABLES) -> Dataset:
@@ -90,9 +95,13 @@ def write_csv_dataset(
     return _write_all(spark, data, write)
 
 
+def _is_csv(spark: SparkSession, folder: str, table: str) -> bool:
+    return table in CSV_NAMES and not files.exists(spark, parquet_path(folder, table))
+
+
 def _opened(spark: SparkSession, data: Dataset) -> Dataset:
     tables = run_together(spark, [partial(data.__getitem__, table) for table in data])
-    return Dataset(dict(zip(data, tables)), data.scope)
+    return data.replace(**dict(zip(data, tables)))
 
 
 def _write_all(
@@ -101,4 +110,4 @@ def _write_all(
     # All tables are opened first, so that one that cannot be read stops every write.
     tables = _opened(spark, data)
     written = run_together(spark, [partial(write, *entry) for entry in tables.items()])
-    return Dataset(dict(zip(data, written)), data.scope)
+    return data.replace(**dict(zip(data, written)))

@@ -1,5 +1,7 @@
 """The copies of one row are spread over tasks by their number, without adaptive execution."""
 
+from statistics import median
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +68,25 @@ def test_a_third_of_the_items_as_copies_do_not_meet_in_one_task(spark, job):
     assert fullest_task(job(data)) < ROWS / 6
 
 
+@pytest.mark.usefixtures("large_run")
+def test_copies_that_lie_in_one_file_are_spread_too(spark, tmp_path):
+    ids = spark.range(0, ROWS, 1, 3).selectExpr(f"if(id < {ROWS // 3}, 0, id) AS id")
+    ids.write.parquet(str(tmp_path / "ids"))
+    joined = salted.matching(spark.read.parquet(str(tmp_path / "ids")), spark.range(ROWS), ["id"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == ROWS and max(sizes) < 3 * median(sizes)
+
+
+@pytest.mark.usefixtures("large_run")
+def test_salts_do_not_depend_on_the_order_in_which_rows_reach_a_task(spark):
+    def placed(*bounds):
+        rows = spark.range(*bounds, 1).selectExpr("id", "0L AS key", "map(id, 1) AS unhashable")
+        joined = salted.matching(rows, spark.range(8000), {"key": "id"})
+        return tuples(joined, "id", F.spark_partition_id())
+
+    assert placed(0, 8002, 1) == placed(8001, -1, -1)
+
+
 @pytest.mark.usefixtures("large_run")
 def test_lost_tasks_send_their_rows_to_the_same_places_again(spark):
     rows = spark.range(0, 8000, 1, 7).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
