@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tablemend.functions.missing import fails, or_zero
 from tablemend.functions.names import quoted
 from tablemend.operators import salted
+from tablemend.operators.joins import distinct_keys, lookup
+from tablemend.sources.scratch import materialize
 
 # Three keys per word cost 2.7 bytes each, and let about 0.15% of absent keys pass as present.
 KEYS_PER_WORD = 3
@@ -44,15 +46,19 @@ def build_filter(rows: DataFrame, key: str) -> DataFrame:
 
 
 def certainly_absent(rows: DataFrame, key: str, summary: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is null or certainly not among the keys of ``summary``."""
+    """The rows whose ``key`` is null or certainly not among the keys of ``summary``.
+
+    Only the distinct keys probe the summary. Where the absent ones are few, Spark broadcasts them,
+    and the rows are not shuffled at all.
+    """
     layout = summary.select("shards").first()
     if layout is None:
         return rows
-    address = _address(key, layout.shards)
-    addressed = rows.withColumns(address)
-    probed = salted.lookup(addressed, summary.drop("shards"), {"_shard": "shard"}, "left")
+    addressed = distinct_keys(rows, [key]).withColumns(_address(key, layout.shards))
+    probed = lookup(addressed, summary.drop("shards"), {"_shard": "shard"}, "left")
     present = F.col(key).isNotNull() & F.expr("(words[_word] & _bits) = _bits")
-    return probed.where(fails(present)).drop("words", *address)
+    absent = materialize(probed.where(fails(present)).select(key), "absent")
+    return salted.lookup(rows, absent, [key], "left_semi")
 
 
 def _address(key: str, shards: int) -> dict[str, Column]:

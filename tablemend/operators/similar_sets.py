@@ -121,12 +121,15 @@ def _prefixes(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame
 def _candidates(prefixes: DataFrame, least: Fraction) -> DataFrame:
     """Pairs of a smaller set ``a`` and a larger set ``b`` that no filter rules out."""
     described = F.struct("size", "set", "remaining", *_BITMAP)
+    # An element that is in every set is in few prefixes, and only those meet here.
+    crowds = prefixes.groupBy("element").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    prefixes = lookup(prefixes, crowds, ["element"])
     smaller = prefixes.where(_is_enough("remaining", "2 * size", least))
     pairs = tiled_join(
-        prefixes.select("element", "frequency", described.alias("b")),
-        smaller.select("element", "frequency", described.alias("a")),
+        prefixes.select("element", "crowd", described.alias("b")),
+        smaller.select("element", "crowd", described.alias("a")),
         key="element",
-        group_size="frequency",
+        group_size="crowd",
     )
     sizes = "a.size + b.size"
     differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _BITMAP)
