@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,11 +13,13 @@ Job = Callable[..., DataFrame]
 
 JOB_PACKAGES = ("tablemend.plans", "tablemend.streaming", "tablemend.learning")
 
+_REQUIRED_PARAMETERS = (["spark", "data_dir"], ["spark", "data_dir", "other_dir"])
 
-def all_jobs() -> dict[str, Job]:
-    """The jobs of all modules in ``JOB_PACKAGES``."""
+
+def all_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Job]:
+    """The jobs of all modules in the given packages."""
     jobs = {}
-    for package in map(importlib.import_module, JOB_PACKAGES):
+    for package in map(importlib.import_module, packages):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
             jobs |= {
@@ -33,4 +35,4 @@ def _is_job(function: Callable, module: str) -> bool:
     required = [
         name for name, given in signature.parameters.items() if given.default is given.empty
     ]
-    return required == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+    return required in _REQUIRED_PARAMETERS and signature.return_annotation == "DataFrame"

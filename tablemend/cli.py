@@ -5,9 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
-from typing import get_args, get_type_hints
+from typing import get_args, get_origin, get_type_hints
 
-from tablemend.catalog import Job, all_jobs
+from tablemend.catalog import JOB_PACKAGES, Job, all_jobs
 from tablemend.errors import DataError
 from tablemend.session import build_session
 from tablemend.sources.scratch import materialize
@@ -16,9 +16,9 @@ from tablemend.sources.scratch import materialize
 CONDITION_MET = 3
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the start of its result."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
+    """Run one job of the ``packages`` and print the start of its result."""
+    jobs = all_jobs(packages)
     parser = _parser(jobs)
     options = vars(parser.parse_args(arguments))
     job = jobs[options.pop("job")]
@@ -60,12 +60,17 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
-    """One option for each parameter of the job that has a default."""
+    """An option for each further parameter of the job, or an argument if it has no default."""
     hints = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+        if parameter.default is parameter.empty:
+            command.add_argument(name, help="the folder to compare with")
+            continue
         kind = (*get_args(hints[name]), hints[name])[0]
         flag = "--" + name.replace("_", "-")
         reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+        if get_origin(hints[name]) is Sequence:
+            reading["nargs"] = "+"
         command.add_argument(
             flag, default=parameter.default, help="default: %(default)s", **reading
         )

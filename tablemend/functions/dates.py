@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablemend.functions.names import ColumnLike, column
+from tablemend.functions.times import time_in_format
 
 # The days that a 64-bit nanosecond clock can hold. Outside them a year is taken as mistyped.
 USABLE_DAYS = (date(1677, 9, 22), date(2262, 4, 11))
@@ -64,6 +65,16 @@ def date_in_any_form(text: ColumnLike) -> Column:
     return F.when(F.year(day) > 0, day)
 
 
+def date_in_format(text: ColumnLike, declared: str) -> Column:
+    """The usable day of text in one of ``DATE_FORMS``, given by name, or in a Spark pattern."""
+    text = column(text)
+    if declared in DATE_FORMS:
+        day = F.when(text.rlike(DATE_FORMS[declared]), date_in_any_form(text))
+    else:
+        day = time_in_format(text, declared).cast("date")
+    return F.when(is_usable_day(day), day)
+
+
 def decade_of(year: ColumnLike) -> Column:
     """A year rounded down to a multiple of ten."""
     year = column(year)

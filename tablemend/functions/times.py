@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,20 @@ def record_time(text: ColumnLike) -> Column:
     return F.when(text.rlike(RECORD_TIME_PATTERN), local_part.try_cast("timestamp_ntz"))
 
 
+def time_in_format(text: ColumnLike, pattern: str) -> Column:
+    """Like ``record_time``, for a Spark datetime pattern. One that names no zone means UTC."""
+    text = column(text)
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
+        text, pattern = F.concat(text, F.lit("|Z")), f"{pattern}|X"
+    return in_utc(F.try_to_timestamp(text, F.lit(pattern)))
+
+
+def in_utc(timestamp: ColumnLike) -> Column:
+    """A ``timestamp`` as a UTC ``timestamp_ntz``, whatever the session's zone."""
+    elapsed = F.unix_micros(column(timestamp)) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + elapsed
+
+
 def is_malformed_time(text: ColumnLike) -> Column:
     """True for text that is present but is no record time. Null is missing, not malformed."""
     return column(text).isNotNull() & record_time(text).isNull()

@@ -136,9 +136,10 @@ def _with_weighed_parents(
 class Condition(Check):
     """The SQL predicate ``holds`` is true of every row.
 
-    The predicate may use the columns of ``parents``. It is then tested on every combination of
-    a row and its parents' rows, and not at all on a row that lacks one of them. Naming the row's
-    own ``columns`` that it uses lets a count combine equal rows before it joins.
+    The predicate may use the columns of ``parents``, which hide the row's own of the same names.
+    It is then tested on every combination of a row and its parents' rows, and not at all on a row
+    that lacks one of them. Naming the row's own ``columns`` that it uses lets a count combine equal
+    rows before it joins.
 
     ``rows`` derives the rows to test where they need more than the table holds, such as parsed
     times. With ``once_per``, rows that agree in those columns offend only once. With
@@ -177,7 +178,8 @@ class Condition(Check):
         return rows.where(self.is_violated()).select(*data.key(*by), violations)
 
     def _own_rows(self, data: Dataset) -> DataFrame:
-        return without_nan(self.rows(data) if self.rows else data[self.table])
+        rows = self.rows(data) if self.rows else data[self.table]
+        return without_nan(rows.drop(*(name for parent in self.parents for name in parent.columns)))
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,8 @@ copies first, and restoring them last, forms only the pairs that the result has
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,17 @@ def count_copies(rows: DataFrame, count: str) -> DataFrame:
     return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias(count))
 
 
-def restore_copies(rows: DataFrame, count: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Each row as many times as its positive ``count`` says, without that column."""
+def restore_copies(
+    rows: DataFrame, count: str, block_rows: int = BLOCK_ROWS, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Each row as many times as its positive ``count`` says, without that column.
+
+    With ``spread_by``, the blocks are first dealt out to tasks by those columns and their number.
+    """
     last = f"{quoted(count)} - 1"
     blocks = f"explode(sequence(0L, {last}, {block_rows:d}L)) AS _block"
     copies = f"explode(sequence(0L, least({last} - _block, {block_rows - 1:d}))) AS _copy"
-    return rows.selectExpr("*", blocks).selectExpr("*", copies).drop(count, "_block", "_copy")
+    rows = rows.selectExpr("*", blocks)
+    if spread_by:
+        rows = rows.repartition(*map(quoted, spread_by), "_block")
+    return rows.selectExpr("*", copies).drop(count, "_block", "_copy")

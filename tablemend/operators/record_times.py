@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablemend.errors import MalformedTimeError
 from tablemend.functions.missing import any_of
 from tablemend.functions.names import column
-from tablemend.functions.times import is_malformed_time, record_time
+from tablemend.functions.times import in_utc, is_malformed_time, record_time
 
 MALFORMED_TIME_MESSAGE = "malformed record time"
 
@@ -21,8 +21,7 @@ def instant(rows: DataFrame, name: str) -> Column:
     if kind == "string":
         return record_time(name)
     if kind == "timestamp":
-        elapsed = F.unix_micros(column(name)) * F.expr("INTERVAL 1 MICROSECOND")
-        return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + elapsed
+        return in_utc(name)
     return column(name).cast("timestamp_ntz")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablemend.dataset import Dataset
 from tablemend.operators.checks import Check, Condition, ForeignKey, Parent, Unique
 from tablemend.operators.record_times import parse_times
-from tablemend.plans.menus import BOUNDS, MENU_DATES, PLACE, PLAUSIBLE_YEARS, dishes_with
+from tablemend.plans.menus import BOUNDS, MENU_DATES, PLACE, PLAUSIBLE_YEARS, YEARS, dishes_with
 from tablemend.sources.folders import load_dataset, open_dataset
 from tablemend.sources.schemas import RECORD_TIMES
 
@@ -61,7 +61,7 @@ def menu_checks(years: tuple[int, int] = PLAUSIBLE_YEARS) -> list[Check]:
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every item row that shares its dish and page with another row."""
-    return _offending_ids(spark, data_dir, DUPLICATE_KEYS)
+    return _offending_ids(spark, data_dir, DUPLICATE_KEYS, *PLACE)
 
 
 def check_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,42 +69,52 @@ def check_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A malformed time fails the job.
     """
-    return _offending_ids(spark, data_dir, TIME_ORDER)
+    return _offending_ids(spark, data_dir, TIME_ORDER, *RECORD_TIMES)
 
 
 def check_page_menu_fk(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the page rows whose menu does not exist."""
-    return _offending_ids(spark, data_dir, PAGE_MENU_FK)
+    return _offending_ids(spark, data_dir, PAGE_MENU_FK, "menu_id")
 
 
 def check_item_page_fk(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the item rows whose page does not exist. The page's own menu is not tested."""
-    return _offending_ids(spark, data_dir, ITEM_PAGE_FK)
+    return _offending_ids(spark, data_dir, ITEM_PAGE_FK, "menu_page_id")
 
 
 def check_item_dish_fk(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the item rows whose dish does not exist."""
-    return _offending_ids(spark, data_dir, ITEM_DISH_FK)
+    return _offending_ids(spark, data_dir, ITEM_DISH_FK, "dish_id")
 
 
-def check_date_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_date_validity(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int = PLAUSIBLE_YEARS[0],
+    last_year: int = PLAUSIBLE_YEARS[1],
+) -> DataFrame:
     """List, once each, the dishes whose years are implausible or disagree with their menus."""
-    return _offending_ids(spark, data_dir, date_validity())
+    return _offending_ids(spark, data_dir, date_validity((first_year, last_year)), *YEARS)
 
 
-def check_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_year_range(
+    spark: SparkSession,
+    data_dir: str,
+    first_year: int = PLAUSIBLE_YEARS[0],
+    last_year: int = PLAUSIBLE_YEARS[1],
+) -> DataFrame:
     """List the dish rows whose years are missing, implausible or in the wrong order."""
-    return _offending_ids(spark, data_dir, year_range())
+    return _offending_ids(spark, data_dir, year_range((first_year, last_year)), *YEARS)
 
 
 def check_year_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dish rows whose years are not those of their earliest and latest dated menu."""
-    return _offending_ids(spark, data_dir, YEAR_CONSISTENCY)
+    return _offending_ids(spark, data_dir, YEAR_CONSISTENCY, *YEARS)
 
 
 def check_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the items whose price is not known to be within bounds, once per row of their dish."""
-    return _offending_ids(spark, data_dir, PRICE_BOUNDS)
+    return _offending_ids(spark, data_dir, PRICE_BOUNDS, "dish_id", "price")
 
 
 def dish_date_extent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,5 +122,8 @@ def dish_date_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dated_dishes(load_dataset(spark, data_dir))
 
 
-def _offending_ids(spark: SparkSession, data_dir: str, check: Check) -> DataFrame:
-    return check.offenders(open_dataset(spark, data_dir)).select("id")
+def _offending_ids(spark: SparkSession, data_dir: str, check: Check, *tested: str) -> DataFrame:
+    """A salted join looks at whole rows, so the table is narrowed to the ``tested`` columns first."""
+    data = open_dataset(spark, data_dir)
+    narrowed = data.replace(**{check.table: data[check.table].select("id", *tested)})
+    return check.offenders(narrowed).select("id")

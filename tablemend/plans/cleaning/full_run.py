@@ -2,34 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablemend.dataset import Dataset
-from tablemend.operators.audit import audit, compare_audits
+from tablemend.functions.dates import usable_date
+from tablemend.operators import salted
+from tablemend.operators.audit import compare_audits
 from tablemend.operators.extents import merge_spans
-from tablemend.operators.joins import lookup, matching
+from tablemend.operators.joins import lookup
 from tablemend.operators.record_times import require_wellformed_times
-from tablemend.operators.repairs import fill_span
-from tablemend.plans.auditing.checks import menu_checks
+from tablemend.operators.repairs import fill_span, fit_to_bounds
+from tablemend.plans.auditing.counts import audit_menus
 from tablemend.plans.auditing.reports import in_check_order
 from tablemend.plans.cleaning import steps
+from tablemend.plans.formats import in_standard_formats
 from tablemend.plans.menus import (
     BOUNDS,
     ITEM_PRICES,
     MENU_DATES,
-    PLACE,
     YEARS,
     dishes_with,
     distinct_rows,
-    with_bounds,
+    hide_other_columns,
+    menu_dates,
+    reveal_other_columns,
 )
 from tablemend.session import run_together
-from tablemend.sources.folders import load_dataset, write_csv_dataset
+from tablemend.sources.folders import load_dataset, write_csv_dataset, write_parquet_dataset
 from tablemend.sources.schemas import RECORD_TIMES, pick
 from tablemend.sources.scratch import materialize, output_folder
 
+_PARENT_COLUMNS = ("menu_id", *YEARS, *BOUNDS)
+
 
 def clean(data: Dataset, ambiguous_ids: bool = False) -> Dataset:
     """The dataset after all of ``steps.STEPS``, computed with fewer passes over the items.
@@ -42,23 +50,7 @@ def clean(data: Dataset, ambiguous_ids: bool = False) -> Dataset:
     The dishes are computed now; the other tables stay lazy. Raises ``MalformedTimeError`` if any
     item has a malformed time, even one that the repairs would drop.
     """
-    dishes = steps.years_from_menu_dates(dishes_with(data, MENU_DATES, ITEM_PRICES))
-    dishes = fill_span(dishes, BOUNDS, ITEM_PRICES).distinct()
-    given_items = data["menu_item"]
-    _, repaired_dishes = run_together(
-        dishes.sparkSession,
-        [
-            lambda: require_wellformed_times(given_items, RECORD_TIMES),
-            lambda: materialize(dishes, "dishes"),
-        ],
-    )
-    data = data.replace(menu_item=steps.repair_time_order(data), dish=repaired_dishes)
-    if ambiguous_ids:
-        items = _priced_items(data.replace(menu_item=data["menu_item"].distinct()))
-        items = steps.dedup_keep_latest(data.replace(menu_item=items))
-    else:
-        items = _priced_items(_one_row_per_place_and_dish(data))
-    return data.replace(menu_page=partial(steps.drop_pages_without_menu, data), menu_item=items)
+    return _as_given(_clean_with_parents(data, ambiguous_ids))
 
 
 def clean_dataset(
@@ -70,13 +62,13 @@ def clean_dataset(
     ``sort_items`` writes the items in id order, at the cost of one more shuffle.
     """
     folder = output_folder(spark, data_dir, output_dir)
+    cleaned = _clean_with_parents(load_dataset(spark, data_dir))
+    items = materialize(cleaned["menu_item"], "items")
     order_by = {"menu_item": ["id"]} if sort_items else None
-    written = write_csv_dataset(spark, clean(load_dataset(spark, data_dir)), folder, order_by)
-    pages = distinct_rows(written, "menu_page", "menu_id")
-    items = lookup(written["menu_item"], pages, {"menu_page_id": "id"})
-    items = lookup(items, distinct_rows(written, "dish", *YEARS, *BOUNDS), {"dish_id": "id"})
-    item_columns = ("id", "menu_page_id", "menu_id", "dish_id", "price", *RECORD_TIMES)
-    return pick(items, *item_columns, "xpos", "ypos", *YEARS, *BOUNDS)
+    write_csv_dataset(spark, _as_given(cleaned.replace(menu_item=items)), folder, order_by)
+
+    listed = ("id", "menu_page_id", "menu_id", "dish_id", "price", *RECORD_TIMES, "xpos", "ypos")
+    return pick(reveal_other_columns(items, only=("xpos", "ypos")), *listed, *YEARS, *BOUNDS)
 
 
 def audit_before_after(
@@ -84,30 +76,98 @@ def audit_before_after(
 ) -> DataFrame:
     """Clean a dataset into CSV files, and audit the given tables and the files side by side."""
     folder = output_folder(spark, data_dir, output_dir)
+    return _clean_and_audit(spark, load_dataset(spark, data_dir), folder)[1]
+
+
+def clean_foreign_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    date_formats: Sequence[str] = (),
+    time_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Audit and clean an export whose dates and times also come in the declared formats.
+
+    A date format is ``iso``, ``slashes``, ``spelled``, ``year`` or, like a time format, a Spark
+    pattern such as ``dd.MM.yyyy``. Menus are written with their dates as given. Beside the CSV
+    files, the table ``audit`` has the violations before and after, and ``date_report`` counts the
+    menus whose date no format makes usable. Returns the items with their menu's date and their
+    dish's years.
+    """
+    folder = output_folder(spark, data_dir, output_dir)
     data = load_dataset(spark, data_dir)
-    checks = menu_checks()
+    written, report = _clean_and_audit(spark, data, folder, date_formats, time_formats)
+    dated = distinct_rows(written, "menu", "date").where("trim(date) != ''")
+    unusable = F.count_if(usable_date("date").isNull()).alias("unusable_dates")
+    date_report = dated.agg(F.count("*").alias("given_dates"), unusable)
+    write_parquet_dataset(spark, Dataset({"audit": report, "date_report": date_report}), folder)
+
+    menus = menu_dates(written).selectExpr("id", f"{MENU_DATES.low} AS menu_date")
+    pages = lookup(_pages_with_menu(written), menus, written.link("menu_id"))
+    items = written["menu_item"].select("id", "menu_page_id", "dish_id", "price", *RECORD_TIMES)
+    items = lookup(items, pages, written.link("menu_page_id"))
+    items = lookup(items, distinct_rows(written, "dish", *YEARS), written.link("dish_id"))
+    return items.select(
+        "id", "menu_page_id", "menu_id", "dish_id", "menu_date", "price", *RECORD_TIMES, *YEARS
+    )
+
+
+def _clean_and_audit(
+    spark: SparkSession,
+    data: Dataset,
+    folder: str,
+    date_formats: Sequence[str] = (),
+    time_formats: Sequence[str] = (),
+) -> tuple[Dataset, DataFrame]:
+    """The written tables, with standard dates, and the audits of the given and the written."""
+    standard = in_standard_formats(data, date_formats, time_formats)
 
     def audit_given() -> DataFrame:
-        return materialize(audit(data, checks), "audit")
+        return materialize(audit_menus(standard), "audit")
+
+    def write_cleaned() -> Dataset:
+        written = write_csv_dataset(spark, clean(standard).replace(menu=data["menu"]), folder)
+        return in_standard_formats(written, date_formats)
+
+    before, written = run_together(spark, [audit_given, write_cleaned])
+    return written, in_check_order(compare_audits(before, audit_menus(written)))
+
+
+def _clean_with_parents(given: Dataset, ambiguous_ids: bool = False) -> Dataset:
+    """Like ``clean``, but undeclared columns are hidden and items have the ``_PARENT_COLUMNS``."""
+    data = hide_other_columns(given)
+
+    def repair_dishes() -> DataFrame:
+        dishes = steps.years_from_menu_dates(dishes_with(data, MENU_DATES, ITEM_PRICES))
+        return materialize(fill_span(dishes, BOUNDS, ITEM_PRICES).distinct(), "dishes")
+
+    check_times = partial(require_wellformed_times, data["menu_item"], RECORD_TIMES)
+    _, dishes = run_together(data["menu_item"].sparkSession, [check_times, repair_dishes])
+    cleaned = data.replace(menu_item=steps.repair_time_order(data).drop("high_price"), dish=dishes)
+    if ambiguous_ids:
+        parents = distinct_rows(cleaned, "dish", *YEARS, *BOUNDS)
+        items = _priced_items(cleaned["menu_item"].distinct(), parents, data)
+        items = steps.dedup_keep_latest(cleaned.replace(menu_item=items))
+    else:
+        # Should rows of one dish disagree after all, their widest bounds keep its items single.
+        parents = merge_spans(dishes, data.key("id"), YEARS, BOUNDS)
+        items = _priced_items(steps.dedup_keep_latest(cleaned), parents, data)
+    return cleaned.replace(menu_page=partial(steps.drop_pages_without_menu, data), menu_item=items)
 
-    def audit_written() -> DataFrame:
-        written = write_csv_dataset(spark, clean(data), folder)
-        # Six checks read the items, and CSV would be parsed again for each.
-        items = written["menu_item"].select(*PLACE, "price", *RECORD_TIMES)
-        return audit(written.replace(menu_item=materialize(items, "items")), checks)
 
-    return in_check_order(compare_audits(*run_together(spark, [audit_given, audit_written])))
+def _as_given(cleaned: Dataset) -> Dataset:
+    items = cleaned["menu_item"].drop(*_PARENT_COLUMNS)
+    return cleaned.replace(menu_item=items).transform(reveal_other_columns)
 
 
-def _one_row_per_place_and_dish(data: Dataset) -> Dataset:
-    """Should rows of one dish disagree after all, their widest bounds keep its items single."""
-    items = steps.dedup_keep_latest(data.replace(menu_item=data["menu_item"].drop("high_price")))
-    return data.replace(menu_item=items, dish=merge_spans(data["dish"], data.key("id"), BOUNDS))
+def _pages_with_menu(data: Dataset) -> DataFrame:
+    """Each id of a page whose menu exists, with that menu's id; the lowest, if there are several."""
+    pages = data["menu_page"].select(*data.key("id", "menu_id"))
+    pages = salted.matching(pages, data["menu"], data.link("menu_id"))
+    return pages.groupBy(*data.key("id")).agg(F.min("menu_id").alias("menu_id"))
 
 
-def _priced_items(data: Dataset) -> DataFrame:
+def _priced_items(items: DataFrame, dishes: DataFrame, data: Dataset) -> DataFrame:
     """Of items without copies, those that have a page and a dish, with their repaired prices."""
-    pages = distinct_rows(data, "menu_page", "menu_id")
-    pages = matching(pages, data["menu"], data.link("menu_id"))
-    items = matching(data["menu_item"], pages, data.link("menu_page_id"))
-    return steps.prices_from_bounds(with_bounds(items, data, "inner"))
+    items = lookup(items, _pages_with_menu(data), data.link("menu_page_id"))
+    return fit_to_bounds(lookup(items, dishes, data.link("dish_id")), "price", BOUNDS)

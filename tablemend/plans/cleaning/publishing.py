@@ -22,9 +22,9 @@ from tablemend.sources.stored_table import StoredTable
 def gated_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean, audit, and publish a flat listing of the menus whose items pass every check.
 
-    The stored table ``listing`` is divided by decade, and ``held_items`` takes the items of the
-    other menus under the same version. The listing is written last and appears all at once, so
-    a run that fails leaves the earlier one in place. Returns the verdict on each menu.
+    The stored table ``listing`` is divided by decade, and its companion ``held_items`` takes the
+    items of the other menus. One commit makes both visible, so no item is ever in both, and a run
+    that fails leaves the earlier two in place. Returns the verdict on each menu.
     """
     folder = output_folder(spark, data_dir, output_dir)
     items = materialize(_flat_items(clean(load_dataset(spark, data_dir))), "flat_items")
@@ -35,12 +35,10 @@ def gated_publish(spark: SparkSession, data_dir: str, output_dir: str | None = N
     blocked = items.where("blocking")
 
     listing = StoredTable(spark, child(folder, "listing"))
-    held = StoredTable(spark, child(folder, "held_items"))
-    release = max(listing.version, held.version) + 1
-    held.replace(matching(items, blocked, ["menu_id"]), release)
+    held = {"held_items": matching(items, blocked, ["menu_id"])}
     # Rebalancing gives each decade files of a good size, and splits a decade that is too large.
     passed = unmatched(items, blocked, ["menu_id"]).drop("blocking").hint("rebalance", "decade")
-    listing.replace(passed, release, partition_by=["decade"])
+    listing.replace(passed, partition_by=["decade"], companions=held)
 
     published = listing.read().groupBy("menu_id").agg(F.count("*").alias("rows_published"))
     verdicts = lookup(verdicts, published, ["menu_id"], "left")

@@ -71,16 +71,28 @@ class ResumableCleaning:
         )
 
 
-def resume_cleaning(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 4
+def clean_resumably(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, last_step: int = len(STEPS)
 ) -> DataFrame:
-    """Clean in two runs, the second resuming from saved steps, and tell which run did each step.
+    """Clean step by step, saving each result, and tell which run did each step.
 
-    The first run stops after step ``stop_after``; with 0, one run does all that is left. Steps
-    that an earlier call has saved in ``output_dir`` for the same input are not computed again.
+    Steps that an earlier run has saved in ``output_dir`` for the same input are not computed again.
+    The cleaned tables are written unless the run is told to end at an earlier ``last_step``.
     """
+    if not 1 <= last_step <= len(STEPS):
+        raise ValueError(f"last_step must lie between 1 and {len(STEPS)}, not {last_step}")
     folder = output_folder(spark, data_dir, output_dir)
     cleaning = ResumableCleaning(spark, load_dataset(spark, data_dir), child(folder, "steps"))
-    cleaning.run(last_step=stop_after)
-    write_csv_dataset(spark, cleaning.run(), folder)
+    cleaned = cleaning.run(last_step)
+    if last_step == len(STEPS):
+        write_csv_dataset(spark, cleaned, folder)
     return cleaning.progress()
+
+
+def resume_cleaning(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 4
+) -> DataFrame:
+    """Rehearse a recovery: end ``clean_resumably`` after a step, and start it afresh."""
+    folder = output_folder(spark, data_dir, output_dir)
+    clean_resumably(spark, data_dir, folder, last_step=stop_after)
+    return clean_resumably(spark, data_dir, folder)

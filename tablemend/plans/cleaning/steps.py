@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +27,18 @@ from tablemend.plans.menus import (
     PLACE,
     YEARS,
     dishes_with,
+    hide_other_columns,
+    reveal_other_columns,
     with_bounds,
 )
 from tablemend.sources.schemas import RECORD_TIMES
 
+Repair = Callable[[Dataset], DataFrame]
+
+
+def _keeping_other_columns(repair: Repair) -> Repair:
+    return wraps(repair)(lambda data: reveal_other_columns(repair(hide_other_columns(data))))
+
 
 def repair_time_order(data: Dataset) -> DataFrame:
     """Parse the items' times, and reset each update time not known to follow the creation."""
@@ -46,11 +55,13 @@ def drop_items_without_page(data: Dataset) -> DataFrame:
     return drop_orphans(data["menu_item"], data["menu_page"], data.link("menu_page_id"))
 
 
+@_keeping_other_columns
 def recompute_dish_years(data: Dataset) -> DataFrame:
     """Take each dish's years from its menus, and drop the dishes that are on no dated menu."""
     return years_from_menu_dates(dishes_with(data, MENU_DATES)).distinct()
 
 
+@_keeping_other_columns
 def fill_dish_price_bounds(data: Dataset) -> DataFrame:
     """Fill missing bounds from the items' prices, and drop the dishes left without any."""
     prices = as_span(data["menu_item"], "price", ITEM_PRICES)
@@ -58,12 +69,14 @@ def fill_dish_price_bounds(data: Dataset) -> DataFrame:
     return fill_span(dishes, BOUNDS, ITEM_PRICES).distinct()
 
 
+@_keeping_other_columns
 def repair_item_prices(data: Dataset) -> DataFrame:
     """Fit each price to its dish's bounds, and drop the items that are left without a price."""
     items = data["menu_item"].drop("high_price").distinct()
     return prices_from_bounds(with_bounds(items, data)).where("price IS NOT NULL")
 
 
+@_keeping_other_columns
 def dedup_keep_latest(data: Dataset) -> DataFrame:
     """Keep the most recently updated item for each dish on each page.
 
@@ -99,7 +112,7 @@ class Step:
     """A repair in its place in the cleaning: it rewrites ``table`` and also reads ``consults``."""
 
     number: int
-    repair: Callable[[Dataset], DataFrame]
+    repair: Repair
     table: str
     consults: tuple[str, ...] = ()
 

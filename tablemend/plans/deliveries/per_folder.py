@@ -6,13 +6,13 @@ The folder is part of every key, so a large folder spreads over the cluster like
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablemend.dataset import Dataset
 from tablemend.operators import salted
-from tablemend.operators.audit import audit
-from tablemend.operators.joins import lookup
+from tablemend.operators.joins import lookup, unmatched
 from tablemend.operators.record_times import parse_times
-from tablemend.plans.auditing.checks import menu_checks
+from tablemend.plans.auditing.counts import audit_menus
 from tablemend.plans.cleaning.full_run import clean
 from tablemend.plans.deliveries.delivery import SCOPE
 from tablemend.plans.deliveries.loading import open_delivery
@@ -25,7 +25,7 @@ def audit_csv_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the seven checks on every delivered folder. A broken one gets a status and no counts."""
     delivery = open_delivery(spark, data_dir)
     folders = delivery.files.select(*SCOPE)
-    report = audit(_with_lenient_times(delivery.fixed_tables()), menu_checks(), scopes=folders)
+    report = audit_menus(_with_lenient_times(delivery.fixed_tables()), scopes=folders)
     return lookup(report, delivery.folder_status(), SCOPE).selectExpr(
         *SCOPE,
         "check_no",
@@ -45,9 +45,12 @@ def clean_csv_folders(
     folder = output_folder(spark, data_dir, output_dir)
     delivery = open_delivery(spark, data_dir)
     broken = write_parquet(delivery.folder_status().where("status != 'ok'"), folder, "set_aside")
-    sound = delivery.tables().transform(lambda rows: salted.unmatched(rows, broken, SCOPE))
-    cleaned = clean(_with_lenient_times(sound), ambiguous_ids=True)
-    written = write_csv_dataset(spark, cleaned, folder)
+    sound = delivery.fixed_tables().transform(lambda rows: salted.unmatched(rows, broken, SCOPE))
+    # A row carries only its own file's undeclared columns, as a list, which Spark can compare.
+    sound = _with_others_as("map_entries", _with_lenient_times(sound))
+    cleaned = _with_others_as("map_from_entries", clean(sound, ambiguous_ids=True))
+    headers = unmatched(delivery.records.where("record_no = 0"), broken, SCOPE)
+    written = write_csv_dataset(spark, delivery.with_other_columns(cleaned, headers), folder)
     columns = (*SCOPE, "menu_page_id", "dish_id", "id", "price", *RECORD_TIMES)
     return written["menu_item"].select(*columns)
 
@@ -55,3 +58,8 @@ def clean_csv_folders(
 def _with_lenient_times(data: Dataset) -> Dataset:
     """A malformed time has already decided its folder's status and must not stop the others."""
     return data.replace(menu_item=parse_times(data["menu_item"], RECORD_TIMES, strict=False))
+
+
+def _with_others_as(conversion: str, data: Dataset) -> Dataset:
+    converted = F.expr(f"{conversion}(other_columns)")
+    return data.transform(lambda rows: rows.withColumn("other_columns", converted))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.dataset import Dataset
 from tablemend.functions.dates import usable_date
 from tablemend.functions.missing import without_nan
+from tablemend.operators import salted
 from tablemend.operators.extents import Span, as_span, attach_extent, merge_spans
 from tablemend.operators.joins import lookup
+from tablemend.sources.schemas import DECLARED_COLUMNS
 
 # The first and last year in which a menu or a dish can plausibly have appeared.
 PLAUSIBLE_YEARS = (1800, 2024)
@@ -24,6 +29,24 @@ BOUNDS = Span("lowest_price", "highest_price")
 MENU_DATES = Span("earliest_date", "latest_date")
 ITEM_PRICES = Span("observed_low", "observed_high")
 
+_OTHER_PREFIX = "other:"
+
+
+def hide_other_columns(data: Dataset) -> Dataset:
+    """The menu tables with their undeclared columns renamed, so no working column can clash."""
+
+    def hidden(table: str) -> DataFrame:
+        rows, own = data[table], data.key(*DECLARED_COLUMNS[table])
+        return rows.toDF(*(n if n.lower() in own else _OTHER_PREFIX + n for n in rows.columns))
+
+    return data.replace(**{table: partial(hidden, table) for table in data.keys() & DECLARED_COLUMNS})
+
+
+def reveal_other_columns(rows: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    """Give the columns that ``hide_other_columns`` renamed, or ``only`` some, their names back."""
+    given = {name: name.removeprefix(_OTHER_PREFIX) for name in rows.columns}
+    return rows.toDF(*(old if only is None or old in only else now for now, old in given.items()))
+
 
 def dish_first(rows: DataFrame) -> DataFrame:
     """Rows per place, with the columns in the order in which reports show them."""
@@ -41,28 +64,35 @@ def distinct_rows(data: Dataset, table: str, *columns: str | Column) -> DataFram
     return without_nan(data[table].select(*data.key("id"), *columns)).distinct()
 
 
+def menu_dates(data: Dataset) -> DataFrame:
+    """Each menu id with the ``MENU_DATES`` of its rows."""
+    menus = data["menu"].select(*data.key("id"), usable_date("date").alias("day"))
+    return merge_spans(as_span(menus, "day", MENU_DATES), data.key("id"), MENU_DATES)
+
+
 def page_dates(data: Dataset) -> DataFrame:
     """The distinct pages whose menu exists, with the ``MENU_DATES`` of the rows of that menu."""
-    menus = data["menu"].select(*data.key("id"), usable_date("date").alias("day"))
-    menus = merge_spans(as_span(menus, "day", MENU_DATES), data.key("id"), MENU_DATES)
-    return lookup(distinct_rows(data, "menu_page", "menu_id"), menus, data.link("menu_id"))
+    pages = distinct_rows(data, "menu_page", "menu_id")
+    return lookup(pages, menu_dates(data), data.link("menu_id"))
 
 
 def item_evidence(data: Dataset) -> DataFrame:
-    """The ``MENU_DATES`` and ``ITEM_PRICES`` of every place whose page and menu exist."""
-    prices = as_span(data["menu_item"], "price", ITEM_PRICES)
-    places = merge_spans(prices, data.key(*PLACE), ITEM_PRICES)
-    return lookup(places, page_dates(data), data.link("menu_page_id"))
+    """The place, ``MENU_DATES`` and ``ITEM_PRICES`` of every item whose page and menu exist."""
+    items = data["menu_item"].select(*data.key(*PLACE, "price"))
+    items = salted.lookup(items, page_dates(data), data.link("menu_page_id"))
+    return as_span(items, "price", ITEM_PRICES)
 
 
 def dishes_with(data: Dataset, *spans: Span) -> DataFrame:
-    """Every dish row, with the extent of the given spans of ``item_evidence``."""
-    return attach_extent(data["dish"], item_evidence(data), data.link("id", "dish_id"), *spans)
+    """Every dish row, with the extent of the given spans of ``item_evidence``, computed anew."""
+    dishes = data["dish"].drop(*(end for span in spans for end in span))
+    return attach_extent(dishes, item_evidence(data), data.link("id", "dish_id"), *spans)
 
 
 def with_bounds(items: DataFrame, data: Dataset, how: str = "left") -> DataFrame:
     """``items`` with the ``BOUNDS`` of their dish. Copies of a dish don't repeat an item."""
-    return lookup(items, distinct_rows(data, "dish", *BOUNDS), data.link("dish_id"), how)
+    dishes = distinct_rows(data, "dish", *BOUNDS)
+    return lookup(items.drop(*BOUNDS), dishes, data.link("dish_id"), how)
 
 
 def with_menu(items: DataFrame, data: Dataset, how: str = "inner") -> DataFrame:

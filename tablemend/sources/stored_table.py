@@ -9,7 +9,7 @@ ever deleted. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from tablemend.sources import files
 MAX_UPSERTS = 32
 
 _MARKER = "_COMMITTED"
+_COMPANIONS = "_companions"
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 
 
@@ -87,11 +88,21 @@ class StoredTable:
         latest = keep_highest(changes, keys, "_version") if len(upserts) > 1 else changes
         return unmatched(rows, changes, keys).union(_live_rows(picked(latest), like=rows))
 
+    def companion(self, name: str) -> DataFrame:
+        """A table that the latest ``replace`` committed together with this one."""
+        if not self.exists():
+            raise FileNotFoundError(f"no finished write in {self.path}")
+        return self.spark.read.parquet(files.child(self._live()[0].folder, f"{_COMPANIONS}/{name}"))
+
     def replace(
-        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        partition_by: Sequence[str] = (),
+        companions: Mapping[str, DataFrame] | None = None,
     ) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, _FULL, version, partition_by)
+        """Make ``rows`` the whole table. The ``companions`` appear at the very same moment."""
+        self._write(rows, _FULL, version, partition_by, companions)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to a table without keys."""
@@ -152,7 +163,12 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*(write.folder for write in writes))
 
     def _write(
-        self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        kind: str,
+        version: int | None,
+        partition_by: Sequence[str] = (),
+        companions: Mapping[str, DataFrame] | None = None,
     ) -> None:
         latest = self.version
         if version is not None and version <= latest:
@@ -160,6 +176,8 @@ class StoredTable:
         version = latest + 1 if version is None else version
         folder = files.child(self.path, files.unique_name(f"{version:012d}-{kind}"))
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        for name, other in (companions or {}).items():
+            other.write.parquet(files.child(folder, f"{_COMPANIONS}/{name}"))
         description = {"keys": self.keys, "schema": rows.schema.jsonValue()}
         files.publish_text(self.spark, files.child(folder, _MARKER), json.dumps(description))
 

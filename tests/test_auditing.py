@@ -5,9 +5,17 @@ from pathlib import Path
 
 import pytest
 
+from tablemend.operators.audit import audit
+from tablemend.plans.auditing.checks import menu_checks
+from tablemend.plans.auditing.counts import audit_menus
 from tablemend.plans.auditing.item_faults import FAULTS, sampled_audit, violation_overlap
 from tablemend.plans.auditing.keys import orphan_prescreen
-from tablemend.plans.auditing.reports import audit_report, violation_register
+from tablemend.plans.auditing.reports import (
+    audit_report,
+    compare_dataset_folders,
+    violation_register,
+)
+from tablemend.sources.folders import open_dataset
 from tablemend.sources.stored_table import StoredTable
 from tests.support.statements import JOBS
 from tests.support.tables import ids, read_rows, tuples
@@ -48,6 +56,24 @@ def test_audit_counts_them_in_order(spark, example_dir):
 
 def test_plausible_years_are_a_setting(spark, example_dir):
     assert audit_report(spark, example_dir, first_year=1700).collect()[5].violations == 4
+    assert ids(JOBS["check_year_range"](spark, example_dir, first_year=1700)) == [2, 3]
+    assert ids(JOBS["check_date_validity"](spark, example_dir, first_year=1700)) == [2, 3, 6, 8]
+
+
+def test_the_shared_counts_equal_those_of_each_check_by_itself(spark, odd_dir):
+    data = open_dataset(spark, odd_dir)
+    assert tuples(audit_menus(data)) == tuples(audit(data, menu_checks()))
+
+
+def test_two_folders_are_compared_as_they_are_and_left_unchanged(spark, example_dir, cleaned_dir):
+    def content(*folders):
+        return {path: path.stat().st_mtime for folder in folders for path in Path(folder).rglob("*")}
+
+    folders = cleaned_dir, example_dir
+    before = content(*folders)
+    counts = ([row.violations for row in audit_report(spark, at).collect()] for at in folders)
+    assert [row[3:] for row in compare_dataset_folders(spark, *folders).collect()] == [*zip(*counts)]
+    assert content(*folders) == before
 
 
 @pytest.mark.parametrize("name", STRICT_JOBS)

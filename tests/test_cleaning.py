@@ -1,30 +1,39 @@
 """The cleaning on a worked example, and what the cleaning jobs write."""
 
 import csv
-from datetime import datetime
+import re
+from datetime import datetime, timedelta
 from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tablemend.errors import MalformedTimeError
 from tablemend.plans.auditing.reports import audit_report
 from tablemend.plans.cleaning.change_log import cell_change_log, undo_cleaning
 from tablemend.plans.cleaning.convergence import clean_until_stable
-from tablemend.plans.cleaning.full_run import audit_before_after, clean, clean_dataset
+from tablemend.plans.cleaning.full_run import (
+    audit_before_after,
+    clean,
+    clean_dataset,
+    clean_foreign_export,
+)
 from tablemend.plans.cleaning.least_change import least_change_repair
 from tablemend.plans.cleaning.lineage import row_provenance
 from tablemend.plans.cleaning.publishing import gated_publish
 from tablemend.plans.cleaning.resumable import ResumableCleaning, fingerprint
 from tablemend.plans.cleaning.steps import STEPS
-from tablemend.sources.csv_text import MISSING_WORDS
-from tablemend.sources.folders import open_dataset
-from tablemend.sources.schemas import CSV_NAMES, RECORD_TIMES, TABLES
+from tablemend.sources import files
+from tablemend.sources.folders import open_dataset, read_parquet, write_parquet_dataset
+from tablemend.sources.schemas import CSV_NAMES, TABLES
 from tablemend.sources.stored_table import StoredTable
 from tests.support import plain_rules
 from tests.support.tables import assert_same_rows, ids, read_rows, tuples, write_tables
 from tests.support.worked_example import DISH_COLUMNS, worked_example
 
 JAN, FEB, MAR = (datetime(2011, month, 1) for month in (1, 2, 3))
+ISO_DATE = r"(\d{4})-(\d\d)-(\d\d)"
 
 
 def csv_records(folder, table):
@@ -75,12 +84,45 @@ def test_one_go_equals_the_steps_in_order(spark, odd_dir, ambiguous_ids):
     assert_same_tables(clean(data, ambiguous_ids), stepwise)
 
 
-def test_other_columns_pass_through_whatever_their_names(spark, example_dir):
-    data = open_dataset(spark, example_dir)
-    items = data["menu_item"].drop("high_price").selectExpr("*", "'own' AS name", "id AS `a.b c`")
-    cleaned = clean(data.replace(menu_item=items))["menu_item"]
-    assert cleaned.columns == items.columns
-    assert cleaned.where("name = 'own' AND `a.b c` = id").count() == 13
+def test_other_columns_pass_through_whatever_their_names(spark, example_dir, tmp_path):
+    names = "a.b c,earliest_date,observed_low,lowest_price,menu_id,price,_row,_updated,other:x"
+
+    def widened(rows):
+        return rows.withColumns({n: F.lit(n) for n in names.split(",") if n not in rows.columns})
+
+    plain = open_dataset(spark, example_dir)
+    data = write_parquet_dataset(spark, plain.transform(widened), tmp_path)
+    stepwise = reduce(lambda state, step: step.apply(state), STEPS, data)
+    for cleaned in (clean(data), stepwise):
+        assert_same_tables(cleaned, clean(plain).transform(widened))
+    for job in (clean_dataset, audit_before_after):
+        assert tuples(job(spark, tmp_path)) == tuples(job(spark, example_dir))
+
+
+def test_an_export_in_declared_formats_cleans_like_its_standard_twin(spark, odd_dir, tmp_path):
+    tables = {table: read_rows(odd_dir, table) for table in TABLES}
+    for menu in tables["menu"]:
+        spelling = (r"\2/\3/\1", r"\3.\2.\1")[menu["id"] % 2]
+        is_iso = re.fullmatch(ISO_DATE, menu["date"] or "", re.ASCII)
+        menu["date"] = re.sub(ISO_DATE, spelling, menu["date"]) if is_iso else "undated"
+    for item in tables["menu_item"]:
+        if item["updated_at"]:
+            local = datetime.fromisoformat(item["updated_at"][:19]) - timedelta(hours=5)
+            item["updated_at"] = f"{local}-05:00"
+        if item["created_at"]:
+            item["created_at"] = re.sub(r"\D", "", item["created_at"][:19])
+    export, output = write_tables(tmp_path / "export", tables), tmp_path / "clean"
+
+    with pytest.raises(Exception, match="malformed record time"):
+        clean_foreign_export(spark, export, output, ["slashes"], ["yyyyMMddHHmmss"])
+    assert not output.exists()
+
+    formats = ["slashes", "dd.MM.yyyy"], ["yyyyMMddHHmmss", "yyyy-MM-dd HH:mm:ssXXX"]
+    items = clean_foreign_export(spark, export, output, *formats).drop("menu_date")
+    assert_same_rows(tuples(items), tuples(clean_dataset(spark, odd_dir), *items.columns))
+    assert tuples(read_parquet(spark, output, "audit")) == tuples(audit_before_after(spark, odd_dir))
+    assert {row["date"] for row in csv_records(output, "menu")} == {m["date"] for m in tables["menu"]}
+    assert read_rows(output, "date_report")[0]["unusable_dates"] > 0
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -140,19 +182,45 @@ def test_change_log_keeps_the_dropped_rows_as_given(spark, example_dir, tmp_path
 
 
 def test_undoing_a_cleaning_gives_the_given_rows_back(spark, odd_dir, cleaned_dir, tmp_path):
-    def comparable(name, value):
-        if value in MISSING_WORDS:
-            return None
-        return datetime.fromisoformat(value[:19]) if value and name in RECORD_TIMES else value
-
     def rows(folder, table):
-        return [tuple(map(comparable, row, row.values())) for row in read_rows(folder, table)]
+        return [tuple(row.values()) for row in read_rows(folder, table)]
 
     undo_cleaning(spark, cleaned_dir, tmp_path)
     given, restored = open_dataset(spark, odd_dir), open_dataset(spark, tmp_path)
     for table in TABLES:
         assert restored[table].dtypes == given[table].dtypes
-        assert_same_rows(rows(tmp_path, table), set(rows(odd_dir, table)))
+        assert_same_rows(rows(tmp_path, table), rows(odd_dir, table))
+
+
+def release(spark, folder):
+    listing = StoredTable(spark, str(folder / "listing"))
+    return listing.read(), listing.companion("held_items")
+
+
+def test_a_release_that_fails_at_any_write_leaves_both_tables_as_they_were(
+    spark, example_dir, tmp_path
+):
+    tables, output = worked_example(), tmp_path / "output"
+    next(item for item in tables["menu_item"] if item["id"] == 115)["created_at"] = None
+    now_blocked = write_tables(tmp_path / "input", tables)
+    gated_publish(spark, example_dir, output)
+    before = [*map(ids, release(spark, output))]
+
+    writes = [(DataFrameWriter, "parquet", name) for name in ("listing", "held_items")]
+    for owner, action, target in [*writes, (files, "publish_text", "listing")]:
+
+        def failing(subject, path, *rest, works=getattr(owner, action), **options):
+            if target in path:
+                raise OSError("stopped by the test")
+            works(subject, path, *rest, **options)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(owner, action, failing)
+            gated_publish(spark, now_blocked, output)
+        assert [*map(ids, release(spark, output))] == before
+
+    gated_publish(spark, now_blocked, output)
+    assert [115 in ids(table) for table in release(spark, output)] == [False, True]
 
 
 def test_items_are_published_or_held_and_a_failed_run_changes_nothing(
@@ -162,9 +230,7 @@ def test_items_are_published_or_held_and_a_failed_run_changes_nothing(
     gated_publish(spark, example_dir, tmp_path)
     with pytest.raises(MalformedTimeError):
         gated_publish(spark, malformed_dir, tmp_path)
-    listing, held = (
-        StoredTable(spark, str(tmp_path / n)).read() for n in ("listing", "held_items")
-    )
+    listing, held = release(spark, tmp_path)
     assert tuples(listing, "id", "decade") == [(115, 1750), (123, 1800), (125, 2020)]
     assert {"menu_date", "page_number", "dish_name"} <= set(listing.columns)
     assert ids(held) == [102, 103, 104, 106, 107, 108, 109, 110, 116, 117]

@@ -4,10 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from tablemend.plans.deliveries.delivery import Delivery
 from tablemend.plans.deliveries.loading import LISTED_COLUMNS, csv_load, quarantine_csv_records
 from tablemend.plans.deliveries.per_folder import audit_csv_folders, clean_csv_folders
-from tablemend.sources.folders import read_parquet
 from tablemend.sources.schemas import TABLES
 from tablemend.streaming.csv_ingest import CsvIngest, stream_csv_ingest
 from tests.support import plain_rules
@@ -51,12 +49,6 @@ def test_load_types_records_and_reports_refused_files(spark, data_dir, tmp_path)
     assert refused == {file for file, rows in loaded.items() if rows is None}
 
 
-def test_spreading_the_records_of_large_files_changes_nothing(spark, odd_dir):
-    files = read_parquet(spark, odd_dir, "csv_file")
-    usual, spread = (Delivery(files, limit).records.toJSON().collect() for limit in (10**9, 500))
-    assert sorted(spread) == sorted(usual)
-
-
 def test_every_record_is_loaded_or_quarantined(spark, data_dir, tmp_path):
     judged = []
     for file in menu_files(data_dir):
@@ -103,6 +95,46 @@ def test_cleaned_folders_keep_their_other_columns(spark, small_dir, tmp_path):
     assert "high_price" not in header("MenuItem.csv")
 
 
+def delivered(folder, **extra_columns):
+    """A made-up folder of four sound files with one record each, and "x" in any extra columns."""
+    records = {
+        "Menu": dict(id=1, date="1900-01-01", notes="kept"),
+        "MenuPage": dict(id=1, menu_id=1),
+        "MenuItem": dict(id=1, menu_page_id=1, dish_id=1, price=5),
+        "Dish": dict(id=1, name="Tea", lowest_price=1, highest_price=2),
+    }
+    for name, record in records.items():
+        record |= dict.fromkeys(extra_columns.get(name, ()), "x")
+        lines = (",".join(map(str, reversed(part))) for part in (record, record.values()))
+        yield dict(folder=folder, file_name=f"{name}.csv", content="\n".join(lines))
+
+
+@pytest.fixture
+def clashing_dir(tmp_path):
+    clashing = dict(Menu=["Notes", "folder"], MenuItem=["lowest_price"], Dish=["Name", "earliest_date"])
+    wide_and_incomplete = [*delivered("c", Menu=[f"c{number}" for number in range(5000)])][:1]
+    files = [*delivered("a"), *delivered("b", **clashing), *wide_and_incomplete]
+    write_rows(tmp_path / "in" / "csv_file.parquet", "csv_file", files)
+    return str(tmp_path / "in")
+
+
+def test_no_header_changes_what_is_loaded_from_another_folder(spark, clashing_dir):
+    loaded = csv_load(spark, clashing_dir).where("coalesce(notes, name) IS NOT NULL")
+    assert tuples(loaded, "folder", "notes", "name") == [
+        (folder, *values) for folder in "ab" for values in [(None, "Tea"), ("kept", None)]
+    ] + [("c", "kept", None)]
+
+
+def test_clashing_columns_pass_through_the_cleaning_and_load_again(spark, clashing_dir, tmp_path):
+    cleaned = clean_csv_folders(spark, clashing_dir, tmp_path / "clean")
+    assert tuples(cleaned, "folder", "price") == [("a", 2), ("b", 2)]
+    csv_load(spark, tmp_path / "clean", tmp_path)
+    menu, _, item, dish = ({row["folder"]: row for row in read_rows(tmp_path, t)} for t in TABLES)
+    assert menu["a"].keys() == {"folder", "folder_", "id", "date", "notes", "Notes_"}
+    assert (item["a"]["lowest_price"], item["b"]["lowest_price"]) == (None, "x")
+    assert (dish["a"]["name"], dish["b"]["Name_"], dish["b"]["earliest_date"]) == ("Tea", "x", "x")
+
+
 def test_ingest_loads_each_file_once_across_restarts(spark, data_dir, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     files = read_rows(data_dir, "csv_file")

@@ -13,7 +13,7 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 @pytest.fixture(scope="module")
 def plans(request, spark, odd_dir, cleaned_dir):
-    inputs = {"undo_cleaning": cleaned_dir}
+    inputs = {"undo_cleaning": [cleaned_dir], "compare_dataset_folders": [odd_dir, cleaned_dir]}
     with recorded_frames() as frames:
 
         def plans_of_job(name):
@@ -21,7 +21,7 @@ def plans(request, spark, odd_dir, cleaned_dir):
             for setting in (NO_BROADCASTS | {"test.job": name}).items():
                 session.conf.set(*setting)
             start = len(frames)
-            frames.append(JOBS[name](session, inputs.get(name, odd_dir)))
+            frames.append(JOBS[name](session, *inputs.get(name, [odd_dir])))
             own = (f for f in frames[start:] if f.sparkSession.conf.get("test.job", "") == name)
             return [plan_of(frame) for frame in own]
 
@@ -68,3 +68,18 @@ def test_a_check_reads_only_its_columns(spark, small_dir):
         operator.split("ReadSchema: ")[1] for _, operator in plan if "FileScan" in operator
     )
     assert read == ["struct<id:bigint,dish_id:bigint>", "struct<id:bigint>"]
+
+
+def item_scans(frame):
+    return [step for _, step in plan_of(frame) if "FileScan" in step and "dish_id" in step]
+
+
+def test_an_audit_reads_the_items_twice(spark, configure, small_dir):
+    configure(NO_BROADCASTS)
+    assert len(item_scans(JOBS["audit_report"](spark, small_dir))) == 2
+
+
+def test_null_references_are_dropped_in_the_scan_before_an_inner_join(spark, small_dir):
+    for name in ("drop_items_without_dish", "check_price_bounds"):
+        (scan,) = item_scans(JOBS[name](spark, small_dir))
+        assert "PushedFilters: [IsNotNull(dish_id)]" in scan
