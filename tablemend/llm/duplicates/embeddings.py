@@ -93,7 +93,8 @@ def _compare_within_cells(
     count, dimension = nodes.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
     if count == 0:
         return spark.range(0).selectExpr("id AS node", "id AS linked", "id AS root")
-    centres = _fit_cells(nodes, count, dimension, sample_components)
+    sample = _sample(nodes, count, dimension, sample_components)
+    centres = fit_centres(sample, math.ceil(len(sample) / _SAMPLED_PER_CELL), min_cosine)
     shared, probes = spark.sparkContext.broadcast(centres), min(probes, len(centres))
 
     def assign(vectors: pa.Array) -> pa.Array:
@@ -119,14 +120,14 @@ def _compare_within_cells(
     )
 
 
-def _fit_cells(nodes: DataFrame, count: int, dimension: int, sample_components: int) -> np.ndarray:
+def _sample(nodes: DataFrame, count: int, dimension: int, sample_components: int) -> np.ndarray:
     wanted = _SAMPLED_PER_CELL * _CELLS_PER_ROOT_OF_ROWS * math.isqrt(count)
     size = max(min(wanted, sample_components // dimension), 1)
     drawn = nodes.where(is_sampled(min((2 * size + 100) / count, 1), "digest"))
     # A longer vector is cut, so that it cannot break the sample's bound; it must not become zero.
     cut = F.concat(F.slice("vector", 1, dimension), F.array(F.expr("float(1e-30)")))
     sample = drawn.orderBy("digest").limit(size).select(cut).toArrow()[0].combine_chunks()
-    return fit_centres(unit_rows(sample, dimension), math.ceil(len(sample) / _SAMPLED_PER_CELL))
+    return unit_rows(sample, dimension)
 
 
 def _compare_blocks(

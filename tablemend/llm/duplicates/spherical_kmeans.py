@@ -25,8 +25,12 @@ def unit_rows(vectors: pa.Array, dimension: int) -> np.ndarray:
     return matrix
 
 
-def fit_centres(units: np.ndarray, count: int) -> np.ndarray:
-    """At most ``count`` unit centres for rows that are in random order."""
+def fit_centres(units: np.ndarray, count: int, max_cosine: float) -> np.ndarray:
+    """At most ``count`` unit centres for rows that are in random order.
+
+    A crowd of near copies attracts many centres, which would scatter it over cells that do not
+    meet. So a centre is dropped if its cosine with an earlier one reaches ``max_cosine``.
+    """
     units = units.astype(np.float32)
     centres = units[:count].copy()
     for _ in range(_ROUNDS):
@@ -34,7 +38,7 @@ def fit_centres(units: np.ndarray, count: int) -> np.ndarray:
         np.add.at(sums, nearest_cells(units, centres, 1)[:, 0], units)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, lengths, out=centres, where=lengths > 0)
-    return centres
+    return centres[[(centres[:at] @ centre < max_cosine).all() for at, centre in enumerate(centres)]]
 
 
 def nearest_cells(units: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
