@@ -13,7 +13,8 @@ import numpy as np
 
 from tablemend.llm.linear import sigmoid
 
-_ROUNDS = 30
+_MAX_ROUNDS = 300
+_TOLERANCE = 1e-4
 
 # One imagined row for each label, in which each voter fires independently with this chance.
 _PRIOR_FIRING = (0.01, 0.2)
@@ -38,10 +39,12 @@ class LabelModel:
         Where ``known`` is true, the guess is the label and stays.
         """
         chances = guesses
-        for _ in range(_ROUNDS):
+        for _ in range(_MAX_ROUNDS):
             joint = _pairwise_chances(votes, counts, chances)
             model = cls(joint, _spanning_tree(_mutual_information(joint)))
-            chances = np.where(known, guesses, model.posterior(votes))
+            earlier, chances = chances, np.where(known, guesses, model.posterior(votes))
+            if np.allclose(chances, earlier, atol=_TOLERANCE):
+                break
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:

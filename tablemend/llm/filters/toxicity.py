@@ -99,13 +99,17 @@ def drop_toxic(
 def _fit_label_model(voters: Voters, patterns: pa.Table) -> LabelModel:
     """``patterns`` counts the combinations of votes, whose number is bounded by that of voters."""
     votes = _unpacked(patterns["votes"], np.uint8, len(voters.names))
-    counts, known = patterns["count"].to_numpy().astype(float), patterns["label"].is_valid().to_numpy()
+    counts = patterns["count"].to_numpy().astype(float)
+    known = patterns["label"].is_valid().to_numpy()
+    dense = votes[:, [name.startswith("dense ") for name in voters.names]].any(axis=1)
+    guesses = np.where(known, patterns["label"].fill_null(0).to_numpy(), dense).astype(float)
     if known.any():
         # The labelled rows weigh as much as the corpus, so their say does not fade as it grows.
         counts[~known] *= counts[known].sum() / counts[~known].sum()
-    dense = votes[:, [name.startswith("dense ") for name in voters.names]].any(axis=1)
-    guesses = np.where(known, patterns["label"].fill_null(0).to_numpy(), dense)
-    return LabelModel.fit(votes, counts, guesses.astype(float), known)
+        return LabelModel.fit(votes, counts, guesses, known)
+    # Nothing else says which class is toxic, so the first guesses stand in for the labels.
+    rows, known = np.tile(np.arange(len(votes)), 2), np.repeat([False, True], len(votes))
+    return LabelModel.fit(votes[rows], counts[rows], guesses[rows], known)
 
 
 def _fit_classifier(
