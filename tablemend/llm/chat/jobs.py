@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablemend.llm.chat.rendering import format_chats
 from tablemend.sources.folders import read_parquet
 
 
 def rendered_chats(spark: SparkSession, data_dir: str, turns_per_part: int = 1000) -> DataFrame:
-    """Render as ChatML every logged conversation that is no copy or earlier snapshot of another."""
+    """Render as ChatML every logged conversation that is no copy or earlier snapshot of another.
+
+    The spans of the assistant's turns are given as ``start:end``, comma-joined.
+    """
     turns = read_parquet(spark, data_dir, "conversations")
-    return format_chats(turns, turns_per_part=turns_per_part)
+    spans = F.transform("learned_spans", lambda span: F.concat_ws(":", span.start, span.end))
+    chats = format_chats(turns, turns_per_part=turns_per_part)
+    return chats.withColumn("learned_spans", F.array_join(spans, ","))

@@ -2,13 +2,16 @@
 
 import os
 import random
+import re
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tablemend.sources.literals import literal_table
+from tests.support.plans import plan_of
 
 DOCUMENT_COLUMNS = pa.schema(
     dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64())
@@ -70,6 +73,14 @@ def junk(seed, words=200):
     ][seed % 4]
 
 
+def abusive(seed, abuse=tuple(f"zrok{ending}" for ending in SYLLABLES)):
+    """Prose in which four words are abuse, by default invented words with one stem."""
+    chance, words = random.Random(seed), prose(seed).split()
+    for place in chance.sample(range(len(words)), 4):
+        words[place] = chance.choice(abuse)
+    return " ".join(words)
+
+
 def scrambled_texts(count, seed=0):
     """Random sequences of the fragments that tokenizers treat specially."""
     fragments = [
@@ -111,3 +122,15 @@ def stored_texts(folder):
     """The texts of a dataset folder by id."""
     table = pq.read_table(Path(folder) / "documents.parquet").sort_by("doc_id")
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
+def smallest_reachable(linked):
+    """For a square matrix of links, the lowest index that each index is connected to."""
+    lowest = np.arange(len(linked))
+    while ((lower := np.where(linked, lowest, lowest[:, None]).min(axis=1)) < lowest).any():
+        lowest = np.minimum(lower, lowest)
+    return lowest.tolist()
+
+
+def python_operators(rows):
+    return [name for _, name in plan_of(rows) if re.match(r"\w*(Python|Pandas|Arrow)", name)]
