@@ -25,7 +25,7 @@ def merge_item_changes(
     it is cut, and merging it again changes nothing.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    replica = Replica(StoredTable(spark, child(folder, "menu_item"), keys=["id"]))
+    replica = Replica(StoredTable(spark, child(folder, "menu_item"), keys=["id"], sorted_by="id"))
     replica.start_from(read_table(spark, data_dir, "menu_item"))
 
     changes = read_feed(spark, data_dir, "menu_item")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +64,24 @@ def distinct_rows(data: Dataset, table: str, *columns: str | Column) -> DataFram
     return without_nan(data[table].select(*data.key("id"), *columns)).distinct()
 
 
+def with_parents_of(items: DataFrame, data: Dataset) -> Dataset:
+    """A batch of items with just the pages, menus and dishes of ``data`` that it leads to.
+
+    A small batch's keys are broadcast, so the fixed tables are scanned but not shuffled for it.
+    """
+
+    @cache
+    def pages() -> DataFrame:
+        return salted.matching(data["menu_page"], items, {"id": "menu_page_id"})
+
+    return data.replace(
+        menu_item=items,
+        menu_page=pages,
+        menu=lambda: salted.matching(data["menu"], pages(), {"id": "menu_id"}),
+        dish=lambda: salted.matching(data["dish"], items, {"id": "dish_id"}),
+    )
+
+
 def menu_dates(data: Dataset) -> DataFrame:
     """Each menu id with the ``MENU_DATES`` of its rows."""
     menus = data["menu"].select(*data.key("id"), usable_date("date").alias("day"))

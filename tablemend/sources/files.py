@@ -53,7 +53,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears with its whole content or not at all."""
     system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(unique_name(".draft"))
     stream = system.create(draft, False)
     try:
         stream.write(bytearray(content))

@@ -1,7 +1,7 @@
 """Parquet tables that are changed by numbered, all-or-nothing writes.
 
 Plain Parquet folders can neither be merged into nor replaced safely. Here every write goes to a
-new sub-folder and counts only once a marker file has been put there, so a job that stops halfway
+new sub-folder and counts only once a small commit file lists it, so a job that stops halfway
 leaves the previous state readable, and a version that is written again is skipped. Nothing is
 ever deleted. A table has one writer at a time.
 """
@@ -9,6 +9,7 @@ ever deleted. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -20,26 +21,28 @@ from tablemend.functions.names import quoted
 from tablemend.operators.joins import matching, union_all, unmatched
 from tablemend.operators.repairs import keep_highest
 from tablemend.sources import files
+from tablemend.sources.key_ranges import covering_ranges
 
-# Reading merges the upserts since the last full version; after this many, a new one is written.
-MAX_UPSERTS = 32
-
-_MARKER = "_COMMITTED"
-_COMPANIONS = "_companions"
+_COMMITS, _COMPANIONS = "_commits", "_companions"
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 
 
 class _Write(NamedTuple):
     version: int
     kind: str
-    folder: str
+    times_merged: int
+    name: str
+    schema: dict
 
 
 class StoredTable:
     """A table at ``path`` that is replaced, appended to or, if it has ``keys``, upserted into.
 
-    Writes take the next version unless they are given one, such as a stream's batch number.
-    A reader need not know the keys.
+    Writes take the next version unless they are given one, such as a stream's batch number. Every
+    ``merge_every`` appends or upserts become one, and so on with those, so a table has few folders
+    and a row is rewritten only a logarithmic number of times. Files are sorted by the integer
+    column ``sorted_by``, which lets a read of some of its values skip the rest. A reader need not
+    know any of these settings.
     """
 
     def __init__(
@@ -47,17 +50,19 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         keys: Sequence[str] = (),
-        max_upserts: int = MAX_UPSERTS,
+        merge_every: int = 8,
+        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.max_upserts = max_upserts
+        self.merge_every = max(merge_every, 2)
+        self.sorted_by = sorted_by
 
     @property
     def version(self) -> int:
         """The latest finished version, -1 if there is none."""
-        return max((write.version for write in self._finished()), default=-1)
+        return max((write.version for write in self._live()), default=-1)
 
     def exists(self, before: int | None = None) -> bool:
         """Whether a write has finished, or one with a version below ``before``."""
@@ -67,20 +72,22 @@ class StoredTable:
         """The table as it is now, or as it was before version ``before``.
 
         With ``only``, just the rows that agree with one of its rows in all its columns. They are
-        picked before upserts are merged, so the rest of the table is scanned but not shuffled.
+        picked before upserts are merged, so the rest of the table is not shuffled. It is not even
+        read if ``sorted_by`` is among those columns; ``only`` should then be cheap to compute.
         """
-        writes = self._live(before)
-        if not writes:
-            raise FileNotFoundError(f"no finished write in {self.path}")
+        writes = self._existing(before)
+        is_ranged = only is not None and self.sorted_by in only.columns
+        in_range = covering_ranges(only, self.sorted_by) if is_ranged else F.lit(True)
 
         def picked(rows: DataFrame) -> DataFrame:
-            return rows if only is None else matching(rows, only, only.columns)
+            return rows if only is None else matching(rows.where(in_range), only, only.columns)
 
         rows = picked(self._load([write for write in writes if write.kind != _UPSERT]))
         upserts = [write for write in writes if write.kind == _UPSERT]
         if not upserts:
             return rows
-        changes, keys = self._load(upserts), self._description(upserts[-1])["keys"]
+        changes = self._load(upserts)
+        keys = self.keys or self._commit(self._commit_count() - 1)["keys"]
         if only is not None and set(only.columns) <= set(keys):
             states = union_all([rows, picked(changes)])
             return _live_rows(keep_highest(states, keys, F.struct("_version")), like=rows)
@@ -90,9 +97,8 @@ class StoredTable:
 
     def companion(self, name: str) -> DataFrame:
         """A table that the latest ``replace`` committed together with this one."""
-        if not self.exists():
-            raise FileNotFoundError(f"no finished write in {self.path}")
-        return self.spark.read.parquet(files.child(self._live()[0].folder, f"{_COMPANIONS}/{name}"))
+        folder = files.child(self.path, self._existing()[0].name)
+        return self.spark.read.parquet(f"{folder}/{_COMPANIONS}/{name}")
 
     def replace(
         self,
@@ -113,54 +119,57 @@ class StoredTable:
     def upsert(
         self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None
     ) -> None:
-        """Set ``rows`` and remove the keys of ``deleted``. No key may come twice among them.
-
-        Only the changed rows are written, except once every ``max_upserts`` times.
-        """
+        """Set ``rows`` and remove the keys of ``deleted``. No key may come twice among them."""
         if not self.keys:
             raise ValueError("only a table with keys can be upserted into")
-        live = self._live()
-        if not live:
+        if not self.exists():
             self.replace(rows, version)
             return
-        version = live[-1].version + 1 if version is None else version
+        version = self.version + 1 if version is None else version
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
             removals = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = union_all([changes, removals])
-        changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
-        if len(live) > self.max_upserts:
-            untouched = unmatched(self.read(), changes, self.keys)
-            self.replace(untouched.unionByName(rows), version)
-        else:
-            self._write(changes, _UPSERT, version)
+        self._write(changes.withColumn("_version", F.lit(version).cast("bigint")), _UPSERT, version)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and unfinished writes, which a retention job may remove between runs."""
-        needed = {write.folder for write in [*self._live(), *self._live(self.version)]}
+        needed = {_COMMITS, *(write.name for write in [*self._live(), *self._live(self.version)])}
         folders = files.find(self.spark, files.child(self.path, "*"))
-        return [folder for folder in folders if folder not in needed]
+        return [folder for folder in folders if folder.rpartition("/")[2] not in needed]
+
+    def _commit_path(self, number: int) -> str:
+        return files.child(self.path, f"{_COMMITS}/{number}.json")
+
+    def _commit(self, number: int) -> dict:
+        return json.loads(files.read_text(self.spark, self._commit_path(number)))
+
+    def _commit_count(self) -> int:
+        """Commits are numbered without gaps, so a search by halving needs no listing."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(number))
 
-    def _finished(self) -> list[_Write]:
-        writes = []
-        for marker in files.find(self.spark, files.child(self.path, f"*/{_MARKER}")):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            version, kind, _ = folder.rpartition("/")[2].split("-")
-            writes.append(_Write(int(version), kind, folder))
-        return writes
+        beyond = 0
+        while not is_absent(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, (beyond + 1) // 2, key=is_absent)
 
     def _live(self, before: int | None = None) -> list[_Write]:
-        """The latest full version and the writes after it."""
-        writes = [write for write in self._finished() if before is None or write.version < before]
-        start = max((place for place, w in enumerate(writes) if w.kind == _FULL), default=0)
-        return writes[start:]
+        for number in reversed(range(self._commit_count())):
+            writes = [_Write(*write) for write in self._commit(number)["writes"]]
+            if before is None or writes[-1].version < before:
+                return writes
+        return []
 
-    def _description(self, write: _Write) -> dict:
-        return json.loads(files.read_text(self.spark, files.child(write.folder, _MARKER)))
+    def _existing(self, before: int | None = None) -> list[_Write]:
+        if writes := self._live(before):
+            return writes
+        raise FileNotFoundError(f"no finished write in {self.path}")
 
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
-        schema = StructType.fromJson(self._description(writes[-1])["schema"])
-        return self.spark.read.schema(schema).parquet(*(write.folder for write in writes))
+        reader = self.spark.read.schema(StructType.fromJson(writes[-1].schema))
+        return reader.parquet(*(files.child(self.path, write.name) for write in writes))
 
     def _write(
         self,
@@ -174,12 +183,28 @@ class StoredTable:
         if version is not None and version <= latest:
             return
         version = latest + 1 if version is None else version
-        folder = files.child(self.path, files.unique_name(f"{version:012d}-{kind}"))
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        for name, other in (companions or {}).items():
-            other.write.parquet(files.child(folder, f"{_COMPANIONS}/{name}"))
-        description = {"keys": self.keys, "schema": rows.schema.jsonValue()}
-        files.publish_text(self.spark, files.child(folder, _MARKER), json.dumps(description))
+        kept, rows, times_merged = ([], rows, 0) if kind == _FULL else self._merged(rows, kind)
+        if self.sorted_by:
+            rows = (rows.orderBy if times_merged else rows.sortWithinPartitions)(self.sorted_by)
+
+        name = files.unique_name(f"{version:012d}-{kind}")
+        rows.write.parquet(files.child(self.path, name), partitionBy=list(partition_by) or None)
+        for label, other in (companions or {}).items():
+            other.write.parquet(files.child(self.path, f"{name}/{_COMPANIONS}/{label}"))
+        writes = [*kept, _Write(version, kind, times_merged, name, rows.schema.jsonValue())]
+        commit = json.dumps({"keys": self.keys, "writes": writes})
+        files.publish_text(self.spark, self._commit_path(self._commit_count()), commit)
+
+    def _merged(self, rows: DataFrame, kind: str) -> tuple[list[_Write], DataFrame, int]:
+        """The writes that stay, and ``rows`` with those that they absorb, as a counter carries."""
+        live, others = self._live(), self.merge_every - 1
+        kept, times = live, 0
+        while [(write.kind, write.times_merged) for write in kept[-others:]] == [(kind, times)] * others:
+            kept, times = kept[:-others], times + 1
+        if times:
+            rows = rows.unionByName(self._load(live[len(kept) :]))
+            rows = keep_highest(rows, self.keys, "_version") if kind == _UPSERT else rows
+        return kept, rows, times
 
 
 def _live_rows(states: DataFrame, like: DataFrame) -> DataFrame:

@@ -26,8 +26,9 @@ class EntryBursts:
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 300):
         self.gap_seconds = gap_seconds
-        self.counted = StoredTable(spark, child(folder, "counted_items"))
-        self.bursts = StoredTable(spark, child(folder, "bursts"), keys=[*PLACE, "started_at"])
+        self.counted = StoredTable(spark, child(folder, "counted_items"), sorted_by="id")
+        keys = [*PLACE, "started_at"]
+        self.bursts = StoredTable(spark, child(folder, "bursts"), keys, sorted_by=PLACE[0])
 
     def process(self, items: DataFrame, version: int) -> None:
         """Merge one batch of items into the stored bursts of their places."""

@@ -15,14 +15,14 @@ from tablemend.operators.record_times import has_malformed_time, instant, parse_
 from tablemend.operators.repairs import enforce_order
 from tablemend.plans.auditing.item_faults import flag_against_parents
 from tablemend.plans.cleaning.steps import prices_from_bounds
-from tablemend.plans.menus import BOUNDS, distinct_rows
+from tablemend.plans.menus import BOUNDS, distinct_rows, with_parents_of
 from tablemend.session import run_together
 from tablemend.sources.files import child
 from tablemend.sources.folders import open_dataset
 from tablemend.sources.schemas import RECORD_TIMES
 from tablemend.sources.scratch import materialize, output_folder
 from tablemend.sources.stored_table import StoredTable
-from tablemend.streaming.runner import catch_up, first_deliveries, read_stream, with_parents_of
+from tablemend.streaming.runner import catch_up, first_deliveries, read_stream
 
 
 class ItemValidator:
@@ -30,8 +30,8 @@ class ItemValidator:
 
     def __init__(self, spark: SparkSession, data: Dataset, folder: str):
         self.data = data
-        self.accepted = StoredTable(spark, child(folder, "accepted"))
-        self.quarantine = StoredTable(spark, child(folder, "quarantine"))
+        self.accepted = StoredTable(spark, child(folder, "accepted"), sorted_by="change_id")
+        self.quarantine = StoredTable(spark, child(folder, "quarantine"), sorted_by="change_id")
 
     def process(self, changes: DataFrame, version: int) -> None:
         """Judge one batch of item changes. Deletes have nothing to judge."""
@@ -62,8 +62,8 @@ class ItemRepairer:
 
     def __init__(self, spark: SparkSession, data: Dataset, folder: str):
         self.data = data
-        self.repaired = StoredTable(spark, child(folder, "repaired_items"))
-        self.quarantine = StoredTable(spark, child(folder, "quarantine"))
+        self.repaired = StoredTable(spark, child(folder, "repaired_items"), sorted_by="id")
+        self.quarantine = StoredTable(spark, child(folder, "quarantine"), sorted_by="id")
 
     def process(self, items: DataFrame, version: int) -> None:
         """Repair one batch of items, and set aside those that cannot be repaired."""

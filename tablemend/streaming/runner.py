@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablemend.dataset import Dataset
 from tablemend.functions.missing import without_nan
-from tablemend.operators import salted
 from tablemend.operators.joins import union_all, unmatched
 from tablemend.sources import files
 from tablemend.sources.literals import literal_table
@@ -80,32 +76,16 @@ def catch_up(stream: DataFrame, process: BatchHandler, folder: str) -> None:
 def first_deliveries(
     batch: DataFrame, key: str, seen_in: Iterable[StoredTable], version: int
 ) -> DataFrame:
-    """The distinct rows of a batch whose ``key`` no earlier batch has written to ``seen_in``."""
+    """The distinct rows of a batch whose ``key`` no earlier batch has written to ``seen_in``.
+
+    Of tables that are sorted by that key, only the parts around the batch's keys are read.
+    """
     earlier = [table for table in seen_in if table.exists(before=version)]
     if not earlier:
         return batch.distinct()
-    # Where keys grow with time, their range lets the scan skip the files of old batches.
-    in_range = F.col(key).between(*batch.agg(F.min(key), F.max(key)).first())
-    seen = union_all(table.read(version, only=batch.select(key)).select(key) for table in earlier)
-    return unmatched(batch.distinct(), seen.where(in_range), [key])
-
-
-def with_parents_of(items: DataFrame, data: Dataset) -> Dataset:
-    """A batch of items with just the pages, menus and dishes of ``data`` that it leads to.
-
-    A small batch's keys are broadcast, so the fixed tables are scanned but not shuffled for it.
-    """
-
-    @cache
-    def pages() -> DataFrame:
-        return salted.matching(data["menu_page"], items, {"id": "menu_page_id"})
-
-    return data.replace(
-        menu_item=items,
-        menu_page=pages,
-        menu=lambda: salted.matching(data["menu"], pages(), {"id": "menu_id"}),
-        dish=lambda: salted.matching(data["dish"], items, {"id": "dish_id"}),
-    )
+    keys = materialize(batch.select(key), "keys")
+    seen = union_all(table.read(version, only=keys).select(key) for table in earlier)
+    return unmatched(batch.distinct(), seen, [key])
 
 
 def fold_into(

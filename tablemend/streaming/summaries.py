@@ -11,18 +11,19 @@ from tablemend.operators.extents import Span, merge_spans
 from tablemend.operators.record_times import has_malformed_time, parse_times
 from tablemend.operators.repairs import recency
 from tablemend.plans.auditing.item_faults import flag_against_parents
-from tablemend.plans.menus import ITEM_PRICES, MENU_DATES, PLACE, dish_first, item_evidence
+from tablemend.plans.menus import (
+    ITEM_PRICES,
+    MENU_DATES,
+    PLACE,
+    dish_first,
+    item_evidence,
+    with_parents_of,
+)
 from tablemend.sources.files import child
 from tablemend.sources.folders import open_dataset
 from tablemend.sources.scratch import materialize, output_folder
 from tablemend.sources.stored_table import StoredTable
-from tablemend.streaming.runner import (
-    catch_up,
-    first_deliveries,
-    fold_into,
-    read_stream,
-    with_parents_of,
-)
+from tablemend.streaming.runner import catch_up, first_deliveries, fold_into, read_stream
 
 
 class LatestItems:
@@ -31,15 +32,15 @@ class LatestItems:
     COLUMNS = (*PLACE, "id", "price", "updated_at")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, child(folder, "latest_items"), keys=PLACE)
+        self.table = StoredTable(spark, child(folder, "latest_items"), PLACE, sorted_by=PLACE[0])
         self.quarantine = StoredTable(spark, child(folder, "quarantine"))
 
     def process(self, items: DataFrame, version: int) -> None:
         """Let one batch of items compete with the stored ones."""
-        items = items.select(*self.COLUMNS)
         malformed = has_malformed_time(items, ["updated_at"])
         self.quarantine.append(items.where(malformed), version)
-        rivals = parse_times(items.where(~malformed), ["updated_at"], strict=False)
+        rivals = items.where(~malformed).select(*self.COLUMNS)
+        rivals = parse_times(rivals, ["updated_at"], strict=False)
         fold_into(self.table, rivals.withColumn("rows_seen", F.lit(1)), self._winners, version)
 
     @staticmethod
@@ -61,7 +62,8 @@ class DishExtents:
 
     def __init__(self, spark: SparkSession, data: Dataset, folder: str):
         self.data = data
-        self.table = StoredTable(spark, child(folder, "dish_extents"), keys=["dish_id"])
+        path = child(folder, "dish_extents")
+        self.table = StoredTable(spark, path, keys=["dish_id"], sorted_by="dish_id")
 
     def process(self, items: DataFrame, version: int) -> None:
         """Widen the stored spans by one batch of items."""
@@ -94,7 +96,7 @@ class OrphanRates:
     def __init__(self, spark: SparkSession, data: Dataset, folder: str, window_hours: int = 6):
         self.data = data
         self.window_hours = window_hours
-        self.counted = StoredTable(spark, child(folder, "counted_changes"))
+        self.counted = StoredTable(spark, child(folder, "counted_changes"), sorted_by="change_id")
         self.windows = StoredTable(spark, child(folder, "windows"), ["window_start", "window_end"])
 
     def process(self, changes: DataFrame, version: int) -> None:
@@ -136,7 +138,7 @@ def stream_keep_latest(
     folder = output_folder(spark, data_dir, output_dir)
     latest = LatestItems(spark, folder)
     items = read_stream(spark, data_dir, "menu_item", files_per_batch)
-    catch_up(items.select(*latest.COLUMNS), latest.process, folder)
+    catch_up(items, latest.process, folder)
     return dish_first(latest.table.read())
 
 

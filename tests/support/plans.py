@@ -38,6 +38,21 @@ def plan_of(frame):
     return [(len(line[1]) // 3, line[2]) for line in lines if line]
 
 
+def rows_scanned(frame):
+    """How many rows the file scans of a DataFrame delivered when it was collected."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def unscalable_operators(plan):
     return [operator for _, operator in plan if operator.startswith(UNSCALABLE_OPERATORS)]
 

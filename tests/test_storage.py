@@ -11,6 +11,7 @@ from tablemend.sources.folders import read_parquet, write_parquet
 from tablemend.sources.literals import literal_table
 from tablemend.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from tablemend.sources.stored_table import StoredTable
+from tests.support.plans import rows_scanned
 from tests.support.tables import tuples
 
 
@@ -19,9 +20,9 @@ def rows(spark):
     return lambda *values: literal_table(spark, values, "key int, value string")
 
 
-@pytest.mark.parametrize("max_upserts", [1, 8])
-def test_upserts_set_and_remove_keys_across_compaction(spark, rows, tmp_path, max_upserts):
-    table = StoredTable(spark, str(tmp_path), ["key"], max_upserts)
+@pytest.mark.parametrize("merge_every", [2, 8])
+def test_upserts_set_and_remove_keys_across_compaction(spark, rows, tmp_path, merge_every):
+    table = StoredTable(spark, str(tmp_path), ["key"], merge_every)
     table.upsert(rows((1, "a"), (2, "b"), (None, "c")))
     table.upsert(rows((2, "d"), (3, "e")), deleted=rows((1, None), (9, None)))
     table.upsert(rows((None, "f")), deleted=rows((3, None)))
@@ -30,7 +31,7 @@ def test_upserts_set_and_remove_keys_across_compaction(spark, rows, tmp_path, ma
     assert tuples(table.read()) == [(None, "f"), (1, None), (2, "d")]
     assert tuples(table.read(before=2)) == [(None, "c"), (2, "d"), (3, "e")]
     assert tuples(table.read(only=rows((2, ""), (3, "")).select("key"))) == [(2, "d")]
-    assert len(table.obsolete_folders()) == (2 if max_upserts == 1 else 0)
+    assert len(table.obsolete_folders()) == (1 if merge_every == 2 else 0)
 
 
 def test_rows_are_picked_by_their_current_values(spark, rows, tmp_path):
@@ -41,6 +42,18 @@ def test_rows_are_picked_by_their_current_values(spark, rows, tmp_path):
     assert tuples(table.read(only=rows((0, "a")).select("value"))) == [(3, "a"), (4, "a")]
 
 
+@pytest.mark.parametrize("keys", [[], ["id"]], ids=["appended", "upserted"])
+def test_after_fifty_batches_one_with_late_rows_reads_only_what_it_touches(spark, tmp_path, keys):
+    size, table = 40_000, StoredTable(spark, str(tmp_path), keys, sorted_by="id")
+    for batch in range(50):
+        (table.upsert if keys else table.append)(spark.range(batch * size, (batch + 1) * size, 1, 1))
+    known = [3, 20 * size + 5, *range(50 * size - 300, 50 * size)]
+    found = table.read(only=literal_table(spark, zip([None, *known, 50 * size]), "id long"))
+    assert tuples(found) == [*zip(known)]
+    assert 0 < rows_scanned(found) <= 3 * size
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 8
+
+
 def test_a_version_is_written_once(spark, rows, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     for version in (1, 2, 2, 1):
