@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 from tablemend.dataset import Dataset
 from tablemend.functions.missing import any_of, differs
 from tablemend.operators import salted
-from tablemend.operators.extents import merge_spans
-from tablemend.operators.joins import matching
-from tablemend.operators.synchronize import synchronize
-from tablemend.plans.changes.feeds import (
-    affected_dishes,
-    apply_feeds,
-    read_feeds,
-    set_aside_malformed,
-)
-from tablemend.plans.cleaning.full_run import clean
+from tablemend.operators.change_feeds import apply_changes
+from tablemend.operators.joins import matching, union_all
+from tablemend.operators.repairs import fill_span, overwrite_span
+from tablemend.operators.synchronize import row_differences, synchronize
+from tablemend.plans.changes.evidence import MENU_YEARS, DishEvidence
+from tablemend.plans.changes.feeds import Feeds, Impact, apply_feeds, read_feeds, set_aside_malformed
+from tablemend.plans.cleaning.full_run import clean, clean_items
 from tablemend.plans.cleaning.steps import drop_pages_without_menu
-from tablemend.plans.menus import MENU_DATES, PLACE, YEARS, item_evidence
+from tablemend.plans.menus import (
+    BOUNDS,
+    ITEM_PRICES,
+    PLACE,
+    YEARS,
+    hide_other_columns,
+    reveal_other_columns,
+    with_parents_of,
+)
 from tablemend.session import run_together
 from tablemend.sources.files import child
 from tablemend.sources.folders import load_dataset, open_dataset, write_parquet
@@ -41,24 +46,18 @@ def refresh_dish_years(
 ) -> DataFrame:
     """Update the stored years of each dish after menus and items change, and list the updates.
 
-    The years of a touched dish are computed anew from all its items, so they can also shrink.
+    They follow from stored counts of items per year, so they can also shrink.
     """
     folder = output_folder(spark, data_dir, output_dir)
     data = open_dataset(spark, data_dir)
     feeds = read_feeds(spark, data_dir, ["menu", "menu_item"])
     stored = StoredTable(spark, child(folder, "dish_years"), keys=["dish_id"])
-    _, touched = run_together(
-        spark,
-        [
-            partial(stored.replace, _dish_years(data), version=0),
-            partial(materialize, affected_dishes(data, feeds), "touched"),
-        ],
+    evidence, impact = run_together(
+        spark, [partial(DishEvidence, spark, data, folder), partial(Impact.of, data, feeds)]
     )
-    changed = apply_feeds(data, feeds)
-    items = changed["menu_item"].select(*PLACE, "price")
-    items = salted.lookup(items, touched, ["dish_id"], "left_semi", stored=data["menu_item"])
-    changed = changed.replace(menu_item=items)
-    return synchronize(stored, _dish_years(changed), within=touched).selectExpr(
+    stored.replace(_dish_years(evidence.given_extents()), version=0)
+    years = _dish_years(evidence.changed_extents(impact))
+    return synchronize(stored, years, within=impact.dishes).selectExpr(
         "dish_id",
         "old.first_appeared AS old_first",
         "old.last_appeared AS old_last",
@@ -72,33 +71,45 @@ def clean_incrementally(
 ) -> DataFrame:
     """Update the stored cleaned tables from the feeds, as if everything were cleaned again.
 
-    Only the dishes that the feeds touch are cleaned, with all their items. The stored tables
-    hold each id once. Item changes with a malformed time go to the table ``quarantine``.
+    A touched dish is repaired from stored counts of its items' years and prices. All its items are
+    cleaned again only if its bounds or its survival change; otherwise just those of touched places.
+    The stored tables hold each id once. Item changes with a malformed time go to ``quarantine``.
     Returns the inserts, updates and deletes of cleaned items.
     """
     folder = output_folder(spark, data_dir, output_dir)
     data = load_dataset(spark, data_dir)
     feeds, malformed = set_aside_malformed(read_feeds(spark, data_dir))
     stored = {table: StoredTable(spark, child(folder, table), keys=["id"]) for table in TABLES}
-    touched, _, _ = run_together(
+    evidence, impact, _, _ = run_together(
         spark,
         [
-            partial(materialize, affected_dishes(data, feeds), "touched"),
+            partial(DishEvidence, spark, data, folder),
+            partial(Impact.of, data, feeds),
             partial(_store_first_cleaning, spark, data, stored),
             partial(write_parquet, malformed.distinct(), folder, "quarantine"),
         ],
     )
 
-    # The part of each table that the feeds can have changed.
+    changed = apply_feeds(data, {table: feeds[table] for table in ("menu", "dish")})
+    menus, dishes = materialize_all(changed["menu"], _repaired_dishes(changed, evidence, impact))
+    touched_dishes = impact.dishes.selectExpr("dish_id AS id")
+    unsettled = StoredTable(spark, child(folder, "unsettled_dishes"))
+    _note_moved_bounds(unsettled, stored["dish"].read(only=touched_dishes), dishes)
+    places, items = _items_to_redo(data, feeds, impact, unsettled.read())
+
+    # The part of each table that the feeds can have changed, and what it is to hold.
     parts = {
         "menu": feeds["menu"].select("id"),
         "menu_page": feeds["menu"].selectExpr("id AS menu_id"),
-        "menu_item": touched,
-        "dish": touched.selectExpr("dish_id AS id"),
+        "menu_item": places,
+        "dish": touched_dishes,
     }
-    cleaned = _clean_parts(data, apply_feeds(data, feeds), parts)
+    edited = data.replace(menu=matching(menus, parts["menu"], ["id"]), dish=dishes)
+    items = clean_items(with_parents_of(items, data.replace(menu=menus)).replace(dish=dishes))
+    cleaned = _without_copies(edited.replace(menu_page=drop_pages_without_menu(edited), menu_item=items))
     updates = [partial(synchronize, stored[name], cleaned[name], parts[name]) for name in TABLES]
     items = dict(zip(TABLES, run_together(spark, updates)))["menu_item"]
+    unsettled.replace(touched_dishes.limit(0))
 
     reported = any_of(
         differs(F.col(f"old.{name}"), F.col(f"new.{name}")) for name in _REPORTED_ITEM_COLUMNS
@@ -108,10 +119,8 @@ def clean_incrementally(
     )
 
 
-def _dish_years(data: Dataset) -> DataFrame:
-    dated = item_evidence(data).dropna(subset=["dish_id", *MENU_DATES])
-    dates = merge_spans(dated, ["dish_id"], MENU_DATES)
-    return dates.select("dish_id", *(F.year(day).alias(y) for y, day in zip(YEARS, MENU_DATES)))
+def _dish_years(extents: DataFrame) -> DataFrame:
+    return extents.select("dish_id", *MENU_YEARS).toDF("dish_id", *YEARS).dropna()
 
 
 def _store_first_cleaning(
@@ -123,16 +132,30 @@ def _store_first_cleaning(
         run_together(spark, writes)
 
 
-def _clean_parts(given: Dataset, changed: Dataset, parts: dict[str, DataFrame]) -> Dataset:
-    """The rows of the cleaned ``changed`` tables that match ``parts``."""
-    # The untouched dishes have no items here, so the cleaning leaves them out.
-    items, touched = changed["menu_item"], parts["menu_item"]
-    items = salted.lookup(items, touched, ["dish_id"], "left_semi", stored=given["menu_item"])
-    menus, items, dishes = materialize_all(changed["menu"], items, changed["dish"])
-    cleaned = clean(changed.replace(menu=menus, menu_item=items, dish=dishes))
-    menus = matching(menus, parts["menu"], ["id"])
-    pages = drop_pages_without_menu(changed.replace(menu=menus))
-    return _without_copies(cleaned.replace(menu=menus, menu_page=pages))
+def _repaired_dishes(changed: Dataset, evidence: DishEvidence, impact: Impact) -> DataFrame:
+    """The touched dishes that survive the cleaning, with their years and bounds."""
+    extents = materialize(evidence.changed_extents(impact), "extents")
+    dishes = salted.lookup(hide_other_columns(changed)["dish"], extents, {"id": "dish_id"})
+    dishes = fill_span(overwrite_span(dishes, YEARS, MENU_YEARS), BOUNDS, ITEM_PRICES)
+    return reveal_other_columns(dishes.distinct())
+
+
+def _note_moved_bounds(unsettled: StoredTable, old: DataFrame, new: DataFrame) -> None:
+    """Dishes stay on this list until their items are stored, so a run that stops loses none."""
+    moved = row_differences(old.select("id", *BOUNDS), new, ["id"]).select("id")
+    unsettled.replace(moved.union(unsettled.read()).distinct() if unsettled.exists() else moved)
+
+
+def _items_to_redo(
+    data: Dataset, feeds: Feeds, impact: Impact, whole_dishes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The touched places and all places of ``whole_dishes``, and the changed items there."""
+    given = data["menu_item"]
+    of_dishes = salted.lookup(given, whole_dishes, {"dish_id": "id"}, "left_semi")
+    of_places = salted.lookup(given, impact.places, PLACE, "left_semi")
+    old = materialize(of_dishes.union(of_places), "items")
+    places = union_all([impact.places, old.select(*PLACE)]).distinct()
+    return tuple(materialize_all(places, apply_changes(old, feeds["menu_item"])))
 
 
 def _without_copies(cleaned: Dataset) -> Dataset:

@@ -11,16 +11,18 @@ from tablemend.plans.sql import (
 )
 
 
-def _deciding(changes: str) -> str:
+def deciding(changes: str) -> str:
+    """The latest change of each id."""
     return f"(FROM {changes} QUALIFY change_id = max(change_id) OVER (PARTITION BY id))"
 
 
-def _applied(table: str, changes: str) -> str:
+def applied(table: str, changes: str) -> str:
+    """The distinct rows of a table after its changes."""
     return f"""(
     SELECT DISTINCT * FROM {table} ANTI JOIN {changes} USING (id)
     UNION ALL BY NAME
     SELECT * EXCLUDE (change_id, op, changed_at, received_at)
-    FROM {_deciding(changes)} WHERE op != 'delete'
+    FROM {deciding(changes)} WHERE op != 'delete'
 )"""
 
 
@@ -28,14 +30,14 @@ _FED = f"WITH {GIVEN}, {CHANGES}"
 
 _CHANGED = f"""{_FED},
 sound_item_change AS (FROM each_item_change WHERE op = 'delete' OR NOT {HAS_MALFORMED_TIME}),
-changed_menu AS {_applied("given_menu", "each_menu_change")},
+changed_menu AS {applied("given_menu", "each_menu_change")},
 changed_page AS (FROM each_page),
-changed_item AS {_applied("given_item", "sound_item_change")},
-changed_dish AS {_applied("given_dish", "each_dish_change")}"""
+changed_item AS {applied("given_item", "sound_item_change")},
+changed_dish AS {applied("given_dish", "each_dish_change")}"""
 
 MERGE_ITEM_CHANGES_SQL = f"""{_FED}
 SELECT *, (SELECT max(change_id) FROM each_item_change WHERE id = i.id) AS last_change_id
-FROM {_applied("given_item", "each_item_change")} i"""
+FROM {applied("given_item", "each_item_change")} i"""
 
 ITEM_VERSION_HISTORY_SQL = f"""{_FED},
 states AS (
@@ -57,7 +59,7 @@ SELECT
 FROM turns WINDOW w AS (PARTITION BY id ORDER BY change_id NULLS FIRST) QUALIFY live"""
 
 CASCADE_MENU_WITHDRAWALS_SQL = f"""{_FED},
-withdrawn AS (SELECT id FROM {_deciding("each_menu_change")} WHERE op = 'delete'),
+withdrawn AS (SELECT id FROM {deciding("each_menu_change")} WHERE op = 'delete'),
 gone_page AS (FROM each_page WHERE menu_id IN (FROM withdrawn)),
 gone_item AS (SELECT i.*, menu_id FROM each_item i JOIN gone_page p ON p.id = i.menu_page_id),
 left_item AS (FROM each_item ANTI JOIN gone_item USING (id))
@@ -69,8 +71,8 @@ SELECT 'dish', dish_id, min(menu_id) FROM gone_item ANTI JOIN left_item USING (d
 WHERE dish_id IN (SELECT id FROM dish) GROUP BY dish_id"""
 
 REFRESH_DISH_YEARS_SQL = f"""{_FED},
-changed_menu AS {_applied("given_menu", "each_menu_change")},
-changed_item AS {_applied("given_item", "each_item_change")}
+changed_menu AS {applied("given_menu", "each_menu_change")},
+changed_item AS {applied("given_item", "each_item_change")}
 SELECT
     dish_id,
     year(a.earliest_date)::INT AS old_first, year(a.latest_date)::INT AS old_last,

@@ -53,6 +53,12 @@ def clean(data: Dataset, ambiguous_ids: bool = False) -> Dataset:
     return _as_given(_clean_with_parents(data, ambiguous_ids))
 
 
+def clean_items(data: Dataset) -> DataFrame:
+    """The items as ``clean`` leaves them, if the dishes of ``data`` are repaired already."""
+    items = _items_with_parents(hide_other_columns(data), ambiguous_ids=False)
+    return reveal_other_columns(items.drop(*_PARENT_COLUMNS))
+
+
 def clean_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sort_items: bool = False
 ) -> DataFrame:
@@ -143,16 +149,22 @@ def _clean_with_parents(given: Dataset, ambiguous_ids: bool = False) -> Dataset:
 
     check_times = partial(require_wellformed_times, data["menu_item"], RECORD_TIMES)
     _, dishes = run_together(data["menu_item"].sparkSession, [check_times, repair_dishes])
-    cleaned = data.replace(menu_item=steps.repair_time_order(data).drop("high_price"), dish=dishes)
+    return data.replace(
+        menu_page=partial(steps.drop_pages_without_menu, data),
+        menu_item=_items_with_parents(data.replace(dish=dishes), ambiguous_ids),
+        dish=dishes,
+    )
+
+
+def _items_with_parents(data: Dataset, ambiguous_ids: bool) -> DataFrame:
+    data = data.replace(menu_item=steps.repair_time_order(data).drop("high_price"))
     if ambiguous_ids:
-        parents = distinct_rows(cleaned, "dish", *YEARS, *BOUNDS)
-        items = _priced_items(cleaned["menu_item"].distinct(), parents, data)
-        items = steps.dedup_keep_latest(cleaned.replace(menu_item=items))
-    else:
-        # Should rows of one dish disagree after all, their widest bounds keep its items single.
-        parents = merge_spans(dishes, data.key("id"), YEARS, BOUNDS)
-        items = _priced_items(steps.dedup_keep_latest(cleaned), parents, data)
-    return cleaned.replace(menu_page=partial(steps.drop_pages_without_menu, data), menu_item=items)
+        dishes = distinct_rows(data, "dish", *YEARS, *BOUNDS)
+        items = _priced_items(data["menu_item"].distinct(), dishes, data)
+        return steps.dedup_keep_latest(data.replace(menu_item=items))
+    # Should rows of one dish disagree after all, their widest bounds keep its items single.
+    dishes = merge_spans(data["dish"], data.key("id"), YEARS, BOUNDS)
+    return _priced_items(steps.dedup_keep_latest(data), dishes, data)
 
 
 def _as_given(cleaned: Dataset) -> Dataset:

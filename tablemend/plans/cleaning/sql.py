@@ -102,6 +102,8 @@ FROM clean_{number}"""
     for number, name, *_ in _STEPS
 )
 
+CLEAN_RESUMABLY_SQL = f"SELECT * REPLACE (1 AS run_no) FROM ({RESUME_CLEANING_SQL})"
+
 STEP_LEDGER_SQL = _CLEANED + " UNION ALL ".join(
     f"""
 SELECT

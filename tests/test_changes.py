@@ -2,16 +2,19 @@
 
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablemend.operators.change_feeds import Replica
 from tablemend.plans.auditing.checks import FOREIGN_KEYS
+from tablemend.plans.changes import incremental
+from tablemend.plans.changes.exports import diff_exports
 from tablemend.plans.changes.feeds import apply_feeds, read_feed, read_feeds, set_aside_malformed
 from tablemend.plans.changes.incremental import clean_incrementally, refresh_dish_years
 from tablemend.plans.changes.sql import MERGE_ITEM_CHANGES_SQL
 from tablemend.plans.changes.withdrawals import cascade_menu_withdrawals
 from tablemend.plans.cleaning.full_run import clean
-from tablemend.sources.folders import open_dataset, read_table
+from tablemend.sources.folders import open_dataset, read_table, write_parquet_dataset
 from tablemend.sources.schemas import TABLES
 from tablemend.sources.stored_table import StoredTable
 from tests.support.odd_tables import odd_tables
@@ -26,7 +29,7 @@ from tests.support.tables import (
 
 
 def test_merging_in_any_order_and_twice_gives_the_same_table(spark, odd_dir, tmp_path):
-    replica = Replica(StoredTable(spark, str(tmp_path), ["id"], max_upserts=2))
+    replica = Replica(StoredTable(spark, str(tmp_path), ["id"], merge_every=2, sorted_by="id"))
     replica.start_from(read_table(spark, odd_dir, "menu_item"))
     changes = read_feed(spark, odd_dir, "menu_item")
     for part in (2, 0, 1, 2):
@@ -76,3 +79,59 @@ def test_growing_feeds_keep_the_stored_tables_equal_to_a_full_cleaning(spark, od
     versions = [table.version for table in stored.values()]
     assert clean_incrementally(spark, odd_dir, output).isEmpty()
     assert [table.version for table in stored.values()] == versions
+
+
+@pytest.fixture
+def one_dish_on_every_page():
+    tables = {table: [] for table in ("menu_change", "menu_item_change", "dish_change")}
+    return tables | {
+        "menu": [dict(id=1, date="1900-01-01")],
+        "menu_page": [dict(id=page, menu_id=1) for page in range(100)],
+        "menu_item": [dict(id=n, menu_page_id=n, dish_id=1, price=n) for n in range(100)],
+        "dish": [dict(id=1, lowest_price=0)],
+    }
+
+
+def test_one_changed_item_does_not_clean_its_whole_dish_again(
+    spark, one_dish_on_every_page, tmp_path, monkeypatch
+):
+    change = dict(change_id=1, op="update", id=7, menu_page_id=7, dish_id=1, price=8)
+    data_dir = write_tables(tmp_path, one_dish_on_every_page | {"menu_item_change": [change]})
+    given, clean_items = [], incremental.clean_items
+    monkeypatch.setattr(incremental, "clean_items", lambda data: given.append(data) or clean_items(data))
+    assert tuples(clean_incrementally(spark, data_dir), "id", "price") == [(7, 8)]
+    assert ids(given[0]["menu_item"]) == [7]
+
+
+def test_moved_bounds_reach_all_items_even_if_a_run_stops_after_storing_the_dish(
+    spark, one_dish_on_every_page, tmp_path
+):
+    change = dict(change_id=1, op="update", id=1, lowest_price=3)
+    data_dir = write_tables(tmp_path / "input", one_dish_on_every_page | {"dish_change": [change]})
+
+    def all_but_the_items(table, *rest, works=incremental.synchronize):
+        if table.path.endswith("menu_item"):
+            raise OSError("stopped by the test")
+        return works(table, *rest)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(incremental, "synchronize", all_but_the_items)
+        clean_incrementally(spark, data_dir, tmp_path)
+    updates = clean_incrementally(spark, data_dir, tmp_path)
+    assert tuples(updates, "id", "price") == [(0, 3), (1, 3), (2, 3)]
+
+
+def test_the_written_differences_turn_one_export_into_the_other(spark, odd_dir, tmp_path):
+    later = apply_feeds(open_dataset(spark, odd_dir), read_feeds(spark, odd_dir))
+    write_parquet_dataset(spark, later, tmp_path / "later")
+    listed = diff_exports(spark, odd_dir, tmp_path / "later", tmp_path)
+    assert {row.op for row in listed.collect()} == {"insert", "update", "delete"}
+    for table in TABLES:
+        rows, new = ({r["id"]: r for r in read_rows(at, table)} for at in (odd_dir, tmp_path / "later"))
+        for change in read_rows(tmp_path, f"{table}_differences"):
+            old, row = rows.pop(change["id"], None), change["new"]
+            assert old != row and change["op"] == ("update" if old and row else "delete" if old else "insert")
+            if old and row:
+                assert change["changed_columns"] == ",".join(c for c in old if old[c] != row[c])
+            rows |= {row["id"]: row} if row else {}
+        assert rows == new

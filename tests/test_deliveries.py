@@ -4,6 +4,8 @@ from pathlib import Path
 
 import pytest
 
+from tablemend.plans.auditing.reports import audit_report
+from tablemend.plans.deliveries.consolidation import consolidate_csv_folders
 from tablemend.plans.deliveries.loading import LISTED_COLUMNS, csv_load, quarantine_csv_records
 from tablemend.plans.deliveries.per_folder import audit_csv_folders, clean_csv_folders
 from tablemend.sources.schemas import TABLES
@@ -85,6 +87,27 @@ def test_each_folder_is_cleaned_by_itself(spark, data_dir, tmp_path):
     assert set_aside == {name: status for name, (status, _) in folders.items() if status != "ok"}
 
 
+def test_consolidated_folders_are_renumbered_and_no_reference_crosses(spark, data_dir, tmp_path):
+    folders = sorted(plain_rules.load_folders(read_rows(data_dir, "csv_file")).items())
+    kept, given = {name: {} for name in plain_rules.FILES}, 0
+    for folder, (status, tables) in folders:
+        for name, table in plain_rules.FILES.items() if status == "ok" else ():
+            given += len(tables[table])
+            named = [row for row in tables[table] if row["id"] is not None]
+            for row in sorted(named, key=lambda row: row["id"]):
+                kept[name].setdefault((folder, row["id"]), (len(kept[name]) + 1, row))
+
+    parents = {"menu_id": "Menu.csv", "menu_page_id": "MenuPage.csv", "dish_id": "Dish.csv"}
+    expected = [
+        (name, new_id, *old, *(kept[to].get((old[0], row[c]), [None])[0] for c, to in parents.items()))
+        for name, records in kept.items()
+        for old, (new_id, row) in records.items()
+    ]
+    assert_same_rows(tuples(consolidate_csv_folders(spark, data_dir, tmp_path)), expected)
+    assert len(read_rows(tmp_path, "records_set_aside")) == given - len(expected)
+    assert len(audit_report(spark, tmp_path).collect()) == 7
+
+
 def test_cleaned_folders_keep_their_other_columns(spark, small_dir, tmp_path):
     clean_csv_folders(spark, small_dir, tmp_path)
 

@@ -13,7 +13,8 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 @pytest.fixture(scope="module")
 def plans(request, spark, odd_dir, cleaned_dir):
-    inputs = {"undo_cleaning": [cleaned_dir], "compare_dataset_folders": [odd_dir, cleaned_dir]}
+    inputs = dict.fromkeys(["compare_dataset_folders", "diff_exports"], [odd_dir, cleaned_dir])
+    inputs["undo_cleaning"] = [cleaned_dir]
     with recorded_frames() as frames:
 
         def plans_of_job(name):
