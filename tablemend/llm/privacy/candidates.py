@@ -67,18 +67,18 @@ def _signals(kind: Kind, span: Column, context: Column) -> Column:
     def lists_a_word(entries: str) -> Column:
         return F.lower(span).rlike(rf"(?<!\p{{L}})({'|'.join(entries.split())})(?!\p{{L}})")
 
+    def vote(opinion: Opinion, applies: Callable[[str], Column]) -> Column:
+        cast = F.lit(0)
+        for reason, value in ((opinion.contra, -1), (opinion.pro, 1)):
+            if reason is not None:
+                is_met = reason(span) if callable(reason) else applies(reason)
+                cast = F.when(is_met, value).otherwise(cast)
+        return cast
+
     return F.array(
-        _vote(kind.shape, lambda pattern: span.rlike(f"^(?:{pattern})")),
-        _vote(kind.gazetteer, lists_a_word),
-        _vote(kind.context, context.rlike),
+        vote(kind.shape, lambda pattern: span.rlike(f"^(?:{pattern})")),
+        vote(kind.gazetteer, lists_a_word),
+        vote(kind.context, context.rlike),
         *(span.rlike(pattern).cast("int") for pattern in SPAN_FEATURES),
         *(context.rlike(pattern).cast("int") for pattern in CONTEXT_FEATURES),
     )
-
-
-def _vote(opinion: Opinion, applies: Callable[[str], Column]) -> Column:
-    vote = F.lit(0)
-    for reason, value in ((opinion.contra, -1), (opinion.pro, 1)):
-        if reason is not None:
-            vote = F.when(applies(reason), value).otherwise(vote)
-    return vote

@@ -17,9 +17,12 @@ from tablemend.llm.columns import let, matches
 
 
 class Opinion(NamedTuple):
-    """What makes a labeler vote for a candidate or, failing that, against it. None never does."""
+    """What makes a labeler vote for a candidate or, failing that, against it.
 
-    pro: str | None = None
+    Besides the labeler's own kind of text, that may be a test of the candidate. None never applies.
+    """
+
+    pro: str | Callable[[Column], Column] | None = None
     contra: str | None = None
 
 
@@ -69,7 +72,10 @@ def _is_phone(text: Column) -> Column:
 _DIGIT = "[0-9]"
 _ANYTHING = "^"
 _NAME = r"\p{Lu}\p{Ll}++"
+_TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof)\."
 _LETTERS_AND_DIGITS = r"(?=[^0-9]*+[0-9])[^A-Za-z]*+[A-Za-z]"
+_CARD_CUES = r"\b(card|visa|mastercard|amex)( number| no\.?)?[ :#]*$"
+_SECRET_CUES = r"""(password|passwd|pwd|secret|token|api.?key)["' ]*[=:][ "']*$"""
 _PHONE_CUES = r"\b(phone|tel|telefon|téléphone|teléfono|mobile|fax|call)\b"
 _SERIAL_CUES = r"\b(version|release|build|order|invoice|serial|isbn|tracking|commit|checksum)\b"
 _TOLL_FREE_CODES = "800 833 844 855 866 877 888"
@@ -112,7 +118,7 @@ BASE_KINDS = (
         hint=_DIGIT,
         shape=Opinion(r"([2-6]([ -]?[0-9]){15}|3[47]([ -]?[0-9]){13})$", _ANYTHING),
         gazetteer=Opinion(),
-        context=Opinion(r"\b(card|visa|mastercard|amex)( number| no\.?)?[ :#]*$", _ANYTHING),
+        context=Opinion(_CARD_CUES, _ANYTHING),
         validate=_is_card,
     ),
     Kind(
@@ -127,6 +133,15 @@ BASE_KINDS = (
 )
 
 LEARNED_KINDS = (
+    # The base pattern runs a card together with the numbers next to it, such as its expiry date.
+    Kind(
+        "card_number",
+        r"(?<![0-9])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])",
+        hint=_DIGIT,
+        shape=Opinion(_is_card, _ANYTHING),
+        gazetteer=Opinion(),
+        context=Opinion(_CARD_CUES, _SERIAL_CUES),
+    ),
     Kind(
         "local_phone",
         r"(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
@@ -161,7 +176,7 @@ LEARNED_KINDS = (
     ),
     Kind(
         "name",
-        rf"\p{{Lu}}(?:(?<=(?:Mr|Mrs|Ms|Dr|Prof)\. .)|(?=\p{{Ll}}++ {_NAME}))\p{{Ll}}++(?: {_NAME})*+",
+        rf"\p{{Lu}}(?:(?<={_TITLE} .)|(?=\p{{Ll}}++ {_NAME}))\p{{Ll}}++(?: {_NAME})*+",
         hint=None,
         shape=Opinion("(Dear|Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Señor|Señora) ", r"(\S++ ){4}"),
         gazetteer=Opinion(_GIVEN_NAMES, _IMPERSONAL_WORDS),
@@ -173,7 +188,7 @@ LEARNED_KINDS = (
         hint="[=:]",
         shape=Opinion(_LETTERS_AND_DIGITS, r"[/<$*{]|\p{Ll}++\W?$"),
         gazetteer=Opinion("qwerty letmein", "none null true false example placeholder required"),
-        context=Opinion(r"""(password|passwd|pwd|secret|token|api.?key)["' ]*[=:][ "']*$""", _ANYTHING),
+        context=Opinion(_SECRET_CUES, _ANYTHING),
     ),
     Kind(
         "access_key",
