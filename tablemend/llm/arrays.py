@@ -58,7 +58,7 @@ def distinct_values(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def slices(values: pa.Array, size: int) -> Iterator[slice]:
-    """Runs of rows with at most ``size`` bytes or list elements; a larger row is alone in its run."""
+    """Runs of rows with at most ``size`` bytes or list elements; a larger row stands alone."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     offsets = offsets_of(measure(values).fill_null(0).to_numpy())
     start = 0

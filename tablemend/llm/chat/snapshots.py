@@ -51,7 +51,8 @@ def _hashed_prefixes(turns: DataFrame) -> DataFrame:
         half: F.xxhash64(F.lit(half), "position", "role", "digest").cast("decimal(26, 0)")
         for half in ("low", "high")
     }
-    rolled = numbered.scan(**{half: sum_before(term) for half, term in terms.items()}).materialized()
-    prefix = F.struct("position", *((F.col(half) + term).alias(half) for half, term in terms.items()))
+    rolled = numbered.scan(**{half: sum_before(term) for half, term in terms.items()})
+    sums = ((F.col(half) + term).alias(half) for half, term in terms.items())
+    prefix = F.struct("position", *sums).alias("prefix")
     is_last = F.expr("position = length - 1 AS is_last")
-    return rolled.rows.select("conv_id", *_ORDER, "position", prefix.alias("prefix"), is_last)
+    return rolled.materialized().rows.select("conv_id", *_ORDER, "position", prefix, is_last)

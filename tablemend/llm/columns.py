@@ -44,13 +44,13 @@ def shingle(words: Column, start: Column, length: int) -> Column:
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element combined with all before it, in a logarithmic number of passes over the array."""
+    """Each element combined with all before it, in a logarithmic number of passes."""
 
     def widen(totals: Column, reach: Column) -> Column:
-        return F.transform(
-            totals,
-            lambda total, at: F.when(at >= reach, combine(totals[at - reach], total)).otherwise(total),
-        )
+        def widened(total: Column, at: Column) -> Column:
+            return F.when(at >= reach, combine(totals[at - reach], total)).otherwise(total)
+
+        return F.transform(totals, widened)
 
     passes = indexes(F.length(F.bin(F.size(values))))
     return F.aggregate(F.transform(passes, lambda n: F.pow(2, n).cast("int")), values, widen)

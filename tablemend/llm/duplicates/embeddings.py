@@ -67,7 +67,7 @@ def embedding_groups(
     nodes = nodes.withColumns({"node": F.monotonically_increasing_id(), "digest": _digest()})
     nodes = materialize(nodes, "vectors")
 
-    found = materialize(_compare_within_cells(nodes, min_cosine, probes, sample_components), "links")
+    found = materialize(_compare_within_cells(nodes, min_cosine, probes, sample_components))
     counts = found.groupBy("node").agg(F.sum("linked").alias("linked"))
     groups = with_component_ids(lookup(nodes.drop("vector"), counts, ["node"], "left"), found)
     component_id = F.coalesce("component_id", "id")
@@ -90,9 +90,11 @@ def _compare_within_cells(
 ) -> DataFrame:
     """Rows of a ``node``, the rows ``linked`` to it in one task, and its ``root`` there."""
     spark = nodes.sparkSession
-    count, dimension = nodes.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
-    if count == 0:
+    sizes = nodes.groupBy(F.size("vector").alias("dimension")).count()
+    usual = sizes.orderBy(F.desc("count"), "dimension").first()
+    if usual is None:
         return spark.range(0).selectExpr("id AS node", "id AS linked", "id AS root")
+    dimension, count = usual
     sample = _sample(nodes, count, dimension, sample_components)
     centres = fit_centres(sample, math.ceil(len(sample) / _SAMPLED_PER_CELL), min_cosine)
     shared, probes = spark.sparkContext.broadcast(centres), min(probes, len(centres))
@@ -124,10 +126,8 @@ def _sample(nodes: DataFrame, count: int, dimension: int, sample_components: int
     wanted = _SAMPLED_PER_CELL * _CELLS_PER_ROOT_OF_ROWS * math.isqrt(count)
     size = max(min(wanted, sample_components // dimension), 1)
     drawn = nodes.where(is_sampled(min((2 * size + 100) / count, 1), "digest"))
-    # A longer vector is cut, so that it cannot break the sample's bound; it must not become zero.
-    cut = F.concat(F.slice("vector", 1, dimension), F.array(F.expr("float(1e-30)")))
-    sample = drawn.orderBy("digest").limit(size).select(cut).toArrow()[0].combine_chunks()
-    return unit_rows(sample, dimension)
+    sample = drawn.where(F.size("vector") == dimension).orderBy("digest").limit(size)
+    return unit_rows(sample.select("vector").toArrow()[0].combine_chunks(), dimension)
 
 
 def _compare_blocks(

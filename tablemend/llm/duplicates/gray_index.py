@@ -59,7 +59,9 @@ class _Nodes(NamedTuple):
         return _Nodes(*(field[places] for field in self))
 
 
-def link_fingerprints(distinct: DataFrame, max_distance: int, segment_rows: int = 2048) -> DataFrame:
+def link_fingerprints(
+    distinct: DataFrame, max_distance: int, segment_rows: int = 2048
+) -> DataFrame:
     """Rows of ``node`` and ``root`` that connect just what links of ``max_distance`` bits connect.
 
     ``distinct`` holds each ``fingerprint`` once. The result does not depend on ``segment_rows``.
@@ -73,19 +75,27 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, segment_rows: int
 
     last_partition, last_number = segments.agg(F.max("partition"), F.max("number")).first()
     stride = (last_number or 0) + 1
-    segments = segments.withColumn("node", F.col("partition").cast("long") * stride + F.col("number"))
+    segments = segments.withColumn(
+        "node", F.col("partition").cast("long") * stride + F.col("number")
+    )
     pairs = _close_segments(segments, ((last_partition or 0) + 1) * stride, max_distance)
     for side in ("one", "other"):
-        members = segments.select("node", F.struct("leads", "fingerprints").alias(f"{side}_members"))
+        members = segments.select(
+            "node", F.struct("leads", "fingerprints").alias(f"{side}_members")
+        )
         pairs = lookup(pairs, members, {side: "node"})
-    return pairs.mapInArrow(partial(_link_segments, max_distance=max_distance), "node long, root long")
+    return pairs.mapInArrow(
+        partial(_link_segments, max_distance=max_distance), "node long, root long"
+    )
 
 
 def _in_gray_order(distinct: DataFrame, max_distance: int) -> DataFrame:
     width = min(64 // (max_distance + 1), 32)
     entries = distinct.selectExpr("fingerprint", f"explode(sequence(0L, {max_distance})) AS block")
     turn = f"int(block * {width})"
-    entries = entries.withColumn("rank", F.expr(f"(fingerprint << {turn}) | (fingerprint >>> -{turn})"))
+    entries = entries.withColumn(
+        "rank", F.expr(f"(fingerprint << {turn}) | (fingerprint >>> -{turn})")
+    )
     for shift in (1, 2, 4, 8, 16, 32):
         entries = entries.withColumn("rank", F.expr(f"rank ^ (rank >>> {shift})"))
     entries = entries.withColumn("lead", F.expr(f"(block << {width}) | (rank >>> {64 - width})"))
@@ -130,7 +140,9 @@ def _close_segments(segments: DataFrame, node_count: int, max_distance: int) ->
     return pairs
 
 
-def _link_segments(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _link_segments(
+    batches: Iterator[pa.RecordBatch], max_distance: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for sides in zip(batch["one_members"], batch["other_members"]):
             one, other = (_Nodes.leaves(s["leads"].values, s["fingerprints"].values) for s in sides)

@@ -1,4 +1,4 @@
-"""From links to groups. A task reduces the links that it finds to a forest, and Spark joins those."""
+"""From links to groups. A task reduces its links to a forest, and Spark joins those."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The near-duplicate jobs on a folder that holds ``documents.parquet`` or ``embeddings.parquet``."""
+"""The near-duplicate jobs on a folder with ``documents.parquet`` or ``embeddings.parquet``."""
 
 from __future__ import annotations
 

@@ -12,7 +12,7 @@ _SCORES_AT_ONCE = 2_000_000
 
 
 def unit_rows(vectors: pa.Array, dimension: int) -> np.ndarray:
-    """Finite, non-zero vectors scaled to length 1, then cut or padded with zeros to ``dimension``."""
+    """Finite, non-zero vectors scaled to length 1, then cut or zero-padded to ``dimension``."""
     listed, offsets = flat_lists(vectors)
     values, rows = listed.to_numpy().astype(np.float64), owners(offsets)
     # Scaling by the largest component first keeps the squares from overflowing or vanishing.
@@ -38,7 +38,8 @@ def fit_centres(units: np.ndarray, count: int, max_cosine: float) -> np.ndarray:
         np.add.at(sums, nearest_cells(units, centres, 1)[:, 0], units)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, lengths, out=centres, where=lengths > 0)
-    return centres[[(centres[:at] @ centre < max_cosine).all() for at, centre in enumerate(centres)]]
+    is_apart = [(centres[:at] @ centre < max_cosine).all() for at, centre in enumerate(centres)]
+    return centres[is_apart]
 
 
 def nearest_cells(units: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:

@@ -131,7 +131,8 @@ def loss_slopes(
     by_gated = np.outer(by_logit, weights.attention)
     by_content = by_gated * gate * (1 - content**2)
     by_gate = by_gated * content * gate * (1 - gate)
-    by_code = np.outer(blame, weights.head) + by_content @ weights.content.T + by_gate @ weights.gate.T
+    by_code = np.outer(blame, weights.head)
+    by_code += by_content @ weights.content.T + by_gate @ weights.gate.T
     by_input = by_code * (1 - codes**2)
     return Weights(
         encoder=instances.T @ by_input,

@@ -89,7 +89,9 @@ def _pairwise_chances(votes: np.ndarray, counts: np.ndarray, chances: np.ndarray
 def _mutual_information(joint: np.ndarray) -> np.ndarray:
     """For each two voters, given the label."""
     marginals = np.einsum("yiaia->yia", joint)
-    independent = np.einsum("yia,yjb,y->yiajb", marginals, marginals, 1 / marginals[:, 0].sum(axis=1))
+    independent = np.einsum(
+        "yia,yjb,y->yiajb", marginals, marginals, 1 / marginals[:, 0].sum(axis=1)
+    )
     return (joint * np.log(np.where(joint > 0, joint / independent, 1))).sum(axis=(0, 2, 4))
 
 

@@ -54,11 +54,14 @@ def fit_references(
     texts = texts.select(language.alias("language"), text_or_empty(text_column).alias("text"))
 
     # Shares are rounded, so that an exact median needs no more than a thousand counters.
-    medians = [F.median(F.round(F.col("shares")[at], 3)) for at in range(len(CHARACTER_CLASSES) + 2)]
+    medians = [
+        F.median(F.round(F.col("shares")[at], 3)) for at in range(len(CHARACTER_CLASSES) + 2)
+    ]
     shares = texts.select("language", let(F.col("text"), class_shares).alias("shares"))
     sizes = shares.groupBy("language").agg(F.array(*medians), F.count("*").alias("documents"))
-    largest = sizes.where(F.col("documents") >= min_documents).orderBy(F.desc("documents"), "language")
-    classes = {name: typical for name, typical, _ in largest.limit(max_languages).collect()}
+    sizes = sizes.where(F.col("documents") >= min_documents)
+    largest = sizes.orderBy(F.desc("documents"), "language").limit(max_languages)
+    classes = {name: typical for name, typical, _ in largest.collect()}
 
     words = _typical_words(texts.where(F.col("language").isin(*classes)), 2 * common_words)
     references = []

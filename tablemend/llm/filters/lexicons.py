@@ -1,6 +1,6 @@
 """Lexicons of abusive terms: a few general ones, and those that labelled texts suggest.
 
-A term is a lower-cased word, or a stem such as ``idiot*``, which stands for all words that start so.
+A term is a lower-cased word, or a stem such as ``idiot*`` for all words that start so.
 """
 
 from __future__ import annotations

@@ -19,7 +19,11 @@ _BYTE_GROUPS = [
     bytes(range(0xC0, 0x100)),
 ]
 _GROUP_OF_BYTE = np.array(
-    [max(at if byte in group else 0 for at, group in enumerate(_BYTE_GROUPS, 1)) for byte in range(256)]
+    [
+        max(
+            at if byte in group else 0 for at, group in enumerate(_BYTE_GROUPS, 1)
+        ) for byte in range(256)
+    ]
 )
 _IS_BLANK = np.isin(np.arange(256), list(whitespace.encode()))
 

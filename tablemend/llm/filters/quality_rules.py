@@ -66,10 +66,13 @@ def drop_low_quality(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with exactly their own columns."""
-    return docs.where(_verdict(text_or_empty(text_column), references, limits).kept.eqNullSafe(True))
+    # A plain test would make Spark infer a second one for null, and judge every text twice.
+    return docs.where(holds(_verdict(text_or_empty(text_column), references, limits).kept))
 
 
-def _verdict(text: Column, references: Sequence[LanguageReference], limits: QualityLimits) -> Column:
+def _verdict(
+    text: Column, references: Sequence[LanguageReference], limits: QualityLimits
+) -> Column:
     def combined(counts: Column, nearest: Column) -> Column:
         repetitive = 100 * counts.n_repeat_words > limits.max_repeat_percent * counts.n_words
         base_failed = (counts.n_words < limits.min_words) | repetitive
@@ -87,7 +90,9 @@ def _verdict(text: Column, references: Sequence[LanguageReference], limits: Qual
         return counts
 
     def of_text(text: Column) -> Column:
-        parts = F.struct(base_counts(text).alias("counts"), _nearest(text, references).alias("near"))
+        parts = F.struct(
+            base_counts(text).alias("counts"), _nearest(text, references).alias("near")
+        )
         return let(parts, lambda both: combined(both.counts, both.near))
 
     return let(text, of_text)
@@ -122,4 +127,6 @@ def _nearest(text: Column, references: Sequence[LanguageReference]) -> Column:
 
 def _with_remainder(shares: Column) -> Column:
     """The shares of the common words, followed by that of all other words."""
-    return let(shares, lambda known: F.array_append(known, F.greatest(1 - total(known), F.lit(0.0))))
+    return let(
+        shares, lambda known: F.array_append(known, F.greatest(1 - total(known), F.lit(0.0)))
+    )

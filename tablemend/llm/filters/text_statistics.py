@@ -25,7 +25,7 @@ _WINDOW_WORDS = 3
 
 
 def base_counts(text: Column) -> Column:
-    """A struct of ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
+    """A struct: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``.
 
     A duplicate line has a word and equals an earlier line. A repeat word lies in a window of three
     words that the text has more than once.
@@ -103,7 +103,8 @@ def _repeat_words(words: Column) -> Column:
     """Windows are sorted by a short hash first, so that only the suspects are sorted as text."""
 
     def hashed(at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*(words[at + step] for step in range(_WINDOW_WORDS))), 32) + at
+        window = (words[at + step] for step in range(_WINDOW_WORDS))
+        return F.shiftleft(F.xxhash64(*window), 32) + at
 
     def spelled(entry: Column) -> Column:
         at = entry.bitwiseAND(2**31 - 1).cast("int")
@@ -112,7 +113,9 @@ def _repeat_words(words: Column) -> Column:
     entries = F.transform(indexes(F.size(words) - _WINDOW_WORDS + 1), hashed)
     suspects = _with_repeated_key(entries, lambda entry: F.shiftright(entry, 32))
     repeated = _with_repeated_key(F.transform(suspects, spelled), lambda entry: entry.window)
-    covered = F.transform(repeated, lambda entry: F.sequence(entry.at, entry.at + _WINDOW_WORDS - 1))
+    covered = F.transform(
+        repeated, lambda entry: F.sequence(entry.at, entry.at + _WINDOW_WORDS - 1)
+    )
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
@@ -120,9 +123,9 @@ def _with_repeated_key(entries: Column, key: Callable[[Column], Column]) -> Colu
     """The entries whose ``key``, which must be what they are sorted by first, is not unique."""
 
     def like_a_neighbour(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda entry, at: key(entry).isin(*(key(F.get(ordered, at + step)) for step in (-1, 1))),
-        )
+        def is_repeated(entry: Column, at: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, is_repeated)
 
     return let(F.sort_array(entries), like_a_neighbour)

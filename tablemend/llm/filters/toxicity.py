@@ -69,7 +69,9 @@ def fit_toxicity_model(
     texts = docs.select(text_or_empty(text_column).alias("text"))
 
     everything = texts.unionByName(labelled.drop("draw"), allowMissingColumns=True)
-    votes_of = sliced_udf(docs.sparkSession, lambda some: _packed(voters.examine(some)[0]), "binary")
+    votes_of = sliced_udf(
+        docs.sparkSession, lambda some: _packed(voters.examine(some)[0]), "binary"
+    )
     patterns = everything.select("label", votes_of("text").alias("votes")).groupBy("label", "votes")
     patterns = patterns.count().toArrow().sort_by([("label", "ascending"), ("votes", "ascending")])
     label_model = _fit_label_model(voters, patterns)
@@ -92,7 +94,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
-    """The rows that ``score_toxicity`` scores below the threshold, with exactly their own columns."""
+    """The rows that ``score_toxicity`` scores below the threshold, with their own columns."""
     return docs.where(model.score(docs.sparkSession, text_column) < threshold)
 
 
@@ -116,7 +118,9 @@ def _fit_classifier(
     sample: DataFrame, voters: Voters, label_model: LabelModel, max_rows: int
 ) -> np.ndarray:
     def examine(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(map(_packed, voters.examine(texts)), ["votes", "features"])
+        return pa.StructArray.from_arrays(
+            map(_packed, voters.examine(texts)), ["votes", "features"]
+        )
 
     examined = sliced_udf(sample.sparkSession, examine, "votes binary, features binary")("text")
     rows = sample.select(examined.alias("row")).groupBy("row.votes", "row.features").count()

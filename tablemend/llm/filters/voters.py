@@ -34,7 +34,9 @@ class Voters:
     def __init__(self, lexicons: Mapping[str, Sequence[str]]):
         self.lexicons = dict(lexicons)
         self.terms = sorted(set().union(*lexicons.values()))
-        self.names = [*(f"{how} {name}" for how in ("any", "dense") for name in lexicons), *PATTERNS]
+        self.names = [
+            *(f"{how} {name}" for how in ("any", "dense") for name in lexicons), *PATTERNS
+        ]
         self._members = np.array([np.isin(self.terms, own) for own in lexicons.values()], float).T
 
     def examine(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +62,9 @@ class Voters:
         distinct, places = distinct_values(words)
         stems = [term[:-1] if term.endswith(STEM_MARK) else None for term in self.terms]
         terms, stems = (pa.array(listed, distinct.type) for listed in (self.terms, stems))
-        by_stem = (pc.index_in(pc.utf8_slice_codeunits(distinct, 0, n), stems) for n in STEM_LENGTHS)
+        by_stem = (
+            pc.index_in(pc.utf8_slice_codeunits(distinct, 0, n), stems) for n in STEM_LENGTHS
+        )
 
         hits, text = np.zeros((len(texts), len(terms)), np.float32), owners(offsets)
         for numbers in (pc.index_in(distinct, terms), pc.coalesce(*by_stem)):

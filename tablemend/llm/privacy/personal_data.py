@@ -28,7 +28,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "te
     """
 
     def listed(text: Column) -> Column:
-        by_kind = F.transform(_spans(text, model), lambda s: F.struct(s.kind, s.start, s.alias("s")))
+        by_kind = F.transform(
+            _spans(text, model), lambda s: F.struct(s.kind, s.start, s.alias("s"))
+        )
         return F.transform(
             F.sort_array(by_kind).s, lambda span: span.withField("kind", _kind_name(span))
         )
@@ -44,7 +46,9 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "
     """
 
     def redacted(text: Column) -> Column:
-        return let(_spans(text, model), lambda spans: F.when(F.size(spans) > 0, _masked(text, spans)))
+        return let(
+            _spans(text, model), lambda spans: F.when(F.size(spans) > 0, _masked(text, spans))
+        )
 
     changed = let(text_or_empty(text_column), redacted)
     return docs.withColumn(text_column, F.coalesce(changed, column(text_column)))
@@ -57,10 +61,10 @@ def _spans(text: Column, model: SpanModel) -> Column:
         return F.struct(span.start, -span.end, ~span.base, span.dropFields("signals").alias("span"))
 
     def uncovered(spans: Column) -> Column:
-        return let(
-            _reaches(spans),
-            lambda reach: F.filter(spans, lambda s, at: s.base | fails(s.end <= F.get(reach, at - 1))),
-        )
+        def beyond(reach: Column) -> Column:
+            return F.filter(spans, lambda s, at: s.base | fails(s.end <= F.get(reach, at - 1)))
+
+        return let(_reaches(spans), beyond)
 
     chosen = F.filter(candidates(text), lambda found: found.base | model.accepts(found))
     return let(F.sort_array(F.transform(chosen, sort_key)).span, uncovered)

@@ -15,7 +15,8 @@ WITH turns AS (
     SELECT min(conv_id) AS conv_id, count(*) AS n_copies
     FROM whole w
     WHERE NOT EXISTS (
-        FROM whole longer WHERE len(longer.said) > len(w.said) AND longer.said[:len(w.said)] = w.said
+        FROM whole longer
+        WHERE len(longer.said) > len(w.said) AND longer.said[:len(w.said)] = w.said
     )
     GROUP BY said
 ), written AS (

@@ -73,8 +73,10 @@ def pack_documents(
             for some in batched(rows, _PIECES_PER_BATCH):
                 yield pa.record_batch(list(zip(*some)), arrow_schema)
 
-    ordered = given.sortWithinPartitions("id", "text")
-    return ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(pack_partition, schema)
+    ordered = given.sortWithinPartitions("id", "text").withColumn(
+        "partition", F.spark_partition_id()
+    )
+    return ordered.mapInArrow(pack_partition, schema)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -139,7 +139,7 @@ class _TokenList:
         return positions[(order - chain_starts) % 2 == 0]
 
     def _new_pairs(self, rank: int, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The ranks to each merged token's left and right, and whether the next merge touches it."""
+        """The ranks left and right of each new token, and whether the next new one touches it."""
         following = self._after[self._after[firsts]]
         touching = np.zeros(len(firsts), bool)
         touching[:-1] = following[:-1] == firsts[1:]

@@ -2,7 +2,7 @@
 
 After Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing", 2006. An array counts the
 partly filled windows at each fill level, and a document goes to the level that leaves the sum of
-the squared counts smallest. That keeps gaps of many sizes open, so that later documents fit exactly.
+the squared counts smallest. That keeps gaps of many sizes open, so later documents fit exactly.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Encoding with the ``tokenizers`` library, which is asked about each word only once if possible."""
+"""Encoding with the ``tokenizers`` library, which is asked about each word once if possible."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ Encoder = Callable[[pa.Array], pa.Array]
 
 
 def build_encoder(tokenizer_json: str) -> Encoder:
-    """The encoder of any tokenizer file. It gives the same ids whether or not it can cache words."""
+    """The encoder of any tokenizer file. Its ids are the same whether or not it caches words."""
     tokenizer, settings = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
     tokenizer.no_padding()
     tokenizer.no_truncation()

@@ -14,7 +14,11 @@ from tablemend.sources.literals import literal_table
 from tests.support.plans import plan_of
 
 DOCUMENT_COLUMNS = pa.schema(
-    dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64())
+    dict(
+        doc_id=pa.int64(
+            
+        ), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64()
+    )
 )
 LABEL_COLUMNS = pa.schema(dict(doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32()))
 

@@ -78,7 +78,9 @@ def test_unknown_and_null_ids_decode_to_replacement_characters(spark):
 
 
 def test_repeated_rows_null_ids_and_other_columns_stay(spark):
-    docs = spark.sql("VALUES (null, 'a', 1, 2), (null, 'a', 1, 2) t(doc_id, text, token_ids, decoded)")
+    docs = spark.sql(
+        "VALUES (null, 'a', 1, 2), (null, 'a', 1, 2) t(doc_id, text, token_ids, decoded)"
+    )
     rows = decode(encode(docs, vocabulary(NAME), packed=True), vocabulary(NAME))
     assert tuples(rows) == [(None, "a", b"\x40\0\0\0", b"a")] * 2
 
@@ -91,5 +93,7 @@ def test_job_gives_the_digests_of_the_librarys_ids(spark, small_dir):
     expected = []
     for doc_id, text in support.stored_texts(small_dir).items():
         ids = np.array(library_of_file(NAME).encode_ordinary(text), "<u4")
-        expected.append((doc_id, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()))
+        expected.append(
+            (doc_id, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())
+        )
     assert tuples(bpe_round_trip(spark, small_dir)) == expected

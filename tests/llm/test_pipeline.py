@@ -47,7 +47,9 @@ def test_each_stage_removes_its_own_cases_whatever_else_the_rows_hold(spark, cor
 
 def test_the_packed_ids_are_those_of_the_clean_and_masked_texts(spark, corpus_dir):
     packed = defaultdict(list)
-    for doc_id, _, ids in tuples(corpus_pipeline.run(spark, corpus_dir), "doc_id", "start", "token_ids"):
+    for doc_id, _, ids in tuples(
+        corpus_pipeline.run(spark, corpus_dir), "doc_id", "start", "token_ids"
+    ):
         packed[doc_id] += np.frombuffer(ids, "<u4").tolist()
     tokenizer = Tokenizer.from_file(support.vocabulary("word_bpe_49k.json"))
     texts = [*CLEAN, PRIVATE.replace("a.b@example.com", "<EMAIL>")]

@@ -26,7 +26,9 @@ def with_one_bad_passage(seed, before, after):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [prose(n, 384) if n % 2 else with_one_bad_passage(n, n % 5, 5 - n % 5) for n in range(200)]
+    texts = [
+        prose(n, 384) if n % 2 else with_one_bad_passage(n, n % 5, 5 - n % 5) for n in range(200)
+    ]
     labels = literal_table(spark, [(n, n % 2) for n in range(200)], LABELS)
     return fit_quality_model(documents(spark, texts), labels, max_sample_bytes=400_000)
 
@@ -63,12 +65,16 @@ def test_odd_and_very_long_texts_repeated_rows_and_other_columns(spark, model):
     docs = support.with_columns_named(docs.union(docs), "score result")
     scored = tuples(score_quality(docs, model), "doc_id", "score", "attention", "result")
     assert scored[::2] == scored[1::2] and scored[0][1:] == scored[2][1:]
-    assert all(0 <= score <= 1 and sum(weights) == pytest.approx(1) for _, score, weights, _ in scored)
+    assert all(
+        0 <= score <= 1 and sum(weights) == pytest.approx(1) for _, score, weights, _ in scored
+    )
     assert len(scored[-1][2]) == 4000 and scored[-1][3] == "result"
 
 
 def test_the_sample_is_bounded_and_ignores_odd_labels(spark):
-    docs = literal_table(spark, [(1, "b"), (1, "a"), (2, None), (3, "c")], "doc_id long, text string")
+    docs = literal_table(
+        spark, [(1, "b"), (1, "a"), (2, None), (3, "c")], "doc_id long, text string"
+    )
     labels = literal_table(spark, [(1, 0), (1, 1), (2, 0), (3, None), (3, 7), (None, 1)], LABELS)
     sample = labelled_sample(docs, labels, 9, "doc_id", "text")
     assert tuples(sample, "label", "text") == [(0, ""), (1, "a")]

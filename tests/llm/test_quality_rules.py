@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablemend.llm.filters.jobs import quality_verdicts
 from tablemend.llm.filters.language_references import LanguageReference, fit_references
@@ -31,7 +30,9 @@ def test_base_counts_match_sql_on_odd_and_very_long_texts(spark, tmp_path):
     texts = [*ODD_TEXTS, *map(junk, range(8)), *support.scrambled_texts(200), "a a a", "a a a a"]
     texts += [prose(0, 150_000), "same line\n" * 50_000, prose(1, 49), prose(1, 50)]
     folder = support.write_corpus(tmp_path, texts, langs=[None] * len(texts))
-    assert_matches_sql(quality_verdicts(spark, folder).select(BASE_COLUMNS), folder, BASE_COUNTS_SQL)
+    assert_matches_sql(
+        quality_verdicts(spark, folder).select(BASE_COLUMNS), folder, BASE_COUNTS_SQL
+    )
 
 
 def test_job_matches_sql_on_the_sample_and_runs_no_python(spark, small_dir):

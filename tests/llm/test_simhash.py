@@ -47,19 +47,25 @@ def test_the_index_loses_no_link(spark, many_partitions, max_distance, segment_r
     for number in range(1200):
         # A third of all fingerprints crowd around one, and the others form chains.
         near = prints[5] if number < 500 else chance.choice(prints)
-        prints.append(near ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4))))
+        prints.append(
+            near ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4)))
+        )
     signed = np.unique(np.array(prints, np.uint64).view(np.int64))
 
     given = literal_table(spark, zip(signed.tolist()), "fingerprint long")
     forests = link_fingerprints(given, max_distance, segment_rows).toArrow()
     linked = np.zeros((len(signed), len(signed)), bool)
     linked[tuple(np.searchsorted(signed, forests[end]) for end in ("node", "root"))] = True
-    assert smallest_reachable(linked | linked.T) == plain_groups(signed.view(np.uint64), max_distance)
+    assert smallest_reachable(linked | linked.T) == plain_groups(
+        signed.view(np.uint64), max_distance
+    )
 
 
 @pytest.fixture
 def odd_rows(spark):
-    rows = [(4, "a b"), (4, "a b"), (4, "A  b"), (4, "c"), (None, "c"), (None, "d"), (9, None), (8, "")]
+    rows = [
+        (4, "a b"), (4, "a b"), (4, "A  b"), (4, "c"), (None, "c"), (None, "d"), (9, None), (8, "")
+    ]
     docs = literal_table(spark, rows, "doc_id long, text string")
     return support.with_columns_named(docs, "id node identity fingerprint component_id")
 

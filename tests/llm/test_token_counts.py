@@ -73,7 +73,9 @@ def test_odd_and_very_long_texts(spark):
 
 
 def test_repeated_rows_null_ids_and_other_columns_stay(spark):
-    docs = spark.sql("VALUES (null, 'a b', 7, 'x'), (null, 'a b', 7, 'x') t(doc_id, text, N_Tokens, `a.b`)")
+    docs = spark.sql(
+        "VALUES (null, 'a b', 7, 'x'), (null, 'a b', 7, 'x') t(doc_id, text, N_Tokens, `a.b`)"
+    )
     assert tuples(count_tokens(docs, vocabulary(NAME))) == [(None, "a b", 2, "x")] * 2
 
 

@@ -39,7 +39,9 @@ def test_the_label_model_finds_accuracies_and_discounts_voters_that_echo_each_ot
 
 
 def test_lexicons_hold_the_abuse_and_no_other_word_of_a_much_copied_text(model):
-    induced = [term for name, terms in model.voters.lexicons.items() if " " in name for term in terms]
+    induced = [
+        term for name, terms in model.voters.lexicons.items() if " " in name for term in terms
+    ]
     assert "zrok*" in induced and all(term.startswith("zrok") for term in induced)
 
 
