@@ -7,6 +7,8 @@ exactly the columns that they are given, and each turns an empty table into an e
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tablemend.llm.privacy.personal_data import redact_personal_data
 from tablemend.llm.privacy.span_model import fit_span_model
 from tablemend.llm.tokens.jobs import END_OF_DOCUMENT, PACKING_TOKENIZER, vocabulary_path
 from tablemend.llm.tokens.packing import pack_documents
+from tablemend.session import build_session
 from tablemend.sources.folders import read_parquet
 from tablemend.sources.scratch import materialize
 
@@ -71,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack documents.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("result_dir", help="a new folder for the packed pieces, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.result_dir)
+
+
+if __name__ == "__main__":
+    main()
