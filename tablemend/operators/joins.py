@@ -42,8 +42,8 @@ def lookup(rows: DataFrame, other: DataFrame, keys: JoinKeys, how: str = "inner"
     pairs = key_pairs(keys)
     hidden = {right: f"_join_key_{number}" for number, right in enumerate(pairs.values())}
     condition = " AND ".join(f"{quoted(left)} <=> {hidden[right]}" for left, right in pairs.items())
-    joined = matchable(rows, keys, how).join(other.withColumnsRenamed(hidden), F.expr(condition), how)
-    return joined.drop(*hidden.values())
+    rows, other = matchable(rows, keys, how), other.withColumnsRenamed(hidden)
+    return rows.join(other, F.expr(condition), how).drop(*hidden.values())
 
 
 def matchable(rows: DataFrame, keys: JoinKeys, how: str) -> DataFrame:

@@ -71,9 +71,10 @@ def _dealt_in_turn(rows: DataFrame) -> DataFrame:
     They are sorted by their content first, so a task that is run again deals the same rows to the
     same salts, even if they reach it in another order.
     """
-    content = F.xxhash64(
-        *(F.to_json(F.struct(column(n))) if "map<" in kind else column(n) for n, kind in rows.dtypes)
+    hashable = (
+        column(n).cast("string") if "map<" in kind else column(n) for n, kind in rows.dtypes
     )
+    content = F.xxhash64(*hashable)
     turn = F.expr("(monotonically_increasing_id() + spark_partition_id()) % coalesce(_salts, 1)")
     ordered = rows.withColumn("_salt", F.when(F.isnotnull("_salts"), content))
     return ordered.sortWithinPartitions("_salt").withColumn("_salt", turn).drop("_salts")

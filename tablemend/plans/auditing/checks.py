@@ -123,7 +123,7 @@ def dish_date_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _offending_ids(spark: SparkSession, data_dir: str, check: Check, *tested: str) -> DataFrame:
-    """A salted join looks at whole rows, so the table is narrowed to the ``tested`` columns first."""
+    """A salted join looks at whole rows, so the table is cut to the ``tested`` columns first."""
     data = open_dataset(spark, data_dir)
     narrowed = data.replace(**{check.table: data[check.table].select("id", *tested)})
     return check.offenders(narrowed).select("id")

@@ -21,7 +21,7 @@ MENU_YEARS = Span("earliest_year", "latest_year")
 
 
 class DishEvidence:
-    """The stored table ``dish_evidence``: the given ``items`` per dish and ``year`` or ``price``."""
+    """The table ``dish_evidence``: the given ``items`` per dish and ``year`` or ``price``."""
 
     def __init__(self, spark: SparkSession, given: Dataset, folder: str):
         self.table = StoredTable(spark, child(folder, "dish_evidence"), sorted_by="dish_id")

@@ -19,7 +19,13 @@ from tablemend.operators.joins import matching, union_all
 from tablemend.operators.repairs import fill_span, overwrite_span
 from tablemend.operators.synchronize import row_differences, synchronize
 from tablemend.plans.changes.evidence import MENU_YEARS, DishEvidence
-from tablemend.plans.changes.feeds import Feeds, Impact, apply_feeds, read_feeds, set_aside_malformed
+from tablemend.plans.changes.feeds import (
+    Feeds,
+    Impact,
+    apply_feeds,
+    read_feeds,
+    set_aside_malformed,
+)
 from tablemend.plans.cleaning.full_run import clean, clean_items
 from tablemend.plans.cleaning.steps import drop_pages_without_menu
 from tablemend.plans.menus import (
@@ -106,7 +112,9 @@ def clean_incrementally(
     }
     edited = data.replace(menu=matching(menus, parts["menu"], ["id"]), dish=dishes)
     items = clean_items(with_parents_of(items, data.replace(menu=menus)).replace(dish=dishes))
-    cleaned = _without_copies(edited.replace(menu_page=drop_pages_without_menu(edited), menu_item=items))
+    cleaned = _without_copies(
+        edited.replace(menu_page=drop_pages_without_menu(edited), menu_item=items)
+    )
     updates = [partial(synchronize, stored[name], cleaned[name], parts[name]) for name in TABLES]
     items = dict(zip(TABLES, run_together(spark, updates)))["menu_item"]
     unsettled.replace(touched_dishes.limit(0))

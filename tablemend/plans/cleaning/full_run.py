@@ -173,7 +173,7 @@ def _as_given(cleaned: Dataset) -> Dataset:
 
 
 def _pages_with_menu(data: Dataset) -> DataFrame:
-    """Each id of a page whose menu exists, with that menu's id; the lowest, if there are several."""
+    """Each id of a page whose menu exists, with that menu's id; the lowest of several."""
     pages = data["menu_page"].select(*data.key("id", "menu_id"))
     pages = salted.matching(pages, data["menu"], data.link("menu_id"))
     return pages.groupBy(*data.key("id")).agg(F.min("menu_id").alias("menu_id"))

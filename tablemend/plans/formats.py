@@ -29,7 +29,9 @@ def in_standard_formats(
 
     def items() -> DataFrame:
         readings = {
-            name: [record_time(name), *(time_in_format(name, declared) for declared in time_formats)]
+            name: [
+                record_time(name), *(time_in_format(name, declared) for declared in time_formats)
+            ]
             for name in RECORD_TIMES
         }
         return _respelled(data["menu_item"], readings)

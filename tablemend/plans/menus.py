@@ -39,7 +39,9 @@ def hide_other_columns(data: Dataset) -> Dataset:
         rows, own = data[table], data.key(*DECLARED_COLUMNS[table])
         return rows.toDF(*(n if n.lower() in own else _OTHER_PREFIX + n for n in rows.columns))
 
-    return data.replace(**{table: partial(hidden, table) for table in data.keys() & DECLARED_COLUMNS})
+    return data.replace(
+        **{table: partial(hidden, table) for table in data.keys() & DECLARED_COLUMNS}
+    )
 
 
 def reveal_other_columns(rows: DataFrame, only: Sequence[str] | None = None) -> DataFrame:

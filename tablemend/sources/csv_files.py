@@ -111,14 +111,15 @@ def _records(spark: SparkSession, path: str, width: int) -> DataFrame:
         F.array(*names).alias("fields"),
         F.regexp_replace("source", r"\A\x{FEFF}?\n*+", "").alias("text"),
     )
-    rows = rows.where("text IS DISTINCT FROM ''").withColumn("raw", csv_text.raw_fields(F.col("text")))
+    rows = rows.where("text IS DISTINCT FROM ''")
+    rows = rows.withColumn("raw", csv_text.raw_fields(F.col("text")))
 
-    # Lines are cut at LF alone, which keeps a quoted CRLF but leaves a CR on an unquoted last field.
+    # Cutting lines at LF alone keeps a quoted CRLF but leaves a CR on an unquoted last field.
     is_last_unquoted = "at = size(raw) - 1 AND NOT startswith(raw[at], '\"')"
     return rows.select(
         "piece",
         "line",
         F.coalesce(F.array_size("raw"), F.lit(len(names))).alias("field_count"),
-        F.expr(f"transform(fields, (field, at) -> if({is_last_unquoted}, raw[at], field)) AS fields"),
+        F.expr(f"transform(fields, (f, at) -> if({is_last_unquoted}, raw[at], f)) AS fields"),
         csv_text.has_run_together(F.col("text")).alias("run_together"),
     )

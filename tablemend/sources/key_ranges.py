@@ -18,7 +18,7 @@ def covering_ranges(rows: DataFrame, key: str) -> Column:
     out. So a late row adds a range of its own instead of widening that of the others.
     """
     name = quoted(key)
-    low, high, has_null = rows.selectExpr(f"min({name})", f"max({name})", f"any({name} IS NULL)").first()
+    low, high, has_null = rows.agg(F.min(name), F.max(name), F.bool_or(F.isnull(name))).first()
     tests = [f"{name} IS NULL"] if has_null else []
     if low is not None:
         cell = F.expr(f"{name} DIV {(high - low) // _CELLS + 1}L").alias("cell")

@@ -199,7 +199,7 @@ class StoredTable:
         """The writes that stay, and ``rows`` with those that they absorb, as a counter carries."""
         live, others = self._live(), self.merge_every - 1
         kept, times = live, 0
-        while [(write.kind, write.times_merged) for write in kept[-others:]] == [(kind, times)] * others:
+        while [(w.kind, w.times_merged) for w in kept[-others:]] == [(kind, times)] * others:
             kept, times = kept[:-others], times + 1
         if times:
             rows = rows.unionByName(self._load(live[len(kept) :]))

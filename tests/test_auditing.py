@@ -67,12 +67,15 @@ def test_the_shared_counts_equal_those_of_each_check_by_itself(spark, odd_dir):
 
 def test_two_folders_are_compared_as_they_are_and_left_unchanged(spark, example_dir, cleaned_dir):
     def content(*folders):
-        return {path: path.stat().st_mtime for folder in folders for path in Path(folder).rglob("*")}
+        return {
+            path: path.stat().st_mtime for folder in folders for path in Path(folder).rglob("*")
+        }
 
     folders = cleaned_dir, example_dir
     before = content(*folders)
     counts = ([row.violations for row in audit_report(spark, at).collect()] for at in folders)
-    assert [row[3:] for row in compare_dataset_folders(spark, *folders).collect()] == [*zip(*counts)]
+    report = compare_dataset_folders(spark, *folders).collect()
+    assert [row[3:] for row in report] == [*zip(*counts)]
     assert content(*folders) == before
 
 

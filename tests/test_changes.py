@@ -98,7 +98,9 @@ def test_one_changed_item_does_not_clean_its_whole_dish_again(
     change = dict(change_id=1, op="update", id=7, menu_page_id=7, dish_id=1, price=8)
     data_dir = write_tables(tmp_path, one_dish_on_every_page | {"menu_item_change": [change]})
     given, clean_items = [], incremental.clean_items
-    monkeypatch.setattr(incremental, "clean_items", lambda data: given.append(data) or clean_items(data))
+    monkeypatch.setattr(
+        incremental, "clean_items", lambda data: given.append(data) or clean_items(data)
+    )
     assert tuples(clean_incrementally(spark, data_dir), "id", "price") == [(7, 8)]
     assert ids(given[0]["menu_item"]) == [7]
 
@@ -127,10 +129,13 @@ def test_the_written_differences_turn_one_export_into_the_other(spark, odd_dir,
     listed = diff_exports(spark, odd_dir, tmp_path / "later", tmp_path)
     assert {row.op for row in listed.collect()} == {"insert", "update", "delete"}
     for table in TABLES:
-        rows, new = ({r["id"]: r for r in read_rows(at, table)} for at in (odd_dir, tmp_path / "later"))
+        rows, new = (
+            {r["id"]: r for r in read_rows(at, table)} for at in (odd_dir, tmp_path / "later")
+        )
         for change in read_rows(tmp_path, f"{table}_differences"):
             old, row = rows.pop(change["id"], None), change["new"]
-            assert old != row and change["op"] == ("update" if old and row else "delete" if old else "insert")
+            assert old != row
+            assert change["op"] == ("update" if old and row else "delete" if old else "insert")
             if old and row:
                 assert change["changed_columns"] == ",".join(c for c in old if old[c] != row[c])
             rows |= {row["id"]: row} if row else {}

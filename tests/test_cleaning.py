@@ -120,8 +120,12 @@ def test_an_export_in_declared_formats_cleans_like_its_standard_twin(spark, odd_
     formats = ["slashes", "dd.MM.yyyy"], ["yyyyMMddHHmmss", "yyyy-MM-dd HH:mm:ssXXX"]
     items = clean_foreign_export(spark, export, output, *formats).drop("menu_date")
     assert_same_rows(tuples(items), tuples(clean_dataset(spark, odd_dir), *items.columns))
-    assert tuples(read_parquet(spark, output, "audit")) == tuples(audit_before_after(spark, odd_dir))
-    assert {row["date"] for row in csv_records(output, "menu")} == {m["date"] for m in tables["menu"]}
+    assert tuples(
+        read_parquet(spark, output, "audit")
+    ) == tuples(audit_before_after(spark, odd_dir))
+    assert {
+        row["date"] for row in csv_records(output, "menu")
+    } == {m["date"] for m in tables["menu"]}
     assert read_rows(output, "date_report")[0]["unusable_dates"] > 0
 
 

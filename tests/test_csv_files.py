@@ -67,7 +67,7 @@ def test_a_header_alone_is_an_empty_table(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_records_that_span_lines_are_whole_in_a_file_larger_than_a_partition(spark, configure, tmp_path):
+def test_records_that_span_lines_are_not_cut_between_partitions(spark, configure, tmp_path):
     notes = [*TEXTS, "line\n\n" * 400, 'a\n"b"\n""\nc'] * 8
     text = io.StringIO()
     csv.writer(text).writerows([("id", "notes"), *enumerate(notes)])

@@ -99,7 +99,11 @@ def test_consolidated_folders_are_renumbered_and_no_reference_crosses(spark, dat
 
     parents = {"menu_id": "Menu.csv", "menu_page_id": "MenuPage.csv", "dish_id": "Dish.csv"}
     expected = [
-        (name, new_id, *old, *(kept[to].get((old[0], row[c]), [None])[0] for c, to in parents.items()))
+        (
+            name, new_id, *old, *(
+                kept[to].get((old[0], row[c]), [None])[0] for c, to in parents.items()
+            )
+        )
         for name, records in kept.items()
         for old, (new_id, row) in records.items()
     ]
@@ -134,7 +138,9 @@ def delivered(folder, **extra_columns):
 
 @pytest.fixture
 def clashing_dir(tmp_path):
-    clashing = dict(Menu=["Notes", "folder"], MenuItem=["lowest_price"], Dish=["Name", "earliest_date"])
+    clashing = dict(
+        Menu=["Notes", "folder"], MenuItem=["lowest_price"], Dish=["Name", "earliest_date"]
+    )
     wide_and_incomplete = [*delivered("c", Menu=[f"c{number}" for number in range(5000)])][:1]
     files = [*delivered("a"), *delivered("b", **clashing), *wide_and_incomplete]
     write_rows(tmp_path / "in" / "csv_file.parquet", "csv_file", files)

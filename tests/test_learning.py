@@ -147,7 +147,9 @@ def test_a_single_known_year_is_predicted_for_all(spark, odd_dir, tmp_path):
 
 def test_long_names_are_compared_whole(spark):
     def dish(name):
-        return F.expr(f"struct('{name}' text, array('{name}') words, array() numbers, 1 year, 1 log_price)")
+        return F.expr(
+            f"struct('{name}' text, array('{name}') words, array() numbers, 1 year, 1 log_price)"
+        )
 
     for edits in (17, 1000):
         features = pair_features(dish("a" * 1000), dish("b" * edits + "a" * (1000 - edits)))

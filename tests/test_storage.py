@@ -46,7 +46,9 @@ def test_rows_are_picked_by_their_current_values(spark, rows, tmp_path):
 def test_after_fifty_batches_one_with_late_rows_reads_only_what_it_touches(spark, tmp_path, keys):
     size, table = 40_000, StoredTable(spark, str(tmp_path), keys, sorted_by="id")
     for batch in range(50):
-        (table.upsert if keys else table.append)(spark.range(batch * size, (batch + 1) * size, 1, 1))
+        (table.upsert if keys else table.append)(
+            spark.range(batch * size, (batch + 1) * size, 1, 1)
+        )
     known = [3, 20 * size + 5, *range(50 * size - 300, 50 * size)]
     found = table.read(only=literal_table(spark, zip([None, *known, 50 * size]), "id long"))
     assert tuples(found) == [*zip(known)]
