@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from tablemend.llm.arrays import flat_lists, owners
 
-_ROUNDS = 8
+_ITERATIONS = 8
 _SCORES_AT_ONCE = 2_000_000
 
 
@@ -33,7 +33,7 @@ def fit_centres(units: np.ndarray, count: int, max_cosine: float) -> np.ndarray:
     """
     units = units.astype(np.float32)
     centres = units[:count].copy()
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest_cells(units, centres, 1)[:, 0], units)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)

@@ -16,7 +16,8 @@ from tablemend.sources.folders import read_parquet
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document against the corpus's own languages, and say whether to keep it."""
     docs = read_parquet(spark, data_dir, "documents")
-    return judge_quality(docs.select("doc_id", "text"), fit_references(docs)).drop("text")
+    judged = judge_quality(docs.select("doc_id", "text", "lang"), fit_references(docs))
+    return judged.drop("text", "lang")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:

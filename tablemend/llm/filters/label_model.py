@@ -13,7 +13,7 @@ import numpy as np
 
 from tablemend.llm.linear import sigmoid
 
-_MAX_ROUNDS = 300
+_MAX_ITERATIONS = 300
 _TOLERANCE = 1e-4
 
 # One imagined row for each label, in which each voter fires independently with this chance.
@@ -39,7 +39,7 @@ class LabelModel:
         Where ``known`` is true, the guess is the label and stays.
         """
         chances = guesses
-        for _ in range(_MAX_ROUNDS):
+        for _ in range(_MAX_ITERATIONS):
             joint = _pairwise_chances(votes, counts, chances)
             model = cls(joint, _spanning_tree(_mutual_information(joint)))
             earlier, chances = chances, np.where(known, guesses, model.posterior(votes))

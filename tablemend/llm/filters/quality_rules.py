@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.functions.missing import holds, or_zero
+from tablemend.functions.names import column
 from tablemend.llm.columns import constant, let, text_or_empty, with_fields
 from tablemend.llm.filters.language_references import LanguageReference
 from tablemend.llm.filters.text_statistics import (
@@ -44,19 +45,21 @@ def judge_quality(
     references: Sequence[LanguageReference],
     limits: QualityLimits = QualityLimits(),
     text_column: str = "text",
+    language_column: str = "lang",
 ) -> DataFrame:
     """Add the ``text_statistics.base_counts``, ``base_failed``, the distances and ``kept``.
 
     ``base_failed`` marks a text that is too short or repeats itself too much. ``class_distance``
     and ``word_distance`` are the Jensen-Shannon distances to the reference of ``nearest_language``,
     whatever language the text is said to be in. A text is ``kept`` if it meets all ``limits``.
-    Only built-in expressions run, and nothing is shuffled.
+    If the optional ``language_column`` names a language without a reference, the text's common
+    words are not held against it. Only built-in expressions run, and nothing is shuffled.
 
     A null or empty text has counts of 0 and fails the base rules. Of equally near languages the
     first by name is given. Without references, the distances are null and the base rules decide.
     Repeated rows and all other columns stay, but for those that are named like the added ones.
     """
-    return with_fields(docs, _verdict(text_or_empty(text_column), references, limits))
+    return with_fields(docs, _verdict(docs, references, limits, text_column, language_column))
 
 
 def drop_low_quality(
@@ -64,20 +67,29 @@ def drop_low_quality(
     references: Sequence[LanguageReference],
     limits: QualityLimits = QualityLimits(),
     text_column: str = "text",
+    language_column: str = "lang",
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with exactly their own columns."""
     # A plain test would make Spark infer a second one for null, and judge every text twice.
-    return docs.where(holds(_verdict(text_or_empty(text_column), references, limits).kept))
+    return docs.where(holds(_verdict(docs, references, limits, text_column, language_column).kept))
 
 
 def _verdict(
-    text: Column, references: Sequence[LanguageReference], limits: QualityLimits
+    docs: DataFrame,
+    references: Sequence[LanguageReference],
+    limits: QualityLimits,
+    text_column: str,
+    language_column: str,
 ) -> Column:
+    stated = column(language_column) if language_column in docs.columns else F.lit(None)
+    is_foreign = ~stated.cast("string").isin([reference.language for reference in references])
+
     def combined(counts: Column, nearest: Column) -> Column:
         repetitive = 100 * counts.n_repeat_words > limits.max_repeat_percent * counts.n_words
         base_failed = (counts.n_words < limits.min_words) | repetitive
         allowed = limits.max_distance**2 + F.try_divide(F.lit(limits.noise), counts.n_words)
-        diverges = holds(nearest.class_distance**2 + nearest.word_distance**2 > allowed)
+        by_words = F.when(is_foreign, 0.0).otherwise(nearest.word_distance)
+        diverges = holds(nearest.class_distance**2 + by_words**2 > allowed)
         added = {
             "base_failed": base_failed,
             "kept": ~(base_failed | diverges),
@@ -95,7 +107,7 @@ def _verdict(
         )
         return let(parts, lambda both: combined(both.counts, both.near))
 
-    return let(text, of_text)
+    return let(text_or_empty(text_column), of_text)
 
 
 def _nearest(text: Column, references: Sequence[LanguageReference]) -> Column:

@@ -28,7 +28,7 @@ _RELIABILITY_RANGE = (0.55, 0.99)
 # The label of a candidate on which all labelers abstain.
 _UNVOTED_LOGIT = -3.0
 
-_ROUNDS = 100
+_ITERATIONS = 100
 _RIDGE = 0.1
 
 _FEATURES = len(SPAN_FEATURES) + len(CONTEXT_FEATURES)
@@ -73,7 +73,7 @@ def fit_span_model(docs: DataFrame, text_column: str = "text") -> SpanModel:
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each labeler is right when it votes, from the ``counts`` of rows of ``votes``."""
     reliabilities = _PRIOR_RELIABILITIES
-    for _ in range(_ROUNDS):
+    for _ in range(_ITERATIONS):
         is_personal = sigmoid(votes @ _logit(reliabilities))[:, None]
         right = counts @ ((votes > 0) * is_personal + (votes < 0) * (1 - is_personal))
         cast = counts @ (votes != 0)

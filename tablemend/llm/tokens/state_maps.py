@@ -62,7 +62,7 @@ def _tabulate(
 
     Each map is extended until it covers every exit of the map before it. Most chunks forget their
     entry state and so have one exit. A periodic run does not, but equal chunks share their map,
-    so it takes only as many rounds as the run has phases.
+    so it takes only as many passes as the run has phases.
     """
     contents = binary_column(chunks.ravel(), np.arange(len(chunks) + 1) * chunks.shape[1])
     kinds = distinct_values(contents)[1].astype(np.int64)

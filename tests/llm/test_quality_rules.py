@@ -56,6 +56,13 @@ def test_new_prose_is_kept_and_new_junk_is_not(spark, references):
     assert judged.where("NOT kept AND NOT base_failed").count() >= 9
 
 
+def test_a_language_without_a_reference_is_judged_by_its_characters_alone(spark, references):
+    rows = [(0, "de", prose(0, lang="de")), (1, "de", junk(1)), (2, "en", prose(0, lang="de"))]
+    docs = literal_table(spark, rows, "doc_id long, lang string, text string")
+    english = [reference for reference in references if reference.language == "en"]
+    assert by_id(judge_quality(docs, english), "kept") == [True, False, False]
+
+
 def test_distances_are_those_of_jensen_and_shannon_and_ties_go_by_name(spark):
     def distance(one, other):
         pairs = [*zip(one, other), *zip(other, one)]
