@@ -20,7 +20,7 @@ from tablemend.plans.menus import BOUNDS, ITEM_PRICES, MENU_DATES, PLACE, YEARS,
 from tablemend.sources.folders import load_dataset
 from tablemend.sources.literals import literal_table
 from tablemend.sources.schemas import RECORD_TIMES
-from tablemend.sources.scratch import materialize
+from tablemend.sources.scratch import materialize, materialize_all
 
 # The step that reduces a table's repeated rows to one. Repeated pages stay.
 _COPIES_REMOVED_IN = {"dish": 4, "menu_item": 6, "menu_page": len(STEPS) + 1}
@@ -37,8 +37,8 @@ def row_fates(data: Dataset) -> DataFrame:
     pages = mark_matching(pages, data["menu"], {"menu_id": "id"}, "has_menu")
     page_fates = pages.select(*_fate("menu_page", drops={2: ~F.col("has_menu")}, changes={}))
     items = materialize(_placed_items(data), "placed_items")
-    dish_fates = materialize(_dish_fates(data["dish"], items), "dish_fates")
-    item_fates = _item_fates(items, kept_dishes=dish_fates.where("dropped_in IS NULL"))
+    dish_fates, winners = materialize_all(_dish_fates(data["dish"], items), _winners(items))
+    item_fates = _item_fates(items, winners, kept_dishes=dish_fates.where("dropped_in IS NULL"))
     return union_all([page_fates, dish_fates.drop(*BOUNDS), item_fates])
 
 
@@ -128,7 +128,8 @@ def _dish_fates(dishes: DataFrame, items: DataFrame) -> DataFrame:
     return dishes.select(*fate, *(value.alias(stored) for stored, value in bounds.items()))
 
 
-def _item_fates(items: DataFrame, kept_dishes: DataFrame) -> DataFrame:
+def _winners(items: DataFrame) -> DataFrame:
+    """The latest item of each of the few places that several items share."""
     # A place has one dish, which gives a price either to all its unpriced items or to none.
     # Finding the winner for both cases spares this aggregate the join to the dishes.
     order = recency("updated_at", "id")
@@ -138,7 +139,11 @@ def _item_fates(items: DataFrame, kept_dishes: DataFrame) -> DataFrame:
         F.max_by("id", order).alias("latest"),
         F.max_by("id", F.when(F.isnotnull("price"), order)).alias("latest_priced"),
     )
-    items = lookup(items, winners.where("rivals > 1"), PLACE, "left")
+    return winners.where("rivals > 1").drop("rivals")
+
+
+def _item_fates(items: DataFrame, winners: DataFrame, kept_dishes: DataFrame) -> DataFrame:
+    items = lookup(items, winners, PLACE, "left")
     items = lookup(items, kept_dishes.select("id", *BOUNDS), {"dish_id": "id"}, "left")
     items = fit_to_bounds(remember_given(items, ["price"]), "price", BOUNDS)
     has_dish = F.coalesce(*BOUNDS).isNotNull()
