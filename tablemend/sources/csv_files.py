@@ -19,6 +19,9 @@ from tablemend.operators.joins import lookup
 from tablemend.sources import csv_text, files
 from tablemend.sources.scratch import materialize
 
+# A table with more undeclared columns than this is read a second time, at its full width.
+_USUAL_OTHER_COLUMNS = 24
+
 _DIALECT = {
     "escape": '"',
     "lineSep": "\n",
@@ -34,7 +37,7 @@ def read_csv(spark: SparkSession, path: str, declared: Mapping[str, str]) -> Dat
     Each piece is bound by its own header. Raises ``RefusedFileError`` if there is no header, if a
     record is wider than its header, or if a broken quote has run records together.
     """
-    records, tops = _checked_records(spark, path)
+    records, tops = _checked_records(spark, path, len(declared) + _USUAL_OTHER_COLUMNS)
     binding = csv_text.Binding(declared)
     names = F.transform("fields", lambda name: F.coalesce(name, F.lit("")))
     headers = binding.read_headers(lookup(records, tops, ["piece", "line"]), names)
@@ -71,10 +74,8 @@ def write_csv(
     )
 
 
-def _checked_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def _checked_records(spark: SparkSession, path: str, width: int) -> tuple[DataFrame, DataFrame]:
     """All records of a table that is not refused, and the ``line`` of each piece's header."""
-    # Spark looks at one record for this. Only if another piece is wider is the table read again.
-    width = len(spark.read.options(**_DIALECT).csv(path).columns)
     while True:
         records = materialize(_records(spark, path, width), "fields")
         pieces = records.groupBy("piece").agg(
@@ -113,13 +114,11 @@ def _records(spark: SparkSession, path: str, width: int) -> DataFrame:
     )
     rows = rows.where("text IS DISTINCT FROM ''")
     rows = rows.withColumn("raw", csv_text.raw_fields(F.col("text")))
+    rows = rows.withColumn("field_count", F.coalesce(F.array_size("raw"), F.lit(len(names))))
 
     # Cutting lines at LF alone keeps a quoted CRLF but leaves a CR on an unquoted last field.
-    is_last_unquoted = "at = size(raw) - 1 AND NOT startswith(raw[at], '\"')"
-    return rows.select(
-        "piece",
-        "line",
-        F.coalesce(F.array_size("raw"), F.lit(len(names))).alias("field_count"),
-        F.expr(f"transform(fields, (f, at) -> if({is_last_unquoted}, raw[at], f)) AS fields"),
-        csv_text.has_run_together(F.col("text")).alias("run_together"),
-    )
+    last = F.element_at("raw", -1)
+    mended = F.array_append(F.slice("fields", 1, F.col("field_count") - 1), last)
+    fields = F.when(~last.startswith('"'), mended).otherwise(F.slice("fields", 1, "field_count"))
+    run_together = csv_text.has_run_together(F.col("text")).alias("run_together")
+    return rows.select("piece", "line", "field_count", fields.alias("fields"), run_together)
