@@ -28,7 +28,8 @@ def applied(table: str, changes: str) -> str:
 
 _FED = f"WITH {GIVEN}, {CHANGES}"
 
-_CHANGED = f"""{_FED},
+# The tables after all three feeds, without the item changes that have a malformed time.
+CHANGED = f"""{_FED},
 sound_item_change AS (FROM each_item_change WHERE op = 'delete' OR NOT {HAS_MALFORMED_TIME}),
 changed_menu AS {applied("given_menu", "each_menu_change")},
 changed_page AS (FROM each_page),
@@ -82,14 +83,14 @@ FULL JOIN {dish_dates("changed_menu", "menu_page", "changed_item")} b USING (dis
 WHERE dish_id IS NOT NULL
     AND (old_first IS DISTINCT FROM new_first OR old_last IS DISTINCT FROM new_last)"""
 
-CLEAN_INCREMENTALLY_SQL = f"""{_CHANGED}, {cleaning("given", "old")}, {cleaning("changed", "new")},
+CLEAN_INCREMENTALLY_SQL = f"""{CHANGED}, {cleaning("given", "old")}, {cleaning("changed", "new")},
 a AS (SELECT * EXCLUDE (xpos, ypos) FROM old_item),
 b AS (SELECT * EXCLUDE (xpos, ypos) FROM new_item)
 SELECT id, if(id IN (SELECT id FROM a), 'update', 'insert') AS action, * EXCLUDE (id)
 FROM (FROM b EXCEPT FROM a)
 UNION ALL SELECT id, 'delete', * EXCLUDE (id) FROM a ANTI JOIN b USING (id)"""
 
-AUDIT_DELTA_SQL = f"""{_CHANGED}, {CHECKS}, {violations("each")}, {violations("changed")},
+AUDIT_DELTA_SQL = f"""{CHANGED}, {CHECKS}, {violations("each")}, {violations("changed")},
 paired AS (
     SELECT check_no, a.id AS earlier, b.id AS later
     FROM (SELECT DISTINCT * FROM each_violation) a

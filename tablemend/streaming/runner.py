@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablemend.functions.missing import without_nan
@@ -22,6 +23,7 @@ _ITEM_COLUMNS = {**DECLARED_COLUMNS["menu_item"], "xpos": "double", "ypos": "dou
 STREAM_SCHEMAS = {
     "menu_item": _ITEM_COLUMNS,
     "menu_item_change": {**CHANGE_COLUMNS, **_ITEM_COLUMNS},
+    "menu_change": {**CHANGE_COLUMNS, **DECLARED_COLUMNS["menu"]},
     "dish_change": {**CHANGE_COLUMNS, **DECLARED_COLUMNS["dish"]},
     "csv_file": {
         "folder": "string",
@@ -36,11 +38,20 @@ def read_stream(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files of a table as a stream with a declared schema, and NaN as null."""
-    reader = spark.readStream.schema(as_ddl(STREAM_SCHEMAS[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # As a glob pattern, the path may name a single file as well as a folder of pieces.
-    return without_nan(reader.parquet(files.child(data_dir, f"{{{table}.parquet}}")))
+    return without_nan(
+        _read_files(spark, data_dir, [table], STREAM_SCHEMAS[table], files_per_batch)
+    )
+
+
+def read_feeds_stream(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], files_per_batch: int | None = None
+) -> DataFrame:
+    """The change feeds of some tables as one stream, with all their columns and ``table_name``."""
+    feeds = [f"{table}_change" for table in tables]
+    columns = {name: kind for feed in feeds for name, kind in STREAM_SCHEMAS[feed].items()}
+    changes = _read_files(spark, data_dir, feeds, columns, files_per_batch)
+    table = F.regexp_extract("_metadata.file_path", r".*/(\w+)_change\.parquet", 1)
+    return without_nan(changes.withColumn("table_name", table))
 
 
 def start(stream: DataFrame, process: BatchHandler, folder: str, **trigger) -> StreamingQuery:
@@ -104,5 +115,19 @@ def fold_into(
     table.upsert(summaries, version=version)
 
 
+def _read_files(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    columns: Mapping[str, str],
+    files_per_batch: int | None,
+) -> DataFrame:
+    reader = spark.readStream.schema(as_ddl(columns))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # As a glob pattern, the path may name single files as well as folders of pieces.
+    return reader.parquet(files.child(data_dir, f"{{{','.join(tables)}}}.parquet"))
+
+
 def _checkpoint(folder: str) -> str:
     return files.child(folder, "checkpoint")

@@ -1,13 +1,16 @@
 """The final results of the streaming jobs, in DuckDB's SQL, for the tests to compare them with."""
 
+from tablemend.plans.changes.sql import CHANGED
 from tablemend.plans.sql import (
     CHANGES,
+    CHECKS,
     GIVEN,
     HAS_MALFORMED_TIME,
     latest_items,
     prices_repaired,
     time_of,
     times_in_order,
+    violations,
 )
 
 _EDITS = f"""WITH {GIVEN}, {CHANGES},
@@ -102,3 +105,12 @@ SELECT
     dish_id, menu_page_id, min(entered) AS started_at, max(entered) AS ended_at,
     count(*) AS items, min(id) AS first_id
 FROM numbered GROUP BY dish_id, menu_page_id, burst HAVING items > 1"""
+
+STREAM_OPEN_VIOLATIONS_SQL = f"""{CHANGED}, {CHECKS}, {violations("changed")},
+applied AS (
+    SELECT 'menu_item' AS table_name, id, change_id FROM sound_item_change
+    UNION ALL SELECT 'dish', id, change_id FROM each_dish_change
+)
+SELECT check_no, check_name, table_name, id, max(change_id) AS last_change_id
+FROM changed_violation JOIN checks USING (check_no) LEFT JOIN applied USING (table_name, id)
+GROUP BY ALL"""

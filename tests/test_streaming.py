@@ -20,6 +20,7 @@ STREAMS = {
     "stream_orphan_rates": (["menu_item_change"], 2),
     "stream_late_parents": (["menu_item_change", "dish_change"], 2),
     "stream_double_entries": (["menu_item"], 2),
+    "stream_open_violations": (["menu_change", "menu_item_change", "dish_change"], 8),
 }
 
 
@@ -44,6 +45,7 @@ def test_result_survives_batches_and_a_stop_in_the_middle_of_one(
     spark, tmp_path, monkeypatch, name
 ):
     job, (streamed, commits_per_batch) = JOBS[name], STREAMS[name]
+    batching = {"files_per_batch": 3 if name == "stream_open_violations" else 1}
     tables = odd_tables(seed=2)
     for number, text in enumerate(MALFORMED_TIMES):
         column = ("created_at", "updated_at")[number % 2]
@@ -59,11 +61,11 @@ def test_result_survives_batches_and_a_stop_in_the_middle_of_one(
 
     fail_commit(monkeypatch, 2 * commits_per_batch)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        job(spark, inbox, output, files_per_batch=1)
+        job(spark, inbox, output, **batching)
 
     for table in streamed:
         deliver(inbox, table, 2, tables[table][2::3])
-    assert_matches_sql(job(spark, inbox, output, files_per_batch=1), inbox, sql_of(job))
+    assert_matches_sql(job(spark, inbox, output, **batching), inbox, sql_of(job))
 
 
 def test_a_late_item_joins_two_stored_bursts(spark, tmp_path):
