@@ -137,6 +137,17 @@ def test_precleaning_loses_no_row_settles_at_once_and_saves_items(spark, request
     assert clean_dataset(spark, tmp_path).count() > clean_dataset(spark, data_dir).count()
 
 
+def test_a_slip_in_a_years_last_digits_is_corrected(spark, tmp_path):
+    dates = ["2011-05-01", "2013-05-01", "2072-05-01", "2051-05-01"]
+    tables = {
+        "menu": [dict(id=number, date=date) for number, date in enumerate(dates)],
+        "menu_page": [dict(id=number, menu_id=number) for number in range(4)],
+        "menu_item": [dict(id=number, menu_page_id=number, dish_id=1) for number in range(4)],
+    }
+    found = correct_mistyped_years(spark, write_tables(tmp_path, tables))
+    assert tuples(found, "typed_year", "suggested_year") == [(2051, 2011), (2072, 2012)]
+
+
 def test_planted_slips_in_years_are_corrected(spark, medium_dir, tmp_path):
     tables = {table: read_rows(medium_dir, table) for table in TABLES}
     meant = {}

@@ -32,6 +32,7 @@ from tablemend.operators.sequences import (
 from tablemend.operators.similar_sets import similar_sets
 from tablemend.sources.literals import literal_table
 from tests.support.graphs import is_one_edit, lowest_connected
+from tests.support.plans import plan_of
 from tests.support.tables import assert_same_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -172,11 +173,27 @@ def test_similar_sets_finds_exactly_the_similar_pairs(spark, dice, threshold):
     assert_same_rows(tuples(found), expected)
 
 
+def test_tiles_are_sized_by_the_prefixes_that_hold_an_element(spark, monkeypatch):
+    sizes = []
+
+    def recording(left, right, key, group_size):
+        sizes.append(left.agg(F.max(group_size)).first()[0])
+        return tiled_join(left, right, key, group_size)
+
+    # Element 0 is in all sets, but only the last two have so few rarer ones that it must pair them.
+    members = [(number, e) for number in range(1, 300) for e in (0, number, -number, 1000 + number)]
+    members += [(300, 0), (301, 0), (301, 301)]
+    monkeypatch.setattr("tablemend.operators.similar_sets.tiled_join", recording)
+    found = similar_sets(literal_table(spark, members, "s int, e int"), "s", "e", 0.5)
+    assert tuples(found, "set_a", "set_b") == [(300, 301)] and sizes[0] == 2
+
+
 def test_filter_never_denies_a_key_and_rarely_admits_another(spark):
     summary = build_filter(spark.range(0, 200_000, 2), "id")
     absent = certainly_absent(spark.range(200_000), "id", summary)
     assert absent.where("id % 2 = 0").isEmpty()
     assert absent.count() > 99_600
+    assert not any("words" in operator for _, operator in plan_of(absent))
 
 
 def test_frequent_values_are_found_among_many_rare_ones(spark, dice):
