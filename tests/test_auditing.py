@@ -41,6 +41,7 @@ FOREIGN_KEYS = {
 STRICT_JOBS = """
     audit_report check_time_order repair_time_order dedup_keep_latest duplicate_conflicts
     violation_overlap violation_trend menu_scorecard step_ledger row_provenance resume_cleaning
+    stream_open_violations
 """.split()
 
 

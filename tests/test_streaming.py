@@ -45,9 +45,11 @@ def test_result_survives_batches_and_a_stop_in_the_middle_of_one(
     spark, tmp_path, monkeypatch, name
 ):
     job, (streamed, commits_per_batch) = JOBS[name], STREAMS[name]
-    batching = {"files_per_batch": 3 if name == "stream_open_violations" else 1}
+    # This job has three feeds, and audits the given items, in which a malformed time must fail it.
+    is_whole_audit = name == "stream_open_violations"
+    batching = {"files_per_batch": 3 if is_whole_audit else 1}
     tables = odd_tables(seed=2)
-    for number, text in enumerate(MALFORMED_TIMES):
+    for number, text in enumerate([] if is_whole_audit else MALFORMED_TIMES):
         column = ("created_at", "updated_at")[number % 2]
         tables["menu_item"] += [
             tables["menu_item"][number] | {"id": 7000 + number, column: text}
