@@ -128,7 +128,7 @@ def _close_segments(segments: DataFrame, node_count: int, max_distance: int) ->
         shared = [merge(field).alias(field) for merge, field in merges]
         levels.append(levels[-1].groupBy(parent.alias("node")).agg(*shared))
 
-    pairs = segments.sparkSession.sql("SELECT 0L AS one, 0L AS other")
+    pairs = levels[-1].select(parent.alias("one"), parent.alias("other")).distinct()
     for nodes in reversed(levels):
         for side, child in (("one", "a"), ("other", "b")):
             children = nodes.select(parent.alias("parent"), F.struct("*").alias(child))
