@@ -2,6 +2,9 @@
 
 After Abbas et al., "SemDeDup", 2023. A vector joins several of its nearest cells, so that close
 vectors on either side of a border still meet, and a pair counts in the first cell that it shares.
+
+Vectors that lie within half the linking angle of one centre are all linked to each other. Such a
+*clique* is counted instead of compared, so a crowd of near copies takes linear work.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from tablemend.functions.missing import or_zero
 from tablemend.functions.names import column
 from tablemend.functions.sampling import is_sampled
 from tablemend.llm.arrays import flat_lists, list_column
+from tablemend.llm.columns import with_fields
 from tablemend.llm.duplicates.groups import unite, with_component_ids
 from tablemend.llm.duplicates.spherical_kmeans import fit_centres, nearest_cells, unit_rows
 from tablemend.llm.workers import sliced_udf
@@ -36,6 +40,9 @@ _MIN_BLOCK_ROWS = 256
 # One matrix product compares this many rows with as many.
 _PRODUCT_ROWS = 1024
 
+# Centres have single precision. A clique is this much narrower than it could be.
+_ROUNDING_MARGIN = 1e-5
+
 
 def embedding_groups(
     rows: DataFrame,
@@ -97,29 +104,69 @@ def _compare_within_cells(
     dimension, count = usual
     sample = _sample(nodes, count, dimension, sample_components)
     centres = fit_centres(sample, math.ceil(len(sample) / _SAMPLED_PER_CELL), min_cosine)
-    shared, probes = spark.sparkContext.broadcast(centres), min(probes, len(centres))
-
-    def assign(vectors: pa.Array) -> pa.Array:
-        cells = nearest_cells(unit_rows(vectors, dimension), shared.value, probes)
-        return list_column(cells.ravel(), np.arange(len(cells) + 1) * probes)
-
-    cells = sliced_udf(spark, assign, "array<int>")("vector").alias("cells")
-    members = materialize(nodes.select("node", "copies", "vector", cells), "cells")
-    members = members.withColumn("cell", F.explode("cells"))
+    probes = min(probes, len(centres))
+    members = materialize(_with_cells(nodes, centres, probes, min_cosine), "cells")
 
     usual_rows = max(2 * count * probes // len(centres), _MIN_BLOCK_ROWS)
     block_rows = min(usual_rows, 1 + _BLOCK_COMPONENTS // dimension)
-    blocks = members.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    tiles = members.join(F.broadcast(blocks), "cell").select(
-        *members.columns,
-        F.pmod(F.xxhash64("node"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),
-    )
     tile = F.least("block", "partner"), F.greatest("block", "partner")
-    return tiles.groupBy("cell", F.size("vector"), *tile).applyInArrow(
+    tiles = _in_blocks(members, block_rows).groupBy("cell", F.size("vector"), *tile)
+    compared = tiles.applyInArrow(
         lambda key, table: _compare_blocks(table, *(part.as_py() for part in key), min_cosine),
         "node long, linked long, root long",
     )
+    return compared.union(_within_cliques(members))
+
+
+def _with_cells(nodes: DataFrame, centres: np.ndarray, probes: int, min_cosine: float) -> DataFrame:
+    """Each node with its nearest ``cells``, and its ``clique`` or null."""
+    shared, dimension = nodes.sparkSession.sparkContext.broadcast(centres), centres.shape[1]
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+
+    def assign(vectors: pa.Array) -> pa.Array:
+        units = unit_rows(vectors, dimension)
+        cells = nearest_cells(units, shared.value, probes)
+        cosines = np.einsum("rd,rcd->rc", units, shared.value[cells])
+        is_whole = np.diff(flat_lists(vectors)[1]) == dimension
+        is_outside = ~is_whole | (cosines.max(axis=1) < half_angle_cosine)
+        clique = pa.array(cells[np.arange(len(cells)), cosines.argmax(axis=1)], mask=is_outside)
+        listed = list_column(cells.ravel(), np.arange(len(cells) + 1) * probes)
+        return pa.StructArray.from_arrays([listed, clique], ["cells", "clique"])
+
+    place = sliced_udf(nodes.sparkSession, assign, "cells array<int>, clique int")
+    return with_fields(nodes.select("node", "copies", "vector"), place("vector"))
+
+
+def _within_cliques(members: DataFrame) -> DataFrame:
+    cliques = members.groupBy("clique").agg(
+        F.sum("copies").alias("size"), F.min("node").alias("root")
+    )
+    joined = members.join(F.broadcast(cliques), "clique")
+    return joined.selectExpr("node", "size - copies AS linked", "root")
+
+
+def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
+    """A row for each ``cell`` of a member, with its ``block``, and each ``partner`` block to meet.
+
+    The largest clique of a cell has blocks of its own, which do not meet each other. The layout of
+    the blocks has one row for each centre.
+    """
+    members = members.withColumn("cell", F.explode("cells"))
+    lots = members.groupBy("cell", "clique").count()
+    largest = F.expr("max(struct(count, clique)) FILTER (WHERE clique IS NOT NULL) AS crowd")
+    layouts = lots.groupBy("cell").agg(F.sum("count").alias("size"), largest)
+    layouts = layouts.withColumn("crowd", F.when(F.col("crowd.count") > block_rows, F.col("crowd")))
+    layouts = layouts.selectExpr(
+        "cell",
+        "crowd.clique AS crowd",
+        f"ceil(coalesce(crowd.count, 0) / {block_rows}) AS crowded",
+        f"greatest(ceil((size - coalesce(crowd.count, 0)) / {block_rows}), 1) AS plain",
+    )
+    return members.join(F.broadcast(layouts), "cell").selectExpr(
+        *members.columns,
+        "if(clique = crowd, plain + pmod(hash(node), crowded), pmod(hash(node), plain)) AS block",
+        "explode(sequence(0, plain + if(clique = crowd, 0, crowded) - 1)) AS partner",
+    )
 
 
 def _sample(nodes: DataFrame, count: int, dimension: int, sample_components: int) -> np.ndarray:
@@ -137,6 +184,7 @@ def _compare_blocks(
     units = unit_rows(table["vector"].combine_chunks(), dimension)
     cells = flat_lists(table["cells"].combine_chunks())[0].to_numpy().reshape(len(nodes), -1)
     earlier_cells = np.where(cells < cell, cells, -1)
+    cliques = table["clique"].cast(pa.float64()).fill_null(math.nan).to_numpy()
 
     linked, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     sides = map(partial(_product_rows, blocks), (low_block, high_block))
@@ -144,6 +192,7 @@ def _compare_blocks(
         if low_block == high_block and left[0] > right[0]:
             continue
         close = units[left] @ units[right].T >= min_cosine
+        close &= cliques[left, None] != cliques[right]
         i, j = np.nonzero(np.triu(close, 1) if left[0] == right[0] else close)
         one, other = left[i], right[j]
         is_new = (earlier_cells[one][:, :, None] != cells[other][:, None, :]).all(axis=(1, 2))

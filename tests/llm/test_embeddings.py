@@ -47,16 +47,25 @@ def test_recall_at_the_threshold_is_high_and_nothing_below_it_links(spark):
     assert found.sum() >= 0.98 * true.sum() > 1500
 
 
-def test_a_third_of_all_rows_in_one_group_is_split_and_counted_exactly(spark, many_partitions):
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("least_cosine", [0.995, 0.98], ids=["clique", "wider"])
+def test_a_third_of_all_rows_in_one_group_is_split_and_counted_exactly(spark, least_cosine):
     chance = np.random.default_rng(1)
     others = unit(chance.normal(size=(2400, 32)))
-    crowd = turned(others[[7] * 1000], chance.uniform(0.995, 1, 1000), chance)
+    crowd = turned(others[[7] * 1000], chance.uniform(least_cosine, 1, 1000), chance)
     vectors = chance.permutation(np.vstack([others, crowd, crowd[[0] * 200]]))
     rows = literal_table(spark, enumerate(vectors.tolist()), COLUMNS)
     assert len(crowd) > 3 * embeddings._MIN_BLOCK_ROWS
     assert tuples(embedding_groups(rows)) == brute_force(vectors)
 
 
+def test_the_blocks_of_a_clique_do_not_meet_each_other(spark):
+    members = spark.range(10_005).selectExpr(
+        "id AS node", "array(3) AS cells", "if(id > 4, 3, NULL) clique"
+    )
+    assert embeddings._in_blocks(members, block_rows=100).count() == 10_000 + 5 * 101
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     sound = [[1e300, 1e300], [1e-300, 1e-300], [1.0, 1.1], [1.0, 1.0, 0.0], [0.0, 0.0, 1.0]]
