@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tablemend.functions.names import column, unused_name
 from tablemend.llm.arrays import flat_lists, owners, slices
-from tablemend.llm.columns import WORD, indexes, let, matches, shingle, text_or_empty
+from tablemend.llm.columns import indexes, let, shingle, text_or_empty, words_of
 from tablemend.llm.duplicates.gray_index import link_fingerprints
 from tablemend.llm.duplicates.groups import with_component_ids
 from tablemend.llm.workers import ship_library
@@ -86,7 +86,7 @@ def _fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
                 yield batch[rows].set_column(1, "node", _majority_bits(batch["node"][rows]))
 
     ship_library(texts.sparkSession)
-    words = matches(F.translate("text", ascii_uppercase, ascii_lowercase), WORD)
+    words = words_of(F.translate("text", ascii_uppercase, ascii_lowercase))
     hashed = texts.select("id", let(words, shingle_hashes).alias("node"))
     return hashed.mapInArrow(vote, StructType([texts.schema["id"]]).add("node", "long"))
 

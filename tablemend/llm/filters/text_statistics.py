@@ -7,20 +7,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablemend.llm.columns import WORD, indexes, let, matches, shingle
+from tablemend.llm.columns import indexes, let, matches, shingle, words_of
 
 SYMBOL = r"[#*$%&|<>]"
 
 # Small or caseless letters, capitals, the punctuation of prose, digits, and breaks. A histogram
-# has blanks before these and all other characters after them.
+# has blanks before these and all other characters after them. Java matches a plain range much
+# faster than a union of properties, so a to z are tried first.
 CHARACTER_CLASSES = (
-    r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]",
+    r"(?:[a-z]+|[\p{Ll}\p{Lo}\p{Lm}\p{M}])",
     r"[\p{Lu}\p{Lt}]",
     r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}]""",
     r"\p{N}",
     r"[\s\p{Z}]",
 )
 
+_NO_LETTER = r"(?=[^a-z ])[^\p{L}\p{M}]"
+
 _WINDOW_WORDS = 3
 
 
@@ -32,7 +35,7 @@ def base_counts(text: Column) -> Column:
     """
 
     def counts(words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
         fields = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
@@ -42,7 +45,7 @@ def base_counts(text: Column) -> Column:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in fields.items()))
 
-    return let(matches(text, WORD), counts)
+    return let(words_of(text), counts)
 
 
 def class_shares(text: Column) -> Column:
@@ -51,7 +54,7 @@ def class_shares(text: Column) -> Column:
     def lengths_without(rest: Column, classes: Sequence[str]) -> Column:
         if not classes:
             return F.array(F.length(rest))
-        shorter = F.regexp_replace(rest, f"{classes[0]}+", "")
+        shorter = F.regexp_replace(rest, f"{classes[0]}++", "")
         later = let(shorter, lambda left: lengths_without(left, classes[1:]))
         return F.array_prepend(later, F.length(rest))
 
@@ -69,7 +72,7 @@ def class_shares(text: Column) -> Column:
 
 def letter_words(text: Column) -> Column:
     """The lower-cased runs of letters and their marks."""
-    return matches(F.lower(text), r"[a-z\p{L}\p{M}]+")
+    return F.array_remove(F.split(F.regexp_replace(F.lower(text), _NO_LETTER, " "), " "), "")
 
 
 def word_counts(words: Column, vocabulary: Sequence[str]) -> Column:
