@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tablemend.llm.arrays import list_column
 from tablemend.llm.duplicates.groups import unite
-from tablemend.llm.workers import ship_library
+from tablemend.llm.workers import prepare_workers
 from tablemend.operators.joins import lookup
 from tablemend.sources.scratch import materialize
 
@@ -68,7 +68,7 @@ def link_fingerprints(
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must lie between 0 and 63")
-    ship_library(distinct.sparkSession)
+    prepare_workers(distinct.sparkSession)
     ordered = _in_gray_order(distinct, max_distance).withColumn("partition", F.spark_partition_id())
     segments = ordered.mapInArrow(partial(_cut_segments, size=segment_rows), _SEGMENT_COLUMNS)
     segments = materialize(segments, "segments")

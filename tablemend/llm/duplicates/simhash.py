@@ -16,7 +16,7 @@ from tablemend.llm.arrays import flat_lists, owners, slices
 from tablemend.llm.columns import indexes, let, shingle, text_or_empty, words_of
 from tablemend.llm.duplicates.gray_index import link_fingerprints
 from tablemend.llm.duplicates.groups import with_component_ids
-from tablemend.llm.workers import ship_library
+from tablemend.llm.workers import prepare_workers
 from tablemend.operators import salted
 from tablemend.sources.scratch import materialize
 
@@ -85,7 +85,7 @@ def _fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
             for rows in slices(batch["node"], _HASHES_PER_SLICE):
                 yield batch[rows].set_column(1, "node", _majority_bits(batch["node"][rows]))
 
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     words = words_of(F.translate("text", ascii_uppercase, ascii_lowercase))
     hashed = texts.select("id", let(words, shingle_hashes).alias("node"))
     return hashed.mapInArrow(vote, StructType([texts.schema["id"]]).add("node", "long"))

@@ -22,6 +22,12 @@ T = TypeVar("T")
 
 MEGABYTE = 1 << 20
 
+# A batch is held several times over outside the executor's heap. Spark's default is for short rows.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * MEGABYTE
+
+# Arrow's own allocator keeps what it has freed, and a task has only one core to tokenize on.
+_WORKER_ENVIRONMENT = {"ARROW_DEFAULT_MEMORY_POOL": "system", "TOKENIZERS_PARALLELISM": "false"}
+
 
 def sliced_udf(
     spark: SparkSession,
@@ -33,7 +39,7 @@ def sliced_udf(
 
     Its working memory then does not depend on the session's Arrow batch size.
     """
-    ship_library(spark)
+    prepare_workers(spark)
 
     def apply(values):
         return pa.concat_arrays([function(values[rows]) for rows in slices(values, slice_size)])
@@ -46,13 +52,20 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Call
 
     The arguments are broadcast, so their size must not depend on the data.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(_Deferred(partial(build, *arguments)))
     return lambda: shared.value.built
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on executors that do not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on all executors, and keep their Python workers small.
+
+    What the session or ``spark.executorEnv`` has set already stays as it is.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    for name, value in _WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
     _ship_to(application_folder(spark))
 
 
