@@ -67,6 +67,8 @@ def drop_near_duplicates(
     """
     key = unused_name(docs.columns, "identity")
     docs = docs.withColumn(key, F.struct(column(id_column), F.xxhash64(column(text_column))))
+    # Stored fields are nullable, and a key that the join has to cast to that is shuffled anew.
+    docs = docs.withColumn(key, F.col(key).cast(docs.schema[key].dataType.toNullable()))
     groups = simhash_groups(docs, shingle_words, max_distance, key, text_column)
     firsts = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
     # Both sides are unique by the key, so the join is even and reuses the one shuffle of the texts.

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import takewhile
 
 import numpy as np
 import pytest
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from tablemend.llm.duplicates.gray_index import link_fingerprints
 from tablemend.llm.duplicates.jobs import near_duplicate_texts
 from tablemend.llm.duplicates.simhash import drop_near_duplicates, simhash_groups
+from tablemend.sources.folders import read_parquet
 from tablemend.sources.literals import literal_table
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable
+from tests.support.plans import plan_of, recorded_frames, unscalable_operators
 from tests.support.tables import tuples
 
 
@@ -84,5 +87,14 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(odd_rows):
     ]
 
 
+def test_texts_are_shuffled_once_and_every_join_has_keys(spark, configure, small_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with recorded_frames() as frames:
+        kept = drop_near_duplicates(read_parquet(spark, small_dir, "documents"))
+    assert not any(unscalable_operators(plan_of(frame)) for frame in [*frames, kept])
+    above_the_texts = takewhile(lambda step: "FileScan" not in step[1], plan_of(kept))
+    assert sum(operator.startswith("Exchange") for _, operator in above_the_texts) == 1
+
+
 def test_empty_table(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
