@@ -5,7 +5,7 @@ Row ``i`` of a flat array lies from ``offsets[i]`` to ``offsets[i + 1]``, and of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -66,3 +66,19 @@ def slices(values: pa.Array, size: int) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
         yield slice(start, stop)
         start = stop
+
+
+class Memo:
+    """A function of Arrow columns that computes each value once, until it holds ``max_bytes``."""
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array], max_bytes: int):
+        self._function, self._max_bytes = function, max_bytes
+        self._known: tuple[pa.Array, pa.Array] | None = None
+
+    def __call__(self, values: pa.Array) -> pa.Array:
+        given, results = self._known or (values[:0], self._function(values[:0]))
+        distinct, places = distinct_values(pa.concat_arrays([given, values]))
+        results = pa.concat_arrays([results, self._function(distinct[len(given) :])])
+        is_full = distinct.nbytes + results.nbytes > self._max_bytes
+        self._known = None if is_full else (distinct, results)
+        return results.take(places[len(given) :])

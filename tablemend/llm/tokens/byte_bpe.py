@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Mapping
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType
 
 from tablemend.functions.names import column
 from tablemend.llm.arrays import (
     ID_TYPE,
+    Memo,
     binary_column,
     distinct_values,
     flat_bytes,
@@ -28,70 +29,81 @@ from tablemend.sources import files
 # The queue visits each rank once for a slice of texts, so larger slices take fewer steps.
 _SLICE_BYTES = 6 * MEGABYTE
 
+_REMEMBERED_BYTES = 32 * MEGABYTE
 
-def encode(
-    docs: DataFrame, ranks_path: str, text_column: str = "text", packed: bool = False
-) -> DataFrame:
-    """Add ``token_ids``, the ids of each match of ``pretokens.SPLIT_PATTERN`` in the text.
 
-    The ids are an array or, if ``packed``, the bytes of little-endian unsigned 32-bit integers,
-    which is cheaper to store and pass on. There are no special tokens, and nothing is shuffled.
+class ByteBpe:
+    """The vocabulary of a file whose lines hold a token in base64 and its rank, which is its id.
 
-    A null or empty text has no ids. Time is near linear in a text's length, even if it is one
-    word. Repeated rows and all other columns stay, but for an earlier ``token_ids``.
+    Neither method shuffles. Repeated rows and all other columns stay, but for one that is named
+    like the added column, and an empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    table = per_worker(spark, MergeTable, read_ranks(spark, ranks_path))
-    as_column, kind = (binary_column, "binary") if packed else (list_column, "array<int>")
-    ids = sliced_udf(
-        spark, lambda texts: as_column(*encode_texts(table(), texts)), kind, _SLICE_BYTES
-    )
-    return docs.withColumn("token_ids", ids(text_or_empty(text_column)))
 
-
-def decode(rows: DataFrame, ranks_path: str, ids_column: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the bytes that the ids stand for, given in either form of ``encode``.
-
-    Null or no ids give no bytes. An id that is null or has no token gives U+FFFD. Repeated rows
-    and all other columns stay, but for an earlier ``decoded``.
-    """
-    spark = rows.sparkSession
-    tokens = per_worker(spark, _tokens_by_id, read_ranks(spark, ranks_path))
-    packed = rows.select(column(ids_column)).schema[0].dataType == BinaryType()
-
-    def decode_slice(given: pa.Array) -> pa.Array:
-        if packed:
-            data, offsets = flat_bytes(given)
-            ids, offsets = data.view(ID_TYPE), offsets // ID_TYPE.itemsize
-        else:
+    def __init__(self, spark: SparkSession, ranks_path: str):
+        lines = filter(None, map(str.split, files.read_text(spark, ranks_path).splitlines()))
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        if any(bytes([byte]) not in ranks for byte in range(256)):
+            raise ValueError(f"every byte must be a token of {ranks_path}")
+        self._codec = per_worker(spark, Codec, ranks)
+
+    def encode(self, docs: DataFrame, text_column: str = "text", packed: bool = False) -> DataFrame:
+        """Add ``token_ids``, the ids of each match of ``pretokens.SPLIT_PATTERN`` in the text.
+
+        The ids are an array or, if ``packed``, the bytes of little-endian unsigned 32-bit integers,
+        which is cheaper to store and pass on. There are no special tokens. A null or empty text has
+        no ids. Time is near linear in a text's length, even if it is one word.
+        """
+        codec = self._codec
+        as_column, kind = (binary_column, "binary") if packed else (list_column, "array<int>")
+        ids = sliced_udf(
+            docs.sparkSession, lambda texts: as_column(*codec().encode(texts)), kind, _SLICE_BYTES
+        )
+        return docs.withColumn("token_ids", ids(text_or_empty(text_column)))
+
+    def decode(self, rows: DataFrame, ids_column: str = "token_ids") -> DataFrame:
+        """Add ``decoded``, the bytes that the ids stand for, given in either form of ``encode``.
+
+        Null or no ids give no bytes. An id that is null or has no token gives U+FFFD.
+        """
+        codec = self._codec
+        decoded = sliced_udf(rows.sparkSession, lambda ids: codec().decode(ids), "binary")
+        return rows.withColumn("decoded", decoded(column(ids_column)))
+
+
+class Codec:
+    """What a worker needs to encode and decode. It remembers the pre-tokens that it has merged."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._ranks = ranks
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some texts, and their offsets."""
+        data, offsets = flat_bytes(texts)
+        cuts = np.flatnonzero(np.append(pretoken_starts(data, offsets), True))
+        distinct, places = distinct_values(binary_column(data, cuts))
+        ids, ends = flat_lists(self._merged(distinct).take(places))
+        return ids.to_numpy(), ends[np.searchsorted(cuts, offsets)]
+
+    def decode(self, given: pa.Array) -> pa.Array:
+        """The bytes of some lists of ids, or of packed ids."""
+        if pa.types.is_nested(given.type):
             listed, offsets = flat_lists(given)
             ids = listed.fill_null(-1).to_numpy()
-        unknown = len(tokens()) - 1
-        data, ends = flat_bytes(tokens().take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+        else:
+            data, offsets = flat_bytes(given)
+            ids, offsets = data.view(ID_TYPE), offsets // ID_TYPE.itemsize
+        unknown = len(self._tokens) - 1
+        known = np.where((ids >= 0) & (ids < unknown), ids, unknown)
+        data, ends = flat_bytes(self._tokens.take(known))
         return binary_column(data, ends[offsets])
 
-    return rows.withColumn("decoded", sliced_udf(spark, decode_slice, "binary")(column(ids_column)))
-
-
-def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """The tokens of a file whose lines hold a token in base64 and its rank, which is its id."""
-    lines = (line.split() for line in files.read_text(spark, path).splitlines() if line.strip())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError(f"every byte must be a token of {path}")
-    return ranks
-
-
-def encode_texts(table: MergeTable, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of some texts and their offsets. Equal pre-tokens are merged only once."""
-    data, offsets = flat_bytes(texts)
-    cuts = np.flatnonzero(np.append(pretoken_starts(data, offsets), True))
-    distinct, places = distinct_values(binary_column(data, cuts))
-    ids, ends = flat_lists(merge_pretokens(table, distinct).take(places))
-    return ids.to_numpy(), ends[np.searchsorted(cuts, offsets)]
-
+    @cached_property
+    def _merged(self) -> Memo:
+        return Memo(partial(merge_pretokens, MergeTable(self._ranks)), _REMEMBERED_BYTES)
 
-def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
-    """Ends with the stand-in for unknown ids."""
-    tokens, stand_in = {rank: token for token, rank in ranks.items()}, "\ufffd".encode()
-    return pa.array([tokens.get(at, stand_in) for at in range(max(tokens) + 2)], pa.large_binary())
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        """By id, followed by the stand-in for unknown ids."""
+        tokens, stand_in = {rank: token for token, rank in self._ranks.items()}, "\ufffd".encode()
+        listed = [tokens.get(rank, stand_in) for rank in range(max(tokens) + 2)]
+        return pa.array(listed, pa.large_binary())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablemend.llm.arrays import ID_TYPE
 from tablemend.llm.columns import text_or_empty
-from tablemend.llm.tokens.byte_bpe import decode, encode
+from tablemend.llm.tokens.byte_bpe import ByteBpe
 from tablemend.llm.tokens.counting import count_tokens
 from tablemend.llm.tokens.packing import pack_documents
 from tablemend.sources import files
@@ -41,9 +41,9 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode every document and decode its ids, and give digests of both to compare with."""
-    ranks_path = vocabulary_path(ENCODING_RANKS, tokenizer_dir)
-    encoded = encode(read_parquet(spark, data_dir, "documents"), ranks_path, packed=True)
-    return decode(encoded, ranks_path).select(
+    bpe = ByteBpe(spark, vocabulary_path(ENCODING_RANKS, tokenizer_dir))
+    encoded = bpe.encode(read_parquet(spark, data_dir, "documents"), packed=True)
+    return bpe.decode(encoded).select(
         "doc_id",
         (F.length("token_ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tablemend.llm.arrays import (
     ID_TYPE,
+    Memo,
     binary_column,
     distinct_values,
     flat_bytes,
@@ -54,8 +55,7 @@ class WordCache:
     """An encoder that remembers the ids of the words that it has met, up to ``max_bytes``."""
 
     def __init__(self, encoder: Encoder, max_bytes: int = 64_000_000):
-        self._encoder, self._max_bytes = encoder, max_bytes
-        self._forget()
+        self._look_up = Memo(encoder, max_bytes)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, first_words = _split_words(texts)
@@ -64,18 +64,6 @@ class WordCache:
         data, ends = flat_bytes(self._look_up(folded).take(places))
         return binary_column(data, ends[first_words])
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            self._forget()
-        known = len(self._words)
-        vocabulary, places = distinct_values(pa.concat_arrays([self._words, words]))
-        ids = pa.concat_arrays([self._ids, self._encoder(vocabulary[known:])])
-        self._words, self._ids = vocabulary, ids
-        return ids.take(places[known:])
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-
 
 def _encodes_word_by_word(settings: dict) -> bool:
     splitters = (settings.get("pre_tokenizer") or {}).get("pretokenizers", [])

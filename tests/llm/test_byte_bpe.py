@@ -12,10 +12,10 @@ import pytest
 import tiktoken
 
 from tablemend.llm.arrays import list_column
-from tablemend.llm.tokens.byte_bpe import decode, encode, encode_texts
+from tablemend.llm.tokens.byte_bpe import ByteBpe, Codec
 from tablemend.llm.tokens.jobs import bpe_round_trip
 from tablemend.llm.tokens.pretokens import SPLIT_PATTERN
-from tablemend.llm.tokens.rank_queue import MergeTable, RankQueue
+from tablemend.llm.tokens.rank_queue import RankQueue
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, by_id, documents, scrambled_texts, vocabulary
 from tests.support.tables import tuples
@@ -33,6 +33,11 @@ def library_of_file(name):
     return library({base64.b64decode(token): int(rank) for token, rank in lines})
 
 
+@pytest.fixture(scope="module")
+def bpe(spark):
+    return ByteBpe(spark, vocabulary(NAME))
+
+
 def test_the_queue_gives_the_lowest_rank_with_all_its_positions():
     chance, queue, plain = random.Random(0), RankQueue(300_000), {}
     for position in range(5000):
@@ -56,37 +61,40 @@ def test_ranks_in_any_order_are_merged_as_the_library_does(seed):
     tokens += dict.fromkeys(letters(5).encode() for _ in range(80))
     ranks = {token: rank for rank, token in enumerate(tokens)}
     texts = [letters(longest) for longest in [5, 40] * 150]
-    found = list_column(*encode_texts(MergeTable(ranks), pa.array(texts)))
-    assert found.to_pylist() == [library(ranks).encode_ordinary(text) for text in texts]
+    codec = Codec(ranks)
+    for some in (texts[:100], texts):
+        found = list_column(*codec.encode(pa.array(some)))
+        assert found.to_pylist() == [*map(library(ranks).encode_ordinary, some)]
 
 
 @pytest.mark.parametrize("name", [NAME, "byte_bpe_multi_50k.tiktoken"])
 def test_odd_and_very_long_texts_make_the_round_trip(spark, name):
     one_word = "".join(random.Random(0).choices("abcdeinst", k=300_000))
     texts = [*ODD_TEXTS, *scrambled_texts(500), "a" * 500_001, one_word, support.prose(0, 100_000)]
-    rows = decode(encode(documents(spark, texts), vocabulary(name)), vocabulary(name))
+    bpe = ByteBpe(spark, vocabulary(name))
+    rows = bpe.decode(bpe.encode(documents(spark, texts)))
     assert tuples(rows, "doc_id", "token_ids", "decoded") == [
         (doc_id, library_of_file(name).encode_ordinary(text or ""), (text or "").encode())
         for doc_id, text in enumerate(texts)
     ]
 
 
-def test_unknown_and_null_ids_decode_to_replacement_characters(spark):
+def test_unknown_and_null_ids_decode_to_replacement_characters(spark, bpe):
     rows = spark.sql("VALUES (0, array(64, -1, null, 50256, 999999, 65)), (1, null) t(doc_id, ids)")
-    decoded = decode(rows, vocabulary(NAME), "ids")
+    decoded = bpe.decode(rows, "ids")
     assert by_id(decoded, "decoded") == ["a����b".encode(), b""]
 
 
-def test_repeated_rows_null_ids_and_other_columns_stay(spark):
+def test_repeated_rows_null_ids_and_other_columns_stay(spark, bpe):
     docs = spark.sql(
         "VALUES (null, 'a', 1, 2), (null, 'a', 1, 2) t(doc_id, text, token_ids, decoded)"
     )
-    rows = decode(encode(docs, vocabulary(NAME), packed=True), vocabulary(NAME))
+    rows = bpe.decode(bpe.encode(docs, packed=True))
     assert tuples(rows) == [(None, "a", b"\x40\0\0\0", b"a")] * 2
 
 
-def test_empty_table(spark):
-    assert decode(encode(documents(spark, []), vocabulary(NAME)), vocabulary(NAME)).collect() == []
+def test_empty_table(spark, bpe):
+    assert bpe.decode(bpe.encode(documents(spark, []))).collect() == []
 
 
 def test_job_gives_the_digests_of_the_librarys_ids(spark, small_dir):
