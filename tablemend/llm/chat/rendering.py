@@ -8,7 +8,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.llm.chat.snapshots import maximal_turns
+from tablemend.llm.chat.snapshots import maximal_parts
 from tablemend.llm.columns import running
 
 
@@ -43,7 +43,7 @@ class ChatTemplate:
 def format_chats(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1000
 ) -> DataFrame:
-    """Render each conversation of ``snapshots.maximal_turns``, which states the rules for odd rows.
+    """Render each conversation of ``snapshots.maximal_parts``, which states the rules for odd rows.
 
     A row has ``conv_id``, ``part``, ``n_copies``, ``n_turns``, ``text`` and ``learned_spans``: the
     ``start`` and exclusive ``end``, in code points, of each text and closing of the learned role.
@@ -52,20 +52,19 @@ def format_chats(
     then goes on in further rows, whose texts concatenate, so no task has to hold it whole. Empty
     turns are rendered like any other, and an empty table gives an empty result.
     """
-    turn = F.struct(
-        "position",
-        template.head(F.col("role")).alias("head"),
-        template.body(F.col("text")).alias("body"),
-        (F.col("role") == template.learned_role).alias("learned"),
-    )
-    part = F.expr(f"position DIV {turns_per_part:d} AS part")
-    parts = maximal_turns(turns).groupBy("conv_id", part, "n_copies")
-    parts = parts.agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+
+    def written(turn: Column) -> Column:
+        return F.struct(
+            template.head(turn.role).alias("head"),
+            template.body(turn.text).alias("body"),
+            (turn.role == template.learned_role).alias("learned"),
+        )
 
     def learned_span(turn: Column, end: Column) -> Column:
         span = F.struct((end - F.length(turn.body)).alias("start"), end.alias("end"))
         return F.when(turn.learned, span)
 
+    parts = maximal_parts(turns, turns_per_part).withColumn("turns", F.transform("turns", written))
     ends = running(F.transform("turns", lambda t: F.length(t["head"]) + F.length(t.body)), add)
     return parts.select(
         "conv_id",

@@ -3,56 +3,119 @@
 A service that logs the whole history with every request stores a conversation once for each of its
 lengths. Every prefix of turns gets a rolling hash, the sum of a hash of each turn with its
 position. A conversation whose last hash is also that of a proper prefix is only a snapshot.
+
+A conversation that fits one part is hashed by a plain window. A longer one is cut into slices that
+go to different tasks, and gets the same hashes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemend.llm.columns import text_or_empty
 from tablemend.operators import salted
-from tablemend.operators.joins import lookup, unmatched
+from tablemend.operators.joins import lookup, union_all
 from tablemend.operators.sequences import Sequences, sum_before, sum_of_group
+from tablemend.sources.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
 
 _ORDER = ["turn", "role", "digest"]
+_TURN_KEY = ["conv_id", *_ORDER]
 
 
-def maximal_turns(turns: DataFrame) -> DataFrame:
-    """The rows of the conversations that no other one continues, with each turn's ``position``.
+def maximal_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The conversations that no other one continues, in parts of ``turns_per_part`` turns.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Conversations are compared by their
-    roles and texts. Of equal ones the smallest ``conv_id`` stays, and ``n_copies`` counts them.
-    Only 128-bit hashes are shuffled to decide this, and a long conversation spans several tasks.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A result row has ``conv_id``,
+    ``part`` from 0, ``n_copies`` and ``turns``, an ordered array of ``role`` and ``text``.
+    Conversations are compared by their roles and texts. Of equal ones the smallest ``conv_id``
+    stays, and ``n_copies`` counts them. 128-bit hashes decide this. A text is shuffled once, or
+    twice if its conversation has several parts or those are too many to broadcast their ids.
 
-    Equal rows are one turn and share a position. Turns are ordered by ``turn``, null first, and
-    ties by role and the MD5 of the text. A null text is empty, a null role is ``UNKNOWN_ROLE``,
-    and rows with a null ``conv_id`` form one conversation. Other columns are ignored.
+    Equal rows are one turn. Turns are ordered by ``turn``, null first, and ties by role and the
+    MD5 of the text. A null text is empty, a null role is ``UNKNOWN_ROLE``, and rows with a null
+    ``conv_id`` form one conversation. Other columns are ignored.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
     role = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role")
     turns = turns.select("conv_id", "turn", role, text_or_empty("text").alias("text"))
-    turns = turns.withColumn("digest", F.unhex(F.md5("text")))
-    prefixes = _hashed_prefixes(turns.drop("text").distinct())
+    turns, prefixes = _placed(turns.withColumn("digest", _digest(F.col("text"))), turns_per_part)
+
+    part = F.expr(f"coalesce(position, 0) DIV {turns_per_part:d} AS part")
+    openings = prefixes.where(F.col("position") % turns_per_part == 0).select("conv_id", part)
+    verdicts = lookup(openings, _maximal(prefixes), ["conv_id"])
+    # A part's verdict travels with its texts, which spares them the shuffle of a join.
+    said = turns.select("conv_id", part, F.struct("turn", "role", "text").alias("said"))
+    parts = union_all([said, verdicts]).groupBy("conv_id", "part")
+    parts = parts.agg(F.max("n_copies").alias("n_copies"), F.collect_set("said").alias("turns"))
+    return parts.where("n_copies IS NOT NULL").withColumn("turns", _in_order(F.col("turns")))
+
+
+def _placed(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The turns, with a ``position`` if their conversation is long, and all hashed prefixes."""
+    sizes = turns.groupBy("conv_id").count()
+    long_ids = materialize(sizes.where(F.col("count") > turns_per_part).drop("count"), "long")
+    unplaced = F.lit(None).cast("long")
+    if long_ids.isEmpty():
+        return turns.withColumn("position", unplaced), _windowed_prefixes(turns)
+
+    short = salted.lookup(turns, long_ids, ["conv_id"], "left_anti")
+    long = salted.lookup(turns, long_ids, ["conv_id"], "left_semi")
+    sliced = _sliced_prefixes(long)
+    placed = salted.lookup(long, sliced.select(*_TURN_KEY, "position"), _TURN_KEY)
+    return union_all([short, placed]), union_all([_windowed_prefixes(short), sliced])
 
+
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    """The ``conv_id`` and ``n_copies`` of each last prefix that is no conversation's proper one."""
     whole = prefixes.where("is_last").groupBy("prefix")
     whole = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    maximal = unmatched(whole, prefixes.where("NOT is_last"), ["prefix"]).drop("prefix")
-    positions = lookup(prefixes.drop("prefix", "is_last"), maximal, ["conv_id"])
-    return salted.lookup(turns, positions, ["conv_id", *_ORDER]).drop("digest")
+    continued = prefixes.where("NOT is_last").select("prefix").distinct()
+    # Both sides are unique by the prefix, so the join is even and reuses their shuffles.
+    return whole.join(continued, "prefix", "left_anti").drop("prefix")
+
+
+def _windowed_prefixes(turns: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("conv_id").orderBy(*_ORDER)
+    distinct = turns.select(*_TURN_KEY).repartition("conv_id").distinct()
+    numbered = distinct.withColumn("position", F.row_number().over(in_order).cast("long") - 1)
+    sums = {half: F.sum(term).over(in_order) for half, term in _terms().items()}
+    is_last = F.lead("position").over(in_order).isNull().alias("is_last")
+    return numbered.select(*_TURN_KEY, "position", _prefix(sums), is_last)
 
 
-def _hashed_prefixes(turns: DataFrame) -> DataFrame:
-    one = F.lit(1)
-    numbered = Sequences.of(turns, ["conv_id"], _ORDER)
+def _sliced_prefixes(turns: DataFrame) -> DataFrame:
+    one, terms = F.lit(1), _terms()
+    numbered = Sequences.of(turns.select(*_TURN_KEY).distinct(), ["conv_id"], _ORDER)
     numbered = numbered.scan(position=sum_before(one), length=sum_of_group(one)).materialized()
-    terms = {
+    rolled = numbered.scan(**{half: sum_before(term) for half, term in terms.items()})
+    sums = {half: F.col(half) + term for half, term in terms.items()}
+    is_last = F.expr("position = length - 1 AS is_last")
+    return rolled.materialized().rows.select(*_TURN_KEY, "position", _prefix(sums), is_last)
+
+
+def _terms() -> dict[str, Column]:
+    """What a turn adds to each half of the rolling hash. Sums of decimals do not overflow."""
+    return {
         half: F.xxhash64(F.lit(half), "position", "role", "digest").cast("decimal(26, 0)")
         for half in ("low", "high")
     }
-    rolled = numbered.scan(**{half: sum_before(term) for half, term in terms.items()})
-    sums = ((F.col(half) + term).alias(half) for half, term in terms.items())
-    prefix = F.struct("position", *sums).alias("prefix")
-    is_last = F.expr("position = length - 1 AS is_last")
-    return rolled.materialized().rows.select("conv_id", *_ORDER, "position", prefix, is_last)
+
+
+def _prefix(sums: Mapping[str, Column]) -> Column:
+    halves = (F.xxhash64(total.cast("decimal(38, 0)")).alias(half) for half, total in sums.items())
+    return F.struct(*halves).alias("prefix")
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def _in_order(turns: Column) -> Column:
+    keyed = F.transform(turns, lambda t: F.struct(t.turn, t.role, _digest(t.text), t.text))
+    return F.transform(F.sort_array(keyed), lambda t: F.struct(t.role, t.text))
