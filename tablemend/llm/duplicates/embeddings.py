@@ -69,14 +69,19 @@ def embedding_groups(
     vector = column(vector_column)
     usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     given = rows.select(column(id_column).alias("id"), F.when(usable, vector).alias("vector"))
-    nodes = given.where("vector IS NOT NULL").groupBy("vector")
-    nodes = nodes.agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
-    nodes = nodes.withColumns({"node": F.monotonically_increasing_id(), "digest": _digest()})
-    nodes = materialize(nodes, "vectors")
+    vectors = given.where("vector IS NOT NULL")
+    dimension, count = _usual_dimension(vectors)
+    sample = _sample(vectors, count, dimension, sample_components)
+    centres = fit_centres(sample, math.ceil(len(sample) / _SAMPLED_PER_CELL), min_cosine)
+    probes = min(probes, len(centres))
+    members = materialize(_with_cells(_nodes(vectors), centres, probes, min_cosine), "cells")
 
-    found = materialize(_compare_within_cells(nodes, min_cosine, probes, sample_components))
+    usual_rows = max(2 * count * probes // len(centres), _MIN_BLOCK_ROWS)
+    block_rows = min(usual_rows, 1 + _BLOCK_COMPONENTS // dimension)
+    found = materialize(_compare_within_cells(members, block_rows, min_cosine), "links")
     counts = found.groupBy("node").agg(F.sum("linked").alias("linked"))
-    groups = with_component_ids(lookup(nodes.drop("vector"), counts, ["node"], "left"), found)
+    nodes = members.select("node", "copies", "first_id", "digest")
+    groups = with_component_ids(lookup(nodes, counts, ["node"], "left"), found)
     component_id = F.coalesce("component_id", "id")
     digests = given.select("id", _digest().alias("digest"))
     return salted.lookup(digests, groups, ["digest"], "left").select(
@@ -92,23 +97,23 @@ def _digest() -> Column:
     return F.struct(F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b"))
 
 
-def _compare_within_cells(
-    nodes: DataFrame, min_cosine: float, probes: int, sample_components: int
-) -> DataFrame:
-    """Rows of a ``node``, the rows ``linked`` to it in one task, and its ``root`` there."""
-    spark = nodes.sparkSession
-    sizes = nodes.groupBy(F.size("vector").alias("dimension")).count()
-    usual = sizes.orderBy(F.desc("count"), "dimension").first()
-    if usual is None:
-        return spark.range(0).selectExpr("id AS node", "id AS linked", "id AS root")
-    dimension, count = usual
-    sample = _sample(nodes, count, dimension, sample_components)
-    centres = fit_centres(sample, math.ceil(len(sample) / _SAMPLED_PER_CELL), min_cosine)
-    probes = min(probes, len(centres))
-    members = materialize(_with_cells(nodes, centres, probes, min_cosine), "cells")
+def _usual_dimension(vectors: DataFrame) -> tuple[int, int]:
+    """The most frequent length, and about how many different vectors have it; both at least 1."""
+    sizes = vectors.groupBy(F.size("vector").alias("dimension"))
+    sizes = sizes.agg(F.approx_count_distinct(F.xxhash64("vector")).alias("count"))
+    return sizes.orderBy(F.desc("count"), "dimension").first() or (1, 1)
 
-    usual_rows = max(2 * count * probes // len(centres), _MIN_BLOCK_ROWS)
-    block_rows = min(usual_rows, 1 + _BLOCK_COMPONENTS // dimension)
+
+def _nodes(vectors: DataFrame) -> DataFrame:
+    """Each different vector once, with its number as ``node``, its ``copies`` and ``first_id``."""
+    nodes = vectors.groupBy("vector")
+    nodes = nodes.agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
+    return nodes.withColumns({"node": F.monotonically_increasing_id(), "digest": _digest()})
+
+
+def _compare_within_cells(members: DataFrame, block_rows: int, min_cosine: float) -> DataFrame:
+    """Rows of a ``node``, the rows ``linked`` to it in one task, and its ``root`` there."""
+    members = members.drop("first_id", "digest")
     tile = F.least("block", "partner"), F.greatest("block", "partner")
     tiles = _in_blocks(members, block_rows).groupBy("cell", F.size("vector"), *tile)
     compared = tiles.applyInArrow(
@@ -134,7 +139,7 @@ def _with_cells(nodes: DataFrame, centres: np.ndarray, probes: int, min_cosine:
         return pa.StructArray.from_arrays([listed, clique], ["cells", "clique"])
 
     place = sliced_udf(nodes.sparkSession, assign, "cells array<int>, clique int")
-    return with_fields(nodes.select("node", "copies", "vector"), place("vector"))
+    return with_fields(nodes, place("vector"))
 
 
 def _within_cliques(members: DataFrame) -> DataFrame:
@@ -169,12 +174,14 @@ def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def _sample(nodes: DataFrame, count: int, dimension: int, sample_components: int) -> np.ndarray:
+def _sample(vectors: DataFrame, count: int, dimension: int, sample_components: int) -> np.ndarray:
+    """Different vectors at length 1, in random order. The first axis stands in if there is none."""
     wanted = _SAMPLED_PER_CELL * _CELLS_PER_ROOT_OF_ROWS * math.isqrt(count)
     size = max(min(wanted, sample_components // dimension), 1)
-    drawn = nodes.where(is_sampled(min((2 * size + 100) / count, 1), "digest"))
-    sample = drawn.where(F.size("vector") == dimension).orderBy("digest").limit(size)
-    return unit_rows(sample.select("vector").toArrow()[0].combine_chunks(), dimension)
+    usual = vectors.where(F.size("vector") == dimension).select("vector", _digest().alias("digest"))
+    drawn = usual.where(is_sampled(min((2 * size + 100) / count, 1), "digest")).distinct()
+    sample = drawn.orderBy("digest").limit(size).toArrow()["vector"].combine_chunks()
+    return unit_rows(sample, dimension) if len(sample) else np.eye(1, dimension)
 
 
 def _compare_blocks(
