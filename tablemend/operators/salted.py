@@ -7,13 +7,17 @@ a salt, and their matches are repeated once per salt. The sample only steers whe
 never which rows come out.
 
 Looking for hot keys scans the key columns at once, so ``rows`` should be cheap to read. That is
-skipped for a stream, and if either side is within Spark's broadcast limit.
+skipped for a stream, and if either side is within Spark's broadcast limit. Further joins of the
+same table on the same columns reuse what was found, as long as the table keeps its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Hashable, Iterable, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +31,16 @@ _SAMPLED_PER_TASK = 100
 # Salts are hashed to tasks and may meet, so a task's worth of rows is cut into this many.
 _SALTS_PER_TASK = 4
 
+_REMEMBERED_SEARCHES = 32
+
+
+@dataclass(frozen=True)
+class _KeyColumns:
+    """The key columns of a table, which equal all others of the same ``origin``."""
+
+    rows: DataFrame = field(compare=False)
+    origin: Hashable
+
 
 def lookup(
     rows: DataFrame,
@@ -85,21 +99,32 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
     There are at most about as many of them as shuffle partitions, whatever the table's size.
     """
-    spark = rows.sparkSession
-    per_task = rows.count() / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark, rows = rows.sparkSession, rows.select(*map(quoted, keys))
+    origin = spark, rows.semanticHash(), rows.schema.json(), _estimated_bytes(rows)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = _search(_KeyColumns(rows, origin), tasks)
+    schema = rows.withColumn("_salts", F.lit(1)).schema
+    return spark.createDataFrame(found, schema) if found else None
+
+
+@lru_cache(maxsize=_REMEMBERED_SEARCHES)
+def _search(keys: _KeyColumns, tasks: int) -> pa.Table | None:
+    per_task = keys.rows.count() / tasks
     if per_task <= _SAMPLED_PER_TASK:
         return None
-    names = [quoted(name) for name in keys]
-    sample = rows.select(*names).sample(_SAMPLED_PER_TASK / per_task, seed=0)
+    # PySpark ignores a named seed unless the fraction is named too.
+    sample = keys.rows.sample(fraction=_SAMPLED_PER_TASK / per_task, seed=0)
     salts = F.ceil(F.count("*") * _SALTS_PER_TASK / _SAMPLED_PER_TASK).cast("int")
-    hot = sample.groupBy(*names).agg(salts.alias("_salts")).where(f"_salts > {_SALTS_PER_TASK}")
+    counted = sample.groupBy(*map(quoted, sample.columns)).agg(salts.alias("_salts"))
     # Both sides of the join must see the same salts, so they are fixed here.
-    found = hot.toArrow()
-    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
+    return counted.where(f"_salts > {_SALTS_PER_TASK}").toArrow()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _is_small(rows: DataFrame) -> bool:
     """Whether the planner's estimate of the size is within the session's broadcast limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()

@@ -11,14 +11,19 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these settings. They let Spark split the hot keys of every join, and keep
-# the generated code of a whole job compiled from one batch or pass to the next.
-RECOMMENDED_SETTINGS = {
+# These let Spark split the hot keys of every join.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Below the default, because the rows of a hot key compress well and look few.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+}
+
+# No result depends on any of these settings.
+RECOMMENDED_SETTINGS = {
+    **SKEW_SETTINGS,
+    # Keeps the generated code of a whole job compiled from one batch or pass to the next.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -37,6 +42,13 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere those of the ``SKEW_SETTINGS`` it has not set."""
+    for name, value in SKEW_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones don't leave the cluster idle.
 

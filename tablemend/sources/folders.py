@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablemend.dataset import Dataset
 from tablemend.errors import RefusedFileError
 from tablemend.functions.missing import without_nan
-from tablemend.session import run_together
+from tablemend.session import run_together, split_hot_keys
 from tablemend.sources import files
 from tablemend.sources.csv_files import read_csv, write_csv
 from tablemend.sources.literals import literal_table
@@ -38,7 +38,9 @@ def open_dataset(spark: SparkSession, folder: str, tables: Sequence[str] = TABLE
     """The named tables of a folder, by default the four menu tables, each opened on first use.
 
     In Parquet menu tables ``id`` is a primary key and never null. In CSV files it may be missing.
+    The tables are opened to be joined, so the session is set to ``split_hot_keys``.
     """
+    split_hot_keys(spark)
     filled_ids = all(table in CSV_NAMES and not _is_csv(spark, folder, table) for table in tables)
     sources = {table: partial(read_table, spark, folder, table) for table in tables}
     return Dataset(sources, filled_ids=filled_ids)

@@ -10,6 +10,7 @@ from tablemend.operators import joins, salted
 from tablemend.plans.auditing import checks
 from tablemend.plans.cleaning import steps
 from tablemend.session import run_together
+from tablemend.sources.folders import open_dataset
 from tests.support.losses import lose_shuffle_outputs
 from tests.support.plans import plan_of
 from tests.support.tables import tuples
@@ -107,3 +108,33 @@ def test_the_broadcast_limit_is_that_of_the_session_in_every_thread(spark):
 def test_small_tables_are_not_scanned_for_hot_keys(spark):
     unreadable = spark.range(9).where("isnull(raise_error('read' || id))")
     assert salted.matching(unreadable, spark.range(3), ["id"]).columns == ["id"]
+
+
+@pytest.mark.usefixtures("large_run")
+def test_a_table_is_searched_for_hot_keys_once_until_it_grows(spark, tmp_path):
+    path = str(tmp_path / "ids")
+
+    def jobs_to_plan_a_join():
+        tracker = spark.sparkContext.statusTracker()
+        rows = spark.read.schema("id long").parquet(path)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        earlier = set(tracker.getJobIdsForGroup())
+        joined = salted.matching(rows, spark.range(8000), ["id"])
+        assert any("_salt" in operator for _, operator in plan_of(joined))
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup()) - earlier
+
+    for hot_key in (0, 1):
+        spark.range(8000).selectExpr(f"{hot_key}L AS id").write.mode("append").parquet(path)
+        assert jobs_to_plan_a_join()
+        assert not jobs_to_plan_a_join()
+
+
+def test_a_session_built_elsewhere_splits_hot_keys_but_keeps_its_own_settings(spark, small_dir):
+    forced = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    threshold = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    session = spark.newSession()
+    session.conf.unset(forced)
+    session.conf.set(threshold, "1GB")
+    open_dataset(session, small_dir)
+    assert (session.conf.get(forced), session.conf.get(threshold)) == ("true", "1GB")
