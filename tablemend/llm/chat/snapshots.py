@@ -33,8 +33,8 @@ def maximal_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. A result row has ``conv_id``,
     ``part`` from 0, ``n_copies`` and ``turns``, an ordered array of ``role`` and ``text``.
     Conversations are compared by their roles and texts. Of equal ones the smallest ``conv_id``
-    stays, and ``n_copies`` counts them. 128-bit hashes decide this. A text is shuffled once, or
-    twice if its conversation has several parts or those are too many to broadcast their ids.
+    stays, and ``n_copies`` counts them. 128-bit hashes decide this. The texts are shuffled once,
+    unless there are conversations of several parts, which take a join or two more.
 
     Equal rows are one turn. Turns are ordered by ``turn``, null first, and ties by role and the
     MD5 of the text. A null text is empty, a null role is ``UNKNOWN_ROLE``, and rows with a null
