@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tablemend.functions.names import quoted
 
 _CELLS = 4096
-_MAX_RANGES = 128
+
+# With many more, the scan's generated method grows too long for the JVM to compile it.
+_MAX_RANGES = 16
 
 
 def covering_ranges(rows: DataFrame, key: str) -> Column:

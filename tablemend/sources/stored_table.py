@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablemend.functions.names import quoted
-from tablemend.operators.joins import matching, union_all, unmatched
+from tablemend.operators import screened
+from tablemend.operators.joins import union_all
 from tablemend.operators.repairs import keep_highest
 from tablemend.sources import files
 from tablemend.sources.key_ranges import covering_ranges
@@ -80,20 +81,22 @@ class StoredTable:
         in_range = covering_ranges(only, self.sorted_by) if is_ranged else F.lit(True)
 
         def picked(rows: DataFrame) -> DataFrame:
-            return rows if only is None else matching(rows.where(in_range), only, only.columns)
+            if only is None:
+                return rows
+            return screened.matching(rows.where(in_range), only, only.columns)
 
-        rows = picked(self._load([write for write in writes if write.kind != _UPSERT]))
+        rows = self._load([write for write in writes if write.kind != _UPSERT])
         upserts = [write for write in writes if write.kind == _UPSERT]
         if not upserts:
-            return rows
+            return picked(rows)
         changes = self._load(upserts)
         keys = self.keys or self._commit(self._commit_count() - 1)["keys"]
         if only is not None and set(only.columns) <= set(keys):
-            states = union_all([rows, picked(changes)])
+            states = picked(union_all([rows, changes]))
             return _live_rows(keep_highest(states, keys, F.struct("_version")), like=rows)
         # An upsert may have moved its row into or out of the picked ones.
         latest = keep_highest(changes, keys, "_version") if len(upserts) > 1 else changes
-        return unmatched(rows, changes, keys).union(_live_rows(picked(latest), like=rows))
+        return picked(screened.unmatched(rows, changes, keys).union(_live_rows(latest, like=rows)))
 
     def companion(self, name: str) -> DataFrame:
         """A table that the latest ``replace`` committed together with this one."""

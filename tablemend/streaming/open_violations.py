@@ -23,7 +23,7 @@ from tablemend.sources.folders import load_dataset
 from tablemend.sources.schemas import RECORD_TIMES
 from tablemend.sources.scratch import materialize, materialize_all, output_folder
 from tablemend.sources.stored_table import StoredTable
-from tablemend.streaming.runner import catch_up, fold_into, read_feeds_stream
+from tablemend.streaming.runner import catch_up, count_feed_files, fold_into, read_feeds_stream
 
 # What the checks read of each table that changes.
 _AUDITED_COLUMNS = {
@@ -82,8 +82,9 @@ class OpenViolations:
             self.replicas["menu_item"].read(only=ids["menu_item"]),
             salted.matching(self.pages, ids["menu"], {"menu_id": "id"}),
         )
-        for index in (self.by_page, self.by_dish):
-            index.upsert(new, unmatched(old, new, index.keys), version)
+        indexes = (self.by_page, self.by_dish)
+        moves = [partial(i.upsert, new, unmatched(old, new, i.keys), version) for i in indexes]
+        run_together(self.spark, moves)
         redated = self._recount_years(old, new, pages, version)
 
         # These are whole places, so each item's duplicates are among them.
@@ -108,6 +109,7 @@ class OpenViolations:
     ) -> DataFrame:
         """Move changed items, and those on ``pages``, to their years. Returns their dishes."""
         on_pages = self.by_page.read(only=pages.selectExpr("id AS menu_page_id"))
+        old, new, on_pages = (rows.select("id", *PLACE, "price") for rows in (old, new, on_pages))
         unchanged = materialize(unmatched(on_pages, new, ["id"]), "items")
         earlier = _years(self._with_parents(old.union(unchanged), before=version), -1)
         moves = _summed(earlier.union(_years(self._with_parents(new.union(unchanged)), 1)))
@@ -131,17 +133,25 @@ class OpenViolations:
 
 
 def stream_open_violations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the violations of all seven checks current as the three change feeds arrive.
 
     A change also opens and closes violations of the rows that depend on it. Repeated rows count
     once, and item changes with a malformed time go to ``quarantine``.
+
+    Scattered changes make a batch read most of the stored tables. Without ``files_per_batch``, a
+    batch therefore takes half of all files, so that a longer backlog needs no more such reads.
     """
     folder = output_folder(spark, data_dir, output_dir)
     data = load_dataset(spark, data_dir)
     audit = OpenViolations(spark, data["menu_page"], folder)
     audit.start_from(data)
+    if files_per_batch is None:
+        files_per_batch = (count_feed_files(spark, data_dir, FED_TABLES) + 1) // 2
     catch_up(read_feeds_stream(spark, data_dir, FED_TABLES, files_per_batch), audit.process, folder)
     return audit.violations.read()
 

@@ -54,6 +54,13 @@ def read_feeds_stream(
     return without_nan(changes.withColumn("table_name", table))
 
 
+def count_feed_files(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> int:
+    """How many files the change feeds of some tables have by now."""
+    feeds = files.find(spark, _pattern(data_dir, [f"{table}_change" for table in tables]))
+    reader = spark.read.schema(as_ddl(CHANGE_COLUMNS))
+    return sum(len(reader.parquet(feed).inputFiles()) for feed in feeds)
+
+
 def start(stream: DataFrame, process: BatchHandler, folder: str, **trigger) -> StreamingQuery:
     """Start calling ``process`` with each batch and the table version that it is to write.
 
@@ -125,8 +132,12 @@ def _read_files(
     reader = spark.readStream.schema(as_ddl(columns))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(_pattern(data_dir, tables))
+
+
+def _pattern(data_dir: str, tables: Sequence[str]) -> str:
     # As a glob pattern, the path may name single files as well as folders of pieces.
-    return reader.parquet(files.child(data_dir, f"{{{','.join(tables)}}}.parquet"))
+    return files.child(data_dir, f"{{{','.join(tables)}}}.parquet")
 
 
 def _checkpoint(folder: str) -> str:

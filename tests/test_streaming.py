@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablemend.sources import files
+from tablemend.sources.stored_table import StoredTable
 from tests.support.odd_tables import MALFORMED_TIMES, odd_tables
 from tests.support.statements import JOBS, sql_of
 from tests.support.tables import assert_matches_sql, tuples, write_rows, write_tables
@@ -88,3 +89,14 @@ def test_a_late_item_joins_two_stored_bursts(spark, tmp_path):
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "menu_item.parquet").mkdir()
     assert JOBS["stream_keep_latest"](spark, tmp_path).isEmpty()
+
+
+def test_a_backlog_of_many_files_is_audited_in_two_batches(spark, tmp_path):
+    job, (streamed, _) = JOBS["stream_open_violations"], STREAMS["stream_open_violations"]
+    tables, inbox = odd_tables(seed=2), tmp_path / "inbox"
+    write_tables(inbox, {table: rows for table, rows in tables.items() if table not in streamed})
+    for table, part in itertools.product(streamed, range(3)):
+        deliver(inbox, table, part, tables[table][part::3])
+    assert_matches_sql(job(spark, inbox, tmp_path / "output"), inbox, sql_of(job))
+    # Version 0 holds the given tables' violations, and the batches are numbered from 2.
+    assert StoredTable(spark, str(tmp_path / "output" / "violations")).version == 3
