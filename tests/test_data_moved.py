@@ -5,6 +5,7 @@ import pytest
 from tablemend.operators import joins, screened
 from tablemend.plans.cleaning.change_log import LOG_TABLES, restore
 from tablemend.plans.cleaning.full_run import clean
+from tablemend.sources.csv_files import read_csv
 from tablemend.sources.folders import load_dataset
 from tablemend.sources.key_ranges import covering_ranges
 from tablemend.sources.scratch import materialize
@@ -73,3 +74,12 @@ def test_undoing_a_cleaning_shuffles_the_items_once(spark, sound_dir, tmp_path):
     with shuffles(spark) as shuffled:
         assert tuples(items) == tuples(given["menu_item"])
     assert shuffled.rows < 1.5 * ITEMS
+
+
+def test_headers_are_found_without_shuffling_the_records(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    (tmp_path / "ids.csv").write_text("\n".join(["id", *map(str, range(ITEMS))]))
+    with shuffles(spark) as shuffled:
+        found = tuples(read_csv(spark, str(tmp_path / "ids.csv"), {"id": "bigint"}))
+    assert found == [*zip(range(ITEMS))]
+    assert shuffled.rows < ITEMS / 10
