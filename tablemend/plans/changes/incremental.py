@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablemend.dataset import Dataset
 from tablemend.functions.missing import any_of, differs
-from tablemend.operators import salted
+from tablemend.operators import salted, screened
 from tablemend.operators.change_feeds import apply_changes
 from tablemend.operators.joins import matching, union_all
 from tablemend.operators.repairs import fill_span, overwrite_span
@@ -159,8 +159,8 @@ def _items_to_redo(
 ) -> tuple[DataFrame, DataFrame]:
     """The touched places and all places of ``whole_dishes``, and the changed items there."""
     given = data["menu_item"]
-    of_dishes = salted.lookup(given, whole_dishes, {"dish_id": "id"}, "left_semi")
-    of_places = salted.lookup(given, impact.places, PLACE, "left_semi")
+    of_dishes = screened.matching_copies(given, whole_dishes, {"dish_id": "id"})
+    of_places = screened.matching_copies(given, impact.places, PLACE)
     old = materialize(of_dishes.union(of_places), "items")
     places = union_all([impact.places, old.select(*PLACE)]).distinct()
     return tuple(materialize_all(places, apply_changes(old, feeds["menu_item"])))

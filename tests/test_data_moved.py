@@ -3,6 +3,7 @@
 import pytest
 
 from tablemend.operators import joins, screened
+from tablemend.plans.changes.feeds import Impact, read_feeds
 from tablemend.plans.cleaning.change_log import LOG_TABLES, restore
 from tablemend.plans.cleaning.full_run import clean
 from tablemend.sources.csv_files import read_csv
@@ -83,3 +84,10 @@ def test_headers_are_found_without_shuffling_the_records(spark, configure, tmp_p
         found = tuples(read_csv(spark, str(tmp_path / "ids.csv"), {"id": "bigint"}))
     assert found == [*zip(range(ITEMS))]
     assert shuffled.rows < ITEMS / 10
+
+
+def test_the_items_that_feeds_touch_are_found_without_shuffling_the_others(spark, sound_dir):
+    with shuffles(spark) as shuffled:
+        impact = Impact.of(load_dataset(spark, sound_dir), read_feeds(spark, sound_dir))
+    assert tuples(impact.before["menu_item"], "id") == [*zip([9, *range(1200, 1600)])]
+    assert shuffled.rows < ITEMS / 2
