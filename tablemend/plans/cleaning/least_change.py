@@ -24,8 +24,10 @@ from tablemend.functions.bounds import clamped, crossed_bound, imputed
 from tablemend.functions.dates import decade_of, usable_date
 from tablemend.functions.missing import fails
 from tablemend.functions.names import quoted
+from tablemend.operators import screened
+from tablemend.operators.copies import count_copies
 from tablemend.operators.edits import changed_cells, remember_given
-from tablemend.operators.joins import lookup, mark_matching, matching, union_all, unmatched
+from tablemend.operators.joins import lookup, mark_matching, shared_keys, union_all, unmatched
 from tablemend.operators.record_times import instant
 from tablemend.operators.repairs import keep_highest, recency
 from tablemend.plans.curation.menu_dates import recovered_date
@@ -61,7 +63,7 @@ def repair_with_least_change(data: Dataset) -> tuple[Dataset, DataFrame]:
     """The repaired tables, each row once, and the log of edits that lead to them."""
     items = materialize(_mended_items(data), "items")
     beaten = materialize(_beaten_duplicates(items), "beaten")
-    kept = unmatched(_kept(items), beaten, ["id"]).select(*PLACE, "price")
+    kept = screened.unmatched(_kept(items), beaten, ["id"]).select(*PLACE, "price")
     kept = lookup(kept, distinct_rows(data, "menu_page", "menu_id"), {"menu_page_id": "id"}, "left")
     kept = materialize(kept, "kept")
     menus = materialize(_redated_menus(data, kept), "menus")
@@ -100,8 +102,13 @@ def _mended_items(data: Dataset) -> DataFrame:
     ``lost_to`` names the check that an item cannot be made to pass, if there is one.
     """
     given = data["menu_item"]
-    items = given.groupBy(*map(quoted, given.columns)).agg(F.count("*").alias("copies"))
-    items = with_bounds(remember_given(items, ["price", *RECORD_TIMES]), data).withColumns(
+    items = screened.where_needed(
+        given,
+        lambda some: count_copies(some, "copies"),
+        (shared_keys(given, ["id"]), ["id"]),
+        otherwise=lambda rest: rest.withColumn("copies", F.lit(1)),
+    )
+    items = remember_given(with_bounds(items, data), ["price", *RECORD_TIMES]).withColumns(
         {"created": instant(given, "created_at"), "updated": instant(given, "updated_at")}
     )
     needs = (
@@ -125,8 +132,8 @@ def _mended_items(data: Dataset) -> DataFrame:
 
 def _beaten_duplicates(items: DataFrame) -> DataFrame:
     """The ids of the items whose place goes to one that needs fewer edits, or is more recent."""
-    shared_places = _kept(items).groupBy(*PLACE).count().where("count > 1")
-    rivals = matching(_kept(items), shared_places, PLACE).select("id", *PLACE, "edits", "updated")
+    kept = _kept(items).select("id", *PLACE, "edits", "updated")
+    rivals = materialize(screened.matching(kept, shared_keys(kept, PLACE), PLACE), "rivals")
     winners = keep_highest(rivals, PLACE, F.struct(-F.col("edits"), recency("updated", "id")))
     return unmatched(rivals, winners, ["id"]).select("id")
 
@@ -134,12 +141,19 @@ def _beaten_duplicates(items: DataFrame) -> DataFrame:
 def _settled_items(items: DataFrame, beaten: DataFrame, dishes: DataFrame) -> DataFrame:
     """The items with their final prices and their final ``lost_to``."""
     verdicts = dishes.selectExpr("id", "lost_to AS dish_lost_to", "usual_price")
-    items = mark_matching(items, beaten, ["id"], "beaten")
     settled = {
         "lost_to": F.expr("coalesce(lost_to, if(beaten, 'duplicate_keys', dish_lost_to))"),
         "price": F.coalesce("price", "usual_price"),
     }
-    return lookup(items, verdicts, {"dish_id": "id"}, "left").withColumns(settled)
+
+    def settle(some: DataFrame) -> DataFrame:
+        some = mark_matching(some, beaten, ["id"], "beaten")
+        some = lookup(some, verdicts, {"dish_id": "id"}, "left").withColumns(settled)
+        return some.drop("beaten", "dish_lost_to", "usual_price")
+
+    losses = (beaten, ["id"]), (verdicts.where("dish_lost_to IS NOT NULL"), {"dish_id": "id"})
+    priced = screened.where_needed(items.where("price IS NOT NULL"), settle, *losses)
+    return priced.unionByName(settle(items.where("price IS NULL")))
 
 
 def _housed_pages(data: Dataset, items: DataFrame) -> DataFrame:

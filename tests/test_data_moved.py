@@ -91,3 +91,11 @@ def test_the_items_that_feeds_touch_are_found_without_shuffling_the_others(spark
         impact = Impact.of(load_dataset(spark, sound_dir), read_feeds(spark, sound_dir))
     assert tuples(impact.before["menu_item"], "id") == [*zip([9, *range(1200, 1600)])]
     assert shuffled.rows < ITEMS / 2
+
+
+def test_the_least_change_repair_moves_only_rivals_to_settle_duplicates(spark, sound_dir):
+    with shuffles(spark) as shuffled:
+        edits = JOBS["least_change_repair"](spark, sound_dir)
+    beaten = edits.where("action = 'delete' AND reason = 'duplicate_keys'")
+    assert tuples(beaten, "id") == [(0,), (ITEMS + 4,)]
+    assert shuffled.rows < 12 * ITEMS
