@@ -8,14 +8,16 @@ ITEMS = 40_000
 
 @contextmanager
 def shuffles(spark):
-    """An object that has, after the block, the number of ``rows`` shuffled within it."""
-    context, total = spark.sparkContext._jsc.sc(), SimpleNamespace(rows=0)
+    """An object that has, after the block, the ``rows`` and ``bytes`` shuffled within it."""
+    context, total = spark.sparkContext._jsc.sc(), SimpleNamespace(rows=0, bytes=0)
     first = context.dagScheduler().nextStageId()
     yield total
     context.listenerBus().waitUntilEmpty()
     for stage in range(first, context.dagScheduler().nextStageId()):
         if spark.sparkContext.statusTracker().getStageInfo(stage):
-            total.rows += context.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+            done = context.statusStore().lastStageAttempt(stage)
+            total.rows += done.shuffleWriteRecords()
+            total.bytes += done.shuffleWriteBytes()
 
 
 def mostly_sound_tables():

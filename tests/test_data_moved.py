@@ -7,7 +7,7 @@ from tablemend.plans.changes.feeds import Impact, read_feeds
 from tablemend.plans.cleaning.change_log import LOG_TABLES, restore
 from tablemend.plans.cleaning.full_run import clean
 from tablemend.sources.csv_files import read_csv
-from tablemend.sources.folders import load_dataset
+from tablemend.sources.folders import load_dataset, write_parquet
 from tablemend.sources.key_ranges import covering_ranges
 from tablemend.sources.scratch import materialize
 from tablemend.sources.stored_table import StoredTable
@@ -18,6 +18,8 @@ from tests.support.work import ITEMS, mostly_sound_tables, shuffles
 # HotSpot only interprets a method of more bytes than this.
 LONGEST_COMPILED_METHOD = 8000
 
+REMARK_BYTES = 512
+
 
 @pytest.fixture(autouse=True)
 def no_broadcasts(configure):
@@ -99,3 +101,20 @@ def test_the_least_change_repair_moves_only_rivals_to_settle_duplicates(spark, s
     beaten = edits.where("action = 'delete' AND reason = 'duplicate_keys'")
     assert tuples(beaten, "id") == [(0,), (ITEMS + 4,)]
     assert shuffled.rows < 12 * ITEMS
+
+
+@pytest.fixture(scope="module")
+def wide_dir(spark, tmp_path_factory):
+    """The same tables, with a made-up remark on each item that outweighs all else in a shuffle."""
+    folder = write_tables(tmp_path_factory.mktemp("wide"), mostly_sound_tables())
+    digests = f"transform(sequence(1, {REMARK_BYTES // 128}), n -> sha2(id || ':' || n, 512))"
+    items = load_dataset(spark, folder)["menu_item"]
+    write_parquet(items.selectExpr("*", f"array_join({digests}, '') remark"), folder, "menu_item")
+    return folder
+
+
+def test_cleaning_a_foreign_export_shuffles_whole_items_once(spark, wide_dir):
+    with shuffles(spark) as shuffled:
+        items = JOBS["clean_foreign_export"](spark, wide_dir, time_formats=["yyyy-MM-dd"])
+        assert items.count() == ITEMS
+    assert shuffled.bytes < 1.7 * REMARK_BYTES * ITEMS
