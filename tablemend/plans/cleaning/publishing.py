@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tablemend.dataset import Dataset
 from tablemend.functions.dates import decade_of, usable_date
 from tablemend.functions.missing import or_zero
-from tablemend.operators.joins import lookup, matching, unmatched
+from tablemend.operators import screened
+from tablemend.operators.joins import lookup, matching
 from tablemend.plans.auditing.checks import PRICE_BOUNDS, TIME_ORDER
 from tablemend.plans.cleaning.full_run import clean
 from tablemend.plans.menus import BOUNDS, PLACE, distinct_rows
@@ -32,12 +33,13 @@ def gated_publish(spark: SparkSession, data_dir: str, output_dir: str | None = N
         F.count("*").alias("items"), F.count_if("blocking").alias("blocking_items")
     )
     verdicts = verdicts.withColumn("published", F.col("blocking_items") == 0)
-    blocked = items.where("blocking")
+    verdicts = materialize(verdicts, "verdicts")
+    sound, blocked = verdicts.where("published"), verdicts.where("NOT published")
 
     listing = StoredTable(spark, child(folder, "listing"))
-    held = {"held_items": matching(items, blocked, ["menu_id"])}
+    held = {"held_items": _on_menus(items, blocked, sound)}
     # Rebalancing gives each decade files of a good size, and splits a decade that is too large.
-    passed = unmatched(items, blocked, ["menu_id"]).drop("blocking").hint("rebalance", "decade")
+    passed = _on_menus(items, sound, blocked).drop("blocking").hint("rebalance", "decade")
     listing.replace(passed, partition_by=["decade"], companions=held)
 
     published = listing.read().groupBy("menu_id").agg(F.count("*").alias("rows_published"))
@@ -45,6 +47,17 @@ def gated_publish(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return verdicts.withColumn("rows_published", or_zero("rows_published"))
 
 
+def _on_menus(items: DataFrame, chosen: DataFrame, others: DataFrame) -> DataFrame:
+    """The items of the ``chosen`` menus. Every menu is among either these or the ``others``.
+
+    Only the items that pass the screens of both are shuffled.
+    """
+    keys = ["menu_id"]
+    if not screened.is_shuffled_join(items, chosen, keys):
+        return matching(items, chosen, keys)
+    return screened.unmatched(screened.candidates(items, chosen, keys), others, keys)
+
+
 def _flat_items(cleaned: Dataset) -> DataFrame:
     """Cleaned items with what a reader wants of their parents, and whether they block a menu."""
     menus = distinct_rows(cleaned, "menu", usable_date("date").alias("menu_date"))

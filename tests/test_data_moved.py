@@ -118,3 +118,7 @@ def test_cleaning_a_foreign_export_shuffles_whole_items_once(spark, wide_dir):
         items = JOBS["clean_foreign_export"](spark, wide_dir, time_formats=["yyyy-MM-dd"])
         assert items.count() == ITEMS
     assert shuffled.bytes < 1.7 * REMARK_BYTES * ITEMS
+
+
+def test_items_are_parted_into_published_and_held_without_a_shuffle(passes):
+    assert passes("gated_publish") < 7
