@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.dataset import Dataset
-from tablemend.operators.joins import lookup, union_all
+from tablemend.operators import screened
+from tablemend.operators.joins import lookup, shared_keys, union_all
 from tablemend.plans.cleaning import steps
 from tablemend.plans.cleaning.full_run import clean
 from tablemend.plans.menus import BOUNDS, YEARS, with_bounds
@@ -55,13 +56,25 @@ def clean_until_stable(
         data = _clean_again(_remember(data))
         report.append(_assess(len(report) + 1, data, weight="rows"))
 
-    last_prices = data["menu_item"].selectExpr("dish_id", "_first_price", "price AS _last_price")
-    items = lookup(items, last_prices, {"dish_id": "dish_id", "price": "_first_price"})
-    data = data.replace(menu_item=items.withColumn("price", F.col("_last_price")))
-    write_csv_dataset(spark, data.transform(lambda t: t.drop("_last_price", *_HISTORY)), folder)
+    data = data.replace(menu_item=_with_last_prices(items, data["menu_item"]))
+    write_csv_dataset(spark, data.transform(lambda rows: rows.drop(*_HISTORY)), folder)
     return literal_table(spark, report, _REPORT_SCHEMA)
 
 
+def _with_last_prices(items: DataFrame, prices: DataFrame) -> DataFrame:
+    """The items of the first pass, repriced. Those of a dish whose prices stood are not joined."""
+    last = prices.selectExpr("dish_id", "_first_price", "price AS _last_price")
+
+    def repriced(some: DataFrame) -> DataFrame:
+        some = lookup(some, last, {"dish_id": "dish_id", "price": "_first_price"})
+        return some.withColumn("price", F.col("_last_price")).drop("_last_price")
+
+    # A price has several successors if the rows of its dish disagree.
+    forked = shared_keys(last, ["dish_id", "_first_price"])
+    moved = union_all([last.where("_first_price IS DISTINCT FROM _last_price"), forked])
+    return screened.where_needed(items, repriced, (moved, ["dish_id"]))
+
+
 def _clean_again(cleaned: Dataset) -> Dataset:
     """The eight repairs on tables that have been through them before.
 

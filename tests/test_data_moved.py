@@ -122,3 +122,10 @@ def test_cleaning_a_foreign_export_shuffles_whole_items_once(spark, wide_dir):
 
 def test_items_are_parted_into_published_and_held_without_a_shuffle(passes):
     assert passes("gated_publish") < 7
+
+
+def test_repeated_cleaning_shuffles_whole_items_once(spark, wide_dir):
+    with shuffles(spark) as shuffled:
+        report = tuples(JOBS["clean_until_stable"](spark, wide_dir), "state", "items")
+    assert report == [("changing", ITEMS), ("stable", ITEMS)]
+    assert shuffled.bytes < 1.7 * REMARK_BYTES * ITEMS
