@@ -11,6 +11,7 @@ from tablemend.sources.folders import load_dataset, write_parquet
 from tablemend.sources.key_ranges import covering_ranges
 from tablemend.sources.scratch import materialize
 from tablemend.sources.stored_table import StoredTable
+from tests.support.plans import plan_of, recorded_frames
 from tests.support.statements import JOBS, sql_of
 from tests.support.tables import assert_matches_sql, tuples, write_tables
 from tests.support.work import ITEMS, mostly_sound_tables, shuffles
@@ -129,3 +130,10 @@ def test_repeated_cleaning_shuffles_whole_items_once(spark, wide_dir):
         report = tuples(JOBS["clean_until_stable"](spark, wide_dir), "state", "items")
     assert report == [("changing", ITEMS), ("stable", ITEMS)]
     assert shuffled.bytes < 1.7 * REMARK_BYTES * ITEMS
+
+
+def test_only_repeated_items_are_shuffled_before_dependencies_are_measured(spark, sound_dir):
+    job = JOBS["discover_dependencies"]
+    with recorded_frames() as frames:
+        assert_matches_sql(job(spark, sound_dir), sound_dir, sql_of(job))
+    assert any(step.startswith("BroadcastHashJoin") for _, step in plan_of(frames[0]))
