@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.dataset import Dataset
+from tablemend.operators import screened
 from tablemend.operators.extents import as_span, attach_extent
 from tablemend.operators.record_times import parse_times
 from tablemend.operators.repairs import (
@@ -72,7 +73,7 @@ def fill_dish_price_bounds(data: Dataset) -> DataFrame:
 @_keeping_other_columns
 def repair_item_prices(data: Dataset) -> DataFrame:
     """Fit each price to its dish's bounds, and drop the items that are left without a price."""
-    items = data["menu_item"].drop("high_price").distinct()
+    items = screened.distinct(data["menu_item"].drop("high_price"), ["id"])
     return prices_from_bounds(with_bounds(items, data)).where("price IS NOT NULL")
 
 

@@ -191,9 +191,11 @@ class StoredTable:
             rows = (rows.orderBy if times_merged else rows.sortWithinPartitions)(self.sorted_by)
 
         name = files.unique_name(f"{version:012d}-{kind}")
-        rows.write.parquet(files.child(self.path, name), partitionBy=list(partition_by) or None)
+        writer = rows.write.option("compression", files.PARQUET_CODEC)
+        writer.parquet(files.child(self.path, name), partitionBy=list(partition_by) or None)
         for label, other in (companions or {}).items():
-            other.write.parquet(files.child(self.path, f"{name}/{_COMPANIONS}/{label}"))
+            writer = other.write.option("compression", files.PARQUET_CODEC)
+            writer.parquet(files.child(self.path, f"{name}/{_COMPANIONS}/{label}"))
         writes = [*kept, _Write(version, kind, times_merged, name, rows.schema.jsonValue())]
         commit = json.dumps({"keys": self.keys, "writes": writes})
         files.publish_text(self.spark, self._commit_path(self._commit_count()), commit)

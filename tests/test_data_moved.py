@@ -137,3 +137,7 @@ def test_only_repeated_items_are_shuffled_before_dependencies_are_measured(spark
     with recorded_frames() as frames:
         assert_matches_sql(job(spark, sound_dir), sound_dir, sql_of(job))
     assert any(step.startswith("BroadcastHashJoin") for _, step in plan_of(frames[0]))
+
+
+def test_items_that_have_their_page_are_not_shuffled(passes):
+    assert passes("drop_items_without_page") < 0.2
