@@ -141,3 +141,10 @@ def test_only_repeated_items_are_shuffled_before_dependencies_are_measured(spark
 
 def test_items_that_have_their_page_are_not_shuffled(passes):
     assert passes("drop_items_without_page") < 0.2
+
+
+def test_a_resumed_cleaning_shuffles_whole_items_only_to_price_and_rank_them(spark, wide_dir):
+    with shuffles(spark) as shuffled:
+        steps = tuples(JOBS["resume_cleaning"](spark, wide_dir), "step_no", "run_no", "rows_out")
+    assert steps[-1] == (8, 2, ITEMS)
+    assert shuffled.bytes < 2.6 * REMARK_BYTES * ITEMS
