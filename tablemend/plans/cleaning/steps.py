@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablemend.dataset import Dataset
 from tablemend.operators import screened
 from tablemend.operators.extents import as_span, attach_extent
+from tablemend.operators.joins import shared_keys
 from tablemend.operators.record_times import parse_times
 from tablemend.operators.repairs import (
     drop_orphans,
@@ -84,12 +85,25 @@ def dedup_keep_latest(data: Dataset) -> DataFrame:
     A missing update time counts as the latest. Ties go to the highest id and, should ids be
     missing or repeated, to the highest price and then the latest creation.
     """
-    items = data["menu_item"]
+    items, place = data["menu_item"], data.key(*PLACE)
     tie_breaks = ("id", "price", "created_at")
-    if dict(items.dtypes)["updated_at"] == "timestamp_ntz":
-        return keep_latest(items, data.key(*PLACE), "updated_at", *tie_breaks)
-    timed = parse_times(items.withColumn("_updated", F.col("updated_at")), ["_updated"])
-    return keep_latest(timed, data.key(*PLACE), "_updated", *tie_breaks).drop("_updated")
+
+    def timed(rows: DataFrame) -> DataFrame:
+        return parse_times(rows.withColumn("_updated", F.col("updated_at")), ["_updated"])
+
+    def latest(rows: DataFrame) -> DataFrame:
+        if dict(rows.dtypes)["updated_at"] == "timestamp_ntz":
+            return keep_latest(rows, place, "updated_at", *tie_breaks)
+        return keep_latest(timed(rows), place, "_updated", *tie_breaks).drop("_updated")
+
+    def unrivalled(rows: DataFrame) -> DataFrame:
+        # This keeps every row, but reads its time, so that a malformed one fails the job.
+        return timed(rows).where("isnull(_updated) = isnull(updated_at)").drop("_updated")
+
+    if not screened.is_stored(items):
+        return latest(items)
+    rivals = shared_keys(items, place), place
+    return screened.where_needed(items, latest, rivals, otherwise=unrivalled)
 
 
 def drop_items_without_dish(data: Dataset) -> DataFrame:

@@ -20,6 +20,21 @@ def shuffles(spark):
             total.bytes += done.shuffleWriteBytes()
 
 
+def rows_out_of(frame, operator):
+    """Collect a DataFrame, and count the rows that its operators of one name delivered."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if node.nodeName() == operator else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def mostly_sound_tables():
     """Made-up menus with many items, of which a few are duplicates or orphans, or change."""
     times = dict.fromkeys(["created_at", "updated_at"], "2012-01-01 10:00:00 UTC")

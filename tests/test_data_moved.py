@@ -14,7 +14,7 @@ from tablemend.sources.stored_table import StoredTable
 from tests.support.plans import plan_of, recorded_frames
 from tests.support.statements import JOBS, sql_of
 from tests.support.tables import assert_matches_sql, tuples, write_tables
-from tests.support.work import ITEMS, mostly_sound_tables, shuffles
+from tests.support.work import ITEMS, mostly_sound_tables, rows_out_of, shuffles
 
 # HotSpot only interprets a method of more bytes than this.
 LONGEST_COMPILED_METHOD = 8000
@@ -148,3 +148,17 @@ def test_a_resumed_cleaning_shuffles_whole_items_only_to_price_and_rank_them(spa
         steps = tuples(JOBS["resume_cleaning"](spark, wide_dir), "step_no", "run_no", "rows_out")
     assert steps[-1] == (8, 2, ITEMS)
     assert shuffled.bytes < 2.6 * REMARK_BYTES * ITEMS
+
+
+def test_only_items_that_share_their_place_are_sorted_for_the_latest(spark, sound_dir):
+    job = JOBS["dedup_keep_latest"]
+    kept = job(spark, sound_dir)
+    assert_matches_sql(kept, sound_dir, sql_of(job))
+    assert 0 < rows_out_of(kept, "SortAggregate") < ITEMS / 10
+
+
+def test_a_malformed_time_fails_the_deduplication_even_without_a_rival(spark, tmp_path):
+    # The broken time is made up for the test.
+    item = dict(id=1, menu_page_id=1, dish_id=1, updated_at="junk")
+    with pytest.raises(Exception, match="malformed record time"):
+        JOBS["dedup_keep_latest"](spark, write_tables(tmp_path, {"menu_item": [item]})).collect()
