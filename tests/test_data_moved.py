@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablemend.operators import joins, screened
+from tablemend.operators import joins, salted, screened
 from tablemend.plans.changes.feeds import Impact, read_feeds
 from tablemend.plans.cleaning.change_log import LOG_TABLES, restore
 from tablemend.plans.cleaning.full_run import clean
@@ -162,3 +162,12 @@ def test_a_malformed_time_fails_the_deduplication_even_without_a_rival(spark, tm
     item = dict(id=1, menu_page_id=1, dish_id=1, updated_at="junk")
     with pytest.raises(Exception, match="malformed record time"):
         JOBS["dedup_keep_latest"](spark, write_tables(tmp_path, {"menu_item": [item]})).collect()
+
+
+def test_a_salted_join_sorts_only_the_rows_of_hot_keys_before_the_shuffle(spark):
+    rows = spark.range(0, ITEMS, 1, 1).selectExpr("if(id % 4 = 0, 0, id) AS key")
+    joined = salted.matching(rows, spark.range(ITEMS), {"key": "id"})
+    steps = [operator for _, operator in plan_of(joined)]
+    (sort,) = (at for at, step in enumerate(steps) if step.startswith("Sort [_salt"))
+    assert "Inner" in next(step for step in steps[sort:] if step.startswith("BroadcastHashJoin"))
+    assert joined.count() == ITEMS
