@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemend.operators import screened
 from tablemend.operators.as_of import as_of_join
 from tablemend.operators.audit import compare_offenders
 from tablemend.operators.change_feeds import SETS_ROW, misfit_changes
@@ -66,7 +67,8 @@ def audit_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Six checks read each state of the items.
     items = data["menu_item"].select("id", *PLACE, "price", *RECORD_TIMES)
-    before = data.replace(menu_item=materialize(parse_times(items, RECORD_TIMES).distinct()))
+    items = screened.distinct(parse_times(items, RECORD_TIMES), ["id"])
+    before = data.replace(menu_item=materialize(items))
     after = apply_feeds(before, feeds)
     after = after.replace(menu_item=materialize(after["menu_item"]))
     return in_check_order(compare_offenders(before, after, menu_checks()))

@@ -3,7 +3,7 @@
 import pytest
 
 from tablemend.operators import joins, salted, screened
-from tablemend.plans.changes.feeds import Impact, read_feeds
+from tablemend.plans.changes.feeds import Impact, apply_feeds, read_feeds
 from tablemend.plans.cleaning.change_log import LOG_TABLES, restore
 from tablemend.plans.cleaning.full_run import clean
 from tablemend.sources.csv_files import read_csv
@@ -171,3 +171,21 @@ def test_a_salted_join_sorts_only_the_rows_of_hot_keys_before_the_shuffle(spark)
     (sort,) = (at for at, step in enumerate(steps) if step.startswith("Sort [_salt"))
     assert "Inner" in next(step for step in steps[sort:] if step.startswith("BroadcastHashJoin"))
     assert joined.count() == ITEMS
+
+
+def test_orphans_are_listed_without_shuffling_the_other_items(passes):
+    assert passes("check_item_dish_fk") < 0.2
+
+
+def test_duplicates_are_listed_with_one_shuffle_of_the_keys(passes):
+    assert passes("check_duplicate_keys") < 1.5
+
+
+def test_changes_are_applied_without_shuffling_the_unchanged_rows(spark, sound_dir):
+    data = load_dataset(spark, sound_dir)
+    with shuffles(spark) as shuffled:
+        items = apply_feeds(data, read_feeds(spark, sound_dir, ["menu_item"]))["menu_item"]
+        found = tuples(items, "id", "price")
+    given = tuples(data["menu_item"], "id", "price")
+    assert found == [(key, 7.0 if key == 9 else price) for key, price in given]
+    assert shuffled.rows < ITEMS / 10
