@@ -189,3 +189,10 @@ def test_changes_are_applied_without_shuffling_the_unchanged_rows(spark, sound_d
     given = tuples(data["menu_item"], "id", "price")
     assert found == [(key, 7.0 if key == 9 else price) for key, price in given]
     assert shuffled.rows < ITEMS / 10
+
+
+def test_a_cleaning_between_two_audits_shuffles_whole_items_once(spark, wide_dir):
+    job = JOBS["audit_before_after"]
+    with shuffles(spark) as shuffled:
+        assert_matches_sql(job(spark, wide_dir), wide_dir, sql_of(job))
+    assert shuffled.bytes < 1.7 * REMARK_BYTES * ITEMS
