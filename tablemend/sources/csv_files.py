@@ -22,6 +22,9 @@ from tablemend.sources.scratch import materialize
 # A table with more undeclared columns than this is read a second time, at its full width.
 _USUAL_OTHER_COLUMNS = 24
 
+# A piece is read back by one task, so a task that writes more rows than this starts a new one.
+_PIECE_ROWS = 500_000
+
 _DIALECT = {
     "escape": '"',
     "lineSep": "\n",
@@ -63,7 +66,7 @@ def write_csv(
     printable = rows.withColumns({name: column(name).cast("string") for name in times})
     ordered = printable.orderBy(*order_by) if order_by else printable
     with files.replacing(rows.sparkSession, path) as target:
-        ordered.write.options(header=True, **_DIALECT).csv(target)
+        ordered.write.options(header=True, maxRecordsPerFile=_PIECE_ROWS, **_DIALECT).csv(target)
 
     # The layout of these files is known, so Spark's positional reader is exact for them.
     reader = rows.sparkSession.read.options(header=True, **_DIALECT).schema(printable.schema)

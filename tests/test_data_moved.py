@@ -6,7 +6,7 @@ from tablemend.operators import joins, salted, screened
 from tablemend.plans.changes.feeds import Impact, apply_feeds, read_feeds
 from tablemend.plans.cleaning.change_log import LOG_TABLES, restore
 from tablemend.plans.cleaning.full_run import clean
-from tablemend.sources.csv_files import read_csv
+from tablemend.sources.csv_files import read_csv, write_csv
 from tablemend.sources.folders import load_dataset, write_parquet
 from tablemend.sources.key_ranges import covering_ranges
 from tablemend.sources.scratch import materialize
@@ -196,3 +196,9 @@ def test_a_cleaning_between_two_audits_shuffles_whole_items_once(spark, wide_dir
     with shuffles(spark) as shuffled:
         assert_matches_sql(job(spark, wide_dir), wide_dir, sql_of(job))
     assert shuffled.bytes < 1.7 * REMARK_BYTES * ITEMS
+
+
+def test_a_large_partition_is_written_as_several_csv_pieces(spark, tmp_path):
+    written = write_csv(spark.range(0, 1_100_000, 1, 1), str(tmp_path / "ids.csv"))
+    assert len(written.inputFiles()) == 3
+    assert tuples(written.selectExpr("count(*)", "sum(id)")) == [(1_100_000, sum(range(1_100_000)))]
