@@ -202,3 +202,11 @@ def test_a_large_partition_is_written_as_several_csv_pieces(spark, tmp_path):
     written = write_csv(spark.range(0, 1_100_000, 1, 1), str(tmp_path / "ids.csv"))
     assert len(written.inputFiles()) == 3
     assert tuples(written.selectExpr("count(*)", "sum(id)")) == [(1_100_000, sum(range(1_100_000)))]
+
+
+def test_dropped_items_are_found_without_shuffling_the_others_whole(spark, wide_dir, tmp_path):
+    with shuffles(spark) as shuffled:
+        JOBS["cell_change_log"](spark, wide_dir, tmp_path)
+    dropped = load_dataset(spark, tmp_path, LOG_TABLES)["dropped_menu_item"]
+    assert tuples(dropped, "id") == [*zip([0, 4, ITEMS + 1, ITEMS + 2, ITEMS + 3])]
+    assert shuffled.bytes < 0.5 * REMARK_BYTES * ITEMS
