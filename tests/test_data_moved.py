@@ -210,3 +210,9 @@ def test_dropped_items_are_found_without_shuffling_the_others_whole(spark, wide_
     dropped = load_dataset(spark, tmp_path, LOG_TABLES)["dropped_menu_item"]
     assert tuples(dropped, "id") == [*zip([0, 4, ITEMS + 1, ITEMS + 2, ITEMS + 3])]
     assert shuffled.bytes < 0.5 * REMARK_BYTES * ITEMS
+
+
+def test_a_cleaning_shuffles_whole_items_only_to_join_their_two_parents(spark, wide_dir):
+    with shuffles(spark) as shuffled:
+        assert JOBS["clean_dataset"](spark, wide_dir).count() == ITEMS
+    assert shuffled.bytes < 2.6 * REMARK_BYTES * ITEMS
