@@ -216,3 +216,7 @@ def test_a_cleaning_shuffles_whole_items_only_to_join_their_two_parents(spark, w
     with shuffles(spark) as shuffled:
         assert JOBS["clean_dataset"](spark, wide_dir).count() == ITEMS
     assert shuffled.bytes < 2.6 * REMARK_BYTES * ITEMS
+
+
+def test_merging_changes_shuffles_only_the_ids_of_unchanged_items(passes):
+    assert passes("merge_item_changes") < 1.5
