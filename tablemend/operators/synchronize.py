@@ -9,20 +9,30 @@ from pyspark.sql import functions as F
 
 from tablemend.functions.missing import differs
 from tablemend.functions.names import quoted
+from tablemend.operators.joins import union_all
 from tablemend.sources.scratch import materialize
 from tablemend.sources.stored_table import StoredTable
 
 
-def row_differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def row_differences(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], with_copies: bool = False
+) -> DataFrame:
     """The keys whose rows differ, with the ``action`` and the whole ``old`` and ``new`` rows.
 
-    Keys must be unique in both tables, so none can be hot.
+    Keys must be unique in both tables, so none can be hot. Tables ``with_copies`` may repeat rows,
+    which then count once: one aggregate both reduces and pairs them.
     """
     row = F.struct(*map(quoted, old.columns))
-    same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in map(quoted, keys))
-    pairs = old.select(row.alias("old")).join(
-        new.select(row.alias("new")), F.expr(same_key), "full"
-    )
+    old, new = old.select(row.alias("old")), new.select(row.alias("new"))
+    if with_copies:
+        by_key = (F.expr(f"coalesce(old.{key}, new.{key})") for key in map(quoted, keys))
+        sides = (F.array_distinct(F.collect_set(side)).alias(side) for side in ("old", "new"))
+        pairs = union_all([old, new]).groupBy(*by_key).agg(*sides)
+        pairs = pairs.withColumn("old", F.explode_outer("old"))
+        pairs = pairs.withColumn("new", F.explode_outer("new"))
+    else:
+        same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in map(quoted, keys))
+        pairs = old.join(new, F.expr(same_key), "full")
     return pairs.where(differs("old", "new")).selectExpr(
         *(f"coalesce(new, old).{key} AS {key}" for key in map(quoted, keys)),
         "if(old IS NULL, 'insert', if(new IS NULL, 'delete', 'update')) AS action",

@@ -38,9 +38,9 @@ def diff_exports(
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     old, new = with_known_types(old), with_known_types(new)
     all_columns = union_all([old, new]).limit(0)
-    old, new = (union_all([all_columns, rows]).distinct() for rows in (old, new))
+    old, new = (union_all([all_columns, rows]) for rows in (old, new))
     changed = (F.when(differs(F.col("old")[n], F.col("new")[n]), n) for n in all_columns.columns)
     listed = F.when(F.col("action") == "update", F.concat_ws(",", *changed))
-    return row_differences(old, new, ["id"]).select(
+    return row_differences(old, new, ["id"], with_copies=True).select(
         "id", F.col("action").alias("op"), listed.alias("changed_columns"), "new"
     )

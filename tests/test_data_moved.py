@@ -220,3 +220,13 @@ def test_a_cleaning_shuffles_whole_items_only_to_join_their_two_parents(spark, w
 
 def test_merging_changes_shuffles_only_the_ids_of_unchanged_items(passes):
     assert passes("merge_item_changes") < 1.5
+
+
+def test_two_exports_are_compared_with_one_shuffle_of_each(spark, sound_dir, tmp_path):
+    tables = mostly_sound_tables()
+    tables["menu_item"][3]["price"] = 5.0
+    later = write_tables(tmp_path, tables)
+    with shuffles(spark) as shuffled:
+        found = tuples(JOBS["diff_exports"](spark, sound_dir, later))
+    assert found == [("menu_item", 3, "update", "price")]
+    assert shuffled.rows < 2.5 * ITEMS
