@@ -230,3 +230,7 @@ def test_two_exports_are_compared_with_one_shuffle_of_each(spark, sound_dir, tmp
         found = tuples(JOBS["diff_exports"](spark, sound_dir, later))
     assert found == [("menu_item", 3, "update", "price")]
     assert shuffled.rows < 2.5 * ITEMS
+
+
+def test_items_that_have_their_dish_are_not_shuffled(passes):
+    assert passes("drop_items_without_dish") < 0.2
