@@ -1,6 +1,7 @@
 """Jobs on tables that are too large to broadcast move only the rows that they have to."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablemend.operators import joins, salted, screened
 from tablemend.plans.changes.feeds import Impact, apply_feeds, read_feeds
@@ -234,3 +235,30 @@ def test_two_exports_are_compared_with_one_shuffle_of_each(spark, sound_dir, tmp
 
 def test_items_that_have_their_dish_are_not_shuffled(passes):
     assert passes("drop_items_without_dish") < 0.2
+
+
+def test_the_first_audit_and_the_cleaning_of_an_export_share_their_totals(spark, sound_dir):
+    with shuffles(spark) as shuffled:
+        items = JOBS["clean_foreign_export"](spark, sound_dir, time_formats=["yyyy-MM-dd"])
+        assert len(tuples(items)) == ITEMS
+    assert shuffled.rows < 8 * ITEMS
+
+
+@pytest.mark.parametrize("hot_rows", [0, ITEMS // 2], ids=["even", "hot"])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_rows_are_joined_and_totalled_in_one_shuffle(spark, how, hot_rows):
+    key = f"nullif(if(id < {hot_rows}, id % 2, id % 500), 0) AS key"
+    rows = spark.range(ITEMS).selectExpr(key, f"greatest(id - {hot_rows}, 0) DIV 600 AS part", "id")
+    other = spark.range(403).selectExpr("nullif(id % 400, 0) AS key", "id AS label")
+    by, totals = ["key", "part"], [F.count("*").alias("rows"), F.sum("id").alias("ids")]
+    with shuffles(spark) as shuffled:
+        found = tuples(salted.totals_with(rows, by, totals, other, ["key"], how))
+    assert found == tuples(joins.lookup(rows.groupBy(*by).agg(*totals), other, ["key"], how))
+    assert shuffled.rows < 1.2 * (ITEMS - hot_rows)
+
+
+def test_more_rows_are_totalled_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(salted, "_GROUPED_PER_TASK", ITEMS // 20)
+    rows = materialize(spark.range(ITEMS))
+    totals = salted.totals_with(rows, ["id"], [F.count("*").alias("rows")], rows, ["id"])
+    assert len(set(tuples(totals, F.spark_partition_id()))) == 20
