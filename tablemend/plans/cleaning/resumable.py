@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablemend.dataset import Dataset
 from tablemend.functions.names import quoted
 from tablemend.operators.joins import union_all
-from tablemend.plans.cleaning.steps import STEPS, Step
+from tablemend.plans.cleaning.steps import STEPS, Step, repair_item_prices
 from tablemend.sources.files import child
 from tablemend.sources.folders import load_dataset, write_csv_dataset
 from tablemend.sources.scratch import output_folder
@@ -30,6 +30,12 @@ def fingerprint(data: Dataset) -> str:
     return hashlib.sha256(repr((columns, totals)).encode()).hexdigest()[:32]
 
 
+def _result_table(spark: SparkSession, home: str, step: Step) -> StoredTable:
+    # Pricing scatters the items by dish. Back in id order they compress better, in later steps too.
+    order = "id" if step.repair is repair_item_prices else None
+    return StoredTable(spark, child(home, f"{step.number}_{step.name}"), sorted_by=order)
+
+
 class ResumableCleaning:
     """The eight repairs of ``data``, each saved below ``state_dir`` once it has finished.
 
@@ -40,9 +46,7 @@ class ResumableCleaning:
     def __init__(self, spark: SparkSession, data: Dataset, state_dir: str):
         self.data = data
         home = child(state_dir, fingerprint(data))
-        self.results = {
-            step: StoredTable(spark, child(home, f"{step.number}_{step.name}")) for step in STEPS
-        }
+        self.results = {step: _result_table(spark, home, step) for step in STEPS}
 
     def run(self, last_step: int = len(STEPS)) -> Dataset:
         """Compute the steps up to ``last_step`` that are not saved yet, and return the tables."""

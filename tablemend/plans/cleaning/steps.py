@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablemend.dataset import Dataset
 from tablemend.operators import screened
 from tablemend.operators.extents import as_span, attach_extent
-from tablemend.operators.joins import shared_keys
+from tablemend.operators.joins import distinct_joined, shared_keys
 from tablemend.operators.record_times import parse_times
 from tablemend.operators.repairs import (
     drop_orphans,
@@ -60,7 +60,7 @@ def drop_items_without_page(data: Dataset) -> DataFrame:
 @_keeping_other_columns
 def recompute_dish_years(data: Dataset) -> DataFrame:
     """Take each dish's years from its menus, and drop the dishes that are on no dated menu."""
-    return years_from_menu_dates(dishes_with(data, MENU_DATES)).distinct()
+    return distinct_joined(years_from_menu_dates(dishes_with(data, MENU_DATES)), data.key("id"))
 
 
 @_keeping_other_columns
@@ -68,7 +68,7 @@ def fill_dish_price_bounds(data: Dataset) -> DataFrame:
     """Fill missing bounds from the items' prices, and drop the dishes left without any."""
     prices = as_span(data["menu_item"], "price", ITEM_PRICES)
     dishes = attach_extent(data["dish"], prices, data.link("id", "dish_id"), ITEM_PRICES)
-    return fill_span(dishes, BOUNDS, ITEM_PRICES).distinct()
+    return distinct_joined(fill_span(dishes, BOUNDS, ITEM_PRICES), data.key("id"))
 
 
 @_keeping_other_columns

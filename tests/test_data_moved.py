@@ -262,3 +262,22 @@ def test_more_rows_are_totalled_by_more_tasks(spark, monkeypatch):
     rows = materialize(spark.range(ITEMS))
     totals = salted.totals_with(rows, ["id"], [F.count("*").alias("rows")], rows, ["id"])
     assert len(set(tuples(totals, F.spark_partition_id()))) == 20
+
+
+def test_copies_are_found_without_shuffling_every_id(spark):
+    rows = materialize(spark.range(ITEMS).union(spark.range(0, ITEMS, 100)))
+    with shuffles(spark) as shuffled:
+        assert tuples(screened.distinct(rows, ["id"])) == [*zip(range(ITEMS))]
+    assert shuffled.rows < ITEMS / 10
+
+
+@pytest.mark.parametrize("copies", [2, 3, 4])
+def test_copies_of_null_negative_and_extreme_ids_are_found(spark, copies):
+    repeated = [None, -(2**63), -65, -1, 0, 63, 64, 2**63 - 1]
+    given = [(key, "a") for key in [*repeated * copies, -2, 1, 5, 5]] + [(1, "b"), (None, "b")]
+    rows = materialize(spark.createDataFrame(given, "id bigint, text string"))
+    assert tuples(screened.distinct(rows, ["id"])) == tuples(rows.distinct())
+
+
+def test_a_resumed_cleaning_shuffles_items_only_to_date_price_and_rank_them(passes):
+    assert passes("resume_cleaning") < 3.6
