@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tablemend import Dataset
 from tablemend.operators import joins, salted, screened
+from tablemend.plans.auditing.checks import PRICE_BOUNDS
 from tablemend.plans.changes.feeds import Impact, apply_feeds, read_feeds
 from tablemend.plans.cleaning.change_log import LOG_TABLES, restore
 from tablemend.plans.cleaning.full_run import clean
@@ -281,3 +283,12 @@ def test_copies_of_null_negative_and_extreme_ids_are_found(spark, copies):
 
 def test_a_resumed_cleaning_shuffles_items_only_to_date_price_and_rank_them(passes):
     assert passes("resume_cleaning") < 3.6
+
+
+def test_prices_that_hardly_repeat_are_checked_in_one_shuffle(spark):
+    items = spark.range(ITEMS).selectExpr("id % 200 AS dish_id", "double(id) AS price")
+    dishes = spark.range(200).selectExpr("id", "0D AS lowest_price", "99D AS highest_price")
+    data = Dataset({"menu_item": materialize(items), "dish": materialize(dishes.union(dishes))})
+    with shuffles(spark) as shuffled:
+        assert tuples(PRICE_BOUNDS.tally(data), F.sum("violations")) == [(2 * (ITEMS - 100),)]
+    assert shuffled.rows < 1.2 * ITEMS
