@@ -13,7 +13,7 @@ from tablemend.functions.dates import usable_date
 from tablemend.operators import salted, screened
 from tablemend.operators.audit import compare_audits
 from tablemend.operators.extents import merge_spans
-from tablemend.operators.joins import lookup, missing_keys, shared_keys
+from tablemend.operators.joins import distinct_joined, lookup, missing_keys, shared_keys
 from tablemend.operators.record_times import require_wellformed_times
 from tablemend.operators.repairs import fill_span, fit_to_bounds
 from tablemend.plans.auditing.counts import audit_menus, audited_places
@@ -156,11 +156,14 @@ def _clean_with_parents(
     Of those, ``menu_id`` costs a shuffle of all items, and is sure to be there only ``with_menu``.
     """
     data = hide_other_columns(given)
+    if totals is None and not ambiguous_ids:
+        places = place_totals(data).drop("items", "pageless")
+        totals = materialize(dish_totals(places, data), "totals")
 
     def repair_dishes() -> DataFrame:
         dishes = dishes_with(data, MENU_DATES, ITEM_PRICES, evidence=totals)
         dishes = fill_span(steps.years_from_menu_dates(dishes), BOUNDS, ITEM_PRICES)
-        return materialize(dishes.distinct(), "dishes")
+        return materialize(distinct_joined(dishes, data.key("id")), "dishes")
 
     check_times = partial(require_wellformed_times, data["menu_item"], RECORD_TIMES)
     _, dishes = run_together(data["menu_item"].sparkSession, [check_times, repair_dishes])

@@ -292,3 +292,12 @@ def test_prices_that_hardly_repeat_are_checked_in_one_shuffle(spark):
     with shuffles(spark) as shuffled:
         assert tuples(PRICE_BOUNDS.tally(data), F.sum("violations")) == [(2 * (ITEMS - 100),)]
     assert shuffled.rows < 1.2 * ITEMS
+
+
+def test_a_cleaning_finds_rivals_in_the_shuffle_that_dates_the_dishes(passes):
+    assert passes("clean_dataset") < 3.6
+
+
+@pytest.mark.parametrize("name", ["audit_before_after", "clean_dataset"])
+def test_odd_tables_are_cleaned_alike_without_broadcasts(spark, odd_dir, name):
+    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, sql_of(JOBS[name]))
